@@ -1,0 +1,28 @@
+"""The stretch of time that a batch covers, as filters with which Parquet skips the history outside it."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class TimeSpan:
+    """Both ends are included and are microseconds since the epoch."""
+
+    start: int
+    end: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> "TimeSpan | None":
+        """The span of the column `time`, or None if it has no values."""
+        start, end = rows.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").collect()[0]
+        return None if start is None else cls(start, end)
+
+    def widened(self, before: int = 0, after: int = 0) -> "TimeSpan":
+        return TimeSpan(self.start - before, self.end + after)
+
+    def from_start(self, time: str) -> str:
+        return f"{time} >= timestamp_micros({self.start})"
+
+    def holds(self, time: str) -> str:
+        return f"{time} BETWEEN timestamp_micros({self.start}) AND timestamp_micros({self.end})"

@@ -1,0 +1,10 @@
+"""Support for the few helpers that run as Python inside tasks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the module's functions along with the tasks that call them, so executors need not install this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
