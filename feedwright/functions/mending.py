@@ -38,7 +38,7 @@ def mended(column: str, keys: list[str]) -> Column:
 
 def mend(line: str, keys: list[str]) -> list[dict[str, str]]:
     try:
-        found = _objects(line.lstrip("﻿").strip(), keys)
+        found = _objects(line.lstrip("\ufeff").strip(), keys)
         return [{"repair": repair, "text": json.dumps(value)} for repair, value in found if isinstance(value, dict)]
     except _UNREADABLE:
         return []

@@ -1,7 +1,7 @@
 """Estimate the chance that a listed business has closed for good."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from feedwright.scratch import cached
 from feedwright.specs import WEEKDAYS
 
 
-def _signals() -> Column:
+def _signals() -> list[Column]:
     """Signs of neglect or of a lively business. Each is 0 where it is unknown, and none looks at `is_open`."""
     listed_days = ", ".join(f"hours.{day}" for day in WEEKDAYS)
     signals = [
@@ -24,18 +24,19 @@ def _signals() -> Column:
         F.isnull("address"),
         F.log1p(F.array_size(category_list())),
     ]
-    return F.array(*(F.zeroifnull(signal.cast("double")) for signal in signals))
+    return [F.zeroifnull(signal.cast("double")) for signal in signals]
 
 
 def predict_closed(training: DataFrame, listings: DataFrame) -> DataFrame:
     """`listings` with `closed_probability`, from a logistic regression on the businesses of `training`."""
-    known = training.where("is_open IN (0, 1)")
-    with cached(once(known, "business_id", _signals().alias("signals"), F.expr("1 - is_open AS label"))) as examples:
+    signals, known = _signals(), training.where("is_open IN (0, 1)")
+    examples = once(known, "business_id", F.array(*signals).alias("signals"), F.expr("1 - is_open AS label"))
+    with cached(examples):
         count, closed = examples.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
         if closed in (0, count):
             return listings.withColumn("closed_probability", F.lit((closed + 1) / (count + 2)))
         regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
         model = regression.fit(examples.withColumn("features", array_to_vector(F.col("signals"))))
 
-    scored = model.transform(listings.withColumn("features", array_to_vector(_signals())))
-    return scored.select(*listings.columns, vector_to_array(F.col("probability"))[1].alias("closed_probability"))
+    log_odds = sum((weight * signal for weight, signal in zip(model.coefficients.tolist(), signals)), model.intercept)
+    return listings.withColumn("closed_probability", 1 / (1 + F.exp(-log_odds)))

@@ -128,8 +128,8 @@ def _block_levels(points: DataFrame, crowd: int) -> list[DataFrame]:
             *box,
         )
         levels.append(blocks.unionByName(_lone_blocks(placed.where("crowd IS NULL"))))
-        divided = in_crowds.where(f"{extent} > 0").withColumn("path", F.expr(f"concat(path, {', '.join(part)})"))
-        points = divided.select(*points.columns)
+        one_level_down = {"parent": F.col("path"), "path": F.expr(f"concat(path, {', '.join(part)})")}
+        points = in_crowds.where(f"{extent} > 0").withColumns(one_level_down).select(*points.columns)
 
 
 def _lone_blocks(points: DataFrame) -> DataFrame:

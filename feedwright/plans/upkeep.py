@@ -13,7 +13,7 @@ from feedwright.sources.files import read_lines, write_lines
 from feedwright.specs import NUMBER, REVIEW, RecordSpec
 
 # JSON lets these line breaks stand raw in a string, but some line readers split at them.
-_UNICODE_LINE_BREAKS = ("\u0085", " ", " ")
+_UNICODE_LINE_BREAKS = ("\u0085", "\u2028", "\u2029")
 
 
 def compact_table(warehouse: Warehouse, table: str) -> None:

@@ -1,5 +1,6 @@
 """Record specs: which JSON keys a feed must carry and which typed columns they become."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
@@ -8,6 +9,9 @@ TEXT = StringType()
 WHOLE_NUMBER = LongType()
 NUMBER = DoubleType()
 
+# The columns that validation itself puts beside a record's own.
+_WORKING_COLUMNS = ("line", "payload", "raw", "json_keys", "json_values", "fault", "error_kind", "error")
+
 
 def nested(*names: str) -> StructType:
     """The type of a nested object whose members are optional strings."""
@@ -16,20 +20,21 @@ def nested(*names: str) -> StructType:
 
 @dataclass(frozen=True)
 class Field:
-    """One JSON key. The key must always be present; `required` also forbids a null value."""
+    """One JSON key. The key must always be present; `required` also forbids a null value.
+
+    Unless `column` says otherwise, the value is stored under the key with underscores for its spaces.
+    """
 
     key: str
     type: DataType = TEXT
     required: bool = False
+    column: str = ""
 
     def __post_init__(self) -> None:
         is_nested = isinstance(self.type, StructType) and self.type == nested(*self.type.names)
         if not is_nested and self.type not in (TEXT, WHOLE_NUMBER, NUMBER):
             raise ValueError(f"field {self.key!r} has the unsupported type {self.type.simpleString()}")
-
-    @property
-    def column(self) -> str:
-        return self.key.replace(" ", "_")
+        object.__setattr__(self, "column", self.column or self.key.replace(" ", "_"))
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,11 @@ class RecordSpec:
     name: str
     fields: tuple[Field, ...]
 
+    def __post_init__(self) -> None:
+        names = Counter([*_WORKING_COLUMNS, *(column.lower() for column in self.columns)])
+        if taken := [name for name, uses in names.items() if uses > 1]:
+            raise ValueError(f"spec {self.name!r} needs another column name for {', '.join(taken)}")
+
     @property
     def keys(self) -> list[str]:
         return [field.key for field in self.fields]
