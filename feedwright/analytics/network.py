@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from feedwright.functions.values import is_rated
 from feedwright.operators.bipartite import solve_for_businesses
 from feedwright.operators.current import once
-from feedwright.operators.lookup import HotKeys
+from feedwright.operators.lookup import lookup
 from feedwright.operators.overlap import top_overlaps
-from feedwright.scratch import snapshot
+from feedwright.scratch import checkpointed, snapshot
 
 
 def visits(reviews: DataFrame) -> DataFrame:
@@ -23,12 +23,11 @@ def audiences(edges: DataFrame) -> DataFrame:
 
 def co_reviewed(edges: DataFrame, count: int = 5) -> DataFrame:
     """From `visits`, for each business the `count` others that share most users with it, with the Jaccard index."""
-    partners = top_overlaps(edges.selectExpr("business_id AS item", "user_id AS member"), count)
+    partners = checkpointed(top_overlaps(edges.selectExpr("business_id AS item", "user_id AS member"), count))
     sizes = audiences(edges)
     # A business with very many users is among the partners of most others.
-    popular = HotKeys.of(edges.selectExpr("business_id AS other"), ["other"])
-    sized = partners.join(sizes.selectExpr("business_id AS item", "reviewers"), "item")
-    return popular.join(sized, sizes.selectExpr("business_id AS other", "reviewers AS others"), by=["item"]).selectExpr(
+    sized = lookup(partners, sizes.selectExpr("business_id AS other", "reviewers AS others"), ["other"], by=["item"])
+    return sized.join(sizes.withColumnRenamed("business_id", "item"), "item").selectExpr(
         "item AS business_id",
         "position",
         "other AS other_business_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.times import written_at, written_day
 from feedwright.functions.values import rating
 from feedwright.operators.current import once
-from feedwright.operators.lookup import HotKeys
+from feedwright.operators.lookup import lookup
 
 
 def profiles(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def profiles(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     written = once(
         reviews, "review_id", "user_id", "business_id", "useful", rating().alias("rating"), written_at().alias("written_at")
     )
-    placed = HotKeys.of(reviews, ["business_id"]).join(written, once(businesses, "business_id", "state"), by=["review_id"])
+    placed = lookup(written, once(businesses, "business_id", "state"), ["business_id"], by=["review_id"])
     by_state = placed.groupBy("user_id", "state").agg(
         F.expr("count(*) AS reviews"),
         F.expr("count(DISTINCT business_id) AS businesses"),

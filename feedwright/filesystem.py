@@ -39,9 +39,9 @@ class Folder:
     def size(self) -> int:
         return self._system.getContentSummary(self._location).getLength()
 
-    def depth(self) -> int:
-        """The number of components in the absolute path."""
-        return self._system.makeQualified(self._location).depth()
+    def url(self) -> str:
+        """The absolute path, spelled as Spark's file metadata spells it."""
+        return self._hadoop_path(self._system.makeQualified(self._location).toString()).toUri().toString().rstrip("/")
 
     def stamp_in_name_order(self, names: Iterable[str]) -> None:
         """Give the files rising modification times, the order in which a file stream takes them."""

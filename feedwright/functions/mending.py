@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwright.workers import ship_with_tasks
+from feedwright.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -3,7 +3,8 @@
 On its own `from_json` ignores whatever follows the first value and cannot tell an absent key from a null one.
 So the text is placed in a frame, `{"<boundary>":[<text>,{"<boundary>":0}]}`, and its object is read as a map.
 The frame parses with its closing marker in second place only if the text is exactly one JSON value. As in a
-multipart message, the boundary is random, so no record can imitate the frame.
+multipart message, the boundary is random, so no record can imitate the frame. A text that is no object is first
+made the only member of one, to tell valid JSON of another kind from broken JSON in the same parse.
 """
 
 import secrets
@@ -22,22 +23,6 @@ _ESCAPES_AND_RUNS = literal(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++")
 _OVERFLOWED = """('"Infinity"', '"-Infinity"')"""
 
 
-def _bind(value: str, name: str, body: str) -> str:
-    """`body` with `name` standing for `value`, which is evaluated once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _framed(text: str, value_type: str) -> str:
-    frame = f"""concat('{{"{_BOUNDARY}":[', {text}, ',{{"{_BOUNDARY}":0}}]}}')"""
-    return f"from_json({frame}, '{_BOUNDARY} ARRAY<{value_type}>, broken STRING', {_OPTIONS})"
-
-
-def _is_intact(frame: str) -> str:
-    values = f"{frame}.{_BOUNDARY}"
-    closed = f"contains(CAST(get({values}, 1) AS STRING), '{_BOUNDARY}')"
-    return f"coalesce({frame}.broken IS NULL AND size({values}) = 2 AND {closed}, false)"
-
-
 def _tagged(text: str) -> str:
     """`text` with a tag at the start of every string, so that strings stay recognisable once they are unquoted."""
     return f"""regexp_replace({text}, {_STRING_TOKEN}, '"{_STRING_TAG}$1')"""
@@ -69,25 +54,25 @@ def _plainly_spelled(values: str, text: str) -> str:
         zip_with({values}, {_string_flags(text)}, (member, is_string) -> {respelled}), {values})"""
 
 
-def is_json(text: str) -> str:
-    """Whether `text` is exactly one strict JSON value; false for null."""
-    return _bind(_framed(text, "STRING"), "whole", _is_intact("whole"))
-
-
 def document(text: str) -> str:
     """Parse `text` once into a struct of `is_json`, `json_keys` and `json_values`.
 
     The arrays are null unless the text is an object. They list its members last first, so the first match of
     a repeated key is the value that counts. A string is unescaped; any other value is compact JSON text.
     """
-    members = f"frame.{_BOUNDARY}[0]"
-    opens_object = literal(r"\A\s*\{")
-    parsed = f"""if({_is_intact("frame")},
-        struct(true AS is_json, reverse(map_keys({members})) AS json_keys,
-               {_plainly_spelled(f"reverse(map_values({members}))", text)} AS json_values),
-        struct(if({text} RLIKE {opens_object}, false, {is_json(text)}) AS is_json,
-               NULL AS json_keys, NULL AS json_values))"""
-    return _bind(_framed(text, _MEMBERS), "frame", parsed)
+    opens_object = f"""({text} LIKE '{{%' OR {text} RLIKE {literal(r"\A\s*\{")})"""
+    as_object = f"""if({opens_object}, {text}, concat('{{"":', {text}, '}}'))"""
+    framed = f"""concat('{{"{_BOUNDARY}":[', {as_object}, ',{{"{_BOUNDARY}":0}}]}}')"""
+    frame = f"from_json({framed}, '{_BOUNDARY} ARRAY<{_MEMBERS}>, broken STRING', {_OPTIONS})"
+
+    members, marker = (f"get(frame.{_BOUNDARY}, {index})" for index in (0, 1))
+    is_intact = f"frame.broken IS NULL AND {marker}['{_BOUNDARY}'] IS NOT NULL"
+    values = _plainly_spelled(f"reverse(map_values({members}))", text)
+    parsed = f"""if({is_intact} AND {opens_object},
+        struct(true AS is_json, reverse(map_keys({members})) AS json_keys, {values} AS json_values),
+        struct({is_intact} AND size({members}) = 1 AS is_json, NULL AS json_keys, NULL AS json_values))"""
+    # A lambda is the only way to name a value within one expression, so that it is computed once.
+    return f"transform(array({frame}), frame -> {parsed})[0]"
 
 
 def member(key: str) -> str:
@@ -97,8 +82,8 @@ def member(key: str) -> str:
 
 def member_is_object(text: str, key: str) -> str:
     """Whether the value under `key` is an object, and not a string that merely spells one."""
-    escaped_brace = literal('"\\u007')
-    may_be_quoted = f"""contains({text}, '"{{') OR contains({text}, {escaped_brace})"""
+    # Only an escape can put a quote into a string, so most lines need no second look.
+    may_be_quoted = f"""NOT startswith({member(key)}, '{{"') OR contains({text}, {literal("\\")})"""
     is_string = f"get({_string_flags(text)}, CAST(array_position(json_keys, {key}) AS INT) - 1)"
     return f"(startswith({member(key)}, '{{') AND NOT if({may_be_quoted}, {is_string}, false))"
 
@@ -111,4 +96,4 @@ def strings_under(text: str, key: str) -> str:
     values = f"transform({objects}, element -> from_json(element, {literal(field + ' STRING')}, {_OPTIONS}).{field})"
     strings = f"transform(filter({values}, tagged -> startswith(tagged, '{_STRING_TAG}')), tagged -> substr(tagged, 2))"
     opens_array = literal(r"\A\s*\[")
-    return f"CASE WHEN {text} RLIKE {opens_array} AND {is_json(text)} THEN {strings} END"
+    return f"CASE WHEN {text} RLIKE {opens_array} AND {document(text)}.is_json THEN {strings} END"

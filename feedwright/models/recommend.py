@@ -55,8 +55,8 @@ def _popular_fill(edges: DataFrame, voted: DataFrame, count: int) -> DataFrame:
         .repartition("user_id", "page")
         .selectExpr("user_id", f"explode(sequence(page, least(page + {_RANKS_PER_PAGE}, depth) - 1)) AS rank")
     )
-    chart = audiences(edges).selectExpr("0 AS chart", "-reviewers AS obscurity", "business_id")
-    popular = OrderedGroups.of(chart, ["chart"], ["obscurity", "business_id"]).scan(rank=sum_before("1")).rows
+    chart = audiences(edges).selectExpr("-reviewers AS obscurity", "business_id")
+    popular = OrderedGroups.of(chart, keys=[], order=["obscurity", "business_id"]).scan(rank=sum_before("1")).rows
     offered = lookup(wanted, popular, ["rank"], by=["user_id"], how="inner")
     return offered.selectExpr(*_PAIR, "-1D - rank AS score").join(taken, _PAIR, "left_anti")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.lookup import lookup
 from feedwright.scratch import snapshot
-from feedwright.workers import ship_with_tasks
+from feedwright.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from feedwright.execution import is_small
 from feedwright.functions.sql import identifiers
 
 SHARD = "_shard"
@@ -12,6 +13,19 @@ SHARD = "_shard"
 _MAX_SHARDS = 1000
 
 
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `facts` to a `dimension` of any size that has few rows for each key.
+
+    Spark broadcasts a dimension below its size threshold, and then skew does not matter. Above it, the hot keys
+    are salted with the columns `by`, which must vary among the facts of one key. Finding those keys takes a pass
+    of its own, so facts that are costly to compute should be cached or stored.
+    """
+    if is_small(dimension):
+        return facts.join(dimension, list(keys), how)
+    hot = HotKeys.of(facts, keys)
+    return hot.scatter(facts, by).join(hot.replicate(dimension), hot.join_columns, how).drop(SHARD)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would overfill a shuffle partition, by their hashes, and the number of shards for each."""
@@ -31,10 +45,6 @@ class HotKeys:
     def join_columns(self) -> list[str]:
         return [*self.keys, SHARD]
 
-    def _shards_of_row(self) -> str:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes) or "NULL"
-        return f"if(xxhash64({identifiers(self.keys)}) IN ({hashes}), {self.shards}, 1)"
-
     def scatter(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Deal the rows of hot keys out to shards. The hash of `by` decides, so a retried task deals alike."""
         return rows.selectExpr("*", f"pmod(hash({identifiers(by)}), {self._shards_of_row()}) AS {SHARD}")
@@ -43,14 +53,6 @@ class HotKeys:
         """Copy the rows of hot keys to every shard."""
         return rows.selectExpr("*", f"explode(sequence(0, {self._shards_of_row()} - 1)) AS {SHARD}")
 
-    def join(self, facts: DataFrame, dimension: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
-        return self.scatter(facts, by).join(self.replicate(dimension), self.join_columns, how).drop(SHARD)
-
-
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts` to a `dimension` of any size that has few rows for each key, salting the hot keys.
-
-    The columns `by` must vary among the facts of one key. The facts' keys are read twice, so facts that are
-    costly to compute should be cached or stored.
-    """
-    return HotKeys.of(facts, keys).join(facts, dimension, by, how)
+    def _shards_of_row(self) -> str:
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes) or "NULL"
+        return f"if(xxhash64({identifiers(self.keys)}) IN ({hashes}), {self.shards}, 1)"

@@ -3,7 +3,7 @@
 An ordinary window sends a whole group to one task. Here the rows are range-partitioned into slices by key and
 order, so a hot group spans as many slices as it needs. Windows run inside each slice, and a summary of the other
 slices is carried across the borders. Only a slice's first and last group can cross a border, so the carried rows
-number at most twice the slices and are safe to broadcast.
+number at most twice the slices and are safe to broadcast. An input that is small as a whole is left in one piece.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.execution import is_small
 from feedwright.functions.sql import identifier, identifiers
 from feedwright.scratch import cached, checkpointed
 
@@ -64,17 +65,21 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_borders: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """The borders come from a sample, so the slices are checkpointed: a recomputation could draw others."""
+        """Without `keys`, all rows are one group."""
+        if keys and is_small(rows):
+            return cls(rows.selectExpr("*", "0 AS _slice"), keys, order, has_borders=False)
         with cached(rows):
-            ranged = rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice")
-            return cls(checkpointed(ranged), keys, order)
+            ranged = rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all")
+            # The borders come from a sample, so a recomputation after a lost executor could draw others.
+            return cls(checkpointed(ranged), keys or ["_all"], order, has_borders=True)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_slice")
+        return self.sliced.drop("_slice", "_all")
 
     def where(self, condition: str) -> "OrderedGroups":
         return replace(self, sliced=self.sliced.where(condition))
@@ -82,26 +87,24 @@ class OrderedGroups:
     def scan(self, **folds: Fold) -> "OrderedGroups":
         """Add one column for each fold, computed over the whole group."""
         over = f"PARTITION BY _slice, {identifiers(self.keys)} ORDER BY {identifiers(self.order)}"
-        inside = self.sliced.selectExpr(
-            "*", *(f"{fold.window.format(value=fold.value, over=over)} AS _inside_{name}" for name, fold in folds.items())
-        )
-        same_group = " AND ".join(f"{identifier(key)} <=> _group.{identifier(key)}" for key in ["_slice", *self.keys])
-        combined = (
-            f"{fold.combine.format(inside=f'_inside_{name}', carried=f'_carried_{name}')} AS {name}"
-            for name, fold in folds.items()
-        )
-        joined = inside.join(F.broadcast(self._carried(folds)), F.expr(same_group), "left")
-        return replace(self, sliced=joined.selectExpr(*map(identifier, self.sliced.columns), *combined))
+        windows, results = [], []
+        for name, fold in folds.items():
+            carried = f"_carried_{name}" if self.has_borders else "NULL"
+            windows.append(f"{fold.window.format(value=fold.value, over=over)} AS _inside_{name}")
+            results.append(f"{fold.combine.format(inside=f'_inside_{name}', carried=carried)} AS {name}")
+        rows = self.sliced.selectExpr("*", *windows)
+        if self.has_borders:
+            same_group = " AND ".join(f"{key} <=> _group.{key}" for key in map(identifier, ["_slice", *self.keys]))
+            rows = rows.join(F.broadcast(self._carried(folds)), F.expr(same_group), "left")
+        return replace(self, sliced=rows.selectExpr(*map(identifier, self.sliced.columns), *results))
 
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
         """For each slice of a group that spans several, the folds over the group's other slices."""
         keys, order = identifiers(self.keys), identifiers(self.order)
-        summaries = self.sliced.groupBy("_slice", *self.keys).agg(
-            *(F.expr(f"{fold.summary.format(value=fold.value, order=order)} AS _of_{name}") for name, fold in folds.items())
-        )
         over = f"PARTITION BY {keys} ORDER BY _slice"
-        return summaries.selectExpr(
-            f"struct(_slice, {keys}) AS _group",
-            f"count(*) OVER (PARTITION BY {keys}) AS _slices",
-            *(f"{fold.window.format(value=f'_of_{name}', over=over)} AS _carried_{name}" for name, fold in folds.items()),
-        ).where("_slices > 1")
+        summaries, windows = [], [f"count(*) OVER (PARTITION BY {keys}) AS _slices"]
+        for name, fold in folds.items():
+            summaries.append(F.expr(f"{fold.summary.format(value=fold.value, order=order)} AS _summary_{name}"))
+            windows.append(f"{fold.window.format(value=f'_summary_{name}', over=over)} AS _carried_{name}")
+        by_slice = self.sliced.groupBy("_slice", *self.keys).agg(*summaries)
+        return by_slice.selectExpr(f"struct(_slice, {keys}) AS _group", *windows).where("_slices > 1")

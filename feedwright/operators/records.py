@@ -95,16 +95,20 @@ def project_fields(parsed: DataFrame, spec: RecordSpec) -> DataFrame:
     )
 
 
-def _typed(field: Field) -> str:
-    """The field's text as its declared type, or null if it does not fit."""
+def _if_it_fits(field: Field) -> str:
+    """The field's number, or its text if it is nested; null if the value does not fit the type."""
     text = identifier(field.column)
     if isinstance(field.type, StructType):
-        fits = strict_json.member_is_object("raw", literal(field.key))
-        return f"CASE WHEN {fits} THEN from_json({text}, {literal(field.type.json())}) END"
+        return f"CASE WHEN {strict_json.member_is_object('raw', literal(field.key))} THEN {text} END"
     form = literal(_NUMBER_FORMS[field.type])
     return f"CASE WHEN {text} RLIKE {form} THEN try_cast({text} AS {field.type.simpleString()}) END"
 
 
+def _typed(field: Field, fitting: str) -> Column:
+    """A nested object is parsed last, so that a query which does not read it does not pay for it."""
+    return F.from_json(fitting, field.type) if isinstance(field.type, StructType) else F.expr(fitting)
+
+
 def conform_rows(projected: DataFrame, spec: RecordSpec) -> DataFrame:
     """Give the projected columns their types, and fault null required fields and values that do not fit."""
     typed = {f"_typed_{position}": field for position, field in enumerate(spec.fields) if field.type != TEXT}
@@ -113,9 +117,9 @@ def conform_rows(projected: DataFrame, spec: RecordSpec) -> DataFrame:
         (f"{name} IS NULL AND {identifier(field.column)} IS NOT NULL", _type_mismatch(field))
         for name, field in typed.items()
     ]
-    converted = projected.selectExpr("*", *(f"{_typed(field)} AS {name}" for name, field in typed.items()))
+    converted = projected.selectExpr("*", *(f"{_if_it_fits(field)} AS {name}" for name, field in typed.items()))
     checked = _check(converted, nulls + misfits)
-    return checked.withColumns({field.column: F.expr(name) for name, field in typed.items()}).drop(*typed)
+    return checked.withColumns({field.column: _typed(field, name) for name, field in typed.items()}).drop(*typed)
 
 
 def apply_spec(parsed: DataFrame, spec: RecordSpec) -> DataFrame:

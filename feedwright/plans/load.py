@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.sql import literal
+from feedwright.functions.sql import identifier, literal
 from feedwright.operators.records import accepted, classify, error_rows, possible_faults
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.files import read_lines
@@ -42,11 +42,14 @@ def ingest_batch(
     Without a `spec` the table name picks one, and an unclear name is refused before anything is read.
     """
     spec = spec or route_by_table(table)
-    return load_lines(warehouse, read_lines(warehouse.spark, input_path), spec, table, error_table)
+    classified = classify(read_lines(warehouse.spark, input_path), spec)
+    return load_records(warehouse, classified, spec, table, error_table)
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, spec: RecordSpec, table: str, error_table: str) -> LoadReport:
-    """Fill both tables from one pass over `lines`, with no shuffle and no cache.
+def load_records(
+    warehouse: Warehouse, classified: DataFrame, spec: RecordSpec, table: str, error_table: str
+) -> LoadReport:
+    """Fill both tables from one pass over the classified records, with no shuffle and no cache.
 
     An error row is nothing but one of a few dozen texts. So the job that writes the accepted rows also counts
     each text, and the error rows are written from those counts without reading the input again.
@@ -54,10 +57,10 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, spec: RecordSpec, table:
     texts = [text for _, text in possible_faults(spec)]
     tally = Observation()
     counts = [F.expr(f"count_if(error = {literal(text)}) AS text_{index}") for index, text in enumerate(texts)]
-    classified = classify(lines.select("line"), spec).observe(tally, F.expr("count_if(error IS NULL) AS rows"), *counts)
+    observed = classified.observe(tally, F.expr("count_if(error IS NULL) AS rows"), *counts)
 
     warehouse.create(error_table, ERROR_SCHEMA)
-    warehouse.append(accepted(classified), table)
+    warehouse.append(accepted(observed).select(*map(identifier, spec.columns)), table)
     counted = tally.get
     errors = {text: count for index, text in enumerate(texts) if (count := counted[f"text_{index}"])}
     if errors:

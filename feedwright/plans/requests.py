@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedwright.plans.load import DEFAULT_ERROR_TABLE, DEFAULT_TABLE, load_lines
+from feedwright.execution import side_by_side
+from feedwright.operators.records import classify
+from feedwright.plans.load import DEFAULT_ERROR_TABLE, DEFAULT_TABLE, load_records
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.files import list_landing, matches_glob, read_landing
-from feedwright.specs import UnclearTableName, route_by_table
+from feedwright.sources.inline import inline_rows
+from feedwright.specs import FILE_SPECS, UnclearTableName, route_by_table
 
 _OUTCOME_SCHEMA = """
     request_id BIGINT, target_table STRING, error_table STRING, record_type STRING, status STRING,
@@ -22,10 +25,12 @@ def run_requests(warehouse: Warehouse, requests: DataFrame, folder: str) -> Data
     """
     spark = warehouse.spark
     launches = sorted(requests.collect(), key=lambda request: request.request_id)
-    files = _count_matches(list_landing(spark, folder), {request.input_path for request in launches} - {None})
-    landing = read_landing(spark, folder)
-    outcomes = [_launch(warehouse, request, landing, files.get(request.input_path, 0)) for request in launches]
-    return spark.createDataFrame(outcomes, _OUTCOME_SCHEMA)
+    globs = {request.input_path for request in launches} - {None}
+    files, judged = side_by_side(
+        spark, [lambda: _count_matches(list_landing(spark, folder), globs), lambda: _judged(read_landing(spark, folder))]
+    )
+    outcomes = [_launch(warehouse, request, judged, files.get(request.input_path, 0)) for request in launches]
+    return inline_rows(spark, outcomes, _OUTCOME_SCHEMA)
 
 
 def _count_matches(files: DataFrame, globs: set[str]) -> dict[str, int]:
@@ -33,7 +38,12 @@ def _count_matches(files: DataFrame, globs: set[str]) -> dict[str, int]:
     return dict(zip(globs, counts, strict=True))
 
 
-def _launch(warehouse: Warehouse, request: Row, landing: DataFrame, files: int) -> tuple:
+def _judged(landing: DataFrame) -> dict[str, DataFrame]:
+    """One plan for each record type. Spark moves a request's glob from above it down to the file listing."""
+    return {spec.name: classify(landing, spec) for spec in FILE_SPECS}
+
+
+def _launch(warehouse: Warehouse, request: Row, judged: dict[str, DataFrame], files: int) -> tuple:
     table = DEFAULT_TABLE if request.target_table is None else request.target_table
     error_table = DEFAULT_ERROR_TABLE if request.error_table is None else request.error_table
     asked = (request.request_id, table, error_table)
@@ -43,5 +53,6 @@ def _launch(warehouse: Warehouse, request: Row, landing: DataFrame, files: int)
         return *asked, None, "refused", 0, 0, 0
     if not files:
         return *asked, spec.name, "no_input", 0, 0, 0
-    report = load_lines(warehouse, landing.where(matches_glob(request.input_path)), spec, table, error_table)
+    matching = judged[spec.name].where(matches_glob(request.input_path))
+    report = load_records(warehouse, matching, spec, table, error_table)
     return *asked, spec.name, "loaded", files, report.rows_added, report.errors_added

@@ -105,8 +105,8 @@ def lateness(messages: DataFrame) -> DataFrame:
     That lag is the delay which a watermark must allow. The running maximum over the whole topic is computed in
     slices, so it does not pass through one task.
     """
-    arrivals = messages.select("message_id", "published_at").distinct().withColumn("topic", F.lit(0))
-    scanned = OrderedGroups.of(arrivals, ["topic"], ["message_id"]).scan(newest=max_before("published_at"))
+    arrivals = messages.select("message_id", "published_at").distinct()
+    scanned = OrderedGroups.of(arrivals, keys=[], order=["message_id"]).scan(newest=max_before("published_at"))
     behind = scanned.rows.withColumn("behind", F.expr("greatest(unix_micros(newest) - unix_micros(published_at), 0)"))
     return behind.groupBy(utc_day("published_at").alias("publish_day")).agg(
         F.expr("count(*) AS messages"),

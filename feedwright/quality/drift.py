@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from feedwright.functions import strict_json
 from feedwright.operators.records import decode_messages, parse_records
 from feedwright.scratch import checkpointed
+from feedwright.sources.inline import inline_rows
 from feedwright.specs import RecordSpec
-from feedwright.workers import ship_with_tasks
+from feedwright.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -48,9 +49,8 @@ def key_drift(lines: DataFrame, specs: list[RecordSpec]) -> DataFrame:
         )
     )
     one_row_per_feed = seen.where("json_key IS NULL").selectExpr("feed", "present AS objects")
-    declared = lines.sparkSession.createDataFrame(
-        pa.Table.from_pylist([{"feed": spec.name, "json_key": key, "declared": True} for spec in specs for key in spec.keys])
-    )
+    declared_keys = [(spec.name, key, True) for spec in specs for key in spec.keys]
+    declared = inline_rows(lines.sparkSession, declared_keys, "feed STRING, json_key STRING, declared BOOLEAN")
     return (
         seen.where("json_key IS NOT NULL")
         .join(declared, ["feed", "json_key"], "full")

@@ -83,8 +83,10 @@ def load_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
         lines, landing = trial.archive.table("review_lines"), f"{trial.staging}/landing"
         runs_missed = sum((F.min("landed_at") >= time).cast("int") for time in run_times)
         arrivals = snapshot(lines.groupBy("file_path").agg((runs_missed + 1).alias("first_seen_by")))
-        for number in range(1, len(run_times) + 3):
-            restore_files(lines.join(arrivals.where(f"first_seen_by = {number}"), "file_path", "left_semi"), landing)
+        for number in (1, 2, 3, 4):
+            if number < 4:
+                new_files = arrivals.where(f"first_seen_by = {number}")
+                restore_files(lines.join(new_files, "file_path", "left_semi"), landing)
             load_new_files(
                 trial.warehouse, landing, trial.run, REVIEW_TABLE, "test.ledger", run_number=number
             ).awaitTermination()

@@ -13,6 +13,7 @@ from feedwright.scratch import new_folder
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources import files, topics
 from feedwright.sources.archive import Archive
+from feedwright.sources.inline import inline_rows
 from feedwright.specs import BUSINESS, COVID, REVIEW
 from feedwright.streaming import ingest
 
@@ -110,8 +111,9 @@ def error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the review load counted while it ran: records by error text, with null for the accepted ones."""
     with trial_on(spark, data_dir) as trial:
-        report = load.load_lines(trial.warehouse, trial.archive.lines(REVIEW), REVIEW, REVIEW_TABLE, ERROR_TABLE)
-    return spark.createDataFrame([(None, report.rows_added), *report.errors.items()], "error STRING, records BIGINT")
+        classified = trial.archive.classified_lines(REVIEW)
+        report = load.load_records(trial.warehouse, classified, REVIEW, REVIEW_TABLE, ERROR_TABLE)
+    return inline_rows(spark, [(None, report.rows_added), *report.errors.items()], "error STRING, records BIGINT")
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from feedwright.functions.times import utc
 from feedwright.operators.stack import labelled, stacked
 from feedwright.plans.publish import publish_lines
 from feedwright.queries.trial import COVID_TABLE, ERROR_TABLE, Outage, trial_on
+from feedwright.sources.inline import inline_rows
 from feedwright.sources.topics import FolderTopic, read_messages
 from feedwright.specs import COVID
-from feedwright.streaming import ingest, monitor, notices, reviews
+from feedwright.streaming import closures, flags, ingest, monitor, notices, ratings, sessions
 
 # Jobs with state get several batches, so that what they remember between batches matters.
 _BATCHES = 3
@@ -46,7 +47,7 @@ def ingest_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         first = run_and_count(trial.stream("covid_messages", where=early))
         everything = trial.stream("covid_messages", where=~early)
         totals = [(1, *first), (2, *run_and_count(everything)), (3, *run_and_count(everything))]
-        return spark.createDataFrame(totals, "run INT, table_rows BIGINT, error_rows BIGINT, businesses BIGINT")
+        return inline_rows(spark, totals, "run INT, table_rows BIGINT, error_rows BIGINT, businesses BIGINT")
 
 
 def ingest_stream_failed_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def stream_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of services switched on and off, kept up to date batch by batch."""
     with trial_on(spark, data_dir) as trial:
         messages = trial.stream("covid_messages", _BATCHES)
-        notices.log_flag_changes(trial.warehouse, messages, trial.run, "test.flag_changes").awaitTermination()
+        flags.log_flag_changes(trial.warehouse, messages, trial.run, "test.flag_changes").awaitTermination()
         return trial.warehouse.read("test.flag_changes")
 
 
@@ -119,7 +120,7 @@ def stream_update_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's editing sessions, kept up to date batch by batch."""
     with trial_on(spark, data_dir) as trial:
         messages = trial.stream("covid_messages", _BATCHES)
-        notices.track_update_sessions(trial.warehouse, messages, trial.run, "test.sessions").awaitTermination()
+        sessions.track_update_sessions(trial.warehouse, messages, trial.run, "test.sessions").awaitTermination()
         return trial.warehouse.read("test.sessions")
 
 
@@ -127,7 +128,7 @@ def stream_running_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's review count and mean stars, kept up to date as review lines land."""
     with trial_on(spark, data_dir) as trial:
         lines = trial.stream("review_lines", _BATCHES)
-        reviews.keep_running_ratings(trial.warehouse, lines, trial.run, "test.ratings").awaitTermination()
+        ratings.keep_running_ratings(trial.warehouse, lines, trial.run, "test.ratings").awaitTermination()
         return trial.warehouse.read("test.ratings")
 
 
@@ -135,5 +136,5 @@ def stream_reviews_after_closure(spark: SparkSession, data_dir: str) -> DataFram
     """The reviews written within 48 hours after a closure notice, matched across two streams."""
     with trial_on(spark, data_dir) as trial:
         lines, messages = trial.stream("review_lines", _BATCHES), trial.stream("covid_messages", _BATCHES)
-        reviews.flag_reviews_after_closure(trial.warehouse, lines, messages, trial.run, "test.flagged").awaitTermination()
+        closures.flag_reviews_after_closure(trial.warehouse, lines, messages, trial.run, "test.flagged").awaitTermination()
         return trial.warehouse.read("test.flagged")

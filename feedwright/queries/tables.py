@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.times import utc
 from feedwright.functions.values import flat_listing
 from feedwright.plans import marts, merge, upkeep
-from feedwright.plans.load import load_lines
+from feedwright.plans.load import load_records
 from feedwright.queries.trial import BUSINESS_TABLE, ERROR_TABLE, REVIEW_TABLE, trial_on
 from feedwright.scratch import checkpointed, new_folder
 from feedwright.sources.archive import Archive
@@ -52,7 +52,7 @@ def compact_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the incoming reviews to the stored ones, rewrite the table without exact copies, and return it."""
     with trial_on(spark, data_dir) as trial:
         trial.warehouse.append(trial.archive.table("stored_reviews"), REVIEW_TABLE)
-        load_lines(trial.warehouse, trial.archive.lines(REVIEW), REVIEW, REVIEW_TABLE, ERROR_TABLE)
+        load_records(trial.warehouse, trial.archive.classified_lines(REVIEW), REVIEW, REVIEW_TABLE, ERROR_TABLE)
         upkeep.compact_table(trial.warehouse, REVIEW_TABLE)
         return trial.warehouse.read(REVIEW_TABLE)
 

@@ -3,24 +3,32 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.functions.sql import identifier, identifiers
+from feedwright.functions.times import MICROS_PER_DAY, whole_units
 from feedwright.operators.ranking import latest_per_key
+from feedwright.operators.spans import TimeSpan
 from feedwright.sinks.warehouse import Warehouse
 
-BATCH = "_batch"
+_COMPACTED = -1
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Changed rows are appended to `NAME_log`, and the view `NAME` shows the latest row of each key.
 
-    The latest row has the greatest `version` columns, then the latest batch. The view has the SQL expressions
-    `shown` of those latest rows that meet `visible`, so a row is withdrawn by merging a version that does not.
     Merging is safe to repeat: a replayed batch sees the state from before itself, writes the same rows again,
     and the view shows them once. A keyed table belongs to one stream checkpoint, whose batch ids it relies on.
+
+    Attributes:
+        version: The latest row of a key has the greatest of these columns, and then the latest batch.
+        visible: The view leaves out latest rows that fail this condition, which is how a row is withdrawn.
+        shown: The view's columns as SQL expressions, by default the schema's.
+        dated_by: A time column by which the log is sorted, so that reading a span of time skips the rest.
+        compact_every: After so many batches, superseded rows are dropped if the log has doubled.
     """
 
     warehouse: Warehouse
@@ -30,41 +38,55 @@ class KeyedTable:
     version: Sequence[str] = ()
     visible: str = "true"
     shown: Sequence[str] = ()
+    dated_by: str | None = None
     compact_every: int = 50
 
     @property
     def log(self) -> str:
         return f"{self.name}_log"
 
-    def create(self) -> None:
+    def create(self) -> "KeyedTable":
         """Create the log unless it exists, and the view."""
         schema = StructType.fromDDL(self.schema)
         shown = ", ".join(self.shown) or identifiers(schema.names)
-        self.warehouse.create(self.log, schema.add(BATCH, "long"))
-        newest_first = ", ".join(f"{identifier(column)} DESC" for column in (*self.version, BATCH))
+        self.warehouse.create(self.log, schema.add("_batch", "long").add("_day", "long"))
+        newest_first = ", ".join(f"{identifier(column)} DESC" for column in (*self.version, "_batch"))
+        recency = f"row_number() OVER (PARTITION BY {identifiers(self.keys)} ORDER BY {newest_first})"
         self.warehouse.spark.sql(f"""
             CREATE OR REPLACE VIEW {self.warehouse.sql_name(self.name)} AS
-            SELECT {shown} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {identifiers(self.keys)} ORDER BY {newest_first}) AS _recency
-                FROM {self.warehouse.sql_name(self.log)})
+            SELECT {shown} FROM (SELECT *, {recency} AS _recency FROM {self.warehouse.sql_name(self.log)})
             WHERE _recency = 1 AND ({self.visible})""")
+        return self
 
-    def state(self, batch_id: int, where: Column | str = "true", touched: DataFrame | None = None) -> DataFrame:
-        """The latest rows from before `batch_id`, hidden ones too.
+    def written(self, batch_id: int, span: TimeSpan | None = None, touched: DataFrame | None = None) -> DataFrame:
+        """The log's rows from before `batch_id`, optionally only those in `span` and those that match `touched`."""
+        rows = self.warehouse.read(self.log).where(f"_batch < {batch_id}")
+        if span:
+            # Parquet keeps statistics for the day number, but none for timestamps as Spark writes them by default.
+            rows = rows.where(f"{span.touches('_day')} AND {span.holds(self.dated_by)}")
+        return rows if touched is None else rows.join(touched.distinct(), touched.columns, "left_semi")
 
-        `where` and the distinct rows of `touched` narrow the log before it is shuffled, so they may only use
-        columns that never change for a key.
-        """
-        return self._latest(batch_id, where, touched).drop(BATCH)
+    def state(self, batch_id: int, span: TimeSpan | None = None, touched: DataFrame | None = None) -> DataFrame:
+        """The latest of the `written` rows of each key, hidden ones too. If any row passes, the latest must."""
+        return self._latest(self.written(batch_id, span, touched)).drop("_batch", "_day")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Record the rows that a batch changed. Now and then, superseded rows of earlier batches are dropped first."""
+        """Record the rows that a batch changed."""
         if batch_id and batch_id % self.compact_every == 0:
-            self.warehouse.replace(self._latest(batch_id), self.log)
-        self.warehouse.append(changes.selectExpr("*", f"{batch_id}L AS {BATCH}"), self.log)
-
-    def _latest(self, batch_id: int, where: Column | str = "true", touched: DataFrame | None = None) -> DataFrame:
-        rows = self.warehouse.read(self.log).where(f"{BATCH} < {batch_id}").where(where)
-        if touched is not None:
-            rows = rows.join(touched, touched.columns, "left_semi")
-        return latest_per_key(rows, self.keys, (*self.version, BATCH))
+            self._compact(batch_id)
+        self.warehouse.append(self._stamped(changes, batch_id), self.log)
+
+    def _compact(self, batch_id: int) -> None:
+        """Waiting until the log has doubled keeps the cost of all rewrites in proportion to the rows written."""
+        counts = self.written(batch_id).selectExpr("count(*)", f"count_if(_batch = {_COMPACTED})")
+        rows, compacted = counts.collect()[0]
+        if rows >= 2 * compacted:
+            self.warehouse.replace(self._stamped(self.state(batch_id), _COMPACTED), self.log)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, (*self.version, "_batch"))
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        day = whole_units(self.dated_by, MICROS_PER_DAY) if self.dated_by else F.expr("bigint(NULL)")
+        stamped = rows.select("*", F.expr(f"{batch_id}L AS _batch"), day.alias("_day"))
+        return stamped.sortWithinPartitions("_day") if self.dated_by else stamped

@@ -19,20 +19,20 @@ def read_lines(spark: SparkSession, input_path: str) -> DataFrame:
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """`file_path` and `line` for all files under a landing folder. A filter on `file_path` skips whole files."""
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.select(_file_path(spark, folder), F.col("value").alias("line"))
+    return text.selectExpr(_file_path(spark, folder), "value AS line")
 
 
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path` of each file under a landing folder that is not empty. No file is opened."""
     listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return listing.select(_file_path(spark, folder)).distinct()
+    return listing.selectExpr(_file_path(spark, folder)).distinct()
 
 
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """`read_landing` as a stream that delivers each file once."""
     Folder(spark, folder).create()
     text = spark.readStream.option("maxFileAge", _ANY_AGE).text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.select(_file_path(spark, folder), F.col("value").alias("line"))
+    return text.selectExpr(_file_path(spark, folder), "value AS line")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -44,27 +44,24 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     """Put archived lines (`file_path`, `line`) back into a landing folder.
 
     Each file becomes a folder of parts, `file_path=<escaped path>`, so that many tasks can write one large file.
-    `read_landing` and `stream_landing` report its lines under their original path.
+    The readers of a landing folder report its lines under their original path.
     """
-    lines.select("file_path", "line").write.mode("append").partitionBy("file_path").text(folder, lineSep="\n")
+    by_file = lines.select("file_path", "line").hint("rebalance", "file_path")
+    by_file.write.mode("append").partitionBy("file_path").text(folder, lineSep="\n")
 
 
 def matches_glob(pattern: str) -> Column:
     """Whether the whole `file_path` matches: `*` is any run of characters but `/`, and all else is literal."""
-    pieces = (re.sub(r"([^\w\s])", r"\\\1", piece) for piece in pattern.split("*"))
-    return F.col("file_path").rlike(r"\A" + "[^/]*".join(pieces) + r"\z")
+    return F.col("file_path").rlike(r"\A" + "[^/]*".join(map(re.escape, pattern.split("*"))) + r"\z")
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _percent_decoded(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def _file_path(spark: SparkSession, folder: str) -> Column:
-    """A row's file relative to `folder`. Spark reports a URL, in which a restored file's path is escaped twice."""
-    above = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, folder).depth()}}}/"
-    location = F.col("_metadata.file_path")
-    restored = above + r"file_path=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/[^/]*\z"
-    file_path = F.when(
-        location.rlike(restored), _percent_decoded(_percent_decoded(F.regexp_extract(location, restored, 1)))
-    ).otherwise(_percent_decoded(F.regexp_replace(location, above, "")))
-    return file_path.alias("file_path")
+def _file_path(spark: SparkSession, folder: str) -> str:
+    """A row's file relative to `folder`, or its original path if the file was restored."""
+    below = f"substr(_metadata.file_path, {len(Folder(spark, folder).url()) + 2})"
+    partition = f"substr(substring_index({below}, '/', 1), length('file_path=') + 1)"
+    original = _percent_decoded(_percent_decoded(f"replace({partition}, '__HIVE_DEFAULT_PARTITION__')"))
+    return f"if(startswith({below}, 'file_path='), {original}, {_percent_decoded(below)}) AS file_path"

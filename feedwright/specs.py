@@ -117,6 +117,7 @@ COVID = RecordSpec(
     ),
 )
 
+FILE_SPECS = (REVIEW, BUSINESS)
 COVID_FLAGS = ("delivery_or_takeout", "Grubhub_enabled", "Call_To_Action_enabled", "Request_a_Quote_Enabled")
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 ERROR_SCHEMA = StructType([StructField("error", TEXT)])
@@ -128,7 +129,7 @@ class UnclearTableName(ValueError):
 
 def route_by_table(table: str) -> RecordSpec:
     """Pick the spec of a file load from its destination: the name contains "review" or "business", not both."""
-    named = [spec for spec in (REVIEW, BUSINESS) if spec.name in table]
+    named = [spec for spec in FILE_SPECS if spec.name in table]
     if len(named) != 1:
         raise UnclearTableName(f"table name {table!r} must contain exactly one of 'review' and 'business'")
     return named[0]

@@ -72,7 +72,8 @@ def ingest_stream_once(
         warehouse.create(target, pick(classified).schema, partition_by=["publish_day"])
         return lambda batch, _: _append_unseen(warehouse, pick(batch), target)
 
-    return run.start(classified, {"rows": once_writer(accepted, table), "errors": once_writer(failures, error_table)})
+    writers = {"rows": once_writer(accepted, table), "errors": once_writer(failures, error_table)}
+    return run.start(classified, writers, concurrently=True)
 
 
 def _append_unseen(warehouse: Warehouse, rows: DataFrame, table: str) -> None:

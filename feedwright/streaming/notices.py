@@ -1,30 +1,20 @@
-"""Tables derived from the stream of COVID notices. Messages may be repeated, and late by any amount.
-
-A watermark would drop late messages, and stream state without one could never be evicted. So what a job must
-remember lives in tables, and each batch reads only the businesses and the stretch of time that it touches.
-"""
+"""Each business's current state, from the stream of COVID notices."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from feedwright.functions.times import MICROS_PER_MINUTE, whole_units
-from feedwright.functions.values import flag
-from feedwright.operators.ordered import OrderedGroups, previous
 from feedwright.operators.ranking import NEWEST_MESSAGE, latest_per_key
 from feedwright.operators.records import accepted, classify
-from feedwright.operators.stack import stacked
 from feedwright.plans.load import DEFAULT_ERROR_TABLE
-from feedwright.sinks.keyed import BATCH, KeyedTable
+from feedwright.sinks.keyed import KeyedTable
 from feedwright.sinks.warehouse import Warehouse
-from feedwright.specs import COVID, COVID_FLAGS
+from feedwright.specs import COVID
 from feedwright.streaming.ingest import error_writer
 from feedwright.streaming.runner import StreamRun
-from feedwright.streaming.spans import TimeSpan
 
 
-def _about_a_business(classified: DataFrame) -> DataFrame:
+def about_a_business(classified: DataFrame) -> DataFrame:
+    """The accepted notices that name a business."""
     return accepted(classified).where("business_id IS NOT NULL")
 
 
@@ -33,139 +23,10 @@ def keep_current_state(
 ) -> StreamingQuery:
     """Keep each business's latest notice in `table`. An older message that comes late never overwrites a newer one."""
     schema = f"{COVID.schema.toDDL()}, message_id BIGINT, published_at TIMESTAMP"
-    states = KeyedTable(warehouse, table, schema, keys=["business_id"], version=NEWEST_MESSAGE)
-    states.create()
+    states = KeyedTable(warehouse, table, schema, keys=["business_id"], version=NEWEST_MESSAGE).create()
 
     def write_states(batch: DataFrame, batch_id: int) -> None:
-        states.merge(latest_per_key(_about_a_business(batch), ["business_id"], NEWEST_MESSAGE), batch_id)
+        states.merge(latest_per_key(about_a_business(batch), ["business_id"], NEWEST_MESSAGE), batch_id)
 
     writers = {"states": write_states, "errors": error_writer(warehouse, error_table)}
     return run.start(classify(messages, COVID, "payload"), writers)
-
-
-def log_flag_changes(warehouse: Warehouse, messages: DataFrame, run: StreamRun, table: str) -> StreamingQuery:
-    """Keep in `table` one row for each time that a business switched a service on or off.
-
-    Every report of a flag is kept with a pointer to the report before it, and shows in the table if the two
-    differ. A late report takes its place in that chain, which can add a change and withdraw another.
-    """
-    series = ["business_id", "flag"]
-    report = "message_id BIGINT, published_at TIMESTAMP, switched_on BOOLEAN"
-    chain = KeyedTable(
-        warehouse,
-        table,
-        f"business_id STRING, flag STRING, {report}, before STRUCT<{report}>",
-        keys=["message_id", "flag"],
-        visible="switched_on != before.switched_on",
-        shown=[
-            "message_id",
-            "flag",
-            "business_id",
-            "published_at AS changed_at",
-            "switched_on",
-            "before.message_id AS previous_message_id",
-        ],
-    )
-    heads = KeyedTable(warehouse, f"{table}_latest", f"business_id STRING, flag STRING, {report}", series, NEWEST_MESSAGE)
-    chain.create()
-    heads.create()
-
-    def write_chain(reports: DataFrame, batch_id: int) -> None:
-        if not (span := TimeSpan.of(reports, "published_at")):
-            return
-        # The stretch to relink runs from the batch's first report on. The report just before it is either the
-        # series' latest or is pointed at from inside the stretch, so older history is never read.
-        touched, in_stretch = reports.select(*series).distinct(), span.from_start("published_at")
-        linked = chain.state(batch_id, in_stretch, touched)
-        pointed_at = linked.where("before IS NOT NULL").select(*series, "before.*")
-        known = (
-            stacked([linked, pointed_at, heads.state(batch_id, touched=touched), reports])
-            .groupBy(*reports.columns)
-            .agg(F.expr("max(before.message_id) AS linked_to"))
-        )
-        relinked = OrderedGroups.of(known, series, NEWEST_MESSAGE).scan(
-            before=previous("struct(message_id, published_at, switched_on)")
-        )
-        changed = relinked.rows.where(in_stretch).where("linked_to IS NULL OR linked_to != before.message_id")
-        chain.merge(changed.drop("linked_to"), batch_id)
-
-    def write_heads(reports: DataFrame, batch_id: int) -> None:
-        heads.merge(latest_per_key(reports, series, NEWEST_MESSAGE), batch_id)
-
-    flags = F.array(*(F.struct(F.lit(name).alias("flag"), flag(name).alias("switched_on")) for name in COVID_FLAGS))
-    notices = _about_a_business(classify(messages, COVID, "payload"))
-    stream = notices.select("business_id", *NEWEST_MESSAGE, F.inline(flags)).where("switched_on IS NOT NULL")
-    return run.start(stream, {"chain": write_chain, "heads": write_heads})
-
-
-def track_update_sessions(
-    warehouse: Warehouse, messages: DataFrame, run: StreamRun, table: str, pause_minutes: int = 30
-) -> StreamingQuery:
-    """Keep in `table` one row for each run of a business's notices with no pause longer than `pause_minutes`.
-
-    A late message may extend a session or join two into one. Each message counts once.
-    """
-    pause = pause_minutes * MICROS_PER_MINUTE
-    sessions = KeyedTable(
-        warehouse,
-        table,
-        "business_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, messages BIGINT, last_message_id BIGINT",
-        keys=["business_id", "session_start"],
-        visible="messages > 0",
-    )
-    sessions.create()
-    counted_table = f"{table}_counted"
-    warehouse.create(counted_table, StructType.fromDDL(f"message_id BIGINT, published_at TIMESTAMP, {BATCH} BIGINT"))
-
-    def write_sessions(notices: DataFrame, batch_id: int) -> None:
-        if not (span := TimeSpan.of(notices, "published_at")):
-            return
-        counted = warehouse.read(counted_table).where(f"{BATCH} < {batch_id} AND {span.holds('published_at')}")
-        fresh = notices.distinct().join(counted, "message_id", "left_anti")
-        # A session's end only moves forward, so its latest row passes this filter if any of its rows does.
-        near = span.widened(before=pause).from_start("session_end")
-        known = sessions.state(batch_id, near, notices.select("business_id").distinct()).where("messages > 0")
-        sessions.merge(_session_changes(known, _fragments(fresh, pause), pause), batch_id)
-
-    def write_counted(notices: DataFrame, batch_id: int) -> None:
-        warehouse.append(notices.selectExpr(*NEWEST_MESSAGE, f"{batch_id}L AS {BATCH}").distinct(), counted_table)
-
-    stream = _about_a_business(classify(messages, COVID, "payload")).select("business_id", *NEWEST_MESSAGE)
-    return run.start(stream, {"sessions": write_sessions, "counted": write_counted})
-
-
-def _fragments(notices: DataFrame, pause: int) -> DataFrame:
-    """One partial session for each business and slot of the pause's length, however many messages it sent then."""
-    return (
-        notices.groupBy("business_id", whole_units("published_at", pause).alias("slot"))
-        .agg(
-            F.expr("min(published_at) AS session_start"),
-            F.expr("max(published_at) AS session_end"),
-            F.expr("count(*) AS messages"),
-            F.expr("max(struct(published_at, message_id)).message_id AS last_message_id"),
-        )
-        .drop("slot")
-    )
-
-
-def _session_changes(known: DataFrame, fragments: DataFrame, pause: int) -> DataFrame:
-    """The sessions that the fragments start or extend, and the swallowed ones with no messages left.
-
-    A business has at most one session and one fragment starting in each slot, so the calendar bounds its window.
-    """
-    pieces = known.withColumn("is_new", F.lit(False)).unionByName(fragments.withColumn("is_new", F.lit(True)))
-    in_order = "PARTITION BY business_id ORDER BY session_start, is_new"
-    reach = f"max(unix_micros(session_end)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    whole = "OVER (PARTITION BY business_id, session)"
-    return (
-        pieces.selectExpr("*", f"coalesce(unix_micros(session_start) > {reach} + {pause}, true) AS opens")
-        .selectExpr("*", f"max(if(opens, session_start, NULL)) OVER ({in_order}) AS session")
-        .selectExpr(
-            "*",
-            f"sum(messages) {whole} AS total",
-            f"max(struct(session_end, last_message_id)) {whole} AS last",
-            f"bool_or(is_new) {whole} AS grew",
-        )
-        .where("grew AND (opens OR NOT is_new)")
-        .selectExpr("business_id", "session_start", "if(opens, total, 0) AS messages", "last.*")
-    )

@@ -1,21 +1,18 @@
-"""Tables derived from a stream of review lines, each with its `line_id` and `landed_at`."""
+"""Running ratings from a stream of review lines, each with its `line_id` and `landed_at`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwright.functions.times import MICROS_PER_HOUR, closed_until, written_at
 from feedwright.functions.values import rating
-from feedwright.operators.asof import asof_join
-from feedwright.operators.ranking import NEWEST_LINE, NEWEST_MESSAGE, latest_per_key
+from feedwright.operators.ranking import NEWEST_LINE, latest_per_key
 from feedwright.operators.records import accepted, classify
 from feedwright.plans.load import DEFAULT_ERROR_TABLE
 from feedwright.sinks.keyed import KeyedTable
 from feedwright.sinks.warehouse import Warehouse
-from feedwright.specs import COVID, REVIEW
+from feedwright.specs import REVIEW
 from feedwright.streaming.ingest import error_writer
 from feedwright.streaming.runner import StreamRun
-from feedwright.streaming.spans import TimeSpan
 
 # Stars are added and withdrawn for as long as the stream runs. Decimals keep rounding errors from piling up.
 _EXACT_STARS = "DECIMAL(18, 16)"
@@ -36,7 +33,7 @@ def keep_running_ratings(
         f"review_id STRING, business_id STRING, stars {_EXACT_STARS}, landed_at TIMESTAMP, line_id BIGINT",
         keys=["review_id"],
         version=NEWEST_LINE,
-    )
+    ).create()
     ratings = KeyedTable(
         warehouse,
         table,
@@ -44,15 +41,13 @@ def keep_running_ratings(
         keys=["business_id"],
         visible="reviews > 0",
         shown=["business_id", "reviews", "rated", "double(star_total) / nullif(rated, 0) AS avg_stars"],
-    )
-    counted.create()
-    ratings.create()
+    ).create()
 
     def newest(batch: DataFrame) -> DataFrame:
         return latest_per_key(accepted(batch), ["review_id"], NEWEST_LINE)
 
     def write_ratings(batch: DataFrame, batch_id: int) -> None:
-        replaced = counted.state(batch_id, touched=accepted(batch).select("review_id").distinct())
+        replaced = counted.state(batch_id, touched=accepted(batch).select("review_id"))
         changes = _rating_changes(newest(batch), replaced)
         totals = (
             f"change.{name} + coalesce(total.{name}, 0) AS {name}" for name in ("reviews", "rated", "star_total")
@@ -68,7 +63,7 @@ def keep_running_ratings(
         "reviews": lambda batch, batch_id: counted.merge(newest(batch), batch_id),
         "errors": error_writer(warehouse, error_table),
     }
-    return run.start(stream, writers)
+    return run.start(stream, writers, concurrently=True)
 
 
 def _rating_changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
@@ -90,56 +85,3 @@ def _rating_changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(stars), 0) AS star_total"),
         )
     )
-
-
-def flag_reviews_after_closure(
-    warehouse: Warehouse, lines: DataFrame, messages: DataFrame, run: StreamRun, table: str, hours: int = 48
-) -> StreamingQuery:
-    """Keep in `table` the review lines written within `hours` after their business announced a temporary closure.
-
-    Either side may come first, by any amount, so both are remembered in a history table. A batch meets the part
-    of the history that is about its businesses and near in time, and each review keeps its latest notice.
-    """
-    window = hours * MICROS_PER_HOUR
-    review_columns = ["line_id", "review_id", "business_id", "stars", "written_at"]
-    notice_columns = ["business_id", "message_id", "published_at", "closed_until"]
-    reviews = accepted(classify(lines, REVIEW)).withColumn("written_at", written_at()).select(*review_columns)
-    notices = accepted(classify(messages, COVID, "payload")).withColumn("closed_until", closed_until())
-    both = reviews.where("written_at IS NOT NULL").unionByName(
-        notices.select(*notice_columns).dropna(), allowMissingColumns=True
-    )
-
-    flagged = KeyedTable(
-        warehouse,
-        table,
-        both.schema.toDDL(),
-        keys=["line_id"],
-        version=NEWEST_MESSAGE,
-        shown=[*review_columns, "message_id", "closed_until"],
-    )
-    flagged.create()
-    history_table = f"{table}_history"
-    warehouse.create(history_table, both.schema)
-
-    def write_flagged(batch: DataFrame, batch_id: int) -> None:
-        new_reviews, new_notices = batch.where("line_id IS NOT NULL"), batch.where("message_id IS NOT NULL")
-        history = warehouse.read(history_table)
-
-        def recalled(partners: DataFrame, condition: str) -> DataFrame:
-            return history.where(condition).join(partners.select("business_id").distinct(), "business_id", "left_semi")
-
-        all_reviews, all_notices = new_reviews, new_notices
-        if span := TimeSpan.of(new_notices, "published_at"):
-            all_reviews = all_reviews.unionByName(recalled(new_notices, span.widened(after=window).holds("written_at")))
-        if span := TimeSpan.of(new_reviews, "written_at"):
-            all_notices = all_notices.unionByName(recalled(new_reviews, span.widened(before=window).holds("published_at")))
-        matched = asof_join(
-            all_reviews.select(*review_columns),
-            all_notices.select(*notice_columns),
-            "business_id",
-            ("written_at", "line_id"),
-            NEWEST_MESSAGE,
-        )
-        flagged.merge(matched.where(f"unix_micros(written_at) - unix_micros(published_at) <= {window}"), batch_id)
-
-    return run.start(both, {"flagged": write_flagged, "history": lambda batch, _: warehouse.append(batch, history_table)})

@@ -5,10 +5,12 @@ import time
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedwright.execution import side_by_side
 from feedwright.filesystem import Folder
 from feedwright.scratch import cached
 
@@ -47,8 +49,14 @@ class StreamRun:
     attempts: int = 5
     first_pause_seconds: float = 1.0
 
-    def start(self, stream: DataFrame, writers: Mapping[str, BatchWriter], output_mode: str = "append") -> StreamingQuery:
-        """Compute each batch once and hand it to each of the named writers in turn.
+    def start(
+        self,
+        stream: DataFrame,
+        writers: Mapping[str, BatchWriter],
+        output_mode: str = "append",
+        concurrently: bool = False,
+    ) -> StreamingQuery:
+        """Compute each batch once and hand it to each of the named writers, in turn or `concurrently`.
 
         Each writer's progress is noted beside the checkpoint, so a replayed batch skips the writers that had
         finished. A crash between a write and its note repeats that one write: delivery is at least once.
@@ -56,15 +64,21 @@ class StreamRun:
         progress = Folder(stream.sparkSession, f"{self.checkpoint}/writers")
         finished = {name: progress.read_number(name) for name in writers}
 
+        def write_and_note(name: str, batch: DataFrame, batch_id: int) -> None:
+            self._persevere(name, writers[name], batch, batch_id)
+            progress.write_number(name, batch_id)
+
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            pending = {name: write for name, write in writers.items() if finished[name] != batch_id}
-            if not pending:
-                # Stateful operators upstream save their state only if the batch is consumed.
-                batch.write.format("noop").mode("append").save()
-            with cached(batch) if len(pending) > 1 else nullcontext():
-                for name, write in pending.items():
-                    self._persevere(name, write, batch, batch_id)
-                    progress.write_number(name, batch_id)
+            writes = [partial(write_and_note, name, batch, batch_id) for name in writers if finished[name] != batch_id]
+            with cached(batch) if len(writes) > 1 else nullcontext():
+                if concurrently or not writes:
+                    # This fills the cache before writers race to it. With no writer left, it lets stateful
+                    # operators upstream save their state, which they do only when the batch is consumed.
+                    batch.write.format("noop").mode("append").save()
+                    side_by_side(batch.sparkSession, writes)
+                else:
+                    for write in writes:
+                        write()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

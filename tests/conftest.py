@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedwright import Warehouse, build_session
+from tests.samples import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -39,10 +40,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Keep even a few rows in several partitions, and join them by shuffling."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)

@@ -13,6 +13,9 @@ from feedwright.specs import COVID
 
 START = datetime(2020, 8, 1, tzinfo=UTC)
 
+# With these settings even a few rows stay in several partitions and take the paths meant for large inputs.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(**offset: float) -> datetime:
     return START + timedelta(**offset)

@@ -78,7 +78,8 @@ def test_landing_folder_reports_paths_and_reads_only_matching_files(spark, tmp_p
     else:
         restore_files(frame(spark, [(path, path) for path in paths], "file_path STRING, line STRING"), str(folder))
 
-    matching = read_landing(spark, str(folder)).where(matches_glob("a/*.json"))
+    classified = classify(read_landing(spark, str(folder)), REVIEW, keep=["line"])
+    matching = classified.where(matches_glob("a/*.json")).select("file_path", "line")
 
     assert values(list_landing(spark, str(folder)), "file_path") == paths
     assert sorted(matching.collect()) == [(path, path) for path in paths[:2]]

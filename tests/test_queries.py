@@ -8,6 +8,7 @@ import pytest
 from feedwright.queries import audits, expected, loads, reports, steps, streams, tables
 from tests.compare import assert_matches_statement
 from tests.odd_archive import OddTables, write_archive
+from tests.samples import AS_IF_LARGE
 
 QUERIES = {
     name: function
@@ -26,10 +27,13 @@ def archives(spark, data_root, tmp_path_factory) -> dict[str, str]:
 def results(request, spark, archives):
     """The selected cases run side by side, since one small query leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    sessions = {"shared": spark, "odd": spark.newSession()}
+    for setting, value in AS_IF_LARGE.items():
+        sessions["odd"].conf.set(setting, value)
     pool = ThreadPoolExecutor(max_workers=5)
 
     def run(archive: str, name: str):
-        return QUERIES[name](spark, archives[archive]).toArrow()
+        return QUERIES[name](sessions[archive], archives[archive]).toArrow()
 
     yield {(case["archive"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -79,7 +79,7 @@ def test_keyed_table_merges_replays_and_compacts(spark, warehouse):
 
     assert tuples(warehouse.read("d.t")) == [("a", 5, 1), ("c", 1, 4)]
     assert tuples(table.state(3)) == [("a", 5, 1), ("b", 2, 0), ("c", 1, 3)]
-    assert warehouse.read(table.log).count() == 5
+    assert (table.written(3).count(), table.written(4).count()) == (3, 3 + 2 * 2)
 
 
 def test_temporary_folder_is_shared_and_removed(spark):

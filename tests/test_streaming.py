@@ -12,11 +12,14 @@ from feedwright import FolderTopic, KafkaTopic, StreamRun, ingest_stream, publis
 from feedwright.queries.trial import Outage
 from feedwright.sources.archive import LINE_SCHEMA
 from feedwright.sources.topics import MESSAGE_SCHEMA, kafka_messages, open_topic, stream_parquet
+from feedwright.streaming.closures import flag_reviews_after_closure
+from feedwright.streaming.flags import log_flag_changes
 from feedwright.streaming.ingest import ingest_stream_once
 from feedwright.streaming.landing import load_new_files
 from feedwright.streaming.monitor import watch_error_rate
-from feedwright.streaming.notices import keep_current_state, log_flag_changes, track_update_sessions
-from feedwright.streaming.reviews import flag_reviews_after_closure, keep_running_ratings
+from feedwright.streaming.notices import keep_current_state
+from feedwright.streaming.ratings import keep_running_ratings
+from feedwright.streaming.sessions import track_update_sessions
 from tests.samples import arrow_table, as_line, as_payload, at, frame, notice, review, tuples, values
 
 
