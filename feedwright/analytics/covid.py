@@ -30,7 +30,10 @@ def offer_counts(notices: DataFrame) -> DataFrame:
         "highlight": F.expr(strict_json.strings_under("highlights", "identifier")),
         "service": F.filter(list_entries("Virtual_Services_Offered", ";"), says_something),
     }
-    offered = {kind: about_a_business.select("business_id", F.explode(entries).alias("offer")) for kind, entries in offers.items()}
+    offered = {
+        kind: about_a_business.select("business_id", F.explode(entries).alias("offer"))
+        for kind, entries in offers.items()
+    }
     return labelled("kind", offered).groupBy("kind", "offer").agg(F.expr("count(DISTINCT business_id) AS businesses"))
 
 
@@ -79,7 +82,8 @@ def review_impact(
         once(businesses, "business_id", "state")
         .join(_delivery(notices), "business_id", "left")
         .join(per_business, "business_id", "left")
-        .groupBy("state", F.expr("CASE delivers WHEN true THEN 'yes' WHEN false THEN 'no' ELSE 'unknown' END AS delivery"))
+        .withColumn("delivery", F.expr("CASE delivers WHEN true THEN 'yes' WHEN false THEN 'no' ELSE 'unknown' END"))
+        .groupBy("state", "delivery")
         .agg(
             F.expr("count(*) AS businesses"),
             *(F.expr(f"coalesce(sum({name}.reviews), 0) AS reviews_{name}") for name in periods),

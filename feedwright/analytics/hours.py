@@ -35,12 +35,16 @@ def open_by_hour(businesses: DataFrame) -> DataFrame:
     """For each state and hour of the week, the businesses that are open when that hour strikes."""
     days = _by_day(once(businesses.where("is_open = 1"), "business_id", "state", "hours"))
     spans = days.selectExpr(
-        "business_id", "state", "day * 24 + (open_minute + 59) DIV 60 AS first", "day * 24 + (close_minute - 1) DIV 60 AS last"
+        "business_id",
+        "state",
+        "day * 24 + (open_minute + 59) DIV 60 AS first",
+        "day * 24 + (close_minute - 1) DIV 60 AS last",
     ).where("first <= last")
     # A night shift may run into the next day's hours, so a business's at most seven spans are united first.
     weeks = spans.groupBy("business_id", "state").agg(F.expr("flatten(collect_list(sequence(first, last))) AS hours"))
+    hours_of_week = f"array_distinct(transform(hours, hour -> int(hour % {_HOURS_PER_WEEK})))"
     return (
-        weeks.selectExpr("state", f"explode(array_distinct(transform(hours, hour -> int(hour % {_HOURS_PER_WEEK})))) AS hour")
+        weeks.selectExpr("state", f"explode({hours_of_week}) AS hour")
         .groupBy("state", "hour")
         .agg(F.expr("count(*) AS open_businesses"))
         .select(

@@ -19,6 +19,7 @@ from feedwright.operators.stack import stacked
 from feedwright.scratch import snapshot
 
 _SITE_KEY = ["latitude", "longitude", "labels"]
+_COMMON_CATEGORIES = 50
 
 
 @dataclass(frozen=True)
@@ -39,11 +40,16 @@ class _Sites:
         return lookup(self.listings, self.sites.join(answers, "site", "left"), _SITE_KEY, by=["business_id"])
 
 
+def _common_categories(sites: DataFrame) -> list[str]:
+    uses = sites.selectExpr("explode(labels) AS category").groupBy("category").count()
+    return [row.category for row in uses.orderBy(F.desc("count"), "category").take(_COMMON_CATEGORIES)]
+
+
 def competitors(businesses: DataFrame, radius_m: float = 500) -> DataFrame:
     """For each business on the map, how many others within `radius_m` share a category, and how far the nearest is."""
     places = _Sites.of(businesses, F.array_sort(category_list()))
     around = (
-        neighbourhoods(places.sites, radius_m, with_nearest=True)
+        neighbourhoods(places.sites, radius_m, with_nearest=True, common_labels=_common_categories(places.sites))
         .groupBy("site")
         .agg(
             F.expr("sum(weight) - 1 AS competitors"),
@@ -58,7 +64,7 @@ def competitors(businesses: DataFrame, radius_m: float = 500) -> DataFrame:
 
 
 def duplicate_groups(businesses: DataFrame, radius_m: float = 100) -> DataFrame:
-    """Each business's `group_id` and `group_size`. Listings of one name within `radius_m` are linked, and links chain."""
+    """Each business's `group_id` and `group_size`. Chains of namesakes at most `radius_m` apart form a group."""
     can_link = F.coalesce(is_on_map() & (plain_name("name") != ""), F.lit(False))
     places = _Sites.of(businesses.where(can_link), F.array(plain_name("name")))
     links = neighbourhoods(places.sites, radius_m).selectExpr("site AS node", "other")
@@ -69,7 +75,8 @@ def duplicate_groups(businesses: DataFrame, radius_m: float = 100) -> DataFrame:
     )
     sizes = members.groupBy("group_id").agg(F.expr("sum(weight) AS group_size"))
     grouped = places.hand_back(lookup(members.drop("weight"), sizes, ["group_id"], by=["site"]))
-    alone = once(businesses.where(~can_link), "business_id").selectExpr("*", "business_id AS group_id", "1L AS group_size")
+    unlinkable = once(businesses.where(~can_link), "business_id")
+    alone = unlinkable.selectExpr("business_id", "business_id AS group_id", "1L AS group_size")
     return stacked([grouped.select(*alone.columns), alone])
 
 
@@ -95,6 +102,6 @@ def districts(businesses: DataFrame, radius_m: float = 150, min_neighbours: int
     return places.hand_back(counts.join(touched, "site", "left")).selectExpr(
         "business_id",
         "neighbours",
-        f"CASE WHEN neighbours >= {min_neighbours} THEN 'core' WHEN district_id IS NULL THEN 'alone' ELSE 'border' END AS role",
+        f"if(neighbours >= {min_neighbours}, 'core', if(district_id IS NULL, 'alone', 'border')) AS role",
         "district_id",
     )

@@ -73,12 +73,14 @@ def most_useful(reviews: DataFrame, count: int = 3) -> DataFrame:
     """Each business's reviews with the most useful votes, in full."""
     shown = ["review_id", "user_id", "stars", "useful", "text"]
     voted = once(reviews.where("useful >= 1"), *shown, "business_id")
-    return top_per_group(voted, ["business_id"], "useful DESC, review_id", count).select("business_id", "position", *shown)
+    ranked = top_per_group(voted, ["business_id"], "useful DESC, review_id", count)
+    return ranked.select("business_id", "position", *shown)
 
 
 def monthly_trend(reviews: DataFrame) -> DataFrame:
     """For each business and month with rated reviews: their count and mean, a running count and a 12-month mean."""
-    rated = once(reviews.where(is_rated()), "review_id", "business_id", "stars", F.trunc(written_day(), "month").alias("month_start"))
+    month_start = F.trunc(written_day(), "month").alias("month_start")
+    rated = once(reviews.where(is_rated()), "review_id", "business_id", "stars", month_start)
     months = (
         rated.where("month_start IS NOT NULL")
         .groupBy("business_id", "month_start")
@@ -98,15 +100,25 @@ def monthly_trend(reviews: DataFrame) -> DataFrame:
 
 def bursts(reviews: DataFrame, min_reviews: int = 5, factor: int = 5, days: int = 30) -> DataFrame:
     """The days on which a business got at least `min_reviews`, and `factor` times its mean of the `days` before."""
-    dated = once(reviews, "review_id", "business_id", "user_id", rating().alias("rating"), written_day().alias("review_day"))
+    review_day = written_day().alias("review_day")
+    dated = once(reviews, "review_id", "business_id", "user_id", rating().alias("rating"), review_day)
     daily = (
         dated.where("review_day IS NOT NULL")
         .groupBy("business_id", "review_day")
-        .agg(F.expr("count(*) AS reviews"), F.expr("count(DISTINCT user_id) AS users"), F.expr("avg(rating) AS avg_stars"))
+        .agg(
+            F.expr("count(*) AS reviews"),
+            F.expr("count(DISTINCT user_id) AS users"),
+            F.expr("avg(rating) AS avg_stars"),
+        )
     )
     before = f"PARTITION BY business_id ORDER BY unix_date(review_day) RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING"
     return daily.selectExpr(
-        "business_id", "review_day", "reviews", f"coalesce(sum(reviews) OVER ({before}), 0) AS prior_reviews", "users", "avg_stars"
+        "business_id",
+        "review_day",
+        "reviews",
+        f"coalesce(sum(reviews) OVER ({before}), 0) AS prior_reviews",
+        "users",
+        "avg_stars",
     ).where(f"reviews >= {min_reviews} AND reviews * {days} >= prior_reviews * {factor}")
 
 

@@ -11,9 +11,8 @@ from feedwright.operators.lookup import lookup
 
 def profiles(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each user's activity and ratings, and as `home_state` the state in which they wrote most reviews."""
-    written = once(
-        reviews, "review_id", "user_id", "business_id", "useful", rating().alias("rating"), written_at().alias("written_at")
-    )
+    measures = ["useful", rating().alias("rating"), written_at().alias("written_at")]
+    written = once(reviews, "review_id", "user_id", "business_id", *measures)
     placed = lookup(written, once(businesses, "business_id", "state"), ["business_id"], by=["review_id"])
     by_state = placed.groupBy("user_id", "state").agg(
         F.expr("count(*) AS reviews"),

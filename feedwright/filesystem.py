@@ -1,7 +1,6 @@
 """Folder operations on any file system that Spark can reach: HDFS, object stores or local disk."""
 
 import time
-from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -39,14 +38,22 @@ class Folder:
     def size(self) -> int:
         return self._system.getContentSummary(self._location).getLength()
 
+    def absolute_path(self) -> str:
+        return self._system.makeQualified(self._location).toString()
+
     def url(self) -> str:
         """The absolute path, spelled as Spark's file metadata spells it."""
-        return self._hadoop_path(self._system.makeQualified(self._location).toString()).toUri().toString().rstrip("/")
+        return self._hadoop_path(self.absolute_path()).toUri().toString().rstrip("/")
+
+    def move_files_to(self, folder: str) -> None:
+        for name in self.names():
+            if not self._system.rename(self._child(name), self._hadoop_path(folder, name)):
+                raise OSError(f"could not move {name} from {self.path} to {folder}")
 
-    def stamp_in_name_order(self, names: Iterable[str]) -> None:
+    def stamp_in_name_order(self) -> None:
         """Give the files rising modification times, the order in which a file stream takes them."""
         now = time.time_ns() // 1_000_000
-        for offset, name in enumerate(sorted(names)):
+        for offset, name in enumerate(self.names()):
             self._system.setTimes(self._child(name), now + offset, -1)
 
     def write_number(self, name: str, number: int) -> None:

@@ -1,4 +1,4 @@
-"""Strict JSON on top of `from_json`. Every function takes and returns SQL expression text.
+"""Strict JSON on top of `from_json`. The functions take and return SQL expression text.
 
 On its own `from_json` ignores whatever follows the first value and cannot tell an absent key from a null one.
 So the text is placed in a frame, `{"<boundary>":[<text>,{"<boundary>":0}]}`, and its object is read as a map.
@@ -65,14 +65,14 @@ def document(text: str) -> str:
     framed = f"""concat('{{"{_BOUNDARY}":[', {as_object}, ',{{"{_BOUNDARY}":0}}]}}')"""
     frame = f"from_json({framed}, '{_BOUNDARY} ARRAY<{_MEMBERS}>, broken STRING', {_OPTIONS})"
 
-    members, marker = (f"get(frame.{_BOUNDARY}, {index})" for index in (0, 1))
+    parsed, marker = (f"get(frame.{_BOUNDARY}, {index})" for index in (0, 1))
     is_intact = f"frame.broken IS NULL AND {marker}['{_BOUNDARY}'] IS NOT NULL"
-    values = _plainly_spelled(f"reverse(map_values({members}))", text)
-    parsed = f"""if({is_intact} AND {opens_object},
-        struct(true AS is_json, reverse(map_keys({members})) AS json_keys, {values} AS json_values),
-        struct({is_intact} AND size({members}) = 1 AS is_json, NULL AS json_keys, NULL AS json_values))"""
+    values = _plainly_spelled(f"reverse(map_values({parsed}))", text)
+    verdict = f"""if({is_intact} AND {opens_object},
+        struct(true AS is_json, reverse(map_keys({parsed})) AS json_keys, {values} AS json_values),
+        struct({is_intact} AND size({parsed}) = 1 AS is_json, NULL AS json_keys, NULL AS json_values))"""
     # A lambda is the only way to name a value within one expression, so that it is computed once.
-    return f"transform(array({frame}), frame -> {parsed})[0]"
+    return f"transform(array({frame}), frame -> {verdict})[0]"
 
 
 def member(key: str) -> str:
@@ -80,12 +80,24 @@ def member(key: str) -> str:
     return f"get(json_values, CAST(array_position(json_keys, {key}) AS INT) - 1)"
 
 
-def member_is_object(text: str, key: str) -> str:
-    """Whether the value under `key` is an object, and not a string that merely spells one."""
+def members(keys: list[str]) -> str:
+    """An array of the values under `keys`, which are plain strings.
+
+    Most senders write the keys first, once and in this order. Those objects are spared a search for each key.
+    """
+    wanted, count = f"array({', '.join(map(literal, keys))})", len(keys)
+    later_keys = f"slice(json_keys, 1, greatest(size(json_keys) - {count}, 0))"
+    in_order = f"slice(json_keys, -{count}, {count}) = reverse({wanted}) AND NOT arrays_overlap({later_keys}, {wanted})"
+    searched = f"transform({wanted}, wanted_key -> {member('wanted_key')})"
+    return f"if({in_order}, reverse(slice(json_values, -{count}, {count})), {searched})"
+
+
+def is_object(value: str, text: str, key: str) -> str:
+    """Whether `value`, which stands under `key` in `text`, is an object and not a string that merely spells one."""
     # Only an escape can put a quote into a string, so most lines need no second look.
-    may_be_quoted = f"""NOT startswith({member(key)}, '{{"') OR contains({text}, {literal("\\")})"""
+    may_be_quoted = f"""NOT startswith({value}, '{{"') OR contains({text}, {literal("\\")})"""
     is_string = f"get({_string_flags(text)}, CAST(array_position(json_keys, {key}) AS INT) - 1)"
-    return f"(startswith({member(key)}, '{{') AND NOT if({may_be_quoted}, {is_string}, false))"
+    return f"(startswith({value}, '{{') AND NOT if({may_be_quoted}, {is_string}, false))"
 
 
 def strings_under(text: str, key: str) -> str:

@@ -20,12 +20,14 @@ def suggest_categories(training: DataFrame, listings: DataFrame) -> DataFrame:
     A name without a known word gets the commonest category.
     """
     name_words = F.explode(F.array_distinct(words("name"))).alias("word")
-    examples = snapshot(once(training, "business_id", "name", category_list().alias("labels")).where("size(labels) > 0"))
+    listed = once(training, "business_id", "name", category_list().alias("labels"))
+    examples = snapshot(listed.where("size(labels) > 0"))
     labelled = examples.select("name", F.explode("labels").alias("category"))
     priors = snapshot(labelled.groupBy("category").agg((F.count("*") / examples.count()).alias("prior")))
     commonest = priors.orderBy(F.desc("prior"), "category").first()
 
-    pairs = snapshot(labelled.select("category", name_words).groupBy("word", "category").agg(F.expr("count(*) AS together")))
+    labelled_words = labelled.select("category", name_words)
+    pairs = snapshot(labelled_words.groupBy("word", "category").agg(F.expr("count(*) AS together")))
     # Decimal sums do not depend on their order, so equal names get equal suggestions even in a near tie.
     evidence = pairs.join(priors, "category").selectExpr(
         "word", "category", "prior", f"CAST(log1p(together / ({_PRIOR_STRENGTH} * prior)) AS DECIMAL(18, 12)) AS lift"

@@ -1,7 +1,7 @@
 """Estimate the chance that a listed business has closed for good."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,8 @@ def predict_closed(training: DataFrame, listings: DataFrame) -> DataFrame:
         count, closed = examples.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
         if closed in (0, count):
             return listings.withColumn("closed_probability", F.lit((closed + 1) / (count + 2)))
-        regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
+        # With so few signals, reweighted least squares needs a fraction of the passes that gradient steps do.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
         model = regression.fit(examples.withColumn("features", array_to_vector(F.col("signals"))))
 
     log_odds = sum((weight * signal for weight, signal in zip(model.coefficients.tolist(), signals)), model.intercept)

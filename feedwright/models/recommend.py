@@ -43,7 +43,7 @@ def recommend(reviews: DataFrame, count: int = 10, neighbours: int = 20, shrinka
 
 
 def _popular_fill(edges: DataFrame, voted: DataFrame, count: int) -> DataFrame:
-    """Enough popular businesses for each short list: who reviewed n finds `count` others among the first n + `count`."""
+    """Popular businesses for each short list. Who reviewed n finds `count` others among the first n + `count`."""
     taken = stacked([edges, voted])
     short = (
         taken.groupBy("user_id")

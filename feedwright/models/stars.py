@@ -21,7 +21,8 @@ def predict_stars(training: DataFrame, reviews: DataFrame) -> DataFrame:
     The model is a ridge regression on word counts, scaled to unit length so that long texts are not more extreme
     for their length alone. Its size is bounded by the vocabulary, whatever the number of reviews.
     """
-    examples = once(training.where(is_rated()), "review_id", "stars", "text").select("stars", words("text").alias("words"))
+    rated = once(training.where(is_rated()), "review_id", "stars", "text")
+    examples = rated.select("stars", words("text").alias("words"))
     with cached(examples):
         count, mean = examples.agg(F.count("stars"), F.avg("stars")).collect()[0]
         counter = CountVectorizer(
@@ -32,7 +33,7 @@ def predict_stars(training: DataFrame, reviews: DataFrame) -> DataFrame:
         scaler = Normalizer(inputCol="counts", outputCol="features")
         # The penalty fades as examples come to outnumber the words.
         penalty = len(counter.vocabulary) / count
-        regression = LinearRegression(labelCol="stars", regParam=penalty, solver="l-bfgs", maxIter=30, tol=1e-4)
+        regression = LinearRegression(labelCol="stars", regParam=penalty, solver="l-bfgs", maxIter=30, tol=1e-3)
         model = regression.fit(scaler.transform(counter.transform(examples)))
 
     scored = model.transform(scaler.transform(counter.transform(reviews.withColumn("words", words("text")))))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.operators.lookup import HotKeys
+from feedwright.operators.lookup import HotKeys, lookup
 from feedwright.scratch import cached, snapshot
 
 _MAX_STEPS = 500
@@ -29,7 +29,7 @@ def solve_for_businesses(edges: DataFrame, users: DataFrame, businesses: DataFra
     """
     hot_users, hot_businesses = HotKeys.of(edges, ["user_id"]), HotKeys.of(edges, ["business_id"])
     edges = edges.select("user_id", "business_id", "weight")
-    from_users = hot_users.join(edges, users, by=["business_id"], how="inner").selectExpr(
+    from_users = lookup(edges, users, ["user_id"], by=["business_id"], how="inner").selectExpr(
         "user_id", "business_id", "weight / diagonal AS weight", "target"
     )
     with (

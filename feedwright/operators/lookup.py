@@ -13,7 +13,9 @@ SHARD = "_shard"
 _MAX_SHARDS = 1000
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join `facts` to a `dimension` of any size that has few rows for each key.
 
     Spark broadcasts a dimension below its size threshold, and then skew does not matter. Above it, the hot keys

@@ -73,9 +73,10 @@ class OrderedGroups:
         if keys and is_small(rows):
             return cls(rows.selectExpr("*", "0 AS _slice"), keys, order, has_borders=False)
         with cached(rows):
-            ranged = rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all")
+            ranged = rows.repartitionByRange(*keys, *order)
             # The borders come from a sample, so a recomputation after a lost executor could draw others.
-            return cls(checkpointed(ranged), keys or ["_all"], order, has_borders=True)
+            sliced = checkpointed(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all"))
+        return cls(sliced, keys or ["_all"], order, has_borders=True)
 
     @property
     def rows(self) -> DataFrame:

@@ -7,10 +7,12 @@ circle whose edge cuts it looks at the smaller blocks inside.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.functions.sql import literal
 from feedwright.operators.lookup import lookup
 from feedwright.operators.stack import stacked
 from feedwright.scratch import snapshot
@@ -22,17 +24,25 @@ _AXES = ("x", "y", "z")
 _CUTS_PER_AXIS = 3
 
 
-def neighbourhoods(sites: DataFrame, radius_m: float, with_nearest: bool = False, crowd: int = CROWD) -> DataFrame:
+def neighbourhoods(
+    sites: DataFrame,
+    radius_m: float,
+    with_nearest: bool = False,
+    crowd: int = CROWD,
+    common_labels: Sequence[str] = (),
+) -> DataFrame:
     """What lies within `radius_m` of each site, itself included, among the sites that share a label with it.
 
-    `sites` has a unique `site`, `latitude`, `longitude`, a `weight` and distinct `labels`. A result row says that
-    `site` reaches a block of sites with the total `weight`, whose smallest is `other`, `distance_m` away. Every
-    neighbour is in exactly one of a site's blocks. The sites of a block are neighbours of each other, and a block
-    holds several only where more than `crowd` sites stand together. With `with_nearest`, further rows of weight 0
-    make sure that the nearest other site appears as `other`.
+    `sites` has a unique `site`, `latitude`, `longitude`, a `weight` and distinct `labels`. Naming the
+    `common_labels`, commonest first, changes no result but makes for fewer blocks.
+
+    A result row says that `site` reaches a block of sites with the total `weight`, whose smallest is `other`,
+    `distance_m` away. Every neighbour is in exactly one of a site's blocks. The sites of a block are neighbours of
+    each other, and a block holds several only where more than `crowd` sites stand together. With `with_nearest`,
+    further rows of weight 0 make sure that the nearest other site appears as `other`.
     """
     chord = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
-    points = snapshot(_points(sites, chord))
+    points = snapshot(_points(sites, chord, common_labels))
     *upper_levels, last_level = _block_levels(points, crowd)
 
     found, probes, keys = [], _probes(points, chord), ["cell", "label"]
@@ -67,15 +77,16 @@ def _squared_length(template: str) -> str:
     return " + ".join(f"({side}) * ({side})" for side in _each_axis(template))
 
 
-def _points(sites: DataFrame, chord: float) -> DataFrame:
+def _points(sites: DataFrame, chord: float, common_labels: Sequence[str]) -> DataFrame:
     """One point for each site and label, in a grid whose cells are as wide as a circle.
 
     `earlier` lists the site's labels before this one. Two sites meet only under the first label that they share.
     """
+    in_front = f"array_intersect(array({', '.join(map(literal, common_labels))}), labels)"
     located = sites.selectExpr(
         "site",
         "weight",
-        "array_sort(labels) AS labels",
+        f"array_union({in_front}, array_sort(labels)) AS labels",
         f"{EARTH_RADIUS_M} * cos(radians(latitude)) * cos(radians(longitude)) AS x",
         f"{EARTH_RADIUS_M} * cos(radians(latitude)) * sin(radians(longitude)) AS y",
         f"{EARTH_RADIUS_M} * sin(radians(latitude)) AS z",
@@ -110,7 +121,7 @@ def _probes(points: DataFrame, chord: float) -> DataFrame:
 def _block_levels(points: DataFrame, crowd: int) -> list[DataFrame]:
     """The blocks of the grid's cells, then those inside the crowded ones, and so on. A lone point is a block too."""
     place = ["cell", "label", "path"]
-    box = [F.expr(bound) for bound in _each_axis("min({axis}) AS low_{axis}") + _each_axis("max({axis}) AS high_{axis}")]
+    box = list(map(F.expr, _each_axis("min({axis}) AS low_{axis}") + _each_axis("max({axis}) AS high_{axis}")))
     extent = f"greatest({', '.join(_each_axis('high_{axis} - low_{axis}'))})"
     part = _each_axis(f"least(floor(({{axis}} - low_{{axis}}) / {extent} * {_CUTS_PER_AXIS}), {_CUTS_PER_AXIS - 1})")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.functions import strict_json
-from feedwright.functions.sql import identifier, literal
+from feedwright.functions.sql import identifier, identifiers, literal
 from feedwright.specs import NUMBER, TEXT, WHOLE_NUMBER, Field, RecordSpec
 
 Fault = tuple[str, str]
@@ -51,13 +51,19 @@ def possible_faults(spec: RecordSpec) -> list[Fault]:
     ]
 
 
+def _as_struct(fault: Fault) -> str:
+    kind, text = fault
+    return f"struct({literal(kind)} AS error_kind, {literal(text)} AS error)"
+
+
+def _with_fault(records: DataFrame, fault: str) -> DataFrame:
+    return records.selectExpr("* EXCEPT (fault)", f"coalesce(fault, {fault}) AS fault")
+
+
 def _check(records: DataFrame, rules: Iterable[tuple[str, Fault]]) -> DataFrame:
     """Give each record that has no fault yet the fault of the first condition that holds."""
-    cases = " ".join(
-        f"WHEN {condition} THEN struct({literal(kind)} AS error_kind, {literal(text)} AS error)"
-        for condition, (kind, text) in rules
-    )
-    return records.withColumn("fault", F.expr(f"CASE WHEN fault IS NOT NULL THEN fault {cases} END"))
+    cases = " ".join(f"WHEN {condition} THEN {_as_struct(fault)}" for condition, fault in rules)
+    return _with_fault(records, f"CASE {cases} END")
 
 
 def _unpack_once(records: DataFrame, struct: str) -> DataFrame:
@@ -78,35 +84,37 @@ def decode_messages(records: DataFrame, column: str) -> DataFrame:
 def parse_records(decoded: DataFrame) -> DataFrame:
     """Add `json_keys` and `json_values`, the members of the one strict JSON object that `raw` must be."""
     parsed = _unpack_once(decoded, strict_json.document("raw"))
-    return _check(parsed, [("NOT is_json", MALFORMED_JSON), ("json_keys IS NULL", NOT_OBJECT)]).drop("is_json")
-
-
-def require_keys(parsed: DataFrame, spec: RecordSpec) -> DataFrame:
-    """Fault the records that lack a key of `spec`. A key that holds null is present."""
-    return _check(
-        parsed, [(f"NOT array_contains(json_keys, {literal(field.key)})", _missing_key(field)) for field in spec.fields]
-    )
+    return _check(parsed, [("NOT is_json", MALFORMED_JSON), ("json_keys IS NULL", NOT_OBJECT)])
 
 
 def project_fields(parsed: DataFrame, spec: RecordSpec) -> DataFrame:
     """Add one text column for each field of `spec`, under the field's column name."""
-    return parsed.selectExpr(
-        "*", *(f"{strict_json.member(literal(field.key))} AS {identifier(field.column)}" for field in spec.fields)
-    )
+    columns = (f"_values[{index}] AS {identifier(column)}" for index, column in enumerate(spec.columns))
+    picked = parsed.selectExpr("*", f"{strict_json.members(spec.keys)} AS _values")
+    return picked.selectExpr("* EXCEPT (_values)", *columns)
+
+
+def require_keys(projected: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Fault the records that lack a key of `spec`. A key that holds null is present."""
+    has_null = " OR ".join(f"{identifier(column)} IS NULL" for column in spec.columns)
+    first_absent = f"get(array_except(array({', '.join(map(literal, spec.keys))}), json_keys), 0)"
+    faults = ", ".join(f"{literal(field.key)}, {_as_struct(_missing_key(field))}" for field in spec.fields)
+    return _with_fault(projected, f"CASE WHEN {has_null} THEN map({faults})[{first_absent}] END")
 
 
 def _if_it_fits(field: Field) -> str:
     """The field's number, or its text if it is nested; null if the value does not fit the type."""
     text = identifier(field.column)
     if isinstance(field.type, StructType):
-        return f"CASE WHEN {strict_json.member_is_object('raw', literal(field.key))} THEN {text} END"
+        return f"CASE WHEN {strict_json.is_object(text, 'raw', literal(field.key))} THEN {text} END"
     form = literal(_NUMBER_FORMS[field.type])
     return f"CASE WHEN {text} RLIKE {form} THEN try_cast({text} AS {field.type.simpleString()}) END"
 
 
-def _typed(field: Field, fitting: str) -> Column:
+def _typed(field: Field, fitting: str) -> str:
     """A nested object is parsed last, so that a query which does not read it does not pay for it."""
-    return F.from_json(fitting, field.type) if isinstance(field.type, StructType) else F.expr(fitting)
+    value = f"from_json({fitting}, {literal(field.type.json())})" if isinstance(field.type, StructType) else fitting
+    return f"{value} AS {identifier(field.column)}"
 
 
 def conform_rows(projected: DataFrame, spec: RecordSpec) -> DataFrame:
@@ -117,15 +125,18 @@ def conform_rows(projected: DataFrame, spec: RecordSpec) -> DataFrame:
         (f"{name} IS NULL AND {identifier(field.column)} IS NOT NULL", _type_mismatch(field))
         for name, field in typed.items()
     ]
+    if not typed:
+        return _check(projected, nulls) if nulls else projected
     converted = projected.selectExpr("*", *(f"{_if_it_fits(field)} AS {name}" for name, field in typed.items()))
+    replaced = identifiers([*typed, *(field.column for field in typed.values())])
     checked = _check(converted, nulls + misfits)
-    return checked.withColumns({field.column: _typed(field, name) for name, field in typed.items()}).drop(*typed)
+    return checked.selectExpr(f"* EXCEPT ({replaced})", *(_typed(field, name) for name, field in typed.items()))
 
 
 def apply_spec(parsed: DataFrame, spec: RecordSpec) -> DataFrame:
-    """Add the typed columns of `spec` to parsed records, and `error_kind` and `error` in place of `fault`."""
-    conformed = conform_rows(project_fields(require_keys(parsed, spec), spec), spec)
-    return _unpack_once(conformed, "fault").drop("fault")
+    """Add the typed columns of `spec` to parsed records, and their fault's `error_kind` and `error`."""
+    conformed = conform_rows(require_keys(project_fields(parsed, spec), spec), spec)
+    return _unpack_once(conformed, "fault")
 
 
 def classify(records: DataFrame, spec: RecordSpec, column: str = "line", keep: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The batch load: JSON-lines files go to a table, and each line that cannot be loaded leaves a row in an error table."""
+"""The batch load: JSON-lines files go to a table, and each line that cannot be loaded leaves an error row."""
 
 import math
 from dataclasses import dataclass
@@ -64,13 +64,13 @@ def load_records(
     counted = tally.get
     errors = {text: count for index, text in enumerate(texts) if (count := counted[f"text_{index}"])}
     if errors:
-        warehouse.append(_repeated(warehouse.spark, errors), error_table)
+        warehouse.append(_repeated(warehouse.spark, errors), error_table, shared=True)
     return LoadReport(counted["rows"], errors)
 
 
 def append_errors(warehouse: Warehouse, classified: DataFrame, error_table: str) -> None:
-    """Append one row to the error table for each rejected record."""
-    warehouse.append(error_rows(classified), error_table)
+    """Append one row for each rejected record, gathered into few files. Other jobs may do so at the same time."""
+    warehouse.append(error_rows(classified).hint("rebalance"), error_table, shared=True)
 
 
 def _repeated(spark: SparkSession, errors: dict[str, int]) -> DataFrame:

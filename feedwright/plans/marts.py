@@ -84,7 +84,9 @@ def rebuild_overview(
         append_errors(warehouse, stacked(feed.select("error") for feed in (businesses, reviews, notices)), error_table)
 
 
-def load_typed_notices(warehouse: Warehouse, lines: DataFrame, table: str, error_table: str = DEFAULT_ERROR_TABLE) -> None:
+def load_typed_notices(
+    warehouse: Warehouse, lines: DataFrame, table: str, error_table: str = DEFAULT_ERROR_TABLE
+) -> None:
     """Append COVID lines to `table` with real booleans, times and nulls. An unreadable value never drops a row."""
     typed = classify(lines, COVID).select(
         "line_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.execution import is_small
 from feedwright.functions.columns import leaves
 from feedwright.functions.sql import identifier, identifiers, literal
 from feedwright.operators.ordered import OrderedGroups, following, previous, sum_before
@@ -27,7 +28,7 @@ def upsert_lines(warehouse: Warehouse, lines: DataFrame, table: str, error_table
     spec = route_by_table(table)
     warehouse.create(table, spec.schema)
     with cached(classify(lines.select(*NEWEST_LINE, "line"), spec)) as classified:
-        warehouse.replace(_merged(warehouse.read(table), accepted(classified), spec), table)
+        warehouse.replace(_upserted(warehouse.read(table), accepted(classified), spec), table)
         append_errors(warehouse, classified, error_table)
 
 
@@ -35,21 +36,37 @@ def _record(spec: RecordSpec) -> str:
     return f"struct({identifiers(spec.columns)})"
 
 
-def _merged(stored: DataFrame, incoming: DataFrame, spec: RecordSpec) -> DataFrame:
+def _newest(incoming: DataFrame, spec: RecordSpec) -> DataFrame:
+    newest = latest_per_key(incoming, [spec.id_column], NEWEST_LINE)
+    return newest.selectExpr(identifier(spec.id_column), f"{_record(spec)} AS new", *NEWEST_LINE)
+
+
+def _upserted(stored: DataFrame, incoming: DataFrame, spec: RecordSpec) -> DataFrame:
     key = spec.id_column
     if "source_line_id" not in stored.columns:
-        stored = stored.selectExpr("*", "timestamp(NULL) AS source_landed_at", "bigint(NULL) AS source_line_id")
+        without_source = stored.selectExpr("*", "timestamp(NULL) AS source_landed_at", "bigint(NULL) AS source_line_id")
+        return _merged(without_source, incoming, spec)
+    ids = incoming.select(key)
+    if not is_small(ids):
+        return _merged(stored, incoming, spec)
+    # An earlier merge left one row for each id, so the rows that a small load does not name need no shuffle.
+    untouched = stored.join(ids, key, "left_anti").withColumn("action", F.lit("unchanged"))
+    return stacked([_merged(stored.join(ids, key, "left_semi"), incoming, spec), untouched])
+
+
+def _merged(stored: DataFrame, incoming: DataFrame, spec: RecordSpec) -> DataFrame:
+    key = spec.id_column
     old = latest_per_key(stored, [key], _SOURCE).selectExpr(identifier(key), f"{_record(spec)} AS old", *_SOURCE)
-    new = latest_per_key(incoming, [key], NEWEST_LINE).selectExpr(identifier(key), f"{_record(spec)} AS new", *NEWEST_LINE)
     # A struct with null fields sorts first, so a missing line never wins and a row without a source always loses.
     wins = "(landed_at, line_id) > (source_landed_at, source_line_id)"
+    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {wins} AND new != old THEN 'updated' ELSE 'unchanged' END"
     return (
-        old.join(new, key, "full")
+        old.join(_newest(incoming, spec), key, "full")
         .selectExpr(
             f"if({wins}, new, old) AS record",
             f"if({wins}, landed_at, source_landed_at) AS source_landed_at",
             f"if({wins}, line_id, source_line_id) AS source_line_id",
-            f"CASE WHEN old IS NULL THEN 'inserted' WHEN {wins} AND new != old THEN 'updated' ELSE 'unchanged' END AS action",
+            f"{action} AS action",
         )
         .select("record.*", *_SOURCE, "action")
     )
@@ -88,12 +105,11 @@ def field_changes(stored: DataFrame, incoming: DataFrame, spec: RecordSpec) -> D
     """One row for each stored record and `field` that its newest accepted line would change."""
     key = spec.id_column
     old = stored.distinct().selectExpr(identifier(key), f"{_record(spec)} AS old")
-    new = latest_per_key(incoming, [key], NEWEST_LINE).selectExpr(identifier(key), f"{_record(spec)} AS new")
     pairs = ", ".join(
         f"struct({literal(leaf.name)} AS field, {leaf.text('old')} AS old_text, {leaf.text('new')} AS new_text, "
         f"{leaf.number('old')} AS old_number, {leaf.number('new')} AS new_number, "
         f"{leaf.value('old')} <=> {leaf.value('new')} AS same)"
         for leaf in leaves(spec.schema)
     )
-    changed = old.join(new, key).where("old != new")
+    changed = old.join(_newest(incoming, spec), key).where("old != new")
     return changed.select(key, F.expr(f"inline(array({pairs}))")).where("NOT same").drop("same")

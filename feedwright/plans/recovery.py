@@ -23,7 +23,8 @@ def quarantine_lines(warehouse: Warehouse, feeds: Mapping[RecordSpec, DataFrame]
         )
         for spec, lines in feeds.items()
     }
-    numbered = OrderedGroups.of(labelled("feed", judged), ["feed", "file_path"], ["line_id"]).scan(above=sum_before("1"))
+    files = OrderedGroups.of(labelled("feed", judged), ["feed", "file_path"], ["line_id"])
+    numbered = files.scan(above=sum_before("1"))
     entries = rejected(numbered.rows).selectExpr(
         "feed", "line_id", "file_path", "above + 1 AS line_no", "error_kind", "error", "raw"
     )

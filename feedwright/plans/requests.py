@@ -27,7 +27,8 @@ def run_requests(warehouse: Warehouse, requests: DataFrame, folder: str) -> Data
     launches = sorted(requests.collect(), key=lambda request: request.request_id)
     globs = {request.input_path for request in launches} - {None}
     files, judged = side_by_side(
-        spark, [lambda: _count_matches(list_landing(spark, folder), globs), lambda: _judged(read_landing(spark, folder))]
+        spark,
+        [lambda: _count_matches(list_landing(spark, folder), globs), lambda: _judged(read_landing(spark, folder))],
     )
     outcomes = [_launch(warehouse, request, judged, files.get(request.input_path, 0)) for request in launches]
     return inline_rows(spark, outcomes, _OUTCOME_SCHEMA)

@@ -25,14 +25,19 @@ def salvage_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
         .selectExpr("line_id", "file_path", "error AS original_error", "line")
     )
     pieces = damaged.select("*", F.posexplode_outer(mended("line", spec.keys)).alias("index", "found")).selectExpr(
-        "line_id", "coalesce(index, 0) + 1 AS piece", "file_path", "original_error", "found.repair", "found.text AS line"
+        "line_id",
+        "coalesce(index, 0) + 1 AS piece",
+        "file_path",
+        "original_error",
+        "found.repair",
+        "found.text AS line",
     )
     return classify(pieces, spec, keep=["line"]).selectExpr(
         "line_id",
         "piece",
         "file_path",
         "repair",
-        "CASE WHEN error IS NOT NULL THEN 'lost' WHEN repair = 'cut_short' THEN 'partial' ELSE 'recovered' END AS status",
+        "if(error IS NOT NULL, 'lost', if(repair = 'cut_short', 'partial', 'recovered')) AS status",
         "if(repair IS NULL, original_error, error) AS error",
         f"if(error IS NULL, {spec.id_column}, NULL) AS record_id",
         "if(error IS NULL, line, NULL) AS salvaged_line",

@@ -34,7 +34,11 @@ def resent_files(lines: DataFrame) -> DataFrame:
     files = checkpointed(
         lines.withColumn("digest", F.sha2("line", 256))
         .groupBy("feed", "file_path")
-        .agg(F.expr("count(*) AS lines"), F.expr(f"array({sums}) AS fingerprint"), F.expr("min(landed_at) AS landed_at"))
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr(f"array({sums}) AS fingerprint"),
+            F.expr("min(landed_at) AS landed_at"),
+        )
     )
     content = ["feed", "lines", "fingerprint"]
     originals = files.groupBy(*content).agg(F.expr("min(struct(landed_at, file_path)).file_path AS original_path"))

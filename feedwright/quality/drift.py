@@ -56,9 +56,8 @@ def key_drift(lines: DataFrame, specs: list[RecordSpec]) -> DataFrame:
         .join(declared, ["feed", "json_key"], "full")
         .join(F.broadcast(one_row_per_feed), "feed", "left")
         .fillna({"declared": False, "present": 0, "null_values": 0, "objects": 0})
-        .selectExpr(
-            "feed", "json_key", "declared", "present", "objects - present AS absent", "null_values", "first_seen", "last_seen"
-        )
+        .withColumn("absent", F.expr("objects - present"))
+        .select("feed", "json_key", "declared", "present", "absent", "null_values", "first_seen", "last_seen")
     )
 
 
@@ -83,7 +82,13 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             occurrences.update(paths)
             lines.update(set(paths))
         rows = [
-            {"json_path": path.encode(errors="replace").decode(), "json_type": kind, "occurrences": count, "lines": lines[path, kind]}
+            {
+                # An escaped half of a surrogate pair is valid JSON but no valid text.
+                "json_path": path.encode(errors="replace").decode(),
+                "json_type": kind,
+                "occurrences": count,
+                "lines": lines[path, kind],
+            }
             for (path, kind), count in occurrences.items()
         ]
         if rows:

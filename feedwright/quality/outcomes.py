@@ -1,5 +1,6 @@
 """What became of the raw records, and whether the accepted ones make sense."""
 
+import operator
 from collections.abc import Mapping
 from functools import reduce
 
@@ -69,21 +70,28 @@ def orphan_references(listings: DataFrame, reviews: DataFrame, notices: DataFram
             notices.select("business_id", "message_id").where("business_id IS NOT NULL"),
         ]
     )
-    counts = mentions.distinct().groupBy("business_id").agg(
-        F.expr("count(review_id) AS reviews"), F.expr("count(message_id) AS messages"), F.expr("count(listed) AS listed")
+    return (
+        mentions.distinct()
+        .groupBy("business_id")
+        .agg(
+            F.expr("count(review_id) AS reviews"),
+            F.expr("count(message_id) AS messages"),
+            F.expr("count(listed) AS listings"),
+        )
+        .where("listings = 0")
+        .drop("listings")
     )
-    return counts.where("listed = 0").drop("listed")
 
 
 def sample_by_outcome(lines: DataFrame, spec: RecordSpec, one_in: int = 20, seed: int = 0) -> DataFrame:
     """Exactly one in `one_in` lines of each outcome, rounded up, so that rare faults are in the sample too.
 
-    Each line draws a ticket, the hash of its id, and each outcome keeps its lowest tickets. Only ids are sorted to
-    find the last winning ticket of each outcome; the texts are then picked by a filter, without a shuffle.
+    Each line draws a ticket, a one-to-one hash of its id, and each outcome keeps its lowest tickets. Only tickets
+    are sorted, to find the last winner of each of the few outcomes. A filter then picks the texts without a shuffle.
     """
     drawn = lines.selectExpr("line_id", "line", f"xxhash64(line_id, {seed}) AS ticket")
-    tickets = classify(drawn, spec).select(outcome(), "ticket", "line_id")
-    ranked = OrderedGroups.of(tickets, ["outcome"], ["ticket", "line_id"]).scan(
+    tickets = classify(drawn, spec).select(outcome(), "ticket")
+    ranked = OrderedGroups.of(tickets, ["outcome"], ["ticket"]).scan(
         lower=sum_before("1"), others=sum_of_others("1")
     )
     last_winners = ranked.rows.where(f"lower = others DIV {one_in}").collect()
@@ -92,4 +100,4 @@ def sample_by_outcome(lines: DataFrame, spec: RecordSpec, one_in: int = 20, seed
     wins = [(F.col("outcome") == last.outcome) & (ticket <= last.ticket) for last in last_winners]
     contenders = drawn.where(ticket <= max((last.ticket for last in last_winners), default=0))
     judged = classify(contenders, spec, keep=["line"]).select("line_id", outcome(), "line", "ticket")
-    return judged.where(reduce(lambda either, other: either | other, wins, F.lit(False))).drop("ticket")
+    return judged.where(reduce(operator.or_, wins, F.lit(False))).drop("ticket")

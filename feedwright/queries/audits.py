@@ -30,7 +30,8 @@ def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accepted reviews and listings have impossible stars, dates, counts, coordinates or hours."""
     archive = Archive(spark, data_dir)
     rules = {REVIEW: outcomes.review_rules(), BUSINESS: outcomes.business_rules()}
-    return labelled("feed", {spec.name: outcomes.rule_violations(archive.accepted_lines(spec), rules[spec]) for spec in rules})
+    figures = {spec.name: outcomes.rule_violations(archive.accepted_lines(spec), rules[spec]) for spec in rules}
+    return labelled("feed", figures)
 
 
 def find_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from feedwright.functions.times import utc
 from feedwright.functions.values import flat_listing
 from feedwright.operators.stack import labelled, stacked
 from feedwright.plans import gate, recovery, requests
+from feedwright.plans.capture import capture_lines
 from feedwright.plans.load import ingest_batch
 from feedwright.plans.publish import publish_lines
 from feedwright.plans.salvage import salvage_lines
@@ -38,7 +39,7 @@ def ingest_shared_error_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run two file loads and the stream load with one error table, and count its rows by their text."""
     with trial_on(spark, data_dir) as trial:
         ingest_batch(trial.warehouse, trial.files(REVIEW), REVIEW_TABLE, ERROR_TABLE)
-        messages = trial.stream("covid_messages")
+        messages = trial.messages()
         ingest_stream(trial.warehouse, messages, trial.run, COVID_TABLE, ERROR_TABLE).awaitTermination()
         ingest_batch(trial.warehouse, trial.files(BUSINESS), BUSINESS_TABLE, ERROR_TABLE)
         return trial.warehouse.read(ERROR_TABLE).groupBy("error").agg(F.expr("count(*) AS error_rows"))
@@ -93,6 +94,23 @@ def load_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
         return trial.warehouse.read("test.ledger")
 
 
+def capture_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive a landing folder of business files, and return each file's lines, distinct ids and bytes."""
+    with trial_on(spark, data_dir) as trial:
+        landing = f"{trial.staging}/landing"
+        restore_files(trial.archive.table("business_lines"), landing)
+        trial.warehouse.append(capture_lines(spark, landing), "test.captured")
+        return (
+            trial.warehouse.read("test.captured")
+            .groupBy("file_path")
+            .agg(
+                F.expr("count(*) AS lines"),
+                F.expr("count(DISTINCT line_id) AS line_ids"),
+                F.expr("sum(octet_length(line)) AS bytes"),
+            )
+        )
+
+
 def publish_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the COVID files to a new topic, and count its messages by payload."""
     with trial_on(spark, data_dir) as trial:

@@ -13,7 +13,9 @@ WITH verdicts AS (
         {rule: 'coordinates', holds: least(abs(latitude) <= 90, abs(longitude) <= 180)},
         {rule: 'hours', holds: list_min([
             regexp_full_match(day, '([01]?\d|2[0-3]):[0-5]?\d-([01]?\d|2[0-3]):[0-5]?\d')
-            FOR day IN [hours_monday, hours_tuesday, hours_wednesday, hours_thursday, hours_friday, hours_saturday, hours_sunday]
+            FOR day IN [
+                hours_monday, hours_tuesday, hours_wednesday, hours_thursday, hours_friday, hours_saturday, hours_sunday
+            ]
         ])}
     ], recursive := true)
     FROM incoming_businesses

@@ -1,5 +1,6 @@
 WITH edges AS (
-    SELECT *, count(*) OVER (PARTITION BY business_id) AS users FROM (SELECT DISTINCT business_id, user_id FROM stored_reviews)
+    SELECT *, count(*) OVER (PARTITION BY business_id) AS users
+    FROM (SELECT DISTINCT business_id, user_id FROM stored_reviews)
 )
 SELECT a.business_id,
     (row_number() OVER (PARTITION BY a.business_id ORDER BY count(*) DESC, b.business_id))::INT AS position,

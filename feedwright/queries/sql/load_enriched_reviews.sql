@@ -1,5 +1,5 @@
 SELECT r.line_id, review_id, user_id, r.business_id, r.stars,
-    CASE WHEN b.business_id IS NULL THEN 'none' WHEN b.line_id IS NULL THEN 'stored' ELSE 'incoming' END AS listing_source,
+    if(b.business_id IS NULL, 'none', if(b.line_id IS NULL, 'stored', 'incoming')) AS listing_source,
     name AS business_name, city, state, categories, is_open
 FROM incoming_reviews r
 LEFT JOIN current_businesses b ON b.business_id = r.business_id

@@ -1,5 +1,5 @@
 SELECT state,
-    ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][(day + hour // 24) % 7 + 1] AS weekday,
+    dayname(DATE '2024-01-01' + (day + hour // 24)::INT) AS weekday, -- that date was a Monday
     (hour % 24)::INT AS hour_of_day,
     count(DISTINCT business_id) AS open_businesses
 FROM opening_days

@@ -3,7 +3,8 @@ WITH repaired AS (
     FROM (SELECT DISTINCT message_id FROM judged_messages WHERE error_kind = 'missing_key')
     JOIN spec s ON s.feed = 'covid'
     LEFT JOIN judged_messages_members m ON m.id = message_id
-        AND translate(m.key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ_', 'abcdefghijklmnopqrstuvwxyz ') = replace(lower(s.key), '_', ' ')
+        AND translate(m.key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ_', 'abcdefghijklmnopqrstuvwxyz ')
+            = replace(lower(s.key), '_', ' ')
     QUALIFY row_number() OVER (PARTITION BY message_id, s.key ORDER BY m.key != s.key, m.key) = 1
 ),
 outcomes AS (

@@ -1,5 +1,6 @@
 WITH activity AS (
-    SELECT user_id, date_trunc('month', written_day)::DATE AS month, min(month) OVER (PARTITION BY user_id) AS cohort_month
+    SELECT user_id, date_trunc('month', written_day)::DATE AS month,
+        min(month) OVER (PARTITION BY user_id) AS cohort_month
     FROM reviews
     WHERE written_day IS NOT NULL
 )

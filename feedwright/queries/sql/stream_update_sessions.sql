@@ -4,7 +4,8 @@ WITH pauses AS (
     WINDOW series AS (PARTITION BY business_id ORDER BY published_at, message_id)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY business_id ORDER BY published_at, message_id) AS session
+    SELECT *,
+        count(*) FILTER (follows_pause) OVER (PARTITION BY business_id ORDER BY published_at, message_id) AS session
     FROM pauses
 )
 SELECT business_id, min(published_at) AS session_start, max(published_at) AS session_end, count(*) AS messages,

@@ -19,7 +19,8 @@ from feedwright.streaming import ingest
 
 
 def _table_sizes(warehouse: Warehouse, *tables: str) -> DataFrame:
-    return labelled("table_name", {table: warehouse.read(table).selectExpr("count(*) AS table_rows") for table in tables})
+    sizes = {table: warehouse.read(table).selectExpr("count(*) AS table_rows") for table in tables}
+    return labelled("table_name", sizes)
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery that a subscriber of the topic receives, with its bytes in hexadecimal."""
     with trial_on(spark, data_dir) as trial:
-        received = trial.stream("covid_messages").selectExpr("message_id", "published_at", "hex(payload) AS payload_hex")
+        received = trial.messages().selectExpr("message_id", "published_at", "hex(payload) AS payload_hex")
         trial.warehouse.create("test.received", received.schema)
         writers = {"received": lambda batch, _: trial.warehouse.append(batch, "test.received")}
         trial.run.start(received, writers).awaitTermination()
@@ -54,7 +55,8 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def require_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The COVID lines that lack a key, with the first key that is absent."""
     parsed = records.parse_records(records.decode_messages(Archive(spark, data_dir).lines(COVID), "line"))
-    return records.require_keys(parsed, COVID).where("fault.error_kind = 'missing_key'").select("line_id", "fault.error")
+    checked = records.require_keys(records.project_fields(parsed, COVID), COVID)
+    return checked.where("fault.error_kind = 'missing_key'").select("line_id", "fault.error")
 
 
 def project_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,7 @@ def append_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the accepted messages to a table batch by batch, and return it."""
     with trial_on(spark, data_dir) as trial:
-        classified = records.classify(trial.stream("covid_messages", batches=2), COVID, "payload")
+        classified = records.classify(trial.messages(batches=2), COVID, "payload")
         trial.run.start(classified, {"rows": ingest.row_writer(trial.warehouse, COVID, COVID_TABLE)}).awaitTermination()
         return trial.warehouse.read(COVID_TABLE)
 
@@ -143,7 +145,7 @@ def stream_append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_append_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the errors of the rejected messages to an error table batch by batch, and return it."""
     with trial_on(spark, data_dir) as trial:
-        classified = records.classify(trial.stream("covid_messages", batches=2), COVID, "payload")
+        classified = records.classify(trial.messages(batches=2), COVID, "payload")
         trial.run.start(classified, {"errors": ingest.error_writer(trial.warehouse, ERROR_TABLE)}).awaitTermination()
         return trial.warehouse.read(ERROR_TABLE)
 
@@ -166,5 +168,5 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream load with its default tables, and return the sizes of both."""
     with trial_on(spark, data_dir) as trial:
-        ingest.ingest_stream(trial.warehouse, trial.stream("covid_messages", batches=2), trial.run).awaitTermination()
+        ingest.ingest_stream(trial.warehouse, trial.messages(batches=2), trial.run).awaitTermination()
         return _table_sizes(trial.warehouse, ingest.DEFAULT_STREAM_TABLE, load.DEFAULT_ERROR_TABLE)

@@ -10,7 +10,7 @@ from feedwright.plans.publish import publish_lines
 from feedwright.queries.trial import COVID_TABLE, ERROR_TABLE, Outage, trial_on
 from feedwright.sources.inline import inline_rows
 from feedwright.sources.topics import FolderTopic, read_messages
-from feedwright.specs import COVID
+from feedwright.specs import COVID, REVIEW
 from feedwright.streaming import closures, flags, ingest, monitor, notices, ratings, sessions
 
 # Jobs with state get several batches, so that what they remember between batches matters.
@@ -20,7 +20,7 @@ _BATCHES = 3
 def ingest_covid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the message stream into a new table, and return that table."""
     with trial_on(spark, data_dir) as trial:
-        messages = trial.stream("covid_messages")
+        messages = trial.messages()
         ingest.ingest_stream(trial.warehouse, messages, trial.run, COVID_TABLE, ERROR_TABLE).awaitTermination()
         return trial.warehouse.read(COVID_TABLE)
 
@@ -42,10 +42,11 @@ def ingest_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         def run_and_count(messages: DataFrame) -> tuple[int, ...]:
             ingest.ingest_stream(trial.warehouse, messages, trial.run).awaitTermination()
             stored = stacked(map(trial.warehouse.read, (COVID_TABLE, ERROR_TABLE)))
-            return stored.selectExpr("count_if(error IS NULL)", "count(error)", "count(DISTINCT business_id)").collect()[0]
+            counts = stored.selectExpr("count_if(error IS NULL)", "count(error)", "count(DISTINCT business_id)")
+            return counts.collect()[0]
 
-        first = run_and_count(trial.stream("covid_messages", where=early))
-        everything = trial.stream("covid_messages", where=~early)
+        first = run_and_count(trial.messages(where=early))
+        everything = trial.messages(where=~early)
         totals = [(1, *first), (2, *run_and_count(everything)), (3, *run_and_count(everything))]
         return inline_rows(spark, totals, "run INT, table_rows BIGINT, error_rows BIGINT, businesses BIGINT")
 
@@ -54,15 +55,16 @@ def ingest_stream_failed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: the connection drops between the two writes of a batch. Return the stored rows by sink and business."""
     with trial_on(spark, data_dir) as trial:
         flaky = Outage(trial.warehouse, ERROR_TABLE, ConnectionError("drill: connection lost"))
-        ingest.ingest_stream(flaky, trial.stream("covid_messages", batches=2), trial.run).awaitTermination()
-        stored = labelled("sink", {"data": trial.warehouse.read(COVID_TABLE), "error": trial.warehouse.read(ERROR_TABLE)})
+        ingest.ingest_stream(flaky, trial.messages(batches=2), trial.run).awaitTermination()
+        sinks = {"data": COVID_TABLE, "error": ERROR_TABLE}
+        stored = labelled("sink", {sink: trial.warehouse.read(table) for sink, table in sinks.items()})
         return stored.groupBy("sink", "business_id").agg(F.expr("count(*) AS stored_rows"))
 
 
 def stream_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: the exactly-once load dies after writing a batch and before saving its progress. Return the table."""
     with trial_on(spark, data_dir) as trial:
-        messages = trial.stream("covid_messages", _BATCHES)
+        messages = trial.messages(_BATCHES)
         doomed = Outage(trial.warehouse, ERROR_TABLE, RuntimeError("drill: job killed"), nth=2, after_write=True)
         try:
             ingest.ingest_stream_once(doomed, messages, trial.run, COVID_TABLE, ERROR_TABLE).awaitTermination()
@@ -76,7 +78,7 @@ def stream_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rejected deliveries, and return them with their bytes in hexadecimal and, if possible, as text."""
     with trial_on(spark, data_dir) as trial:
-        ingest.keep_dead_letters(trial.warehouse, trial.stream("covid_messages"), trial.run, "test.dead").awaitTermination()
+        ingest.keep_dead_letters(trial.warehouse, trial.messages(), trial.run, "test.dead").awaitTermination()
         return trial.warehouse.read("test.dead").selectExpr(
             "* EXCEPT (payload)", "hex(payload) AS payload_hex", "try_validate_utf8(string(payload)) AS payload_text"
         )
@@ -85,7 +87,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_covid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each stored business's name and place to its notices as they stream in, and return the table."""
     with trial_on(spark, data_dir) as trial:
-        messages, businesses = trial.stream("covid_messages"), trial.archive.table("stored_businesses")
+        messages, businesses = trial.messages(), trial.archive.table("stored_businesses")
         ingest.enrich_notices(trial.warehouse, messages, businesses, trial.run, COVID_TABLE).awaitTermination()
         return trial.warehouse.read(COVID_TABLE).select(
             "message_id", "business_id", "delivery_or_takeout", "Covid_Banner", "listed", "name", "city", "state"
@@ -95,7 +97,7 @@ def stream_enrich_covid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_covid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's latest notice, kept up to date batch by batch."""
     with trial_on(spark, data_dir) as trial:
-        messages = trial.stream("covid_messages", _BATCHES)
+        messages = trial.messages(_BATCHES)
         notices.keep_current_state(trial.warehouse, messages, trial.run, "test.covid_state").awaitTermination()
         return trial.warehouse.read("test.covid_state")
 
@@ -103,7 +105,7 @@ def stream_upsert_covid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_error_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and error rate in one-hour windows that start every half hour, kept up to date batch by batch."""
     with trial_on(spark, data_dir) as trial:
-        messages = trial.stream("covid_messages", _BATCHES)
+        messages = trial.messages(_BATCHES)
         monitor.watch_error_rate(trial.warehouse, messages, trial.run, "test.error_rate").awaitTermination()
         return trial.warehouse.read("test.error_rate")
 
@@ -111,7 +113,7 @@ def stream_error_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of services switched on and off, kept up to date batch by batch."""
     with trial_on(spark, data_dir) as trial:
-        messages = trial.stream("covid_messages", _BATCHES)
+        messages = trial.messages(_BATCHES)
         flags.log_flag_changes(trial.warehouse, messages, trial.run, "test.flag_changes").awaitTermination()
         return trial.warehouse.read("test.flag_changes")
 
@@ -119,7 +121,7 @@ def stream_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_update_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's editing sessions, kept up to date batch by batch."""
     with trial_on(spark, data_dir) as trial:
-        messages = trial.stream("covid_messages", _BATCHES)
+        messages = trial.messages(_BATCHES)
         sessions.track_update_sessions(trial.warehouse, messages, trial.run, "test.sessions").awaitTermination()
         return trial.warehouse.read("test.sessions")
 
@@ -127,7 +129,7 @@ def stream_update_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's review count and mean stars, kept up to date as review lines land."""
     with trial_on(spark, data_dir) as trial:
-        lines = trial.stream("review_lines", _BATCHES)
+        lines = trial.line_stream(REVIEW, _BATCHES)
         ratings.keep_running_ratings(trial.warehouse, lines, trial.run, "test.ratings").awaitTermination()
         return trial.warehouse.read("test.ratings")
 
@@ -135,6 +137,7 @@ def stream_running_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reviews_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews written within 48 hours after a closure notice, matched across two streams."""
     with trial_on(spark, data_dir) as trial:
-        lines, messages = trial.stream("review_lines", _BATCHES), trial.stream("covid_messages", _BATCHES)
-        closures.flag_reviews_after_closure(trial.warehouse, lines, messages, trial.run, "test.flagged").awaitTermination()
+        lines, messages = trial.line_stream(REVIEW, _BATCHES), trial.messages(_BATCHES)
+        query = closures.flag_reviews_after_closure(trial.warehouse, lines, messages, trial.run, "test.flagged")
+        query.awaitTermination()
         return trial.warehouse.read("test.flagged")

@@ -62,7 +62,8 @@ def append_reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     with trial_on(spark, data_dir) as trial:
         warehouse = trial.warehouse
         upkeep.append_by_month(warehouse, trial.archive.table("stored_reviews"), REVIEW_TABLE)
-        before = checkpointed(warehouse.read(REVIEW_TABLE).groupBy("review_month").agg(F.expr("count(*) AS rows_before")))
+        stored_months = warehouse.read(REVIEW_TABLE).groupBy("review_month")
+        before = checkpointed(stored_months.agg(F.expr("count(*) AS rows_before")))
         upkeep.load_by_month(warehouse, trial.archive.lines(REVIEW), REVIEW_TABLE)
         return (
             warehouse.read(REVIEW_TABLE)
@@ -81,19 +82,20 @@ def append_reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_businesses_as_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored listings as JSON-lines files, and return the lines read back from them."""
-    lines = upkeep.export_lines(Archive(spark, data_dir).table("stored_businesses"), BUSINESS, new_folder(spark, "export"))
+    listings = Archive(spark, data_dir).table("stored_businesses")
+    lines = upkeep.export_lines(listings, BUSINESS, new_folder(spark, "export"))
     return lines.selectExpr("business_id", "size(filter(json_values, value -> value IS NULL)) AS null_keys", "line")
 
 
 def load_enriched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reviews into a wide table with their business's current listing, and return its main columns."""
     with trial_on(spark, data_dir) as trial:
-        archive = trial.archive
-        marts.load_reviews_with_listings(
-            trial.warehouse, archive.lines(REVIEW), archive.lines(BUSINESS), archive.table("stored_businesses"), "test.wide"
-        )
+        reviews, businesses = trial.archive.lines(REVIEW), trial.archive.lines(BUSINESS)
+        stored = trial.archive.table("stored_businesses")
+        marts.load_reviews_with_listings(trial.warehouse, reviews, businesses, stored, "test.wide")
         listing = ["listing_source", "business_name", "city", "state", "categories", "is_open"]
-        return trial.warehouse.read("test.wide").select("line_id", "review_id", "user_id", "business_id", "stars", *listing)
+        review = ["line_id", "review_id", "user_id", "business_id", "stars"]
+        return trial.warehouse.read("test.wide").select(*review, *listing)
 
 
 def build_business_overview(spark: SparkSession, data_dir: str) -> DataFrame:

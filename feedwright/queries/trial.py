@@ -1,57 +1,66 @@
 """A trial run: archived input is played back as files or streams, into a warehouse that nobody else uses."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedwright.filesystem import Folder
+from feedwright.plans.load import DEFAULT_ERROR_TABLE, DEFAULT_TABLE
 from feedwright.scratch import new_folder, temporary_folder
 from feedwright.sinks.warehouse import Warehouse
-from feedwright.sources.archive import SCHEMAS, Archive
+from feedwright.sources.archive import LINE_SCHEMA, Archive
 from feedwright.sources.files import write_lines
-from feedwright.sources.topics import stream_parquet
+from feedwright.sources.topics import FolderTopic, read_messages, stream_parquet
 from feedwright.specs import RecordSpec
+from feedwright.streaming.ingest import DEFAULT_STREAM_TABLE
 from feedwright.streaming.runner import StreamRun
 
 REVIEW_TABLE = "test.review"
-BUSINESS_TABLE = "test.business"
-COVID_TABLE = "test.covid"
-ERROR_TABLE = "test.error"
+BUSINESS_TABLE = DEFAULT_TABLE
+COVID_TABLE = DEFAULT_STREAM_TABLE
+ERROR_TABLE = DEFAULT_ERROR_TABLE
 
 
 @dataclass(frozen=True)
 class Trial:
+    """Playing back changes only the form of the archive's rows. None is added, dropped or altered."""
+
     archive: Archive
     warehouse: Warehouse
     staging: str
 
+    @property
+    def run(self) -> StreamRun:
+        """Settings for a stream that consumes what has arrived, with the trial's one checkpoint."""
+        return StreamRun(f"{self.staging}/checkpoint", first_pause_seconds=0.05)
+
     def files(self, spec: RecordSpec) -> str:
-        """Write a feed's archived lines as text files, and return their folder."""
+        """Write a feed's lines as text files, and return their folder."""
         folder = f"{self.staging}/{spec.name}"
         write_lines(self.archive.table(f"{spec.name}_lines"), folder)
         return folder
 
-    def stream(self, name: str, batches: int = 1, where: Column | str = "true") -> DataFrame:
-        """Play rows of an archived table in order of arrival, in about that many batches, after any played before."""
-        topic = Folder(self.archive.spark, f"{self.staging}/{name}")
-        earlier = set(topic.names())
-        rows = self.archive.table(name).where(where)
-        files_per_batch = self.archive.tasks_for(name, share=1 / batches)
-        if batches > 1:
-            rows = rows.repartitionByRange(batches * files_per_batch, rows.columns[0])
-        elif files_per_batch > 1:
-            rows = self.archive.spread(name).where(where)
-        rows.write.mode("append").parquet(topic.path)
-        topic.stamp_in_name_order(set(topic.names()) - earlier)
-        return stream_parquet(self.archive.spark, topic.path, SCHEMAS[name], files_per_batch if batches > 1 else None)
+    def messages(self, batches: int = 1, where: Column | str = "true") -> DataFrame:
+        """Add the messages that meet `where` to the trial's topic, and subscribe to it."""
+        return read_messages(self.archive.spark, FolderTopic(*self._play("covid_messages", batches, where)))
 
-    @property
-    def run(self) -> StreamRun:
-        """Settings for a stream that consumes what has arrived, with the trial's one checkpoint."""
-        return StreamRun(f"{self.staging}/checkpoint", first_pause_seconds=0.05)
+    def line_stream(self, spec: RecordSpec, batches: int = 1) -> DataFrame:
+        folder, files_per_batch = self._play(f"{spec.name}_lines", batches)
+        return stream_parquet(self.archive.spark, folder, LINE_SCHEMA, files_per_batch)
+
+    def _play(self, name: str, batches: int, where: Column | str = "true") -> tuple[str, int | None]:
+        """Write a table as files that a stream takes in order of its ids. Returns the folder and a batch's files."""
+        folder, tasks = f"{self.staging}/{name}", self.archive.tasks_for(name, share=1 / batches)
+        if batches == 1:
+            self.archive.spread(name).where(where).write.mode("append").parquet(folder)
+            return folder, None
+        rows = self.archive.table(name).where(where)
+        rows.repartitionByRange(batches * tasks, rows.columns[0]).write.mode("append").parquet(folder)
+        Folder(self.archive.spark, folder).stamp_in_name_order()
+        return folder, tasks
 
 
 @contextmanager
@@ -70,16 +79,19 @@ class Outage(Warehouse):
 
     def __init__(self, warehouse: Warehouse, table: str, error: Exception, nth: int = 1, after_write: bool = False):
         super().__init__(warehouse.spark, warehouse.location, warehouse.prefix)
-        self._table, self._error, self._appends_left, self._after_write = table, error, nth, after_write
+        self._table = table
+        self._error = error
+        self._appends_left = nth
+        self._after_write = after_write
 
     @property
     def has_struck(self) -> bool:
         return self._appends_left <= 0
 
-    def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, table: str, **options) -> None:
         strikes = table == self._table and self._appends_left == 1
         if self._after_write or not strikes:
-            super().append(rows, table, partition_by)
+            super().append(rows, table, **options)
         if table == self._table:
             self._appends_left -= 1
         if strikes:

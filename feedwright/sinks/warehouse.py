@@ -1,30 +1,29 @@
 """Tables in Spark's catalog, created on first use."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from feedwright.filesystem import Folder
 from feedwright.functions.sql import identifier, identifiers, literal
 
-
-def _generation(number: int) -> str:
-    return f"generation-{number:06d}"
+_GENERATION = "generation-"
 
 
 class Warehouse:
-    """Appends to, replaces and reads tables named `DATASET.TABLE`, `CATALOG.DATASET.TABLE` or `CATALOG:DATASET.TABLE`.
+    """Appends to, replaces and reads tables named `DATASET.TABLE`, with `CATALOG.` or `CATALOG:` in front if need be.
 
     A table that the catalog lacks is created as Parquet under `location`, in `DATASET/TABLE/generation-N`. Files
     that an earlier session left there are taken over, so reruns also append where the catalog does not last.
     `prefix` goes before every dataset name in the catalog and keeps trial runs apart from real tables.
-    Nothing here deletes a file.
+    No method deletes a table's data.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, prefix: str = ""):
         self.spark = spark
-        self.location = (location or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        self.location = Folder(spark, location or spark.conf.get("spark.sql.warehouse.dir")).absolute_path()
         self.prefix = prefix
 
     def sql_name(self, table: str) -> str:
@@ -39,7 +38,7 @@ class Warehouse:
         if self.exists(table):
             return
         folder = self._folder(table)
-        complete = [name for name in folder.names() if folder.has(f"{name}/_SUCCESS")]
+        complete = [name for name in _generations(folder) if folder.has(f"{name}/_SUCCESS")]
         path = f"{folder.path}/{max(complete, default=_generation(0))}"
         Folder(self.spark, path).create()
         self._register(table, schema, path, partition_by)
@@ -51,14 +50,21 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.sql_name(table))
         return self.spark.table(self.sql_name(table))
 
-    def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-        """Add `rows`, matching columns by name. The table keeps its rows and its schema."""
+    def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = (), shared: bool = False) -> None:
+        """Add `rows`, matching columns by name. The table keeps its rows and its schema.
+
+        Jobs that append to one Parquet folder at the same moment clear away each other's unfinished files. With
+        `shared`, the files are written in a private folder and then moved in, which costs a rename for each.
+        """
         self.create(table, rows.schema, partition_by)
-        given, stored = rows.columns, self.spark.table(self.sql_name(table)).columns
-        if unknown := [column for column in given if column not in stored]:
-            raise ValueError(f"table {table} has no column {', '.join(unknown)}")
-        aligned = rows.selectExpr(*(identifier(column) if column in given else "NULL" for column in stored))
-        aligned.write.insertInto(self.sql_name(table))
+        aligned = self._aligned(rows, table)
+        if shared and (location := self._parquet_location(table)):
+            private = Folder(self.spark, f"{location}/_incoming-{uuid.uuid4().hex}")
+            aligned.write.parquet(private.path)
+            private.move_files_to(location)
+            private.remove()
+        else:
+            aligned.write.insertInto(self.sql_name(table))
         # A stream writes through a session of its own, which leaves this session's list of files stale.
         self.spark.catalog.refreshTable(self.sql_name(table))
 
@@ -69,28 +75,45 @@ class Warehouse:
         never see half a table, and a failed job changes nothing. Earlier generations stay, to roll back to.
         """
         exists = self.exists(table)
-        added = self._columns_to_add(table, rows.schema) if exists else []
+        if exists and not self._parquet_location(table):
+            raise ValueError(f"table {table} must be an unpartitioned Parquet table to be replaced")
+        added = self._new_fields(rows.schema, table) if exists else []
+
         folder = self._folder(table)
-        path = f"{folder.path}/{_next_generation(folder)}"
+        last = max((int(name.removeprefix(_GENERATION)) for name in _generations(folder)), default=0)
+        path = f"{folder.path}/{_generation(last + 1)}"
         rows.write.parquet(path)
-        if not exists:
-            self._register(table, rows.schema, path)
-            return
+
         if added:
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({StructType(added).toDDL()})")
-        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {literal(path)}")
+        if exists:
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {literal(path)}")
+        else:
+            self._register(table, rows.schema, path)
 
-    def _columns_to_add(self, table: str, schema: StructType) -> list:
-        """The fields that the table lacks. Raises unless a folder of Parquet files with `schema` can replace it."""
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(table)}").collect()}
-        if details.get("Provider", "").lower() != "parquet" or "# Partition Information" in details:
-            raise ValueError(f"table {table} must be an unpartitioned Parquet table to be replaced")
-        stored = {field.name: field.dataType for field in self.spark.table(self.sql_name(table)).schema.toNullable()}
+    def _schema(self, table: str) -> StructType:
+        return self.spark.table(self.sql_name(table)).schema.toNullable()
+
+    def _aligned(self, rows: DataFrame, table: str) -> DataFrame:
+        """`rows` with the table's columns, order and types. A column that they lack is null."""
+        schema = self._schema(table)
+        if unknown := [column for column in rows.columns if column not in schema.names]:
+            raise ValueError(f"table {table} has no column {', '.join(unknown)}")
+        return rows.to(schema)
+
+    def _new_fields(self, schema: StructType, table: str) -> list[StructField]:
+        stored = {field.name: field.dataType for field in self._schema(table)}
         fields = schema.toNullable().fields
         if changed := [field.name for field in fields if stored.get(field.name, field.dataType) != field.dataType]:
             raise ValueError(f"table {table} has another type for {', '.join(changed)}")
         return [field for field in fields if field.name not in stored]
 
+    def _parquet_location(self, table: str) -> str | None:
+        """The table's folder if it is nothing more than the Parquet files in it."""
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(table)}").collect()}
+        is_plain = details.get("Provider", "").lower() == "parquet" and "# Partition Information" not in details
+        return details["Location"] if is_plain else None
+
     def _register(self, table: str, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> None:
         dataset_folder = "/".join([self.location, *_parts(table)[:-1]])
         partitions = f"PARTITIONED BY ({identifiers(partition_by)})" if partition_by else ""
@@ -115,6 +138,9 @@ def _parts(table: str) -> list[str]:
     return parts
 
 
-def _next_generation(folder: Folder) -> str:
-    numbers = [int(name.removeprefix("generation-")) for name in folder.names() if name.startswith("generation-")]
-    return _generation(max(numbers, default=0) + 1)
+def _generation(number: int) -> str:
+    return f"{_GENERATION}{number:06d}"
+
+
+def _generations(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name.startswith(_GENERATION)]

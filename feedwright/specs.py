@@ -10,7 +10,7 @@ WHOLE_NUMBER = LongType()
 NUMBER = DoubleType()
 
 # The columns that validation itself puts beside a record's own.
-_WORKING_COLUMNS = ("line", "payload", "raw", "json_keys", "json_values", "fault", "error_kind", "error")
+_WORKING_COLUMNS = ("line", "payload", "raw", "is_json", "json_keys", "json_values", "fault", "error_kind", "error")
 
 
 def nested(*names: str) -> StructType:

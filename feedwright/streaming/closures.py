@@ -38,7 +38,9 @@ def flag_reviews_after_closure(
 
     schema, shown = both.schema.toDDL(), [*_REVIEW_COLUMNS, "message_id", "closed_until"]
     flagged = KeyedTable(warehouse, table, schema, keys=["line_id"], version=NEWEST_MESSAGE, shown=shown).create()
-    history = KeyedTable(warehouse, f"{table}_history", schema, keys=["line_id", "message_id"], dated_by="time").create()
+    history = KeyedTable(
+        warehouse, f"{table}_history", schema, keys=["line_id", "message_id"], dated_by="time"
+    ).create()
 
     def write_flagged(batch: DataFrame, batch_id: int) -> None:
         review_span, notice_span = TimeSpan.of(batch, "written_at", "published_at")

@@ -80,10 +80,13 @@ def _relinked(linked: DataFrame, unlinked: DataFrame, stretch: TimeSpan) -> Data
     known = (
         stacked([linked.withColumn("was_linked", F.lit(True)), pointed_at, unlinked])
         .groupBy("business_id", *_NOTICE_COLUMNS)
-        .agg(F.expr("count(was_linked) = 0 AS is_new"), *map(F.expr, _each_flag("max(before_{flag}.message_id) AS old_{flag}")))
+        .agg(
+            F.expr("count(was_linked) = 0 AS is_new"),
+            *map(F.expr, _each_flag("max(before_{flag}.message_id) AS old_{flag}")),
+        )
     )
     notice = f"struct({', '.join(_NOTICE_COLUMNS)})"
     links = {f"before_{name}": previous(f"if({name} IS NULL, NULL, {notice})") for name in COVID_FLAGS}
     changed = " OR ".join(["is_new", *_each_flag("NOT old_{flag} <=> before_{flag}.message_id")])
     relinked = OrderedGroups.of(known, ["business_id"], NEWEST_MESSAGE).scan(**links).rows
-    return relinked.where(f"{stretch.holds('published_at')} AND ({changed})").select("business_id", *_NOTICE_COLUMNS, *links)
+    return relinked.where(stretch.holds("published_at")).where(changed).select("business_id", *_NOTICE_COLUMNS, *links)

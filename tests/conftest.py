@@ -35,7 +35,7 @@ def data_root() -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"t{uuid.uuid4().hex}_")
+    return Warehouse(spark, str(tmp_path / "ware house"), prefix=f"t{uuid.uuid4().hex}_")
 
 
 @pytest.fixture

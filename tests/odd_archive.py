@@ -15,7 +15,9 @@ _FILE_NAMES = ["2020-08-01/a.json", "2020-08-12/b c+d%20.json", "2020-08-15/[x]{
 _PLACES = [(10.0, 20.0), (0.0, 179.9995), (0.0, -179.9995), (89.9995, 40.0), (-45.0, 0.0)]
 _HOURS = ["9:0-17:30", "18:0-2:0", "0:0-0:0", "1:30-1:45", "23:59-0:1", "09:05-9:5", "24:0-1:0", "9:0-17:0\n", "", None]
 _FLAG_WORDS = ["TRUE", "FALSE", "TRUE", "FALSE", "true", "False", " TRUE", "", "maybe", None]
-_CLOSURES = ["FALSE", "2020-09-15T04:00:00", "2020-10-01T00:00:00", "2020-02-30T00:00:00", "2020-09-15 04:00:00", "", None]
+_BAD_CLOSURES = ["2020-02-30T00:00:00", "2020-09-15 04:00:00", "", None]
+_CLOSURES = ["FALSE", "2020-09-15T04:00:00", "2020-10-01T00:00:00", *_BAD_CLOSURES]
+_CATEGORIES = ["Cafes, Food", "food ,CAFES,,cafes", "Food", "Bars,Crêpes", "bars, food", " , ", None]
 _HIGHLIGHTS = [
     '[{"identifier": "pickup"}, {"identifier": "Pickup"}, {"identifier": "pickup"}]',
     '[{"identifier": 7}, {"identifier": null}, 3, null, [{"identifier": "nested"}], {"identifier": "🙂"}]',
@@ -94,7 +96,7 @@ class OddTables:
             stars=self.pick([1.0, 3.5, 4.5, 7.0, None]),
             review_count=self.pick([0, 12, -1, None]),
             is_open=self.pick([1, 1, 1, 0, 2, None]),
-            categories=self.pick(["Cafes, Food", "food ,CAFES,,cafes", "Food", "Bars,Crêpes", "bars, food", " , ", None]),
+            categories=self.pick(_CATEGORIES),
             hours=self.pick([None, {}, {day: self.pick(_HOURS) for day in WEEKDAYS}]),
         )
 

@@ -23,7 +23,8 @@ def test_size_quantiles_stand_near_their_ranks(spark):
     for source, permille, size, records, max_bytes in found:
         ordered, slack = sizes[source], records / 2000 + 1
         assert (records, max_bytes) == (len(ordered), ordered[-1])
-        assert bisect_left(ordered, size) + 1 - slack <= records * permille / 1000 <= bisect_right(ordered, size) + slack
+        first, last = bisect_left(ordered, size) + 1, bisect_right(ordered, size)
+        assert first - slack <= records * permille / 1000 <= last + slack
 
 
 def test_hot_businesses_among_more_than_the_sketch_can_track(spark):
@@ -38,10 +39,15 @@ def test_hot_businesses_among_more_than_the_sketch_can_track(spark):
 def test_sketches_of_two_loads_merge(spark, warehouse):
     chance = random.Random(2)
     states = {"b1": "XA", "b2": "XA", "b3": "XB", "b4": None}
-    listings = frame(spark, [business(business_id=key, state=state) for key, state in states.items()] * 2, BUSINESS.schema)
+    listed = [business(business_id=key, state=state) for key, state in states.items()]
+    listings = frame(spark, listed * 2, BUSINESS.schema)
     dates = ["2018-12-31 23:59:59", "2019-01-01 00:00:00", "2020-01-01", None]
     reviews = [
-        review(user_id=f"u{chance.randrange(20_000)}", business_id=chance.choice([*states, "b9"]), date=chance.choice(dates))
+        review(
+            user_id=f"u{chance.randrange(20_000)}",
+            business_id=chance.choice([*states, "b9"]),
+            date=chance.choice(dates),
+        )
         for _ in range(40_000)
     ]
     users = defaultdict(set)

@@ -1,6 +1,7 @@
 """Files, tables and the batch loads."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark.errors import AnalysisException
 
 from feedwright import BUSINESS, REVIEW, LoadReport, Warehouse, classify, cli, ingest_batch, read_lines
 from feedwright.operators.records import accepted
+from feedwright.plans.capture import capture_lines
 from feedwright.plans.gate import load_sound_files
 from feedwright.sources.files import list_landing, matches_glob, read_landing, restore_files
 from feedwright.specs import UnclearTableName
-from tests.samples import as_line, as_payload, business, dicts, frame, lines_frame, notice, review, tuples, values
+from tests.samples import as_line, as_payload, at, business, dicts, frame, lines_frame, notice, review, tuples, values
 
 
 def write_file(path: Path, *records) -> str:
@@ -86,6 +88,20 @@ def test_landing_folder_reports_paths_and_reads_only_matching_files(spark, tmp_p
     assert executed_plan(matching).collectLeaves().head().metrics().apply("numFiles").value() == 2
 
 
+def test_captured_lines_keep_their_order_across_splits(spark, tmp_path):
+    files = {"z/early.json": [f"{n % 7}" * (n % 40) for n in range(3000)], "a/late.json": ["b", "", "a"]}
+    for hour, (path, lines) in enumerate(files.items()):
+        os.utime(write_file(tmp_path / path, *lines), (0, at(hours=hour).timestamp()))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+
+    captured = tuples(capture_lines(session, str(tmp_path), first_id=100))
+
+    wanted = [(path, at(hours=hour), line) for hour, (path, lines) in enumerate(files.items()) for line in lines]
+    assert [row[1:] for row in captured] == wanted
+    assert captured[0][0] >= 100 and len({row[0] for row in captured}) == len(wanted)
+
+
 def test_gate_loads_at_the_limit_and_holds_above_it(spark, warehouse):
     sound = lines_frame(spark, [review(), review(), "", review(), review()], file_path="sound")
     damaged = lines_frame(spark, [review(review_id="r2")] * 3 + ["[]"], first_id=10, file_path="damaged")

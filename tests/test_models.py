@@ -38,7 +38,7 @@ def test_stars_beat_the_mean_on_new_reviews(spark, archive):
 
 
 def test_stars_depend_on_the_whole_text_alone(spark):
-    training = [{"text": "lovely", "stars": 5.0}, {"text": "awful", "stars": 1.0}, {"text": "awful", "stars": 99.0}] * 30
+    training = [{"text": text, "stars": given} for text, given in [("lovely", 5), ("awful", 1), ("awful", 99)]] * 30
     asked = [{"text": "LOVELY!"}, {"text": "zzz " * 20_000 + "awful"}, {"text": None}, {"text": "", "stars": 1.0}]
 
     scored = stars.predict_stars(reviews_frame(spark, training), reviews_frame(spark, asked))
@@ -61,7 +61,7 @@ def test_closure_score_ignores_is_open_and_survives_odd_values(spark):
 
     scored = closure.predict_closed(listings_frame(spark, training), listings_frame(spark, asked))
 
-    said_closed, said_open, unknown, absurd = (score for _, score in tuples(scored, "business_id", "closed_probability"))
+    said_closed, said_open, unknown, absurd = dict(tuples(scored, "business_id", "closed_probability")).values()
     assert said_closed == said_open < 0.5 < unknown and 0 <= absurd <= 1
 
 
@@ -69,7 +69,8 @@ def test_suggested_categories_beat_the_commonest_one(spark, archive):
     def entries(categories: str | None) -> set[str]:
         return {entry.strip(" ").lower() for entry in (categories or "").split(",")} - {""}
 
-    known = Counter(c for row in dicts(archive.table("stored_businesses").distinct()) for c in entries(row["categories"]))
+    stored = values(archive.table("stored_businesses").distinct(), "categories")
+    known = Counter(entry for categories in stored for entry in entries(categories))
     scored = tuples(predictions.suggest_business_category(spark, archive.folder), "categories", "suggested_category")
 
     baseline = sum(known.most_common(1)[0][0] in entries(own) for own, _ in scored)
@@ -120,9 +121,15 @@ def test_lists_are_filled_for_loners_and_for_users_who_were_nearly_everywhere(sp
 
 def test_topics_find_planted_themes(spark):
     chance = random.Random(1)
-    themes = {"diner": "soup steak pasta salad curry sauce bread rice", "garage": "brake tire clutch engine oil wax tow axle"}
+    themes = {
+        "diner": "soup steak pasta salad curry sauce bread rice",
+        "garage": "brake tire clutch engine oil wax tow axle",
+    }
     texts = [(place, place) for place in themes for _ in range(150)] + [("mall", theme) for theme in themes] * 50
-    changes = [{"business_id": place, "text": "the " + " ".join(chance.sample(themes[theme].split(), 5))} for place, theme in texts]
+    changes = [
+        {"business_id": place, "text": "the " + " ".join(chance.sample(themes[theme].split(), 5))}
+        for place, theme in texts
+    ]
     changes += [{"business_id": "silent", "text": None}, {"business_id": "diner", "text": "the"}]
 
     mixes = dicts(topics.business_topics(reviews_frame(spark, changes), topics=2, common_share=0.6))
@@ -133,4 +140,5 @@ def test_topics_find_planted_themes(spark):
         assert shares[place, theme_words] > 0.85
         assert shares["mall", theme_words] == pytest.approx(0.5, abs=0.05)
         assert shares["silent", theme_words] == 0.5
-    assert {row["business_id"]: row["reviews"] for row in mixes} == {"diner": 150, "garage": 150, "mall": 100, "silent": 0}
+    counted = {row["business_id"]: row["reviews"] for row in mixes}
+    assert counted == {"diner": 150, "garage": 150, "mall": 100, "silent": 0}

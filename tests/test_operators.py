@@ -30,7 +30,8 @@ def chance() -> random.Random:
 
 def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6_371_000 * math.asin(math.sqrt(haversine))
 
 
@@ -104,15 +105,18 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, chance):
 
     found = tuples(connected_components(frame(spark, links, "node STRING, other STRING")), "node", "component")
 
-    assert found == [*((node, "c0000") for node in sorted(chain)), *((leaf, "s000") for _, leaf in star), ("x", "x"), ("y", "x")]
+    wanted = dict.fromkeys(chain, "c0000") | {leaf: "s000" for _, leaf in star} | {"x": "x", "y": "x"}
+    assert found == sorted(wanted.items())
 
 
 def test_neighbourhoods_in_crowds_at_a_pole_and_across_the_date_line(spark, chance):
     def near(latitude: float, longitude: float, degrees: float) -> tuple[float, float]:
-        return latitude + chance.uniform(-degrees, degrees), (longitude + chance.uniform(-degrees, degrees) + 180) % 360 - 180
+        north, east = chance.uniform(-degrees, degrees), chance.uniform(-degrees, degrees)
+        return latitude + north, (longitude + east + 180) % 360 - 180
 
     points = [near(40, -70, 0.004) for _ in range(300)] + [near(40, -70, 1e-6) for _ in range(80)] + [(40, -70)] * 20
-    points += [near(-10, 180, 0.002) for _ in range(60)] + [(chance.choice([90, 89.999]), n * 9.0) for n in range(-20, 20)]
+    points += [near(-10, 180, 0.002) for _ in range(60)]
+    points += [(chance.choice([90, 89.999]), n * 9.0) for n in range(-20, 20)]
     sites = [(f"s{n:03d}", *point, n % 3 + 1, chance.sample("abc", n % 4)) for n, point in enumerate(points)]
 
     blocks = defaultdict(list)

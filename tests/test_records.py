@@ -14,6 +14,7 @@ from tests.samples import as_line, as_payload, business, dicts, frame, notice, r
 
 LINE = as_line(review())
 MALFORMED, NOT_OBJECT = "malformed JSON", "not a JSON object"
+ESCAPED = r'["\uD83D\uDE42"]'
 NO_DAYS = dict.fromkeys(BUSINESS.schema["hours"].dataType.names)
 
 
@@ -29,21 +30,29 @@ REJECTED = [
     (REVIEW, without(review(), "cool", "user_id"), "'user_id'"),
     (REVIEW, without(review(review_id=None, stars="five"), "cool"), "'cool'"),
     (REVIEW, {}, "'review_id'"),
-    *((REVIEW, text, MALFORMED) for text in [None, "", " ", LINE[:-1], repr(review()), LINE[:-1] + ",}", "\ufeff" + LINE]),
-    *((REVIEW, LINE + tail, MALFORMED) for tail in [" junk", "] junk", "]}", ",", LINE, f",{LINE}", f",{LINE}]}}", "\f"]),
-    *((REVIEW, with_member(review(), f'"x": {value}'), MALFORMED) for value in ["NaN", "-Infinity", "01", "+1", ".5", "1."]),
-    *((REVIEW, with_member(review(), f'"x": {value}'), MALFORMED) for value in ['"a\tb"', '"\t,"y":1', r'"\'"', r'"\u12"']),
+    *((REVIEW, text, MALFORMED) for text in [None, "", " ", LINE[:-1], repr(review()), LINE[:-1] + ",}"]),
+    (REVIEW, LINE.encode("utf-8-sig"), MALFORMED),
+    *((REVIEW, LINE + tail, MALFORMED) for tail in [" junk", "] junk", "]}", ",", "\f"]),
+    *((REVIEW, LINE + tail, MALFORMED) for tail in [LINE, f",{LINE}", f",{LINE}]}}"]),
+    *((REVIEW, text, MALFORMED) for text in ['1,"a":2', '1},{"a":2', "1}", "1 2", "[1]]"]),
+    *(
+        (REVIEW, with_member(review(), f'"x": {value}'), MALFORMED)
+        for value in ["NaN", "-Infinity", "01", "+1", ".5", "1.", '"a\tb"', '"\t,"y":1', r'"\'"', r'"\u12"']
+    ),
     *((REVIEW, text, NOT_OBJECT) for text in ["null", "5", "true", '""', '"s"', "[]", f"[{LINE}]", json.dumps(LINE)]),
     (REVIEW, review(user_id=None, business_id=None, stars="five"), "required field is null: user_id"),
     (REVIEW, with_member(review(), '"review_id": null'), "required field is null: review_id"),
     *((REVIEW, review(useful=value), "type mismatch: useful") for value in ["many", "", " 7", "7\n", "+7", "07", "٧"]),
     *((REVIEW, review(useful=value), "type mismatch: useful") for value in [7.0, 7.5, 1e22, True, 2**63, [1], {}]),
-    *((REVIEW, review(stars=value, cool="x"), "type mismatch: stars") for value in ["NaN", "Infinity", '"Infinity"', "4d"]),
+    *((REVIEW, review(stars=value), "type mismatch: stars") for value in ["NaN", "Infinity", '"Infinity"', "4d"]),
+    (REVIEW, review(stars="five", cool="many"), "type mismatch: stars"),
     (BUSINESS, without(business(), "hours"), "'hours'"),
-    *((BUSINESS, business(hours=value), "type mismatch: hours") for value in ["closed", "", "{}", '{"Monday":"x"}', [], 1]),
+    *((BUSINESS, business(hours=value), "type mismatch: hours") for value in ["closed", "", [], 1]),
+    *((BUSINESS, business(hours=spelled), "type mismatch: hours") for spelled in ["{}", '{"Monday":"x"}']),
     (BUSINESS, with_member(business(), r'"hours": "\u007b}"'), "type mismatch: hours"),
     (COVID, without(notice(), "Covid Banner") | {"Covid_Banner": "x"}, "'Covid Banner'"),
-    *((COVID, payload, "invalid UTF-8") for payload in [b"a\xff", b"\xc0\xaf", b'"\xed\xa0\x80"', "{}".encode("utf-16")]),
+    *((COVID, payload, "invalid UTF-8") for payload in [b"a\xff", b"\xc0\xaf", b'"\xed\xa0\x80"']),
+    (COVID, "{}".encode("utf-16"), "invalid UTF-8"),
 ]
 
 ACCEPTED = [
@@ -57,13 +66,19 @@ ACCEPTED = [
     (REVIEW, with_member(review(), r'"user\u005fid": "\u00e9\n\ud83d\ude42"'), {"user_id": "é\n🙂"}),
     (REVIEW, review(review_id=10**30, date=True), {"review_id": str(10**30), "date": "true"}),
     (REVIEW, review(text={"b": [1, "é🙂"], "a": None}), {"text": '{"b":[1,"é🙂"],"a":null}'}),
-    (REVIEW, review(text=r'["\uD83D\uDE42"]', date=[r"\uD83D\uDE42"]), {"text": r'["\uD83D\uDE42"]', "date": r'["\\uD83D\\uDE42"]'}),
+    (REVIEW, review(text=ESCAPED, date=[ESCAPED]), {"text": ESCAPED, "date": json.dumps([ESCAPED])}),
     (REVIEW, review(text='long "quoted" ' * 100_000, date=["🙂"]), {"text": 'long "quoted" ' * 100_000}),
     (BUSINESS, business(hours=None), {"hours": None}),
     (BUSINESS, business(hours={}, name='{"a": 1}'), {"hours": NO_DAYS}),
     (BUSINESS, business(hours={"Sunday": 9, "monday": "x", "Funday": "x"}), {"hours": NO_DAYS | {"Sunday": "9"}}),
-    (BUSINESS, with_member(business(hours="closed"), '"hours": {"Friday": "a", "Friday": "b"}'), {"hours": NO_DAYS | {"Friday": "b"}}),
-    (COVID, notice(business_id=None, Covid_Banner="Hi", Grubhub_enabled=False), {"business_id": None, "Covid_Banner": "Hi", "Grubhub_enabled": "false"}),
+    (
+        BUSINESS,
+        with_member(business(hours="closed"), '"hours": {"Friday": "a", "Friday": "b"}'),
+        {"hours": NO_DAYS | {"Friday": "b"}},
+    ),
+    (COVID, notice(business_id=None, Covid_Banner="Hi"), {"business_id": None, "Covid_Banner": "Hi"}),
+    (COVID, notice(Grubhub_enabled=False), {"Grubhub_enabled": "false"}),
+    (REVIEW, dict(reversed(review(extra=1).items())), review()),
 ]
 
 
@@ -95,7 +110,7 @@ def test_accepted_values(verdict, spec, record, columns):
     assert {name: row[name] for name in columns} == columns
 
 
-def error_by_python(line: str, spec: RecordSpec) -> str | None:
+def python_error(line: str, spec: RecordSpec) -> str | None:
     try:
         record = json.loads(line, parse_constant=int)
     except ValueError:
@@ -113,10 +128,11 @@ def error_by_python(line: str, spec: RecordSpec) -> str | None:
             value = json.loads(value)
         return type(value) in (int, float) if field.type == NUMBER else type(value) is int and -(2**63) <= value < 2**63
 
-    faults = [f"'{field.key}'" for field in spec.fields if field.key not in record] or [
-        *(f"required field is null: {field.key}" for field in spec.fields if field.required and record[field.key] is None),
-        *(f"type mismatch: {field.key}" for field in spec.fields if not fits(field)),
-    ]
+    if absent := [key for key in spec.keys if key not in record]:
+        return f"'{absent[0]}'"
+    required = [field.key for field in spec.fields if field.required]
+    faults = [f"required field is null: {key}" for key in required if record[key] is None]
+    faults += [f"type mismatch: {field.key}" for field in spec.fields if not fits(field)]
     return faults[0] if faults else None
 
 
@@ -134,7 +150,8 @@ def test_random_damage_is_judged_as_by_python(spark, spec, record):
 
     errors = [row["error"] for row in judge_all(spark, spec, lines)]
 
-    assert [(line, error) for line, error in zip(lines, errors, strict=True) if error != error_by_python(line, spec)] == []
+    disputed = [(line, error) for line, error in zip(lines, errors, strict=True) if error != python_error(line, spec)]
+    assert disputed == []
     assert len(set(errors)) > 10
 
 
@@ -146,7 +163,8 @@ def test_every_record_goes_to_exactly_one_output(spark):
 
 
 def test_custom_spec_with_awkward_keys(spark):
-    spec = RecordSpec("tip", (Field("owner's id", required=True), Field("a.b", WHOLE_NUMBER), Field("at", nested("x y"))))
+    fields = (Field("owner's id", required=True), Field("a.b", WHOLE_NUMBER), Field("at", nested("x y")))
+    spec = RecordSpec("tip", fields)
     good, bad = judge_all(spark, spec, [{"owner's id": "o", "a.b": "3", "at": {"x y": 1}}, {"a.b": 3}])
     assert good == {"n": 0, "owner's_id": "o", "a.b": 3, "at": {"x y": "1"}, "error_kind": None, "error": None}
     assert bad["error"] == "'owner's id'"
@@ -163,7 +181,8 @@ def test_specs_refuse_what_cannot_be_loaded():
 
 def test_a_field_may_be_stored_under_another_name(spark):
     spec = RecordSpec("log", (Field("error", column="reported_error"),))
-    assert judge_all(spark, spec, [{"error": "x"}]) == [{"n": 0, "reported_error": "x", "error_kind": None, "error": None}]
+    (row,) = judge_all(spark, spec, [{"error": "x"}])
+    assert row == {"n": 0, "reported_error": "x", "error_kind": None, "error": None}
 
 
 def test_table_name_picks_the_spec():

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from feedwright import Warehouse
+from feedwright.execution import side_by_side
 from feedwright.scratch import shared_folder, temporary_folder
 from feedwright.sinks.keyed import KeyedTable
 from tests.samples import frame, tuples, values
@@ -24,6 +26,15 @@ def test_append_matches_columns_by_name(spark, warehouse):
     assert tuples(warehouse.read("d.t")) == [("a", "b"), ("c", "d"), ("e", None)]
 
 
+def test_jobs_may_append_to_a_shared_table_at_once(spark, warehouse):
+    warehouse.create("d.t", spark.range(0).schema)
+    loads = [spark.range(start, start + 10, numPartitions=3) for start in range(0, 120, 10)]
+
+    side_by_side(spark, [partial(warehouse.append, rows, "d.t", shared=True) for rows in loads])
+
+    assert values(warehouse.read("d.t"), "id") == list(range(120))
+
+
 def test_table_names(spark, warehouse):
     warehouse.append(spark.range(1), "spark_catalog:d.t")
     warehouse.append(spark.range(1), "spark_catalog.d.t")
@@ -91,7 +102,8 @@ def test_temporary_folder_is_shared_and_removed(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

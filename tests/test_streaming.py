@@ -150,7 +150,8 @@ def test_new_files_load_once_however_old_they_look(warehouse, tmp_path, run):
         if name:
             (landing / name).write_text(f"{as_line(review())}\n\n")
             os.utime(landing / name, (0, time.time() / number))
-        load_new_files(warehouse, str(landing.parent), run, "test.review", "test.ledger", run_number=number).awaitTermination()
+        query = load_new_files(warehouse, str(landing.parent), run, "test.review", "test.ledger", run_number=number)
+        query.awaitTermination()
 
     assert tuples(warehouse.read("test.ledger")) == [("day/a.json", 1, 1, 1), ("day/b.json", 2, 1, 1)]
     assert (warehouse.read("test.review").count(), warehouse.read("test.error").count()) == (2, 2)
@@ -203,7 +204,8 @@ def test_late_message_joins_sessions(warehouse, topic, run):
     assert sessions_after(message(4, 30), message(2, 60)) == [(at(), at(minutes=90), 4, 3)]
     lose_last_commit(run)
     apart = at(minutes=120.001)
-    assert sessions_after(message(5, -1), message(6, 120.001)) == [(at(minutes=-1), at(minutes=90), 5, 3), (apart, apart, 1, 6)]
+    joined = (at(minutes=-1), at(minutes=90), 5, 3)
+    assert sessions_after(message(5, -1), message(6, 120.001)) == [joined, (apart, apart, 1, 6)]
 
 
 def test_an_edit_withdraws_the_earlier_rating(warehouse, lines, run):

@@ -10,13 +10,27 @@ from feedwright.plans import merge, recovery, upkeep
 from feedwright.plans.salvage import salvage_lines
 from feedwright.queries import loads, tables
 from feedwright.sources.topics import MESSAGE_SCHEMA
-from tests.samples import as_line, as_payload, at, business, dicts, frame, lines_frame, notice, review, tuples, values, without
+from tests.samples import (
+    as_line,
+    as_payload,
+    at,
+    business,
+    dicts,
+    frame,
+    lines_frame,
+    notice,
+    review,
+    tuples,
+    values,
+    without,
+)
 
 
 def test_upserts_may_repeat_and_come_out_of_order(spark, warehouse):
     stored = [review(), review(), review(review_id="same"), review(review_id="untouched")]
     warehouse.append(frame(spark, stored, REVIEW.schema), "test.review")
-    newer = lines_frame(spark, [review(text=None), review(review_id="same"), review(review_id="new"), review(cool="x")], 10)
+    edits = [review(text=None), review(review_id="same"), review(review_id="new"), review(cool="x")]
+    newer = lines_frame(spark, edits, 10)
     older = lines_frame(spark, [review(text="older")], 1)
 
     merge.upsert_lines(warehouse, newer, "test.review")
@@ -48,7 +62,8 @@ def test_late_reviews_join_their_month_without_a_rewrite(spark, warehouse):
     upkeep.append_by_month(warehouse, frame(spark, [review(date="2016-02-01 00:00:00")], REVIEW.schema), "test.review")
     stored_files = set(warehouse.read("test.review").inputFiles())
 
-    upkeep.load_by_month(warehouse, lines_frame(spark, [review(date="2016-02-29 23:59:59"), review(date="2016-02"), ""]), "test.review")
+    late = lines_frame(spark, [review(date="2016-02-29 23:59:59"), review(date="2016-02"), ""])
+    upkeep.load_by_month(warehouse, late, "test.review")
 
     table = warehouse.read("test.review")
     assert values(table, "review_month") == ["2016-02", "2016-02", "unknown"]
@@ -60,7 +75,8 @@ def test_late_reviews_join_their_month_without_a_rewrite(spark, warehouse):
 def test_exported_lines_load_as_the_stored_rows(spark, warehouse, tmp_path):
     awkward = business(business_id="", name='a\n"b"\\\r\x00 \x85🙂', latitude=1e-320, review_count=2**63 - 1, hours={})
     empty = dict.fromkeys(BUSINESS.columns) | {"business_id": "b2"}
-    stored = frame(spark, [awkward, business(), business(), empty | {"stars": math.nan, "latitude": -math.inf}], BUSINESS.schema)
+    not_finite = empty | {"stars": math.nan, "latitude": -math.inf}
+    stored = frame(spark, [awkward, business(), business(), not_finite], BUSINESS.schema)
 
     lines = values(upkeep.export_lines(stored, BUSINESS, str(tmp_path / "out")), "line")
     ingest_batch(warehouse, str(tmp_path / "out"))
@@ -71,12 +87,14 @@ def test_exported_lines_load_as_the_stored_rows(spark, warehouse, tmp_path):
 
 
 def test_export_refuses_rows_that_would_not_load(spark, tmp_path):
+    nameless = frame(spark, [business(business_id=None)], BUSINESS.schema)
     with pytest.raises(RuntimeError, match="1 lines"):
-        upkeep.export_lines(frame(spark, [business(business_id=None)], BUSINESS.schema), BUSINESS, str(tmp_path / "out"))
+        upkeep.export_lines(nameless, BUSINESS, str(tmp_path / "out"))
 
 
 def test_export_of_the_shared_archive(spark, data_root):
-    stored = {row["business_id"]: row for row in dicts(spark.read.parquet(f"{data_root}/sf0.01/stored_businesses.parquet"))}
+    listings = spark.read.parquet(f"{data_root}/sf0.01/stored_businesses.parquet")
+    stored = {row["business_id"]: row for row in dicts(listings)}
     exported = tuples(tables.export_businesses_as_lines(spark, f"{data_root}/sf0.01"))
     assert [(key, nulls, json.loads(line)) for key, nulls, line in exported] == [
         (key, list(row.values()).count(None), row) for key, row in sorted(stored.items())
@@ -91,7 +109,8 @@ def test_replay_loads_the_misspelled_and_quarantines_the_rest(spark, warehouse):
 
     report = recovery.replay_misspelled(warehouse, frame(spark, rows * 2, MESSAGE_SCHEMA), "test.covid", "test.held")
 
-    assert tuples(report, "message_id", "recovered", "still_missing") == [(0, True, None), (1, False, "delivery or takeout")]
+    outcomes = tuples(report, "message_id", "recovered", "still_missing")
+    assert outcomes == [(0, True, None), (1, False, "delivery or takeout")]
     assert tuples(warehouse.read("test.covid"), "Covid_Banner", "highlights") == [("first", None)]
     assert values(warehouse.read("test.held"), "payload") == [as_payload(kelvin_sign)]
 
@@ -108,11 +127,11 @@ def test_salvage_gives_back_the_original_records(spark):
         (f"{line}] junk", [("trailing_text", "recovered", record)]),
         (f"\ufeff{line[:-1]},}}", [("loose_syntax", "recovered", record)]),
         (line.replace("null", "NaN"), [("loose_syntax", "recovered", record)]),
-        (line.replace("It", "\t"), [("loose_syntax", "recovered", record | {"text": record["text"].replace("It", "\t")})]),
+        (line.replace("u1", "u\t"), [("loose_syntax", "recovered", record | {"user_id": "u\t"})]),
         (line[:-2], [("cut_short", "partial", record | {"cool": None})]),
         (line[: line.index("really")], [("cut_short", "partial", cut_in_text)]),
         (line[:25], [("cut_short", "lost", None)]),
-        *((hopeless, [(None, "lost", None)]) for hopeless in ["", "null", "[]", "WARN stalled", "{'a': b}", "[" * 9999]),
+        *((text, [(None, "lost", None)]) for text in ["", "null", "[]", "WARN stalled", "{'a': b}", "[" * 9999]),
         (line, []),
         (without(record, "cool"), []),
     ]
