@@ -1,56 +1,55 @@
 """Opening hours."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.values import is_opening_interval, opening_minutes
+from feedwright.functions.values import is_opening_interval
 from feedwright.operators.current import once
 from feedwright.specs import WEEKDAYS
 
-_HOURS_PER_WEEK = 7 * 24
+_MINUTES_PER_DAY = 24 * 60
+_WEEK = f"array({', '.join(f'hours.{day}' for day in WEEKDAYS)})"
 
 
-def _by_day(businesses: DataFrame) -> DataFrame:
-    """One row for each business and day that it lists, with `day` counted from 0 for Monday."""
-    days = businesses.selectExpr(
-        "* EXCEPT (hours)", f"posexplode(array({', '.join(f'hours.{day}' for day in WEEKDAYS)})) AS (day, raw)"
-    )
-    opens, closes = opening_minutes(F.col("raw"))
-    return (
-        days.where("raw IS NOT NULL")
-        .withColumn("valid", is_opening_interval(F.col("raw")))
-        .withColumns({"open_minute": F.when(F.col("valid"), opens), "close_minute": F.when(F.col("valid"), closes)})
+def _weekday(day: str) -> Column:
+    return F.get(F.lit(list(WEEKDAYS)), day).alias("weekday")
+
+
+def _with_minutes(days: DataFrame, text: str, opens: str, closes: str) -> DataFrame:
+    """Add the minutes since midnight between which `text` is open, or nulls. The close may lie on the next day."""
+    numbers = F.when(is_opening_interval(F.col(text)), F.split(text, "[:-]").cast("array<int>"))
+    first, second = "_clock[0] * 60 + _clock[1]", "_clock[2] * 60 + _clock[3]"
+    return days.withColumn("_clock", numbers).selectExpr(
+        "* EXCEPT (_clock)",
+        f"{first} AS {opens}",
+        f"{second} + if({second} > {first}, 0, {_MINUTES_PER_DAY}) AS {closes}",
     )
 
 
 def opening_intervals(businesses: DataFrame) -> DataFrame:
     """For each business and listed `weekday`: the `raw` text and, if it is `valid`, its minutes since midnight."""
-    weekday = F.get(F.lit(list(WEEKDAYS)), "day").alias("weekday")
-    return _by_day(once(businesses, "business_id", "hours")).select(
-        "business_id", weekday, "raw", "valid", "open_minute", "close_minute"
+    days = once(businesses, "business_id", "hours").selectExpr("business_id", f"posexplode({_WEEK}) AS (day, raw)")
+    return _with_minutes(days.where("raw IS NOT NULL"), "raw", "open_minute", "close_minute").select(
+        "business_id", _weekday("day"), "raw", F.isnotnull("open_minute").alias("valid"), "open_minute", "close_minute"
     )
 
 
 def open_by_hour(businesses: DataFrame) -> DataFrame:
-    """For each state and hour of the week, the businesses that are open when that hour strikes."""
-    days = _by_day(once(businesses.where("is_open = 1"), "business_id", "state", "hours"))
-    spans = days.selectExpr(
-        "business_id",
-        "state",
-        "day * 24 + (open_minute + 59) DIV 60 AS first",
-        "day * 24 + (close_minute - 1) DIV 60 AS last",
-    ).where("first <= last")
-    # A night shift may run into the next day's hours, so a business's at most seven spans are united first.
-    weeks = spans.groupBy("business_id", "state").agg(F.expr("flatten(collect_list(sequence(first, last))) AS hours"))
-    hours_of_week = f"array_distinct(transform(hours, hour -> int(hour % {_HOURS_PER_WEEK})))"
+    """For each state and hour of the week, the businesses that are open when that hour strikes.
+
+    That depends only on a day's hours and those of the day before. So businesses are first counted by those two
+    texts, and each distinct pair is read once.
+    """
+    weeks = once(businesses.where("is_open = 1"), "business_id", "state", F.expr(f"{_WEEK} AS week"))
+    schedules = (
+        weeks.selectExpr("state", "week", "posexplode(week) AS (day, today)")
+        .groupBy("state", "day", "today", F.expr("week[(day + 6) % 7] AS yesterday"))
+        .agg(F.expr("count(*) AS businesses"))
+    )
+    timed = _with_minutes(_with_minutes(schedules, "today", "opens", "closes"), "yesterday", "opened", "night_ends")
+    is_open = f"hour * 60 >= opens AND hour * 60 < closes OR hour * 60 + {_MINUTES_PER_DAY} < night_ends"
     return (
-        weeks.selectExpr("state", f"explode({hours_of_week}) AS hour")
-        .groupBy("state", "hour")
-        .agg(F.expr("count(*) AS open_businesses"))
-        .select(
-            "state",
-            F.get(F.lit(list(WEEKDAYS)), F.expr("int(hour DIV 24)")).alias("weekday"),
-            F.expr("hour % 24 AS hour_of_day"),
-            "open_businesses",
-        )
+        timed.withColumn("hour_of_day", F.expr(f"explode(filter(sequence(0, 23), hour -> {is_open}))"))
+        .groupBy("state", _weekday("day"), "hour_of_day")
+        .agg(F.expr("sum(businesses) AS open_businesses"))
     )

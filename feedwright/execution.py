@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast `rows`: its size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether the size estimates of `rows` and of all they are read from are within Spark's broadcast threshold.
 
     One task can hold that much, so measures against skew would only add work.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= int(rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    sources = plan.collectLeaves()
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    parts = [plan, *map(sources.apply, range(sources.size()))]
+    return all(int(str(part.stats().sizeInBytes())) <= threshold for part in parts)
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:

@@ -17,10 +17,16 @@ def utc(year: int, month: int, day: int) -> datetime:
     return datetime(year, month, day, tzinfo=UTC)
 
 
+def _exact_day(column: str, separator: str) -> str:
+    form = literal(rf"\A(?!0000)\d{{4}}-\d\d-\d\d{separator}([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z")
+    return f"CASE WHEN {column} RLIKE {form} THEN try_cast(substr({column}, 1, 10) AS DATE) END"
+
+
 def _exact_time(column: str, separator: str) -> Column:
-    form = literal(rf"\A(?!0000)\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d\z")
-    text = identifier(column)
-    return F.expr(f"CASE WHEN {text} RLIKE {form} THEN try_cast(concat({text}, 'Z') AS TIMESTAMP) END")
+    """Plain arithmetic, since a cast would look up a time zone for every row."""
+    hour, minute, second = (f"try_cast(substr({column}, {start}, 2) AS INT)" for start in (12, 15, 18))
+    days = f"unix_date({_exact_day(column, separator)})"
+    return F.expr(f"timestamp_seconds((({days} * 24L + {hour}) * 60 + {minute}) * 60 + {second})")
 
 
 def written_at() -> Column:
@@ -30,7 +36,7 @@ def written_at() -> Column:
 
 def written_day() -> Column:
     """The calendar day of `written_at`."""
-    return F.when(written_at().isNotNull(), F.expr("try_cast(substr(date, 1, 10) AS DATE)"))
+    return F.expr(_exact_day("date", " "))
 
 
 def closed_until() -> Column:

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from feedwright.specs import BUSINESS, WEEKDAYS
 
-MINUTES_PER_DAY = 24 * 60
-
 _CLOCK = r"([01]?\d|2[0-3]):[0-5]?\d"
 _OPENING_HOURS = rf"\A{_CLOCK}-{_CLOCK}\z"
 
@@ -24,15 +22,18 @@ def is_on_map() -> Column:
     return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
 
 
+def _is_word(column: Column | str, alternatives: str) -> Column:
+    return F.rlike(column, F.lit(rf"(?i)\A({alternatives})\z"))
+
+
 def flag(column: Column | str) -> Column:
-    """The words TRUE and FALSE, in any case, as a boolean; null for anything else."""
-    word = F.lower(column)
-    return F.when(word == "true", True).when(word == "false", False)
+    """The words TRUE and FALSE, in any ASCII case, as a boolean; null for anything else."""
+    return F.when(_is_word(column, "true"), True).when(_is_word(column, "false"), False)
 
 
 def says_something(column: Column | str) -> Column:
     """Whether a notice's text field has content. Senders write FALSE, nothing or null for "none"."""
-    return F.coalesce(~F.lower(column).isin("", "false"), F.lit(False))
+    return F.coalesce(~_is_word(column, "false|"), F.lit(False))
 
 
 def is_opening_interval(day: Column) -> Column:
@@ -40,13 +41,6 @@ def is_opening_interval(day: Column) -> Column:
     return day.rlike(_OPENING_HOURS)
 
 
-def opening_minutes(day: Column) -> tuple[Column, Column]:
-    """The minutes since midnight at which a valid day opens and closes; the close may lie on the next day."""
-    numbers = F.split(day, "[:-]").cast("array<int>")
-    opens, closes = numbers[0] * 60 + numbers[1], numbers[2] * 60 + numbers[3]
-    return opens, F.when(closes > opens, closes).otherwise(closes + MINUTES_PER_DAY)
-
-
 def flat_hours() -> list[Column]:
     """`hours` as `has_hours` and one column for each day, for tools that cannot read nested columns."""
     days = (F.expr(f"hours.{day} AS hours_{day.lower()}") for day in WEEKDAYS)

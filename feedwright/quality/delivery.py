@@ -16,27 +16,22 @@ from feedwright.operators.lookup import lookup
 from feedwright.operators.ordered import OrderedGroups, max_before, sum_before, sum_of_others
 from feedwright.scratch import checkpointed
 
-_DIGEST_PIECES = 3
-_HEX_DIGITS_PER_PIECE = 15
+# Each eighth of a digest is cut down to 24 bits, so that the sum over half a trillion lines still fits 64 bits.
+_DIGEST_SUMS = ", ".join(f"sum(shiftright(hash(substr(digest, {start}, 8)), 8))" for start in range(1, 64, 8))
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
     """The files of each `feed` that hold the same lines, equally often and in any order, as an earlier file.
 
-    A file's fingerprint is its line count and the sums of 180 bits of its lines' SHA-256 digests. Sums ignore order
+    A file's fingerprint is its line count and the sums of 192 bits of its lines' SHA-256 digests. Sums ignore order
     and are built up task by task, so no text is shuffled and no file is gathered in one place.
     """
-    sums = ", ".join(
-        f"sum(CAST(conv(substr(digest, {1 + piece * _HEX_DIGITS_PER_PIECE}, {_HEX_DIGITS_PER_PIECE}), 16, 10) "
-        "AS DECIMAL(28)))"
-        for piece in range(_DIGEST_PIECES)
-    )
     files = checkpointed(
         lines.withColumn("digest", F.sha2("line", 256))
         .groupBy("feed", "file_path")
         .agg(
             F.expr("count(*) AS lines"),
-            F.expr(f"array({sums}) AS fingerprint"),
+            F.expr(f"array({_DIGEST_SUMS}) AS fingerprint"),
             F.expr("min(landed_at) AS landed_at"),
         )
     )

@@ -14,7 +14,6 @@ from feedwright.plans.salvage import salvage_lines
 from feedwright.queries.trial import BUSINESS_TABLE, COVID_TABLE, ERROR_TABLE, REVIEW_TABLE, trial_on
 from feedwright.scratch import snapshot
 from feedwright.sources.archive import Archive
-from feedwright.sources.files import restore_files
 from feedwright.sources.topics import FolderTopic
 from feedwright.specs import BUSINESS, COVID, REVIEW
 from feedwright.streaming.ingest import ingest_stream
@@ -65,8 +64,7 @@ def ingest_rerun_appends(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every archived load request against a landing folder with all three feeds, and report each outcome."""
     with trial_on(spark, data_dir) as trial:
-        landing = f"{trial.staging}/landing"
-        restore_files(stacked(trial.archive.table(f"{spec.name}_lines") for spec in (REVIEW, BUSINESS, COVID)), landing)
+        landing = trial.land(stacked(trial.archive.table(f"{spec.name}_lines") for spec in (REVIEW, BUSINESS, COVID)))
         return requests.run_requests(trial.warehouse, trial.archive.table("load_requests"), landing)
 
 
@@ -81,13 +79,13 @@ def load_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental load on 10 and 20 August and twice when all files have landed, and return its ledger."""
     run_times = [utc(2020, 8, 10), utc(2020, 8, 20)]
     with trial_on(spark, data_dir) as trial:
-        lines, landing = trial.archive.table("review_lines"), f"{trial.staging}/landing"
+        lines = trial.archive.table("review_lines")
         runs_missed = sum((F.min("landed_at") >= time).cast("int") for time in run_times)
         arrivals = snapshot(lines.groupBy("file_path").agg((runs_missed + 1).alias("first_seen_by")))
         for number in (1, 2, 3, 4):
             if number < 4:
                 new_files = arrivals.where(f"first_seen_by = {number}")
-                restore_files(lines.join(new_files, "file_path", "left_semi"), landing)
+                landing = trial.land(lines.join(new_files, "file_path", "left_semi"))
             load_new_files(
                 trial.warehouse, landing, trial.run, REVIEW_TABLE, "test.ledger", run_number=number
             ).awaitTermination()
@@ -97,8 +95,7 @@ def load_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive a landing folder of business files, and return each file's lines, distinct ids and bytes."""
     with trial_on(spark, data_dir) as trial:
-        landing = f"{trial.staging}/landing"
-        restore_files(trial.archive.table("business_lines"), landing)
+        landing = trial.land(trial.archive.table("business_lines"))
         trial.warehouse.append(capture_lines(spark, landing), "test.captured")
         return (
             trial.warehouse.read("test.captured")

@@ -1,5 +1,6 @@
 """A trial run: archived input is played back as files or streams, into a warehouse that nobody else uses."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ from feedwright.plans.load import DEFAULT_ERROR_TABLE, DEFAULT_TABLE
 from feedwright.scratch import new_folder, temporary_folder
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.archive import LINE_SCHEMA, Archive
-from feedwright.sources.files import write_lines
+from feedwright.sources.files import restore_files, write_lines
 from feedwright.sources.topics import FolderTopic, read_messages, stream_parquet
 from feedwright.specs import RecordSpec
 from feedwright.streaming.ingest import DEFAULT_STREAM_TABLE
@@ -23,6 +24,8 @@ BUSINESS_TABLE = DEFAULT_TABLE
 COVID_TABLE = DEFAULT_STREAM_TABLE
 ERROR_TABLE = DEFAULT_ERROR_TABLE
 
+_MIN_LINES_PER_PART = 4000
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -43,6 +46,15 @@ class Trial:
         write_lines(self.archive.table(f"{spec.name}_lines"), folder)
         return folder
 
+    def land(self, lines: DataFrame) -> str:
+        """Add lines to the trial's landing folder under their own paths, and return the folder.
+
+        Spark packs whole parts into a task, so parts grow with the archive and a large file still keeps all cores busy.
+        """
+        waves = math.ceil(self.archive.tasks_for("review_lines") / self.archive.spark.sparkContext.defaultParallelism)
+        restore_files(lines, f"{self.staging}/landing", waves * _MIN_LINES_PER_PART)
+        return f"{self.staging}/landing"
+
     def messages(self, batches: int = 1, where: Column | str = "true") -> DataFrame:
         """Add the messages that meet `where` to the trial's topic, and subscribe to it."""
         return read_messages(self.archive.spark, FolderTopic(*self._play("covid_messages", batches, where)))

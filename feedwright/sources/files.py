@@ -40,14 +40,14 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder, lineSep="\n")
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 200_000) -> None:
     """Put archived lines (`file_path`, `line`) back into a landing folder.
 
     Each file becomes a folder of parts, `file_path=<escaped path>`, so that many tasks can write one large file.
     The readers of a landing folder report its lines under their original path.
     """
-    by_file = lines.select("file_path", "line").hint("rebalance", "file_path")
-    by_file.write.mode("append").partitionBy("file_path").text(folder, lineSep="\n")
+    writer = lines.select("file_path", "line").hint("rebalance", "file_path").write.partitionBy("file_path")
+    writer.mode("append").option("maxRecordsPerFile", lines_per_part).text(folder, lineSep="\n")
 
 
 def matches_glob(pattern: str) -> Column:
