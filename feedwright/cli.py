@@ -19,7 +19,10 @@ _TOPIC_HELP = "a folder, or kafka://HOST:PORT/NAME"
 
 def _load(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.warehouse)
-    print(json.dumps(asdict(ingest_batch(warehouse, options.input_path, options.table, options.error_table))))
+    report = ingest_batch(
+        warehouse, options.input_path, options.table, options.error_table, detailed_errors=options.detailed_errors
+    )
+    print(json.dumps(asdict(report)))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -44,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="load JSON-lines files of reviews or businesses")
     load.add_argument("input_path", help="a file, folder or glob")
+    load.add_argument("--detailed-errors", action="store_true", help="keep each rejected line and its kind of fault")
     _add_destination(load, DEFAULT_TABLE)
     load.set_defaults(run=_load)
 

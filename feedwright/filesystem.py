@@ -1,6 +1,9 @@
 """Folder operations on any file system that Spark can reach: HDFS, object stores or local disk."""
 
 import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -26,8 +30,15 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        self._system.delete(self._location, True)
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator["Folder"]:
+        """A new folder inside this one, which is removed when the block ends. Nothing else is ever removed."""
+        child = Folder(self._spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
+        child.create()
+        try:
+            yield child
+        finally:
+            self._system.delete(child._location, True)
 
     def names(self) -> list[str]:
         """The entries that Spark's readers would see, in order."""

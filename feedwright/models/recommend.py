@@ -14,6 +14,8 @@ from feedwright.scratch import snapshot
 _PAIR = ["user_id", "business_id"]
 _BEST_FIRST = "score DESC, business_id"
 _RANKS_PER_PAGE = 1000
+# Votes are whole numbers, so that ties do not depend on the order in which they are added.
+_VOTE_UNITS = 10**9
 
 
 def recommend(reviews: DataFrame, count: int = 10, neighbours: int = 20, shrinkage: int = 10) -> DataFrame:
@@ -28,13 +30,13 @@ def recommend(reviews: DataFrame, count: int = 10, neighbours: int = 20, shrinka
     votes = (
         partners.withColumnRenamed("item", "business_id")
         .join(audiences(edges), "business_id")
-        .selectExpr("business_id", "other", f"shared / (reviewers + {shrinkage}) AS vote")
+        .selectExpr("business_id", "other", f"shared * {_VOTE_UNITS} DIV (reviewers + {shrinkage}) AS vote")
     )
     cast_votes = lookup(edges, votes, ["business_id"], by=["user_id"], how="inner")
     scored = (
         stacked([cast_votes.selectExpr("user_id", "other AS business_id", "vote"), edges])
         .groupBy(*_PAIR)
-        .agg(F.expr("sum(vote) AS score"), F.expr("bool_or(vote IS NULL) AS reviewed"))
+        .agg(F.expr(f"sum(vote) / {_VOTE_UNITS} AS score"), F.expr("bool_or(vote IS NULL) AS reviewed"))
         .where("NOT reviewed")
     )
     voted = snapshot(top_per_group(scored, ["user_id"], _BEST_FIRST, count).select(*_PAIR, "score"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.sql import identifier, literal
-from feedwright.operators.records import accepted, classify, error_rows, possible_faults
+from feedwright.operators.records import accepted, classify, error_rows, possible_faults, rejected
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.files import read_lines
 from feedwright.specs import ERROR_SCHEMA, RecordSpec, route_by_table
@@ -36,14 +36,20 @@ def ingest_batch(
     table: str = DEFAULT_TABLE,
     error_table: str = DEFAULT_ERROR_TABLE,
     spec: RecordSpec | None = None,
+    detailed_errors: bool = False,
 ) -> LoadReport:
     """Load the files that a path, folder or glob names. Every run appends; nothing is deduplicated.
 
-    Without a `spec` the table name picks one, and an unclear name is refused before anything is read.
+    Without a `spec` the table name picks one, and an unclear name is refused before anything is read. With
+    `detailed_errors` an error row also has its `error_kind` and the line's `raw` bytes, at the cost of a second pass.
     """
     spec = spec or route_by_table(table)
-    classified = classify(read_lines(warehouse.spark, input_path), spec)
-    return load_records(warehouse, classified, spec, table, error_table)
+    classified = classify(read_lines(warehouse.spark, input_path), spec, keep=["line"] if detailed_errors else [])
+    if not detailed_errors:
+        return load_records(warehouse, classified, spec, table, error_table)
+    details = rejected(classified).selectExpr("error", "error_kind", "binary(line) AS raw")
+    warehouse.append(details.hint("rebalance"), error_table, shared=True)
+    return _append_accepted(warehouse, classified, spec, table)
 
 
 def load_records(
@@ -54,18 +60,11 @@ def load_records(
     An error row is nothing but one of a few dozen texts. So the job that writes the accepted rows also counts
     each text, and the error rows are written from those counts without reading the input again.
     """
-    texts = [text for _, text in possible_faults(spec)]
-    tally = Observation()
-    counts = [F.expr(f"count_if(error = {literal(text)}) AS text_{index}") for index, text in enumerate(texts)]
-    observed = classified.observe(tally, F.expr("count_if(error IS NULL) AS rows"), *counts)
-
     warehouse.create(error_table, ERROR_SCHEMA)
-    warehouse.append(accepted(observed).select(*map(identifier, spec.columns)), table)
-    counted = tally.get
-    errors = {text: count for index, text in enumerate(texts) if (count := counted[f"text_{index}"])}
-    if errors:
-        warehouse.append(_repeated(warehouse.spark, errors), error_table, shared=True)
-    return LoadReport(counted["rows"], errors)
+    report = _append_accepted(warehouse, classified, spec, table)
+    if report.errors:
+        warehouse.append(_repeated(warehouse.spark, report.errors), error_table, shared=True)
+    return report
 
 
 def append_errors(warehouse: Warehouse, classified: DataFrame, error_table: str) -> None:
@@ -73,6 +72,18 @@ def append_errors(warehouse: Warehouse, classified: DataFrame, error_table: str)
     warehouse.append(error_rows(classified).hint("rebalance"), error_table, shared=True)
 
 
+def _append_accepted(warehouse: Warehouse, classified: DataFrame, spec: RecordSpec, table: str) -> LoadReport:
+    """The counts are taken in the writing stage, where Spark adds a task's figures once however often it is retried."""
+    texts = {f"text_{index}": text for index, (_, text) in enumerate(possible_faults(spec))}
+    counts = [F.expr(f"count_if(error = {literal(text)}) AS {name}") for name, text in texts.items()]
+    tally = Observation()
+    records = classified.select(*map(identifier, spec.columns), "error")
+    observed = records.observe(tally, F.expr("count_if(error IS NULL) AS rows"), *counts)
+    warehouse.append(accepted(observed), table)
+    counted = tally.get
+    return LoadReport(counted["rows"], {text: counted[name] for name, text in texts.items() if counted[name]})
+
+
 def _repeated(spark: SparkSession, errors: dict[str, int]) -> DataFrame:
     """Each text as often as it was counted, shared evenly between tasks however common one text is."""
     cases, total = [], 0

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedwright.filesystem import Folder
 from feedwright.plans.load import DEFAULT_ERROR_TABLE, DEFAULT_TABLE
-from feedwright.scratch import new_folder, temporary_folder
+from feedwright.scratch import new_folder, shared_folder
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.archive import LINE_SCHEMA, Archive
 from feedwright.sources.files import restore_files, write_lines
@@ -79,8 +79,8 @@ class Trial:
 def trial_on(spark: SparkSession, data_dir: str) -> Iterator[Trial]:
     """The played-back input is removed when the block ends. The tables stay, for the result to read."""
     warehouse = Warehouse(spark, new_folder(spark, "tables"), prefix=f"trial_{uuid.uuid4().hex}_")
-    with temporary_folder(spark, "input") as staging:
-        yield Trial(Archive(spark, data_dir), warehouse, staging)
+    with Folder(spark, shared_folder(spark)).temporary_child("input") as staging:
+        yield Trial(Archive(spark, data_dir), warehouse, staging.path)
 
 
 class Outage(Warehouse):

@@ -8,8 +8,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.filesystem import Folder
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,17 +27,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new folder in the shared folder that is removed when the block ends."""
-    folder = Folder(spark, new_folder(spark, label))
-    folder.create()
-    try:
-        yield folder.path
-    finally:
-        folder.remove()
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and freeze both the rows and their partitions."""
     spark = rows.sparkSession

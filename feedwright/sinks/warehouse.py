@@ -1,6 +1,5 @@
 """Tables in Spark's catalog, created on first use."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +58,9 @@ class Warehouse:
         self.create(table, rows.schema, partition_by)
         aligned = self._aligned(rows, table)
         if shared and (location := self._parquet_location(table)):
-            private = Folder(self.spark, f"{location}/_incoming-{uuid.uuid4().hex}")
-            aligned.write.parquet(private.path)
-            private.move_files_to(location)
-            private.remove()
+            with Folder(self.spark, location).temporary_child("_incoming") as private:
+                aligned.write.mode("append").parquet(private.path)
+                private.move_files_to(location)
         else:
             aligned.write.insertInto(self.sql_name(table))
         # A stream writes through a session of its own, which leaves this session's list of files stale.
@@ -92,7 +90,7 @@ class Warehouse:
             self._register(table, rows.schema, path)
 
     def _schema(self, table: str) -> StructType:
-        return self.spark.table(self.sql_name(table)).schema.toNullable()
+        return self.read(table).schema.toNullable()
 
     def _aligned(self, rows: DataFrame, table: str) -> DataFrame:
         """`rows` with the table's columns, order and types. A column that they lack is null."""

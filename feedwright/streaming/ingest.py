@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedwright.functions.sql import identifier
 from feedwright.functions.times import utc_day
 from feedwright.operators.current import once
 from feedwright.operators.lookup import lookup
@@ -19,7 +20,7 @@ DEFAULT_STREAM_TABLE = "test.covid"
 def row_writer(warehouse: Warehouse, spec: RecordSpec, table: str) -> BatchWriter:
     """Appends the accepted records of classified batches to `table`, which is created now if it is absent."""
     warehouse.create(table, spec.schema)
-    return lambda batch, _: warehouse.append(accepted(batch).select(*spec.columns), table)
+    return lambda batch, _: warehouse.append(accepted(batch).select(*map(identifier, spec.columns)), table)
 
 
 def error_writer(warehouse: Warehouse, error_table: str) -> BatchWriter:
@@ -40,9 +41,13 @@ def ingest_stream(
     error_table: str = DEFAULT_ERROR_TABLE,
     spec: RecordSpec = COVID,
 ) -> StreamingQuery:
-    """Append every delivery to the table or to the error table, at least once. No payload can stop the stream."""
+    """Append every delivery to the table or to the error table, at least once. No payload can stop the stream.
+
+    Each batch's counts appear in the query's progress, as the observed metrics "ingest".
+    """
+    counts = [F.expr("count_if(error IS NULL) AS accepted"), F.expr("count(error) AS rejected")]
     writers = {"rows": row_writer(warehouse, spec, table), "errors": error_writer(warehouse, error_table)}
-    return run.start(classify(messages.select("payload"), spec, "payload"), writers)
+    return run.start(classify(messages.select("payload"), spec, "payload").observe("ingest", *counts), writers)
 
 
 def keep_dead_letters(warehouse: Warehouse, messages: DataFrame, run: StreamRun, table: str) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Files, tables and the batch loads."""
 
+import gzip
 import json
 import os
 from pathlib import Path
@@ -44,6 +45,13 @@ def test_load_creates_both_tables_and_a_rerun_appends(warehouse, tmp_path):
         assert tuples(warehouse.read("test.error")) == sorted((error,) for error in errors * run)
 
 
+def test_detailed_errors_keep_the_bytes_of_a_compressed_file(warehouse, tmp_path):
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress(as_payload(business()) + b"\r\ncaf\xe9\n"))
+    report = ingest_batch(warehouse, str(tmp_path / "a.json.gz"), detailed_errors=True)
+    assert report == LoadReport(1, {"invalid UTF-8": 1})
+    assert tuples(warehouse.read("test.error")) == [("invalid UTF-8", "invalid_utf8", b"caf\xe9")]
+
+
 def test_default_tables_keep_hours_nested(warehouse, tmp_path):
     ingest_batch(warehouse, write_file(tmp_path / "a.json", business()))
     assert warehouse.read("test.business").schema == BUSINESS.schema

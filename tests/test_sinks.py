@@ -1,5 +1,4 @@
 from functools import partial
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +6,8 @@ from pyspark.errors import PySparkException
 
 from feedwright import Warehouse
 from feedwright.execution import side_by_side
-from feedwright.scratch import shared_folder, temporary_folder
+from feedwright.filesystem import Folder
+from feedwright.scratch import shared_folder
 from feedwright.sinks.keyed import KeyedTable
 from tests.samples import frame, tuples, values
 
@@ -93,11 +93,12 @@ def test_keyed_table_merges_replays_and_compacts(spark, warehouse):
     assert (table.written(3).count(), table.written(4).count()) == (3, 3 + 2 * 2)
 
 
-def test_temporary_folder_is_shared_and_removed(spark):
-    with temporary_folder(spark, "test") as folder:
-        assert folder.startswith(shared_folder(spark))
-        spark.range(1).write.parquet(f"{folder}/rows")
-    assert not Path(folder.removeprefix("file:")).exists()
+def test_only_the_temporary_child_is_removed(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with Folder(spark, str(tmp_path)).temporary_child("test") as child:
+        spark.range(1).write.parquet(f"{child.path}/rows")
+        assert len(list(tmp_path.iterdir())) == 2
+    assert [entry.name for entry in tmp_path.iterdir()] == ["kept"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

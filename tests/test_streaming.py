@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedwright import FolderTopic, KafkaTopic, StreamRun, ingest_stream, publish_lines, read_messages
 from feedwright.queries.trial import Outage
+from feedwright.sinks.keyed import KeyedTable
 from feedwright.sources.archive import LINE_SCHEMA
 from feedwright.sources.topics import MESSAGE_SCHEMA, kafka_messages, open_topic, stream_parquet
 from feedwright.streaming.closures import flag_reviews_after_closure
@@ -108,8 +109,10 @@ def test_transient_failure_is_retried_without_duplicates(warehouse, topic, run):
     topic.send(message(1, 0), message(2, 0, b"\xff"))
     flaky = Outage(warehouse, "test.error", OSError("java.net.SocketTimeoutException: read timed out"))
 
-    ingest_stream(flaky, topic.stream, run).awaitTermination()
+    query = ingest_stream(flaky, topic.stream, run)
+    query.awaitTermination()
 
+    assert query.lastProgress.observedMetrics["ingest"].asDict() == {"accepted": 1, "rejected": 1}
     assert flaky.has_struck
     assert (warehouse.read("test.covid").count(), warehouse.read("test.error").count()) == (1, 1)
 
@@ -157,6 +160,18 @@ def test_new_files_load_once_however_old_they_look(warehouse, tmp_path, run):
     assert (warehouse.read("test.review").count(), warehouse.read("test.error").count()) == (2, 2)
 
 
+def test_a_stream_goes_on_writing_after_its_log_is_compacted(warehouse, topic, run):
+    table = KeyedTable(warehouse, "test.last", MESSAGE_SCHEMA, keys=["message_id"], compact_every=2).create()
+    for batch in range(5):
+        topic.send(message(0, batch), message(batch + 1, batch))
+
+    run.start(topic.stream, {"last": table.merge}).awaitTermination()
+
+    wanted = [(0, at(minutes=4)), *((batch + 1, at(minutes=batch)) for batch in range(5))]
+    assert tuples(warehouse.read("test.last"), "message_id", "published_at") == wanted
+    assert warehouse.read(table.log).count() < 10
+
+
 def test_late_notice_never_overwrites_a_newer_one(warehouse, topic, run):
     topic.send(message(1, 5, Covid_Banner="tie"), message(2, 5, Covid_Banner=None), message(3, 9, business_id=None))
     keep_current_state(warehouse, topic.stream, run, "test.state").awaitTermination()
