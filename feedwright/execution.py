@@ -20,6 +20,11 @@ def is_small(rows: DataFrame) -> bool:
     return all(int(str(part.stats().sizeInBytes())) <= threshold for part in parts)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a small input before work that is far larger than it. Spark would size that stage by the input."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions at once, so that one fills the cores that another leaves idle.
 

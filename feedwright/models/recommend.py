@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.analytics.network import audiences, visits
+from feedwright.execution import on_all_cores
 from feedwright.operators.lookup import lookup
 from feedwright.operators.ordered import OrderedGroups, sum_before
 from feedwright.operators.overlap import top_overlaps
@@ -27,12 +28,12 @@ def recommend(reviews: DataFrame, count: int = 10, neighbours: int = 20, shrinka
     """
     edges = visits(reviews)
     partners = top_overlaps(edges.selectExpr("business_id AS item", "user_id AS member"), neighbours)
-    votes = (
+    votes = snapshot(
         partners.withColumnRenamed("item", "business_id")
         .join(audiences(edges), "business_id")
         .selectExpr("business_id", "other", f"shared * {_VOTE_UNITS} DIV (reviewers + {shrinkage}) AS vote")
     )
-    cast_votes = lookup(edges, votes, ["business_id"], by=["user_id"], how="inner")
+    cast_votes = lookup(on_all_cores(edges), votes, ["business_id"], by=["user_id"], how="inner")
     scored = (
         stacked([cast_votes.selectExpr("user_id", "other AS business_id", "vote"), edges])
         .groupBy(*_PAIR)

@@ -33,7 +33,7 @@ def predict_stars(training: DataFrame, reviews: DataFrame) -> DataFrame:
         scaler = Normalizer(inputCol="counts", outputCol="features")
         # The penalty fades as examples come to outnumber the words.
         penalty = len(counter.vocabulary) / count
-        regression = LinearRegression(labelCol="stars", regParam=penalty, solver="l-bfgs", maxIter=30, tol=1e-3)
+        regression = LinearRegression(labelCol="stars", regParam=penalty, solver="l-bfgs", maxIter=12)
         model = regression.fit(scaler.transform(counter.transform(examples)))
 
     scored = model.transform(scaler.transform(counter.transform(reviews.withColumn("words", words("text")))))

@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.execution import on_all_cores
 from feedwright.operators.lookup import lookup
 from feedwright.operators.ranking import top_per_group
 from feedwright.scratch import snapshot
@@ -49,9 +50,12 @@ def top_overlaps(memberships: DataFrame, count: int, tile: int = TILE) -> DataFr
 def _shared_counts(memberships: DataFrame, tile: int) -> DataFrame:
     """`shared` for each `item` and `other` that have a member in common. No join key holds much more than a tile."""
     large = memberships.groupBy("member").agg(F.expr(f"ceil(count(*) / {tile}) AS tiles")).where("tiles > 1")
-    tiled = memberships.join(large, "member", "left").fillna({"tiles": 1})
-    visitors = tiled.selectExpr("member", "item", "explode(sequence(0, tiles - 1)) AS tile")
-    residents = tiled.selectExpr("member", "item AS other", "pmod(xxhash64(item), tiles) AS tile")
+
+    def tiled(rows: DataFrame) -> DataFrame:
+        return rows.join(large, "member", "left").fillna({"tiles": 1})
+
+    visitors = tiled(on_all_cores(memberships)).selectExpr("member", "item", "explode(sequence(0, tiles - 1)) AS tile")
+    residents = tiled(memberships).selectExpr("member", "item AS other", "pmod(xxhash64(item), tiles) AS tile")
     return visitors.join(residents, ["member", "tile"]).groupBy("item", "other").agg(F.expr("count(*) AS shared"))
 
 

@@ -19,10 +19,12 @@ def salvage_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
 
     Unless the status is "lost", `salvaged_line` is a line that the batch load accepts. Values are never invented.
     """
+    # The few damaged lines are gathered first, so that the tasks of the full scan need no Python worker.
     damaged = (
         classify(lines, spec, keep=["line"])
         .where("error_kind IN ('malformed_json', 'not_object')")
         .selectExpr("line_id", "file_path", "error AS original_error", "line")
+        .hint("rebalance")
     )
     pieces = damaged.select("*", F.posexplode_outer(mended("line", spec.keys)).alias("index", "found")).selectExpr(
         "line_id",
