@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.text import category_list
 from feedwright.functions.values import rating
 from feedwright.operators.current import once
-from feedwright.scratch import cached
+from feedwright.scratch import checkpointed
 from feedwright.specs import WEEKDAYS
 
 
@@ -30,14 +30,13 @@ def _signals() -> list[Column]:
 def predict_closed(training: DataFrame, listings: DataFrame) -> DataFrame:
     """`listings` with `closed_probability`, from a logistic regression on the businesses of `training`."""
     signals, known = _signals(), training.where("is_open IN (0, 1)")
-    examples = once(known, "business_id", F.array(*signals).alias("signals"), F.expr("1 - is_open AS label"))
-    with cached(examples):
-        count, closed = examples.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
-        if closed in (0, count):
-            return listings.withColumn("closed_probability", F.lit((closed + 1) / (count + 2)))
-        # With so few signals, reweighted least squares needs a fraction of the passes that gradient steps do.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
-        model = regression.fit(examples.withColumn("features", array_to_vector(F.col("signals"))))
+    labelled = once(known, "business_id", F.array(*signals).alias("signals"), F.expr("1 - is_open AS label"))
+    examples = checkpointed(labelled.select("label", array_to_vector(F.col("signals")).alias("features")))
+    count, closed = examples.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
+    if closed in (0, count):
+        return listings.withColumn("closed_probability", F.lit((closed + 1) / (count + 2)))
 
+    # With so few signals, reweighted least squares needs a fraction of the passes that gradient steps do.
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(examples)
     log_odds = sum((weight * signal for weight, signal in zip(model.coefficients.tolist(), signals)), model.intercept)
     return listings.withColumn("closed_probability", 1 / (1 + F.exp(-log_odds)))

@@ -5,10 +5,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.execution import on_all_cores
 from feedwright.functions.text import words
 from feedwright.functions.values import is_rated
 from feedwright.operators.current import once
-from feedwright.scratch import cached
+from feedwright.scratch import snapshot
 
 _VOCABULARY_SIZE = 1 << 17
 _MIN_REVIEWS_PER_WORD = 5
@@ -21,20 +22,20 @@ def predict_stars(training: DataFrame, reviews: DataFrame) -> DataFrame:
     The model is a ridge regression on word counts, scaled to unit length so that long texts are not more extreme
     for their length alone. Its size is bounded by the vocabulary, whatever the number of reviews.
     """
-    rated = once(training.where(is_rated()), "review_id", "stars", "text")
-    examples = rated.select("stars", words("text").alias("words"))
-    with cached(examples):
-        count, mean = examples.agg(F.count("stars"), F.avg("stars")).collect()[0]
-        counter = CountVectorizer(
-            inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_REVIEWS_PER_WORD
-        ).fit(examples)
-        if not counter.vocabulary:
-            return reviews.withColumn("predicted_stars", F.lit(mean or _NEUTRAL_STARS))
-        scaler = Normalizer(inputCol="counts", outputCol="features")
-        # The penalty fades as examples come to outnumber the words.
-        penalty = len(counter.vocabulary) / count
-        regression = LinearRegression(labelCol="stars", regParam=penalty, solver="l-bfgs", maxIter=12)
-        model = regression.fit(scaler.transform(counter.transform(examples)))
-
-    scored = model.transform(scaler.transform(counter.transform(reviews.withColumn("words", words("text")))))
+    rated = on_all_cores(once(training.where(is_rated()), "review_id", "stars", "text"))
+    examples = snapshot(rated.select("stars", words("text").alias("words")))
+    count, mean = examples.agg(F.count("stars"), F.avg("stars")).collect()[0]
+    counter = CountVectorizer(
+        inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_REVIEWS_PER_WORD
+    ).fit(examples)
+    if not (known_words := len(counter.vocabulary)):
+        return reviews.withColumn("predicted_stars", F.lit(mean or _NEUTRAL_STARS))
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(rows))
+
+    # The penalty fades as examples come to outnumber the words.
+    regression = LinearRegression(labelCol="stars", regParam=known_words / count, solver="l-bfgs", maxIter=12)
+    model = regression.fit(with_features(examples))
+    scored = model.transform(with_features(reviews.withColumn("words", words("text"))))
     return scored.select(*reviews.columns, F.expr("least(greatest(prediction, 1), 5) AS predicted_stars"))

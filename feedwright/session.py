@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit long-running loads. The library also works on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,14 @@ SETTINGS = {
 def build_session(name: str = "feedwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Master, memory and catalog come from `spark-submit` unless `settings` names them."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

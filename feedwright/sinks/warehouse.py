@@ -1,6 +1,8 @@
 """Tables in Spark's catalog, created on first use."""
 
 from collections.abc import Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -9,6 +11,14 @@ from feedwright.filesystem import Folder
 from feedwright.functions.sql import identifier, identifiers, literal
 
 _GENERATION = "generation-"
+_LAYOUT_DETAILS = ("# Partition Information", "Num Buckets")
+
+
+class _Description(NamedTuple):
+    """A table's column types, and its folder if it is nothing more than the Parquet files in there."""
+
+    types: dict[str, str]
+    parquet_folder: str | None
 
 
 class Warehouse:
@@ -56,15 +66,24 @@ class Warehouse:
         `shared`, the files are written in a private folder and then moved in, which costs a rename for each.
         """
         self.create(table, rows.schema, partition_by)
-        aligned = self._aligned(rows, table)
-        if shared and (location := self._parquet_location(table)):
-            with Folder(self.spark, location).temporary_child("_incoming") as private:
-                aligned.write.mode("append").parquet(private.path)
-                private.move_files_to(location)
+        stored = self._describe(table)
+        if unknown := [column for column in rows.columns if column not in stored.types]:
+            raise ValueError(f"table {table} has no column {', '.join(unknown)}")
+        if not stored.parquet_folder:
+            rows.to(self._schema(table)).write.insertInto(self.sql_name(table))
+            self.spark.catalog.refreshTable(self.sql_name(table))
+            return
+
+        # Going through the table would list all its files, which would slow a stream down as the table grows.
+        if any(stored.types[column] != type_name for column, type_name in rows.dtypes):
+            rows = rows.to(self._schema(table))
+        if shared:
+            with Folder(self.spark, stored.parquet_folder).temporary_child("_incoming") as private:
+                rows.write.mode("append").parquet(private.path)
+                private.move_files_to(stored.parquet_folder)
         else:
-            aligned.write.insertInto(self.sql_name(table))
-        # A stream writes through a session of its own, which leaves this session's list of files stale.
-        self.spark.catalog.refreshTable(self.sql_name(table))
+            rows.write.mode("append").parquet(stored.parquet_folder)
+        self._forget_files(table)
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make `rows` the table's whole content. They may be computed from the table itself and may add columns.
@@ -73,7 +92,7 @@ class Warehouse:
         never see half a table, and a failed job changes nothing. Earlier generations stay, to roll back to.
         """
         exists = self.exists(table)
-        if exists and not self._parquet_location(table):
+        if exists and not self._describe(table).parquet_folder:
             raise ValueError(f"table {table} must be an unpartitioned Parquet table to be replaced")
         added = self._new_fields(rows.schema, table) if exists else []
 
@@ -92,13 +111,6 @@ class Warehouse:
     def _schema(self, table: str) -> StructType:
         return self.read(table).schema.toNullable()
 
-    def _aligned(self, rows: DataFrame, table: str) -> DataFrame:
-        """`rows` with the table's columns, order and types. A column that they lack is null."""
-        schema = self._schema(table)
-        if unknown := [column for column in rows.columns if column not in schema.names]:
-            raise ValueError(f"table {table} has no column {', '.join(unknown)}")
-        return rows.to(schema)
-
     def _new_fields(self, schema: StructType, table: str) -> list[StructField]:
         stored = {field.name: field.dataType for field in self._schema(table)}
         fields = schema.toNullable().fields
@@ -106,11 +118,18 @@ class Warehouse:
             raise ValueError(f"table {table} has another type for {', '.join(changed)}")
         return [field for field in fields if field.name not in stored]
 
-    def _parquet_location(self, table: str) -> str | None:
-        """The table's folder if it is nothing more than the Parquet files in it."""
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(table)}").collect()}
-        is_plain = details.get("Provider", "").lower() == "parquet" and "# Partition Information" not in details
-        return details["Location"] if is_plain else None
+    def _describe(self, table: str) -> _Description:
+        lines = [row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(table)}").collect()]
+        types, details = dict(takewhile(all, lines)), dict(lines)
+        is_plain = details.get("Provider", "").lower() == "parquet" and details.keys().isdisjoint(_LAYOUT_DETAILS)
+        return _Description(types, details["Location"] if is_plain else None)
+
+    def _forget_files(self, table: str) -> None:
+        """Make the session list the table's files when it next reads it. `refreshTable` would list them now."""
+        *_, dataset, name = _parts(table)
+        state = self.spark._jsparkSession.sessionState()
+        name_in_catalog = f"{identifier(self.prefix + dataset)}.{identifier(name)}"
+        state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(name_in_catalog))
 
     def _register(self, table: str, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> None:
         dataset_folder = "/".join([self.location, *_parts(table)[:-1]])

@@ -82,10 +82,10 @@ def ingest_stream_once(
 
 
 def _append_unseen(warehouse: Warehouse, rows: DataFrame, table: str) -> None:
-    days = rows.agg(F.collect_set("publish_day")).collect()[0][0]
-    stored = warehouse.read(table).where(F.col("publish_day").isin(days)).select("message_id")
-    unseen = rows.distinct().join(stored, "message_id", "left_anti")
-    warehouse.append(unseen.hint("rebalance", "publish_day"), table)
+    if days := rows.agg(F.collect_set("publish_day")).collect()[0][0]:
+        same_days = warehouse.read(table).where(f"publish_day IN ({', '.join(f"DATE '{day}'" for day in days)})")
+        unseen = rows.distinct().join(same_days.select("message_id"), "message_id", "left_anti")
+        warehouse.append(unseen.hint("rebalance", "publish_day"), table)
 
 
 def enrich_notices(

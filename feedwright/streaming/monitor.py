@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.operators.records import classify
+from feedwright.session import setting
 from feedwright.sinks.keyed import KeyedTable
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.specs import COVID
 from feedwright.streaming.runner import StreamRun
 
+_STATE_PARTITIONS = 4
+
 
 def watch_error_rate(
     warehouse: Warehouse,
@@ -38,6 +41,8 @@ def watch_error_rate(
             "rejected / deliveries AS error_rate",
         )
     )
-    windows = KeyedTable(warehouse, table, figures.schema.toDDL(), keys=["window_start"])
-    windows.create()
-    return run.start(figures, {"windows": windows.merge}, output_mode="update")
+    windows = KeyedTable(warehouse, table, figures.schema.toDDL(), keys=["window_start"]).create()
+    # A query keeps one state store for each shuffle partition that the session had at its first start, and
+    # commits them all in every batch. For so little state, a cluster's thousands would be pure overhead.
+    with setting(messages.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        return run.start(figures, {"windows": windows.merge}, output_mode="update")

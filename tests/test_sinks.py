@@ -26,6 +26,17 @@ def test_append_matches_columns_by_name(spark, warehouse):
     assert tuples(warehouse.read("d.t")) == [("a", "b"), ("c", "d"), ("e", None)]
 
 
+@pytest.mark.parametrize("layout", ["parquet", "orc", "parquet CLUSTERED BY (n) INTO 2 BUCKETS"])
+def test_append_to_a_table_made_elsewhere(spark, warehouse, tmp_path, layout):
+    warehouse.create("d.other", spark.range(0).schema)
+    name = warehouse.sql_name("d.t")
+    spark.sql(f"CREATE TABLE {name} (word STRING, n BIGINT) USING {layout} LOCATION '{tmp_path}/own'")
+
+    for count, schema in enumerate(["n BIGINT, word STRING", "n INT, word STRING"], 1):
+        warehouse.append(frame(spark, [(7, "x")], schema), "d.t")
+        assert tuples(spark.table(name).where("n = 7")) == [("x", 7)] * count
+
+
 def test_jobs_may_append_to_a_shared_table_at_once(spark, warehouse):
     warehouse.create("d.t", spark.range(0).schema)
     loads = [spark.range(start, start + 10, numPartitions=3) for start in range(0, 120, 10)]
