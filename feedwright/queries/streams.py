@@ -1,13 +1,15 @@
 """The streaming jobs, run on an archive that is played back as streams. Some include a recovery drill."""
 
-from pyspark.errors import StreamingQueryException
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.times import utc
 from feedwright.operators.stack import labelled, stacked
 from feedwright.plans.publish import publish_lines
-from feedwright.queries.trial import COVID_TABLE, ERROR_TABLE, Outage, trial_on
+from feedwright.queries.drills import Outage, crash_and_resume
+from feedwright.queries.trial import COVID_TABLE, ERROR_TABLE, trial_on
 from feedwright.sources.inline import inline_rows
 from feedwright.sources.topics import FolderTopic, read_messages
 from feedwright.specs import COVID, REVIEW
@@ -65,13 +67,10 @@ def stream_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: the exactly-once load dies after writing a batch and before saving its progress. Return the table."""
     with trial_on(spark, data_dir) as trial:
         messages = trial.messages(_BATCHES)
-        doomed = Outage(trial.warehouse, ERROR_TABLE, RuntimeError("drill: job killed"), nth=2, after_write=True)
-        try:
-            ingest.ingest_stream_once(doomed, messages, trial.run, COVID_TABLE, ERROR_TABLE).awaitTermination()
-        except StreamingQueryException:
-            if not doomed.has_struck:
-                raise
-            ingest.ingest_stream_once(trial.warehouse, messages, trial.run, COVID_TABLE, ERROR_TABLE).awaitTermination()
+        job = partial(
+            ingest.ingest_stream_once, messages=messages, run=trial.run, table=COVID_TABLE, error_table=ERROR_TABLE
+        )
+        crash_and_resume(trial.warehouse, COVID_TABLE, job)
         return trial.warehouse.read(COVID_TABLE).drop("publish_day")
 
 
@@ -95,10 +94,11 @@ def stream_enrich_covid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_covid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's latest notice, kept up to date batch by batch."""
+    """Drill: the job that keeps each business's latest notice dies in its second batch. Return its table."""
     with trial_on(spark, data_dir) as trial:
         messages = trial.messages(_BATCHES)
-        notices.keep_current_state(trial.warehouse, messages, trial.run, "test.covid_state").awaitTermination()
+        job = partial(notices.keep_current_state, messages=messages, run=trial.run, table="test.covid_state")
+        crash_and_resume(trial.warehouse, "test.covid_state_log", job)
         return trial.warehouse.read("test.covid_state")
 
 

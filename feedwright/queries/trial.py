@@ -81,30 +81,3 @@ def trial_on(spark: SparkSession, data_dir: str) -> Iterator[Trial]:
     warehouse = Warehouse(spark, new_folder(spark, "tables"), prefix=f"trial_{uuid.uuid4().hex}_")
     with Folder(spark, shared_folder(spark)).temporary_child("input") as staging:
         yield Trial(Archive(spark, data_dir), warehouse, staging.path)
-
-
-class Outage(Warehouse):
-    """A warehouse for recovery drills: it raises `error` once, at the `nth` append to `table`.
-
-    The error comes before the rows are written or, with `after_write`, when they already are.
-    """
-
-    def __init__(self, warehouse: Warehouse, table: str, error: Exception, nth: int = 1, after_write: bool = False):
-        super().__init__(warehouse.spark, warehouse.location, warehouse.prefix)
-        self._table = table
-        self._error = error
-        self._appends_left = nth
-        self._after_write = after_write
-
-    @property
-    def has_struck(self) -> bool:
-        return self._appends_left <= 0
-
-    def append(self, rows: DataFrame, table: str, **options) -> None:
-        strikes = table == self._table and self._appends_left == 1
-        if self._after_write or not strikes:
-            super().append(rows, table, **options)
-        if table == self._table:
-            self._appends_left -= 1
-        if strikes:
-            raise self._error

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Streams checkpoint intermediate results in every batch; let Spark drop them once they are unreachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream can use more generated classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

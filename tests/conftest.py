@@ -14,7 +14,7 @@ def spark() -> SparkSession:
     session = build_session(
         "feedwright-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             # The optimizing compiler never pays off on a few rows.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -6,12 +6,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from feedwright import BUSINESS, REVIEW, LoadReport, Warehouse, classify, cli, ingest_batch, read_lines
 from feedwright.operators.records import accepted
 from feedwright.plans.capture import capture_lines
 from feedwright.plans.gate import load_sound_files
+from feedwright.plans.load import load_records
 from feedwright.sources.files import list_landing, matches_glob, read_landing, restore_files
 from feedwright.specs import UnclearTableName
 from tests.samples import as_line, as_payload, at, business, dicts, frame, lines_frame, notice, review, tuples, values
@@ -45,6 +47,21 @@ def test_load_creates_both_tables_and_a_rerun_appends(warehouse, tmp_path):
         assert tuples(warehouse.read("test.error")) == sorted((error,) for error in errors * run)
 
 
+def test_retried_tasks_neither_double_nor_lose_rows_or_errors(spark, warehouse):
+    def dies_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    lines = lines_frame(spark, [review(), "", "[]"] * 100).select("line")
+    classified = classify(lines.mapInArrow(dies_on_first_attempt, lines.schema), REVIEW)
+
+    report = load_records(warehouse, classified, REVIEW, "test.review", "test.error")
+
+    assert report == LoadReport(100, {"malformed JSON": 100, "not a JSON object": 100})
+    assert (warehouse.read("test.review").count(), warehouse.read("test.error").count()) == (100, 200)
+
+
 def test_detailed_errors_keep_the_bytes_of_a_compressed_file(warehouse, tmp_path):
     (tmp_path / "a.json.gz").write_bytes(gzip.compress(as_payload(business()) + b"\r\ncaf\xe9\n"))
     report = ingest_batch(warehouse, str(tmp_path / "a.json.gz"), detailed_errors=True)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedwright import FolderTopic, KafkaTopic, StreamRun, ingest_stream, publish_lines, read_messages
-from feedwright.queries.trial import Outage
+from feedwright.queries.drills import Outage
 from feedwright.sinks.keyed import KeyedTable
 from feedwright.sources.archive import LINE_SCHEMA
 from feedwright.sources.topics import MESSAGE_SCHEMA, kafka_messages, open_topic, stream_parquet
