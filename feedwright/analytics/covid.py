@@ -9,8 +9,9 @@ from feedwright.functions import strict_json
 from feedwright.functions.text import folded, list_entries
 from feedwright.functions.times import written_day
 from feedwright.functions.values import flag, rating, says_something
-from feedwright.operators.current import once
-from feedwright.operators.stack import labelled
+from feedwright.operators.current import once, once_by_id
+from feedwright.operators.stack import labelled, stacked
+from feedwright.sources.inline import inline_rows
 
 BEFORE = (date(2019, 3, 15), date(2019, 7, 31))
 DURING = (date(2020, 3, 15), date(2020, 7, 31))
@@ -39,16 +40,18 @@ def offer_counts(notices: DataFrame) -> DataFrame:
 
 def adoption(businesses: DataFrame, notices: DataFrame) -> DataFrame:
     """By city, by state and in all: the businesses, those with a notice, and those that offer delivery or takeout."""
+    listings = once_by_id(businesses, "business_id", "state", folded("city").alias("city"))
+    also_if_empty = inline_rows(businesses.sparkSession, [(None,)], "business_id STRING")
     return (
-        once(businesses, "business_id", "state", folded("city").alias("city"))
-        .join(_delivery(notices), "business_id", "left")
+        stacked([listings.join(_delivery(notices), "business_id", "left"), also_if_empty])
         .rollup("state", "city")
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS level"),
-            F.expr("count(*) AS businesses"),
+            F.expr("count(business_id) AS businesses"),
             F.expr("count(reports) AS reporting"),
             F.expr("count_if(delivers) AS delivering"),
         )
+        .where("businesses > 0 OR level = 'all'")
         .selectExpr("level", "* EXCEPT (level)", "try_divide(delivering, reporting) AS delivering_share")
     )
 
@@ -79,7 +82,7 @@ def review_impact(
         )
     )
     return (
-        once(businesses, "business_id", "state")
+        once_by_id(businesses, "business_id", "state")
         .join(_delivery(notices), "business_id", "left")
         .join(per_business, "business_id", "left")
         .withColumn("delivery", F.expr("CASE delivers WHEN true THEN 'yes' WHEN false THEN 'no' ELSE 'unknown' END"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.text import category_list, folded, words
 from feedwright.functions.times import written_day
 from feedwright.functions.values import is_rated, rating
-from feedwright.operators.current import once
+from feedwright.operators.current import once, once_by_id
 from feedwright.operators.ranking import top_per_group
 
 
@@ -30,7 +30,7 @@ def _review_totals(reviews: DataFrame) -> DataFrame:
 def by_category(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """For each category: its businesses, how many are open, their reviews and those reviews' mean stars."""
     return (
-        once(businesses, "business_id", "is_open", "categories")
+        once_by_id(businesses, "business_id", "is_open", "categories")
         .join(_review_totals(reviews), "business_id", "left")
         .withColumn("category", F.explode(category_list()))
         .groupBy("category")
@@ -46,7 +46,7 @@ def by_category(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
 def claims_against_reviews(businesses: DataFrame, reviews: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """For each listing, the stars and review count that it claims beside those of its loaded reviews."""
     return (
-        once(businesses, "business_id", "stars", "review_count")
+        once_by_id(businesses, "business_id", "stars", "review_count")
         .join(_review_totals(reviews), "business_id", "left")
         .fillna({"reviews": 0})
         .select(
@@ -63,7 +63,7 @@ def claims_against_reviews(businesses: DataFrame, reviews: DataFrame, tolerance:
 
 def best_in_each_city(businesses: DataFrame, reviews: DataFrame, count: int = 10, min_rated: int = 5) -> DataFrame:
     """The best-rated open businesses of each state and city, among those with enough rated reviews."""
-    listings = once(businesses.where("is_open = 1"), "business_id", "name", "state", folded("city").alias("city"))
+    listings = once_by_id(businesses.where("is_open = 1"), "business_id", "name", "state", folded("city").alias("city"))
     contenders = listings.join(_review_totals(reviews).where(f"rated >= {min_rated}"), "business_id")
     ranked = top_per_group(contenders, ["state", "city"], "avg_stars DESC, rated DESC, business_id", count)
     return ranked.select("state", "city", "position", "business_id", "name", "rated", "avg_stars")

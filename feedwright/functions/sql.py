@@ -12,4 +12,6 @@ def identifiers(names: Iterable[str]) -> str:
 
 
 def literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The dollar sign is escaped too, since Spark's parser would substitute `${name}` even inside a string."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"

@@ -1,11 +1,11 @@
 """The current form of records that are stored, resent and edited."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from feedwright.operators.ranking import NEWEST_LINE, latest_per_key
 
 
-def once(stored: DataFrame, *columns) -> DataFrame:
+def once(stored: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns, the first of which is the id, once for each id.
 
     Retried loads leave exact copies in an append-only table. Narrowing comes first, so long texts that a report
@@ -14,6 +14,11 @@ def once(stored: DataFrame, *columns) -> DataFrame:
     return stored.select(*columns).distinct()
 
 
+def once_by_id(stored: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+    """`once`, partitioned and sorted by the id alone, so that a join on the id needs no shuffle of its own."""
+    return stored.select(key, *columns).dropDuplicates([key])
+
+
 def current_records(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """One row for each `key`: its newest incoming line, or else its stored row.
 

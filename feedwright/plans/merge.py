@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedwright.execution import is_small
 from feedwright.functions.columns import leaves
 from feedwright.functions.sql import identifier, identifiers, literal
+from feedwright.operators.current import once_by_id
 from feedwright.operators.ordered import OrderedGroups, following, previous, sum_before
 from feedwright.operators.ranking import NEWEST_LINE, latest_per_key
 from feedwright.operators.records import accepted, classify
@@ -104,7 +105,7 @@ def version_history(stored: DataFrame, incoming: DataFrame, spec: RecordSpec) ->
 def field_changes(stored: DataFrame, incoming: DataFrame, spec: RecordSpec) -> DataFrame:
     """One row for each stored record and `field` that its newest accepted line would change."""
     key = spec.id_column
-    old = stored.distinct().selectExpr(identifier(key), f"{_record(spec)} AS old")
+    old = once_by_id(stored, *spec.columns).selectExpr(identifier(key), f"{_record(spec)} AS old")
     pairs = ", ".join(
         f"struct({literal(leaf.name)} AS field, {leaf.text('old')} AS old_text, {leaf.text('new')} AS new_text, "
         f"{leaf.number('old')} AS old_number, {leaf.number('new')} AS new_number, "

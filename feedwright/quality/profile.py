@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.columns import Leaf, leaves
 from feedwright.functions.sql import literal
 from feedwright.operators.stack import stacked
+from feedwright.sources.inline import inline_rows
 
 _DIGEST_LENGTH = 64
 
@@ -23,8 +24,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
         "length",
     )
     values = cells.groupBy(*cells.columns).agg(F.expr("count(*) AS cells"))
-    names = ", ".join(literal(column.name) for column in columns)
-    also_if_empty = table.sparkSession.sql(f"SELECT explode(array({names})) AS column_name, 0L AS cells")
+    no_cells = [(column.name, 0) for column in columns]
+    also_if_empty = inline_rows(table.sparkSession, no_cells, "column_name STRING, cells BIGINT")
     return (
         stacked([values, also_if_empty])
         .groupBy("column_name")

@@ -10,7 +10,9 @@ from feedwright.functions.times import written_day
 from feedwright.operators.bloom import build_filter, probe_filter
 from feedwright.operators.current import once
 from feedwright.operators.lookup import lookup
+from feedwright.operators.stack import stacked
 from feedwright.sinks.warehouse import Warehouse
+from feedwright.sources.inline import inline_rows
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 _HLL_PRECISION = 14
@@ -58,12 +60,16 @@ def append_reviewer_sketches(warehouse: Warehouse, reviews: DataFrame, businesse
 
 def distinct_reviewers(sketches: DataFrame) -> DataFrame:
     """Distinct users by state and year, by state, by year and in all, merged from the stored sketches."""
+    also_if_empty = inline_rows(sketches.sparkSession, [(None,)], "users BINARY")
     return (
-        sketches.cube("state", "review_year")
+        stacked([sketches, also_if_empty])
+        .cube("state", "review_year")
         .agg(
             F.expr("elt(int(grouping_id()) + 1, 'state_year', 'state', 'year', 'all') AS level"),
-            F.expr("hll_sketch_estimate(hll_union_agg(users)) AS reviewers"),
+            F.expr("hll_sketch_estimate(hll_union_agg(users, true)) AS reviewers"),
+            F.expr("count(users) AS merged"),
         )
+        .where("merged > 0 OR level = 'all'")
         .select("level", "state", "review_year", "reviewers")
     )
 

@@ -22,5 +22,8 @@ WITH verdicts AS (
 )
 SELECT feed, rule, count(holds) AS checked, count(*) FILTER (NOT holds) AS violations,
     min(line_id) FILTER (NOT holds) AS first_line_id
-FROM verdicts
+FROM (
+    SELECT 'review' AS feed, unnest(['stars', 'date', 'votes']) AS rule
+    UNION ALL SELECT 'business', unnest(['stars', 'review_count', 'is_open', 'coordinates', 'hours']))
+LEFT JOIN verdicts USING (feed, rule)
 GROUP BY ALL

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedwright.functions.values import rating
 from feedwright.operators.ranking import NEWEST_LINE, latest_per_key
 from feedwright.operators.records import accepted, classify
+from feedwright.operators.stack import stacked
 from feedwright.plans.load import DEFAULT_ERROR_TABLE
+from feedwright.scratch import cached
 from feedwright.sinks.keyed import KeyedTable
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.specs import REVIEW
@@ -16,7 +18,7 @@ from feedwright.streaming.runner import StreamRun
 
 # Stars are added and withdrawn for as long as the stream runs. Decimals keep rounding errors from piling up.
 _EXACT_STARS = "DECIMAL(18, 16)"
-_EXACT_TOTAL = "DECIMAL(36, 16)"
+_EXACT_TOTAL = "DECIMAL(38, 16)"
 
 
 def keep_running_ratings(
@@ -48,12 +50,10 @@ def keep_running_ratings(
 
     def write_ratings(batch: DataFrame, batch_id: int) -> None:
         replaced = counted.state(batch_id, touched=accepted(batch).select("review_id"))
-        changes = _rating_changes(newest(batch), replaced)
-        totals = (
-            f"change.{name} + coalesce(total.{name}, 0) AS {name}" for name in ("reviews", "rated", "star_total")
-        )
-        updated = changes.alias("change").join(ratings.state(batch_id).alias("total"), "business_id", "left")
-        ratings.merge(updated.selectExpr("business_id", *totals), batch_id)
+        with cached(_rating_changes(newest(batch), replaced)) as changes:
+            totals = ratings.state(batch_id, touched=changes.select("business_id"))
+            sums = [F.sum(name).alias(name) for name in ("reviews", "rated", "star_total")]
+            ratings.merge(stacked([totals, changes]).groupBy("business_id").agg(*sums), batch_id)
 
     stream = classify(lines, REVIEW).select(
         "review_id", "business_id", rating().cast(_EXACT_STARS).alias("stars"), *NEWEST_LINE, "error"

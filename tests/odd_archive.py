@@ -17,7 +17,7 @@ _HOURS = ["9:0-17:30", "18:0-2:0", "0:0-0:0", "1:30-1:45", "23:59-0:1", "09:05-9
 _FLAG_WORDS = ["TRUE", "FALSE", "TRUE", "FALSE", "true", "False", " TRUE", "", "maybe", None]
 _BAD_CLOSURES = ["2020-02-30T00:00:00", "2020-09-15 04:00:00", "", None]
 _CLOSURES = ["FALSE", "2020-09-15T04:00:00", "2020-10-01T00:00:00", *_BAD_CLOSURES]
-_CATEGORIES = ["Cafes, Food", "food ,CAFES,,cafes", "Food", "Bars,Crêpes", "bars, food", " , ", None]
+_CATEGORIES = ["Cafes, Food", "food ,CAFES,,cafes", "Food", "Bars,Crêpes,it's ${x}", "bars, food", " , ", None]
 _HIGHLIGHTS = [
     '[{"identifier": "pickup"}, {"identifier": "Pickup"}, {"identifier": "pickup"}]',
     '[{"identifier": 7}, {"identifier": null}, 3, null, [{"identifier": "nested"}], {"identifier": "🙂"}]',
@@ -65,10 +65,15 @@ class OddTables:
         }
 
     def _business_id(self) -> str:
-        return self.pick(["b0", f"b{self.random.randrange(40)}", f"b{self.random.randrange(12)}"])
+        usual = self.pick(["b0", f"b{self.random.randrange(40)}", f"b{self.random.randrange(12)}"])
+        return self._rarely(["", " b0", "B0", "🙂"], usual)
+
+    def _rarely(self, oddities: list, usual):
+        return self.pick(oddities) if self.random.random() < 0.07 else usual
 
     def _moment(self):
-        return at(days=self.pick([0, 2, 9, 14, 19]), minutes=self.pick([0, 0, 15, 30, 60, 61, 90, 120, 150, 1439]))
+        usual = at(days=self.pick([0, 2, 9, 14, 19]), minutes=self.pick([0, 0, 15, 30, 60, 61, 90, 120, 150, 1439]))
+        return self._rarely([at(days=-20_000, microseconds=-1), at(days=900_000), at(microseconds=1)], usual)
 
     def _review(self, number: int) -> dict:
         valid = [f"{self._moment():%Y-%m-%d %H:%M:%S}", f"{self.pick([2019, 2020])}-0{self.pick('3478')}-15 00:00:00"]
@@ -116,7 +121,7 @@ class OddTables:
 
     def _stored(self, record: dict) -> dict:
         """Tables may hold numbers that JSON cannot."""
-        return self.pick([record] * 15 + [record | {"stars": self.pick([math.nan, math.inf, -0.0])}])
+        return record | {"stars": self._rarely([math.nan, math.inf, -0.0], record["stars"])}
 
     def _with_copies(self, rows: list) -> list:
         copies = rows + self.random.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 3)

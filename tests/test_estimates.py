@@ -8,8 +8,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from feedwright import BUSINESS, REVIEW
+from feedwright.functions.times import written_at
 from feedwright.quality import outcomes, sketches
-from tests.samples import as_line, business, frame, lines_frame, review, tuples
+from feedwright.queries import audits
+from feedwright.sources.archive import Archive
+from tests.samples import as_line, business, frame, lines_frame, review, tuples, values
 
 
 def test_size_quantiles_stand_near_their_ranks(spark):
@@ -87,3 +90,24 @@ def test_sample_has_the_exact_share_of_each_outcome_and_is_even(spark, as_on_a_c
     assert sample == tuples(outcomes.sample_by_outcome(lines.repartition(7), REVIEW))
     drawn = [line_id for line_id, outcome, _ in sample if outcome == "accepted"]
     assert max(abs(rank / 1000 - line_id / 20_000) for rank, line_id in enumerate(drawn, 1)) <= 2.5 / math.sqrt(1000)
+
+
+def test_estimates_on_the_shared_archive(spark, data_root):
+    archive = Archive(spark, f"{data_root}/sf0.1")
+    stored, incoming = archive.table("stored_reviews"), archive.accepted_lines(REVIEW)
+    stored_ids, incoming_ids = set(values(stored, "review_id")), tuples(incoming, "review_id", "business_id")
+
+    screened = tuples(audits.approx_already_loaded(spark, archive.folder))
+    assert {review_id: lines for review_id, lines, _ in screened} == Counter(review_id for review_id, _ in incoming_ids)
+    verdicts = Counter((review_id in stored_ids, maybe_loaded) for review_id, _, maybe_loaded in screened)
+    assert verdicts[True, False] == 0 and verdicts[False, True] <= verdicts[False, False] / 100
+
+    counts, slack = Counter(business_id for _, business_id in incoming_ids), len(incoming_ids) / 1000
+    hot = audits.approx_hot_businesses(spark, archive.folder).where("source = 'review_lines'")
+    estimates = dict(tuples(hot, "business_id", "estimate"))
+    assert {key for key in counts if counts[key] >= 2 * slack} <= set(estimates)
+    assert all(counts[key] >= slack >= abs(estimate - counts[key]) for key, estimate in estimates.items())
+
+    in_all = audits.approx_distinct_reviewers(spark, archive.folder).where("level = 'all'")
+    users = set(values(stored.where(written_at().isNotNull()), "user_id"))
+    assert values(in_all, "reviewers") == [pytest.approx(len(users), rel=0.05)]

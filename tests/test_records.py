@@ -172,10 +172,10 @@ def test_every_record_goes_to_exactly_one_output(spark):
 
 
 def test_custom_spec_with_awkward_keys(spark):
-    fields = (Field("owner's id", required=True), Field("a.b", WHOLE_NUMBER), Field("at", nested("x y")))
+    fields = (Field("owner's id", required=True), Field("$.b", WHOLE_NUMBER), Field("at", nested("x y")))
     spec = RecordSpec("tip", fields)
-    good, bad = judge_all(spark, spec, [{"owner's id": "o", "a.b": "3", "at": {"x y": 1}}, {"a.b": 3}])
-    assert good == {"n": 0, "owner's_id": "o", "a.b": 3, "at": {"x y": "1"}, "error_kind": None, "error": None}
+    good, bad = judge_all(spark, spec, [{"owner's id": "o", "$.b": "3", "at": {"x y": 1}}, {"$.b": 3}])
+    assert good == {"n": 0, "owner's_id": "o", "$.b": 3, "at": {"x y": "1"}, "error_kind": None, "error": None}
     assert bad["error"] == "'owner's id'"
 
 
