@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from feedwright.functions.sql import identifier, identifiers
 from feedwright.functions.times import MICROS_PER_DAY, whole_units
+from feedwright.operators.lookup import lookup
 from feedwright.operators.ranking import latest_per_key
 from feedwright.operators.spans import TimeSpan
 from feedwright.sinks.warehouse import Warehouse
@@ -64,11 +65,17 @@ class KeyedTable:
         if span:
             # Parquet keeps statistics for the day number, but none for timestamps as Spark writes them by default.
             rows = rows.where(f"{span.touches('_day')} AND {span.holds(self.dated_by)}")
-        return rows if touched is None else rows.join(touched.distinct(), touched.columns, "left_semi")
+        if touched is None:
+            return rows
+        if set(self.keys) <= set(touched.columns):
+            return rows.join(touched.distinct(), touched.columns, "left_semi")
+        # One touched value, such as a busy business, may stand for a large share of the keys.
+        return lookup(rows, touched.distinct(), touched.columns, by=self.keys, how="left_semi")
 
     def state(self, batch_id: int, span: TimeSpan | None = None, touched: DataFrame | None = None) -> DataFrame:
         """The latest of the `written` rows of each key, hidden ones too. If any row passes, the latest must."""
-        return self._latest(self.written(batch_id, span, touched)).drop("_batch", "_day")
+        latest = latest_per_key(self.written(batch_id, span, touched), self.keys, (*self.version, "_batch"))
+        return latest.drop("_batch", "_day")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Record the rows that a batch changed."""
@@ -83,9 +90,6 @@ class KeyedTable:
         if rows >= 2 * compacted:
             self.warehouse.replace(self._stamped(self.state(batch_id), _COMPACTED), self.log)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, (*self.version, "_batch"))
-
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         day = whole_units(self.dated_by, MICROS_PER_DAY) if self.dated_by else F.expr("bigint(NULL)")
         stamped = rows.select("*", F.expr(f"{batch_id}L AS _batch"), day.alias("_day"))
