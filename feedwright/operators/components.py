@@ -24,9 +24,9 @@ _BATCHES_AT_ONCE = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For the string columns `node` and `other`: each `node` that is linked to another, with its `component`.
+    """For the columns `node` and `other`: each `node` that is linked to another, with its `component`.
 
-    A component is named after its smallest node.
+    Nodes are strings or whole numbers. A component is named after its smallest node.
     """
     links, moves = _tidied(links), []
     while not links.isEmpty():
@@ -53,7 +53,8 @@ def _tidied(links: DataFrame) -> DataFrame:
 
 def _best_roots(links: DataFrame, seed: int) -> DataFrame:
     drawn = links.selectExpr("*", f"xxhash64(node, {seed}) AS node_lot", f"xxhash64(other, {seed}) AS other_lot")
-    offers = drawn.mapInArrow(_local_roots, "node STRING, root STRING")
+    kind = links.schema["node"].dataType.simpleString()
+    offers = drawn.mapInArrow(_local_roots, f"node {kind}, root {kind}")
     return offers.groupBy("node").agg(F.expr(f"min_by(root, xxhash64(root, {seed})) AS root"))
 
 
