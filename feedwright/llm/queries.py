@@ -1,17 +1,28 @@
 """Each corpus operator applied to a whole table of a corpus folder, with production settings, as a compact report."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm import chat, pii, quality
+from feedwright.llm import chat, jaccard, language, mixing, neighbours, packing, pii, quality, toxicity, warc
+from feedwright.scratch import new_folder
 
 BASE_KINDS = ("email", "ip", "card", "phone")
+SOURCE_WEIGHTS = (5, 2, 1)
+VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """The quarter of the documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """For each document: its count of each base kind, a digest of those spans, and all spans as `kind:start:end`."""
 
@@ -55,3 +66,62 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each document against language references learned from the whole corpus."""
     docs = read_table(spark, folder, "documents")
     return quality.assess_quality(docs, quality.learn_references(docs))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, repeated payloads as revisits, and report what is read back."""
+    archives = new_folder(spark, "warc")
+    warc.write_warc(read_table(spark, folder, "pages"), archives)
+    return warc.read_warc(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    return toxicity.fit_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a tagger that has seen no label of a held-out one."""
+    scores = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows found for every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    index, queries = neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0")
+    return neighbours.search(index, queries, 5, neighbours.calibrate(index, queries, 5).visits)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the documents whose three-word shingles are at least 90% alike."""
+    return jaccard.jaccard_join(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan a mix as large as the corpus, in which no document appears more than three times."""
+    return mixing.plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+
+
+def pieces_of(docs: DataFrame) -> DataFrame:
+    """Pack `docs` with the vocabulary in `$TOKENIZER_DIR`, and list each piece with a checksum of its packed ids."""
+    sequences = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), END_OF_DOCUMENT)
+
+    def checked(piece: Column) -> Column:
+        start, length = (packing.ID_BYTES * piece[name].cast("int") for name in ("offset", "length"))
+        return piece.withField("ids_crc32", F.crc32(F.substring("ids", start + 1, length)))
+
+    pieces = sequences.select("sequence_id", F.inline_outer(F.transform("pieces", checked)))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2048 tokens."""
+    return pieces_of(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with a network that has seen no held-out one."""
+    docs = read_table(spark, folder, "documents")
+    predictions = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out())))
+    return predictions.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
