@@ -106,7 +106,7 @@ RECOGNIZERS = (
     Recognizer("routing", r"[0-9](?<!\w.)[0-9]{8}(?!\w)", _passes_routing_checksum, 0.3, ("aba", "routing")),
     Recognizer(
         "local_phone",
-        r"[(0-9](?<![\w+.-].|[0-9] .)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])",
+        r"[(0-9](?<![\w+.(-].|[0-9] .)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])",
         lambda match: F.length(_digits(match)).between(9, 12),
         0.3,
         ("call", "fax", "mobile", "phone", "tel"),
