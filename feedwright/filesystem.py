@@ -2,11 +2,14 @@
 
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPEN_AT_ONCE = 64
+
 
 class Folder:
     """A path on the cluster's storage. Only metadata and tiny markers go through here, never table data."""
@@ -21,6 +24,13 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def child(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -32,19 +42,18 @@ class Folder:
 
     @contextmanager
     def temporary_child(self, label: str) -> Iterator["Folder"]:
-        """A new folder inside this one, which is removed when the block ends. Nothing else is ever removed."""
-        child = Folder(self._spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
-        child.create()
+        """A new folder inside this one, which is removed when the block ends."""
+        child = OwnFolder(self._spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
         try:
             yield child
         finally:
-            self._system.delete(child._location, True)
+            child.remove()
 
     def names(self) -> list[str]:
         """The entries that Spark's readers would see, in order."""
-        statuses = self._system.listStatus(self._location) if self.exists() else []
-        names = (status.getPath().getName() for status in statuses)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        statuses = self._system.listStatus(self._location) if self.exists() else None
+        names = (path.rpartition("/")[2] for path in _paths_of(self._spark, statuses))
+        return sorted(name for name in names if not is_hidden(name))
 
     def size(self) -> int:
         return self._system.getContentSummary(self._location).getLength()
@@ -67,19 +76,78 @@ class Folder:
         for offset, name in enumerate(self.names()):
             self._system.setTimes(self._child(name), now + offset, -1)
 
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._system.create(self._child(name))) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str | None:
+        if not self.has(name):
+            return None
+        with closing(self._system.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
+
     def write_number(self, name: str, number: int) -> None:
-        stream = self._system.create(self._child(name))
-        try:
+        with closing(self._system.create(self._child(name))) as stream:
             stream.writeLong(number)
-        finally:
-            stream.close()
 
     def read_number(self, name: str) -> int | None:
         """What `write_number` stored, or None if it never ran or was cut off."""
         if not self.has(name) or self._system.getFileStatus(self._child(name)).getLen() == 0:
             return None
-        stream = self._system.open(self._child(name))
-        try:
+        with closing(self._system.open(self._child(name))) as stream:
             return stream.readLong()
-        finally:
-            stream.close()
+
+
+class OwnFolder(Folder):
+    """A folder that this object creates. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self.create()
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
+def entries_by_depth(spark: SparkSession, pattern: str) -> Iterator[list[str]]:
+    """The paths that match a Hadoop glob, then those one level inside them, and so on."""
+    matching = Folder(spark, pattern)
+    statuses, seen = matching._system.globStatus(matching._location), set()
+    while paths := [path for path in _paths_of(spark, statuses) if path not in seen]:
+        yield paths
+        seen.update(paths)
+        statuses = matching._system.listStatus(_hadoop(spark, "fs.FileUtil").stat2Paths(statuses))
+
+
+def first_bytes(spark: SparkSession, urls: Sequence[str], count: int) -> list[bytes]:
+    """How each file starts once it is decompressed. Many are opened at once, since each waits for the storage."""
+    settings, hadoop_path, uri = spark._jsc.hadoopConfiguration(), _hadoop(spark, "fs.Path"), spark._jvm.java.net.URI
+    codecs = _hadoop(spark, "io.compress.CompressionCodecFactory")(settings)
+
+    def read(url: str) -> bytes:
+        path = hadoop_path(uri(url))
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return content.readNBytes(count)
+
+    with ThreadPoolExecutor(min(_OPEN_AT_ONCE, len(urls) // 16 + 1)) as pool:
+        return list(pool.map(read, urls))
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """Fetched from the JVM in one call, however many there are."""
+    if not statuses:
+        return []
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.operators.lookup import HotKeys, lookup
-from feedwright.scratch import cached, snapshot
+from feedwright.scratch import Snapshots, cached
 
 _MAX_STEPS = 500
 
@@ -43,7 +43,7 @@ def solve_for_businesses(edges: DataFrame, users: DataFrame, businesses: DataFra
             "* EXCEPT (inherited)", "0D AS value", "target + inherited AS residual", "0D AS direction", "0D AS effect"
         )
         to_users, to_businesses = _Edges(outward, hot_businesses, "user_id"), _Edges(inward, hot_users, "business_id")
-        return _converge(snapshot(state), to_users, to_businesses, tolerance).select(*businesses.columns, "value")
+        return _converge(state, to_users, to_businesses, tolerance).select(*businesses.columns, "value")
 
 
 @dataclass(frozen=True)
@@ -66,10 +66,11 @@ class _Edges:
 
 
 def _converge(state: DataFrame, to_users: _Edges, to_businesses: _Edges, tolerance: float) -> DataFrame:
-    last_energy, step = float("inf"), 1.0
+    last_energy, step, snapshots = float("inf"), 1.0, Snapshots()
+    state = snapshots.take(state)
     for _ in range(_MAX_STEPS):
         echo = to_businesses.send(to_users.send(state.selectExpr("business_id", "residual / diagonal AS amount")))
-        state = snapshot(state.join(echo, "business_id"))
+        state = snapshots.supersede(state.join(echo, "business_id"))
         worst, energy, curvature = state.selectExpr(
             "coalesce(max(abs(residual) / slack), 0)",
             "sum(residual * residual / diagonal)",

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.operators.lookup import lookup
-from feedwright.scratch import snapshot
 from feedwright.execution import ship_with_tasks
+from feedwright.operators.lookup import lookup
+from feedwright.scratch import Snapshots
 
 ship_with_tasks(__name__)
 
@@ -28,27 +28,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes are strings or whole numbers. A component is named after its smallest node.
     """
-    links, moves = _tidied(links), []
+    # Links are stored, so that Spark's skew join can split a hub in the joins that follow.
+    stored_links, stored_moves = Snapshots(), Snapshots()
+    links, moves = stored_links.take(_each_once(links)), []
     while not links.isEmpty():
-        move = snapshot(_best_roots(links, seed=len(moves)))
+        move = stored_moves.take(_best_roots(links, seed=len(moves)))
         moves.append(move)
         half_moved = links.join(move, "node").selectExpr("other AS node", "root AS other")
-        links = _tidied(half_moved.join(move, "node").selectExpr("root AS node", "other"))
+        links = stored_links.supersede(_each_once(half_moved.join(move, "node").selectExpr("root AS node", "other")))
     if not moves:
         return links.selectExpr("node", "other AS component")
 
     roots = moves.pop()
-    for move in reversed(moves):
+    while moves:
         onward = roots.selectExpr("node AS root", "root AS last_root")
-        roots = snapshot(move.join(onward, "root", "left").selectExpr("node", "coalesce(last_root, root) AS root"))
+        roots = moves.pop().join(onward, "root", "left").selectExpr("node", "coalesce(last_root, root) AS root")
+        roots = stored_moves.take(roots) if moves else stored_moves.supersede(roots)
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
     return lookup(roots, names, ["root"], by=["node"]).drop("root")
 
 
-def _tidied(links: DataFrame) -> DataFrame:
-    """Each link once. They are stored, so that Spark's skew join can split a hub in the joins that follow."""
+def _each_once(links: DataFrame) -> DataFrame:
     ordered = links.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-    return snapshot(ordered.distinct())
+    return ordered.distinct()
 
 
 def _best_roots(links: DataFrame, seed: int) -> DataFrame:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.filesystem import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,9 +43,28 @@ def snapshot(rows: DataFrame) -> DataFrame:
     Loops use this and not `checkpointed`: a checkpoint inherits the optimizer's size estimate, which multiplies
     with every join, while files have a true size from which Spark picks the next join strategy.
     """
-    path = new_folder(rows.sparkSession, "snapshot")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Snapshots().take(rows)
+
+
+class Snapshots:
+    """The snapshots of one loop, so that it can give back the space of those that it has outgrown."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def take(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, new_folder(spark, "snapshot"))
+        self._folders.append(folder)
+        rows.write.mode("append").parquet(folder.path)
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """`take`, and then remove all earlier snapshots of this object. Nothing may read those again."""
+        latest = self.take(rows)
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return latest
 
 
 @contextmanager
