@@ -4,6 +4,7 @@ from feedwright.operators.records import classify, split_errors
 from feedwright.plans.load import LoadReport, ingest_batch
 from feedwright.plans.publish import publish_lines
 from feedwright.session import build_session
+from feedwright.sinks.layout import Store
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.files import read_lines
 from feedwright.sources.topics import FolderTopic, KafkaTopic, read_messages
@@ -20,6 +21,7 @@ __all__ = [
     "KafkaTopic",
     "LoadReport",
     "RecordSpec",
+    "Store",
     "StreamRun",
     "Warehouse",
     "build_session",

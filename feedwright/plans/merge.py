@@ -1,9 +1,10 @@
 """Loads that treat a repeated id as an edit: upserts, version history and a preview of the changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.execution import is_small
 from feedwright.functions.columns import leaves
 from feedwright.functions.sql import identifier, identifiers, literal
 from feedwright.operators.current import once_by_id
@@ -17,19 +18,29 @@ from feedwright.sinks.warehouse import Warehouse
 from feedwright.specs import RecordSpec, route_by_table
 
 _SOURCE = ("source_landed_at", "source_line_id")
+_BOOKKEEPING = {"source_landed_at": "TIMESTAMP", "source_line_id": "BIGINT", "action": "STRING"}
 
 
-def upsert_lines(warehouse: Warehouse, lines: DataFrame, table: str, error_table: str = DEFAULT_ERROR_TABLE) -> None:
+def upsert_lines(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    table: str,
+    error_table: str = DEFAULT_ERROR_TABLE,
+    spec: RecordSpec | None = None,
+) -> None:
     """Merge `lines` (`line_id`, `landed_at`, `line`) into `table`, leaving one row for each id.
 
     The newest line of an id replaces the whole row, nulls too. The table remembers that line in `source_landed_at`
-    and `source_line_id`, so loads may come in any order and may be repeated. `action` tells what the last merge
-    did to each row: "inserted", "updated" or "unchanged".
+    and `source_line_id`, so loads may come in any order and may be repeated. A row that a plain load has appended
+    counts as just after the last line merged for its id, and of several such rows the last written wins. `action`
+    tells what the last merge that named a row did to it: "inserted", "updated" or "unchanged".
+
+    After the first merge, only the buckets that hold a named or appended id are rewritten.
     """
-    spec = route_by_table(table)
+    spec = spec or route_by_table(table)
     warehouse.create(table, spec.schema)
     with cached(classify(lines.select(*NEWEST_LINE, "line"), spec)) as classified:
-        warehouse.replace(_upserted(warehouse.read(table), accepted(classified), spec), table)
+        warehouse.merge(_newest(accepted(classified), spec), table, spec.id_column, partial(_merged, spec))
         append_errors(warehouse, classified, error_table)
 
 
@@ -42,34 +53,35 @@ def _newest(incoming: DataFrame, spec: RecordSpec) -> DataFrame:
     return newest.selectExpr(identifier(spec.id_column), f"{_record(spec)} AS new", *NEWEST_LINE)
 
 
-def _upserted(stored: DataFrame, incoming: DataFrame, spec: RecordSpec) -> DataFrame:
-    key = spec.id_column
-    if "source_line_id" not in stored.columns:
-        without_source = stored.selectExpr("*", "timestamp(NULL) AS source_landed_at", "bigint(NULL) AS source_line_id")
-        return _merged(without_source, incoming, spec)
-    ids = incoming.select(key)
-    if not is_small(ids):
-        return _merged(stored, incoming, spec)
-    # An earlier merge left one row for each id, so the rows that a small load does not name need no shuffle.
-    untouched = stored.join(ids, key, "left_anti").withColumn("action", F.lit("unchanged"))
-    return stacked([_merged(stored.join(ids, key, "left_semi"), incoming, spec), untouched])
-
-
-def _merged(stored: DataFrame, incoming: DataFrame, spec: RecordSpec) -> DataFrame:
-    key = spec.id_column
-    old = latest_per_key(stored, [key], _SOURCE).selectExpr(identifier(key), f"{_record(spec)} AS old", *_SOURCE)
+def _merged(spec: RecordSpec, stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """Columns that the spec does not know stay with their row for as long as no line replaces it."""
+    others = [column for column in stored.columns if column not in (*spec.columns, *_BOOKKEEPING)]
+    absent = {name: F.lit(None).cast(kind) for name, kind in _BOOKKEEPING.items() if name not in stored.columns}
+    by_age = f"""struct(
+        action IS NULL, _metadata.file_modification_time,
+        {_record(spec)} AS old, struct({identifiers(["action", *others])}) AS rest)"""
+    current = (
+        stored.withColumns(absent)
+        .groupBy(spec.id_column)
+        .agg(F.expr(f"max({by_age}) AS last"), F.max(F.struct(*_SOURCE)).alias("source"))
+        .select(spec.id_column, "last.old", "last.rest", "source.*")
+    )
     # A struct with null fields sorts first, so a missing line never wins and a row without a source always loses.
     wins = "(landed_at, line_id) > (source_landed_at, source_line_id)"
-    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {wins} AND new != old THEN 'updated' ELSE 'unchanged' END"
+    action = f"""CASE
+        WHEN old IS NULL THEN 'inserted'
+        WHEN new IS NULL THEN coalesce(rest.action, 'unchanged')
+        ELSE if({wins} AND new != old, 'updated', 'unchanged') END"""
     return (
-        old.join(_newest(incoming, spec), key, "full")
+        current.join(newest, spec.id_column, "full")
         .selectExpr(
             f"if({wins}, new, old) AS record",
+            f"if({wins}, NULL, rest) AS rest",
             f"if({wins}, landed_at, source_landed_at) AS source_landed_at",
             f"if({wins}, line_id, source_line_id) AS source_line_id",
             f"{action} AS action",
         )
-        .select("record.*", *_SOURCE, "action")
+        .select("record.*", *(f"rest.{identifier(column)}" for column in others), *_BOOKKEEPING)
     )
 
 

@@ -16,7 +16,7 @@ class Outage(Warehouse):
     """
 
     def __init__(self, warehouse: Warehouse, table: str, error: Exception, nth: int = 1, after_write: bool = False):
-        super().__init__(warehouse.spark, warehouse.location, warehouse.prefix)
+        super().__init__(warehouse.spark, warehouse.location, warehouse.prefix, warehouse.stores)
         self._table = table
         self._error = error
         self._appends_left = nth

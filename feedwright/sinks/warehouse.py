@@ -1,115 +1,216 @@
 """Tables in Spark's catalog, created on first use."""
 
-from collections.abc import Sequence
+import hashlib
+import json
+import re
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from feedwright.filesystem import Folder
-from feedwright.functions.sql import identifier, identifiers, literal
+from feedwright.filesystem import Folder, OwnFolder
+from feedwright.functions.sql import identifier, literal
+from feedwright.sinks.layout import Definition, Store
+
+DEFAULT_DATASET = "test"
 
 _GENERATION = "generation-"
-_LAYOUT_DETAILS = ("# Partition Information", "Num Buckets")
+_BUCKET = "_bucket"
+_APPENDED = -1
+_WITHDRAWN = "_withdrawn"
+_PARTITIONED = "# Partition Information"
 
 
 class _Description(NamedTuple):
-    """A table's column types, and its folder if it is nothing more than the Parquet files in there."""
+    """A table's column types, and what else the catalog says about it."""
 
     types: dict[str, str]
-    parquet_folder: str | None
+    details: dict[str, str]
+
+    @property
+    def is_plain(self) -> bool:
+        """Whether the table is nothing more than the files in its folder."""
+        in_files = self.details.get("Provider", "").lower() in ("avro", "csv", "json", "orc", "parquet")
+        return in_files and self.details.keys().isdisjoint([_PARTITIONED, "Num Buckets"])
+
+    def buckets_by(self, key: str) -> int:
+        is_ours = _BUCKET in self.types and self.details.get("Bucket Columns") == f"[{identifier(key)}]"
+        return int(self.details["Num Buckets"]) if is_ours else 0
 
 
 class Warehouse:
-    """Appends to, replaces and reads tables named `DATASET.TABLE`, with `CATALOG.` or `CATALOG:` in front if need be.
+    """Appends to, merges into, replaces and reads tables.
+
+    A table is named `DATASET.TABLE`, with `CATALOG.` or `CATALOG:` in front if need be, or `TABLE` in the default
+    dataset. Any name will do and case matters: one that the catalog would refuse or fold is spelled with a digest
+    there. `prefix` goes before every dataset name in the catalog and keeps trial runs apart from real tables.
 
-    A table that the catalog lacks is created as Parquet under `location`, in `DATASET/TABLE/generation-N`. Files
-    that an earlier session left there are taken over, so reruns also append where the catalog does not last.
-    `prefix` goes before every dataset name in the catalog and keeps trial runs apart from real tables.
-    No method deletes a table's data.
+    A table that the catalog lacks is created as `stores` says under its name, and otherwise as Parquet in
+    `location/DATASET/TABLE`. Its files lie in numbered generations inside that folder. A table that an earlier session
+    left there is taken over as it was defined, so jobs also go on where the catalog does not last.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        prefix: str = "",
+        stores: Mapping[str, Store] | None = None,
+    ):
         self.spark = spark
         self.location = Folder(spark, location or spark.conf.get("spark.sql.warehouse.dir")).absolute_path()
         self.prefix = prefix
+        self.stores = dict(stores or {})
+        self._made: dict[str, OwnFolder] = {}
 
     def sql_name(self, table: str) -> str:
         """The name under which Spark SQL finds the table."""
-        return f"{self._dataset(table)}.{identifier(_parts(table)[-1])}"
+        return f"{self._dataset(table)}.{identifier(self._parts(table)[-1])}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.sql_name(table))
+        """Whether the catalog has the table, or now has taken it over from its folder."""
+        return self.spark.catalog.tableExists(self.sql_name(table)) or self._take_over(table)
 
     def create(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table and its dataset unless they exist."""
         if self.exists(table):
             return
-        folder = self._folder(table)
-        complete = [name for name in _generations(folder) if folder.has(f"{name}/_SUCCESS")]
-        path = f"{folder.path}/{max(complete, default=_generation(0))}"
-        Folder(self.spark, path).create()
-        self._register(table, schema, path, partition_by)
-        if complete and partition_by:
-            self.spark.catalog.recoverPartitions(self.sql_name(table))
+        store = self.stores.get(table, Store())
+        undefined = [folder for folder in self._generations(table) if folder.has("_SUCCESS") and folder.names()]
+        if undefined:
+            found = self.spark.read.load(undefined[-1].path, store.format, mergeSchema=True).schema
+            schema = StructType([*schema, *(field for field in found if field.name not in schema.names)])
+        folder = undefined[-1] if undefined else self._generation(table, 0)
+        definition = Definition.of(schema, store, partition_by=partition_by)
+        definition.save(folder)
+        self._register(table, definition, folder)
 
     def read(self, table: str) -> DataFrame:
         """The table as it stands now, also if another job has written to it."""
-        self.spark.catalog.refreshTable(self.sql_name(table))
-        return self.spark.table(self.sql_name(table))
+        return self._scan(table).drop(_BUCKET)
+
+    def read_buckets(self, table: str, keys: DataFrame) -> DataFrame:
+        """At least the rows that match the one column of `keys`.
+
+        Of a table bucketed by that column, these are the buckets of those keys and of any rows appended since.
+        """
+        (key,), rows = keys.columns, self._scan(table)
+        if buckets := self._describe(table).buckets_by(key):
+            named = keys.union(rows.where(F.col(_BUCKET) == _APPENDED).select(key))
+            touched = named.agg(F.collect_set(_bucket_of(key, buckets))).first()[0]
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, [_APPENDED, *touched]))})")
+        return rows.drop(_BUCKET)
 
     def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = (), shared: bool = False) -> None:
-        """Add `rows`, matching columns by name. The table keeps its rows and its schema.
+        """Add `rows`, matching columns by name. The table keeps its rows, schema, format and options.
 
-        Jobs that append to one Parquet folder at the same moment clear away each other's unfinished files. With
-        `shared`, the files are written in a private folder and then moved in, which costs a rename for each.
+        Jobs that append to one folder at the same moment clear away each other's unfinished files. With `shared`,
+        the files are written in a private folder and then moved in, which costs a rename for each.
         """
         self.create(table, rows.schema, partition_by)
         stored = self._describe(table)
         if unknown := [column for column in rows.columns if column not in stored.types]:
             raise ValueError(f"table {table} has no column {', '.join(unknown)}")
-        if not stored.parquet_folder:
-            rows.to(self._schema(table)).write.insertInto(self.sql_name(table))
+        if not stored.is_plain:
+            rows.withColumn(_BUCKET, F.lit(_APPENDED)).to(self._schema(table)).write.insertInto(self.sql_name(table))
             self.spark.catalog.refreshTable(self.sql_name(table))
             return
 
         # Going through the table would list all its files, which would slow a stream down as the table grows.
-        if any(stored.types[column] != type_name for column, type_name in rows.dtypes):
-            rows = rows.to(self._schema(table))
+        if rows.dtypes != list(stored.types.items()):
+            rows = rows.to(StructType.fromDDL(", ".join(f"{identifier(n)} {kind}" for n, kind in stored.types.items())))
+        writer, folder = self._store(table, stored).writer(rows).mode("append"), stored.details["Location"]
         if shared:
-            with Folder(self.spark, stored.parquet_folder).temporary_child("_incoming") as private:
-                rows.write.mode("append").parquet(private.path)
-                private.move_files_to(stored.parquet_folder)
+            with Folder(self.spark, folder).temporary_child("_incoming") as private:
+                writer.save(private.path)
+                private.move_files_to(folder)
         else:
-            rows.write.mode("append").parquet(stored.parquet_folder)
+            writer.save(folder)
         self._forget_files(table)
 
-    def replace(self, rows: DataFrame, table: str) -> None:
+    def replace(self, rows: DataFrame, table: str, bucket_by: str | None = None, buckets: int | None = None) -> None:
         """Make `rows` the table's whole content. They may be computed from the table itself and may add columns.
 
         The rows go to a new generation, and the catalog is pointed at it only once it is complete. So readers
         never see half a table, and a failed job changes nothing. Earlier generations stay, to roll back to.
+        With `bucket_by` the table is laid out in `buckets` by that column, by default one for each shuffle partition.
         """
-        exists = self.exists(table)
-        if exists and not self._describe(table).parquet_folder:
-            raise ValueError(f"table {table} must be an unpartitioned Parquet table to be replaced")
-        added = self._new_fields(rows.schema, table) if exists else []
-
-        folder = self._folder(table)
-        last = max((int(name.removeprefix(_GENERATION)) for name in _generations(folder)), default=0)
-        path = f"{folder.path}/{_generation(last + 1)}"
-        rows.write.parquet(path)
+        stored = self._rewritable(table) if self.exists(table) else None
+        store, added = self._store(table, stored), self._new_fields(rows.schema, table) if stored else []
+        if bucket_by:
+            buckets = buckets or self._default_buckets()
+            self._redefine(table, self._write_buckets(rows.repartition(buckets, bucket_by), table, store, bucket_by, buckets))
+            return
 
+        folder, is_plain = self._generation(table), stored is not None and stored.is_plain
+        store.writer(rows).mode("append").save(folder.path)
+        Definition.of(StructType([*self._schema(table), *added]) if is_plain else rows.schema, store).save(folder)
+        if not is_plain:
+            self._redefine(table, folder)
+            return
         if added:
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({StructType(added).toDDL()})")
-        if exists:
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {literal(path)}")
-        else:
-            self._register(table, rows.schema, path)
+            self._alter(table, f"ADD COLUMNS ({StructType(added).toDDL()})")
+        self._alter(table, f"SET LOCATION {literal(folder.path)}")
+
+    def merge(
+        self, changes: DataFrame, table: str, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace stored rows by `combine(stored, changes)`, which must keep every `key` that it is given.
+
+        The first merge lays the table out in buckets by `key`. Later ones read and rewrite only the buckets that the
+        changes, or rows appended meanwhile, fall into, and grouping or joining by `key` shuffles no stored row.
+        """
+        stored = self._rewritable(table)
+        buckets = stored.buckets_by(key) or self._default_buckets()
+        arranged = changes.repartition(buckets, key)
+        rows, store = combine(self.read_buckets(table, changes.select(key)), arranged), self._store(table, stored)
+        if not stored.buckets_by(key):
+            self._redefine(table, self._write_buckets(rows, table, store, key, buckets))
+            return
+
+        current = Definition.load(Folder(self.spark, stored.details["Location"]))
+        if added := self._new_fields(rows.schema, table):
+            self._alter(table, f"ADD COLUMNS ({StructType(added).toDDL()})")
+        folder = self._write_buckets(rows, table, store, key, buckets, current.first_generation)
+        rewritten = _bucket_folders([folder])
+        self._add_partitions(table, rewritten)
+        for partition, path in rewritten.items():
+            self._alter(table, f"PARTITION ({partition}) SET LOCATION {literal(path)}")
+        self._alter(table, f"SET LOCATION {literal(folder.path)}")
+
+    def withdraw(self, table: str, column: str, value: int) -> None:
+        """Take one partition out of a table for good, without touching any file of data."""
+        partition = f"{column}={value:d}"
+        folder = Folder(self.spark, f"{self._external(table).details['Location']}/{partition}")
+        if folder.exists():
+            folder.write_text(_WITHDRAWN, "")
+            self._alter(table, f"DROP IF EXISTS PARTITION ({partition})")
+
+    def discard_superseded(self, table: str) -> list[str]:
+        """Remove the generations that the table no longer reads and that this very object made.
+
+        Returns the folders of the others. They come from other runs, and deleting them is left to their owner.
+        """
+        location = Folder(self.spark, self._describe(table).details["Location"])
+        definition = Definition.load(location)
+        oldest_in_use = (definition.first_generation or location.name) if definition else ""
+        superseded = [folder.path for folder in self._generations(table) if folder.name < oldest_in_use]
+        foreign = [path for path in superseded if path not in self._made]
+        for path in self._made.keys() & superseded:
+            self._made.pop(path).remove()
+        return foreign
+
+    def _scan(self, table: str) -> DataFrame:
+        if self.exists(table):
+            self.spark.catalog.refreshTable(self.sql_name(table))
+        return self.spark.table(self.sql_name(table))
 
     def _schema(self, table: str) -> StructType:
-        return self.read(table).schema.toNullable()
+        return self.spark.table(self.sql_name(table)).schema.toNullable()
 
     def _new_fields(self, schema: StructType, table: str) -> list[StructField]:
         stored = {field.name: field.dataType for field in self._schema(table)}
@@ -120,44 +221,133 @@ class Warehouse:
 
     def _describe(self, table: str) -> _Description:
         lines = [row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(table)}").collect()]
-        types, details = dict(takewhile(all, lines)), dict(lines)
-        is_plain = details.get("Provider", "").lower() == "parquet" and details.keys().isdisjoint(_LAYOUT_DETAILS)
-        return _Description(types, details["Location"] if is_plain else None)
+        return _Description(dict(takewhile(all, lines)), dict(lines))
+
+    def _external(self, table: str) -> _Description:
+        """The catalog would delete the files of a managed table along with its entry."""
+        stored = self._describe(table)
+        if stored.details.get("Type") != "EXTERNAL":
+            raise ValueError(f"table {table} must be an external table to be changed other than by appending")
+        return stored
+
+    def _rewritable(self, table: str) -> _Description:
+        stored = self._external(table)
+        if not stored.is_plain and _BUCKET not in stored.types:
+            raise ValueError(f"table {table} must be an unpartitioned table of plain files to be rewritten")
+        return stored
+
+    def _store(self, table: str, stored: _Description | None) -> Store:
+        if stored is None:
+            return self.stores.get(table, Store())
+        options = {}
+        if "Storage Properties" in stored.details:
+            described = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(table)} AS JSON").first()[0]
+            options = json.loads(described)["storage_properties"]
+        return Store(stored.details["Provider"], options)
+
+    def _default_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _write_buckets(
+        self, rows: DataFrame, table: str, store: Store, key: str, buckets: int, first_generation: str = ""
+    ) -> Folder:
+        """Each bucket is also a partition, so that it can move alone. Spark writes buckets only for a catalog table."""
+        folder, staging = self._generation(table), f"{self._dataset(table)}.staging_{uuid.uuid4().hex}"
+        rows = rows.withColumn(_BUCKET, _bucket_of(key, buckets))
+        self._create_dataset(table)
+        store.writer(rows).partitionBy(_BUCKET).bucketBy(buckets, key).saveAsTable(staging, path=folder.path)
+        self.spark.sql(f"DROP TABLE {staging}")
+        layout = {"bucket_key": key, "buckets": buckets, "first_generation": first_generation or folder.name}
+        Definition.of(rows.schema, store, partition_by=[_BUCKET], **layout).save(folder)
+        return folder
 
     def _forget_files(self, table: str) -> None:
         """Make the session list the table's files when it next reads it. `refreshTable` would list them now."""
-        *_, dataset, name = _parts(table)
+        *_, dataset, name = self._parts(table)
         state = self.spark._jsparkSession.sessionState()
         name_in_catalog = f"{identifier(self.prefix + dataset)}.{identifier(name)}"
         state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(name_in_catalog))
 
-    def _register(self, table: str, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> None:
-        dataset_folder = "/".join([self.location, *_parts(table)[:-1]])
-        partitions = f"PARTITIONED BY ({identifiers(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._dataset(table)} LOCATION {literal(dataset_folder)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitions} LOCATION {literal(path)}"
-        )
+    def _take_over(self, table: str) -> bool:
+        """A generation counts once its definition is saved, which comes after its files."""
+        for folder in reversed(self._generations(table)):
+            if definition := Definition.load(folder):
+                self._register(table, definition, folder)
+                return True
+        return False
+
+    def _redefine(self, table: str, folder: Folder) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        self._register(table, Definition.load(folder), folder)
+
+    def _register(self, table: str, definition: Definition, folder: Folder) -> None:
+        name = self.sql_name(table)
+        self._create_dataset(table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition.sql()} LOCATION {literal(folder.path)}")
+        if definition.bucket_key:
+            since = [older for older in self._generations(table) if older.name >= definition.first_generation]
+            self._add_partitions(table, _bucket_folders(list(filter(Definition.load, since))))
+        elif definition.partition_by and folder.names():
+            self.spark.catalog.recoverPartitions(name)
+            for partition in folder.names():
+                if folder.has(f"{partition}/{_WITHDRAWN}"):
+                    self._alter(table, f"DROP IF EXISTS PARTITION ({partition})")
+
+    def _add_partitions(self, table: str, paths: Mapping[str, str]) -> None:
+        listed = " ".join(f"PARTITION ({partition}) LOCATION {literal(path)}" for partition, path in paths.items())
+        self._alter(table, f"ADD IF NOT EXISTS {listed}")
+
+    def _alter(self, table: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} {change}")
+
+    def _create_dataset(self, table: str) -> None:
+        folder = "/".join([self.location, *self._parts(table)[:-1]])
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._dataset(table)} LOCATION {literal(folder)}")
 
     def _dataset(self, table: str) -> str:
-        *catalog, dataset, _ = _parts(table)
+        *catalog, dataset, _ = self._parts(table)
         return ".".join(map(identifier, [*catalog, self.prefix + dataset]))
 
+    def _parts(self, table: str) -> list[str]:
+        """The catalog, if the name starts with one that the session has, the dataset and the table."""
+        dataset, dot, name = table.rpartition(".")
+        catalog, *rest = re.split("[.:]", dataset, maxsplit=1)
+        if rest and self.spark.conf.get(f"spark.sql.catalog.{catalog}", None) or rest and catalog == "spark_catalog":
+            return [catalog, _catalog_name(rest[0]), _catalog_name(name)]
+        return [_catalog_name(dataset if dot else DEFAULT_DATASET), _catalog_name(name)]
+
     def _folder(self, table: str) -> Folder:
-        return Folder(self.spark, "/".join([self.location, *_parts(table)]))
+        if path := self.stores.get(table, Store()).path:
+            return Folder(self.spark, Folder(self.spark, path).absolute_path())
+        return Folder(self.spark, "/".join([self.location, *self._parts(table)]))
+
+    def _generations(self, table: str) -> list[Folder]:
+        folder = self._folder(table)
+        return [folder.child(name) for name in folder.names() if name.startswith(_GENERATION)]
+
+    def _generation(self, table: str, number: int | None = None) -> Folder:
+        """Make the generation with this number, by default the next. Another job may just have made number 0."""
+        if number is None:
+            number = max((int(old.name.removeprefix(_GENERATION)) for old in self._generations(table)), default=0) + 1
+        parent, name = self._folder(table), f"{_GENERATION}{number:06d}"
+        if parent.has(name):
+            return parent.child(name)
+        made = OwnFolder(self.spark, f"{parent.path}/{name}")
+        self._made[made.path] = made
+        return made
 
 
-def _parts(table: str) -> list[str]:
-    parts = table.lower().replace(":", ".", 1).split(".")
-    if len(parts) not in (2, 3) or not all(parts) or "/" in table:
-        raise ValueError(f"expected DATASET.TABLE or CATALOG.DATASET.TABLE, got {table!r}")
-    return parts
+def _catalog_name(name: str) -> str:
+    if re.fullmatch("[a-z0-9_]{1,80}", name):
+        return name
+    return f"{re.sub('[^a-z0-9]+', '_', name.lower())[:64]}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
 
 
-def _generation(number: int) -> str:
-    return f"{_GENERATION}{number:06d}"
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def _generations(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith(_GENERATION)]
+def _bucket_folders(generations: Sequence[Folder]) -> dict[str, str]:
+    """The latest folder of each partition. Appended rows always go to the last generation."""
+    latest = {name: f"{folder.path}/{name}" for folder in generations for name in folder.names()}
+    return latest | {f"{_BUCKET}={_APPENDED}": f"{generations[-1].path}/{_BUCKET}={_APPENDED}"}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedwright import Warehouse
 from feedwright.sources.archive import LINE_SCHEMA
 from feedwright.specs import COVID
 
@@ -17,6 +18,11 @@ START = datetime(2020, 8, 1, tzinfo=UTC)
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def forgetful(warehouse: Warehouse) -> Warehouse:
+    """The same folders under other catalog names, as a new session without a lasting catalog finds them."""
+    return Warehouse(warehouse.spark, warehouse.location, f"again_{warehouse.prefix}", warehouse.stores)
+
+
 def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 

@@ -4,17 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from feedwright import Warehouse
+from feedwright import Store, Warehouse
 from feedwright.execution import side_by_side
-from feedwright.filesystem import Folder
-from feedwright.scratch import shared_folder
+from feedwright.filesystem import Folder, OwnFolder
+from feedwright.scratch import Snapshots, shared_folder
 from feedwright.sinks.keyed import KeyedTable
-from tests.samples import frame, tuples, values
-
-
-def forgetful(warehouse: Warehouse) -> Warehouse:
-    """The same folders under other catalog names, as a new session without a lasting catalog finds them."""
-    return Warehouse(warehouse.spark, warehouse.location, f"again_{warehouse.prefix}")
+from tests.samples import forgetful, frame, tuples, values
 
 
 def test_append_matches_columns_by_name(spark, warehouse):
@@ -50,9 +45,29 @@ def test_table_names(spark, warehouse):
     warehouse.append(spark.range(1), "spark_catalog:d.t")
     warehouse.append(spark.range(1), "spark_catalog.d.t")
     assert warehouse.read("d.t").count() == 2
-    for bad in ("t", "d.", "a.b.c.d", "d./x"):
-        with pytest.raises(ValueError):
-            warehouse.append(spark.range(1), bad)
+    awkward = ["t", "d.", "a.b.c.d", "d./x", "D.t", "d.T", "my-data.t", "my_data.t", "project:d.t", "d." + "é" * 300]
+    for number, name in enumerate(awkward):
+        warehouse.append(spark.range(number, number + 1, numPartitions=1), name)
+    assert [values(warehouse.read(name), "id") for name in awkward] == [[number] for number in range(len(awkward))]
+    assert values(warehouse.read("test.t"), "id") == [0]
+
+
+def test_a_table_keeps_its_store_also_in_a_session_that_knows_only_its_place(spark, warehouse, tmp_path):
+    warehouse.stores["d.t"] = Store("json", {"compression": "gzip"}, str(tmp_path / "own"))
+    warehouse.append(frame(spark, [(1, None)], "n INT, word STRING"), "d.t")
+    warehouse.stores["d.t"] = Store(path=str(tmp_path / "own"))
+    later = forgetful(warehouse)
+    later.replace(later.read("d.t"), "d.t")
+    later.append(frame(spark, [(2, "")], "n INT, word STRING"), "d.t", shared=True)
+
+    assert tuples(later.read("d.t")) == [(1, None), (2, "")]
+    assert {"".join(file.suffixes[-2:]) for file in (tmp_path / "own").rglob("part-*")} == {".json.gz"}
+
+
+def test_files_without_a_definition_are_taken_over_with_all_their_columns(spark, warehouse):
+    spark.range(1).selectExpr("id", "'kept' AS extra").write.parquet(f"{warehouse.location}/d/t/generation-000002")
+    warehouse.append(spark.range(1, 2), "d.t")
+    assert tuples(warehouse.read("d.t")) == [(0, "kept"), (1, None)]
 
 
 def test_replace_reads_itself_adds_columns_and_keeps_old_readers_working(spark, warehouse):
@@ -112,6 +127,19 @@ def test_only_the_temporary_child_is_removed(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["kept"]
 
 
+def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+
+
+def test_a_loop_keeps_only_its_latest_snapshot(spark):
+    scratch = Folder(spark, shared_folder(spark))
+    before, snapshots, rows = len(scratch.names()), Snapshots(), spark.range(1)
+    for _ in range(3):
+        rows = snapshots.supersede(rows.selectExpr("id + 1 AS id"))
+    assert values(rows, "id") == [3] and len(scratch.names()) == before + 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
