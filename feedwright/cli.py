@@ -8,7 +8,9 @@ from dataclasses import asdict
 from feedwright.plans.load import DEFAULT_ERROR_TABLE, DEFAULT_TABLE, ingest_batch
 from feedwright.plans.publish import publish_lines
 from feedwright.session import build_session
+from feedwright.sinks.layout import Store
 from feedwright.sinks.warehouse import Warehouse
+from feedwright.sources.files import HiddenInput
 from feedwright.sources.topics import open_topic, read_messages
 from feedwright.specs import UnclearTableName
 from feedwright.streaming.ingest import DEFAULT_STREAM_TABLE, ingest_stream
@@ -17,8 +19,16 @@ from feedwright.streaming.runner import StreamRun
 _TOPIC_HELP = "a folder, or kafka://HOST:PORT/NAME"
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    stores = {
+        options.table: Store(options.format, dict(options.option), options.path),
+        options.error_table: Store(options.error_format, dict(options.error_option), options.error_path),
+    }
+    return Warehouse(build_session(), options.warehouse, stores=stores)
+
+
 def _load(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse = _warehouse(options)
     report = ingest_batch(
         warehouse, options.input_path, options.table, options.error_table, detailed_errors=options.detailed_errors
     )
@@ -26,8 +36,9 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse)
-    messages, run = read_messages(warehouse.spark, options.topic), StreamRun(options.checkpoint, options.interval)
+    warehouse = _warehouse(options)
+    messages = read_messages(warehouse.spark, open_topic(options.topic, options.batch_limit))
+    run = StreamRun(options.checkpoint, options.interval)
     ingest_stream(warehouse, messages, run, options.table, options.error_table).awaitTermination()
 
 
@@ -35,10 +46,20 @@ def _publish(options: argparse.Namespace) -> None:
     publish_lines(build_session(), options.input_path, open_topic(options.topic))
 
 
+def _key_and_value(option: str) -> tuple[str, str]:
+    key, value = option.split("=", 1)
+    return key, value
+
+
 def _add_destination(command: argparse.ArgumentParser, table: str) -> None:
     command.add_argument("--table", default=table, help="where accepted records go (default: %(default)s)")
     command.add_argument("--error-table", default=DEFAULT_ERROR_TABLE, help="where errors go (default: %(default)s)")
     command.add_argument("--warehouse", help="folder for new tables (default: spark.sql.warehouse.dir)")
+    for start, which in (("--", "a new table"), ("--error-", "a new error table")):
+        repeatable = {"action": "append", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
+        command.add_argument(f"{start}format", default="parquet", help=f"file format of {which} (default: %(default)s)")
+        command.add_argument(f"{start}option", help=f"a write option of {which}", **repeatable)
+        command.add_argument(f"{start}path", help=f"folder of {which}, if not in the warehouse")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="load JSON-lines files of reviews or businesses")
     load.add_argument("input_path", help="a file, folder or glob")
-    load.add_argument("--detailed-errors", action="store_true", help="keep each rejected line and its kind of fault")
+    load.add_argument("--detailed-errors", action="store_true", help="keep the rejected lines in ERROR_TABLE_details")
     _add_destination(load, DEFAULT_TABLE)
     load.set_defaults(run=_load)
 
@@ -55,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("topic", help=_TOPIC_HELP)
     stream.add_argument("--checkpoint", required=True, help="folder that keeps this subscriber's progress")
     stream.add_argument("--interval", help="such as '10 seconds'; without it, load what has arrived and stop")
+    stream.add_argument("--batch-limit", type=int, help="most bytes of a folder, or messages of Kafka, in one batch")
     _add_destination(stream, DEFAULT_STREAM_TABLE)
     stream.set_defaults(run=_stream)
 
@@ -70,5 +92,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.run(options)
-    except UnclearTableName as error:
+    except (HiddenInput, UnclearTableName) as error:
         parser.error(str(error))

@@ -19,12 +19,7 @@ def capture_lines(spark: SparkSession, folder: str, first_id: int = 0) -> DataFr
     reading task's row count, so even a huge file is numbered by many tasks at once.
     """
     split = ["landed_at", "url", "split_start"]
-    lines = read_landing(spark, folder).selectExpr(
-        "*",
-        "_metadata.file_modification_time AS landed_at",
-        "_metadata.file_path AS url",
-        "_metadata.file_block_start AS split_start",
-    )
+    lines = read_landing(spark, folder, with_origin=True)
     ranks = OrderedGroups.of(lines.select(*split).distinct(), keys=[], order=split).scan(rank=sum_before("1")).rows
     counted = lines.selectExpr("*", f"monotonically_increasing_id() % {1 << _ROW_BITS} AS row_in_task")
     return lookup(counted, snapshot(ranks), split, by=["row_in_task"]).selectExpr(

@@ -1,25 +1,46 @@
 """Text files as a source of lines. Only a line feed ends a line, and blank lines are kept."""
 
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from feedwright.filesystem import Folder
+from feedwright.execution import ship_with_tasks
+from feedwright.filesystem import Folder, entries_by_depth, first_bytes, is_hidden
+from feedwright.functions.sql import literal
+
+ship_with_tasks(__name__)
+
+BATCH_BYTES_PER_CORE = 128 << 20
 
 # Spark's file stream skips files much older than the newest one it has seen. A late upload must still load.
 _ANY_AGE = "36500d"
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# What writers leave beside their data: markers, checksums, logs and unfinished work.
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.spark-staging-.*|\..*\.crc)$")
+
+
+class HiddenInput(ValueError):
+    """Some of the input has names that Spark cannot read."""
 
 
 def read_lines(spark: SparkSession, input_path: str) -> DataFrame:
-    """One `line` for each line of the files that a path, folder or glob names."""
-    return spark.read.text(input_path, lineSep="\n", recursiveFileLookup=True).selectExpr("value AS line")
+    """One `line` for each line of the files that a path, folder or glob names, byte for byte."""
+    return _read_text(spark, input_path).select("line")
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_path` and `line` for all files under a landing folder. A filter on `file_path` skips whole files."""
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr(_file_path(spark, folder), "value AS line")
+def read_landing(spark: SparkSession, folder: str, with_origin: bool = False) -> DataFrame:
+    """`file_path` and `line` for all files under a landing folder. A filter on `file_path` skips whole files.
+
+    `with_origin` adds the file's `url` and `landed_at` time, and the `split_start` of the part that holds the line.
+    """
+    text = _read_text(spark, folder)
+    return text.selectExpr(_file_path(spark, folder, "url"), *(text.columns if with_origin else ["line"]))
 
 
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,13 +49,25 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     return listing.selectExpr(_file_path(spark, folder)).distinct()
 
 
-def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_landing` as a stream that delivers each file once."""
+def stream_landing(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """`read_landing` as a stream that delivers each file once. Here a file's leading byte order mark is dropped."""
     Folder(spark, folder).create()
-    text = spark.readStream.option("maxFileAge", _ANY_AGE).text(folder, lineSep="\n", recursiveFileLookup=True)
+    _refuse_hidden(spark, folder)
+    text = file_stream(spark, bytes_per_batch=bytes_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True)
     return text.selectExpr(_file_path(spark, folder), "value AS line")
 
 
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader that takes files of any age, and a backlog in batches: by default `BATCH_BYTES_PER_CORE` each."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", bytes_per_batch or default)
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write the `line` column as UTF-8 text files into a new folder."""
     lines.select("line").write.text(folder, lineSep="\n")
@@ -55,13 +88,55 @@ def matches_glob(pattern: str) -> Column:
     return F.col("file_path").rlike(r"\A" + "[^/]*".join(map(re.escape, pattern.split("*"))) + r"\z")
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Spark strips a byte order mark from the start of a file. It is put back, so a line reads alike in any place."""
+    _refuse_hidden(spark, path)
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS url",
+        "_metadata.file_modification_time AS landed_at",
+        "_metadata.file_block_start AS split_start",
+        "value AS line",
+    )
+    urls = text.inputFiles()
+    marked = [url for url, start in zip(urls, first_bytes(spark, urls, 3), strict=True) if start == _BYTE_ORDER_MARK]
+    if not marked:
+        return text
+    is_marked = F.expr(f"url IN ({', '.join(literal(url.replace(':///', ':/', 1)) for url in marked)})")
+    stripped = text.where(is_marked).withColumn("line", F.col("line").cast("binary"))
+    restored = stripped.mapInArrow(_mark_first_lines, stripped.schema).withColumn("line", F.col("line").cast("string"))
+    return text.where(~is_marked).union(restored)
+
+
+def _mark_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    started = set()
+    for batch in batches:
+        urls = pc.if_else(pc.equal(batch["split_start"], 0), batch["url"], None)
+        is_first = np.zeros(len(batch), bool)
+        for url in set(urls.unique().drop_null().to_pylist()) - started:
+            is_first[urls.index(url).as_py()] = True
+            started.add(url)
+        lines = pc.binary_join_element_wise(pc.if_else(is_first, _BYTE_ORDER_MARK, b""), batch["line"], b"")
+        yield batch.drop_columns("line").append_column("line", lines)
+
+
+def _refuse_hidden(spark: SparkSession, path: str) -> None:
+    """Spark passes over such names in silence. It does enter a folder of any name that `path` itself matches."""
+    matches, *deeper = list(entries_by_depth(spark, path)) or [[]]
+    inside = [entry for level in deeper for entry in level]
+    entered = {entry.rpartition("/")[0] for entry in inside}
+    entries = [*(match for match in matches if match not in entered), *inside]
+    hidden = [entry for entry in entries if is_hidden(entry.rpartition("/")[2]) and not _BOOKKEEPING.search(entry)]
+    if hidden:
+        raise HiddenInput(f"Spark cannot read names that start with _ or a dot; rename {', '.join(sorted(hidden))}")
+
+
 def _percent_decoded(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def _file_path(spark: SparkSession, folder: str) -> str:
+def _file_path(spark: SparkSession, folder: str, url: str = "_metadata.file_path") -> str:
     """A row's file relative to `folder`, or its original path if the file was restored."""
-    below = f"substr(_metadata.file_path, {len(Folder(spark, folder).url()) + 2})"
+    below = f"substr({url}, {len(Folder(spark, folder).url()) + 2})"
     partition = f"substr(substring_index({below}, '/', 1), length('file_path=') + 1)"
     original = _percent_decoded(_percent_decoded(f"replace({partition}, '__HIVE_DEFAULT_PARTITION__')"))
     return f"if(startswith({below}, 'file_path='), {original}, {_percent_decoded(below)}) AS file_path"

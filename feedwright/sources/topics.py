@@ -7,18 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.filesystem import Folder
+from feedwright.sources.files import file_stream
 
 MESSAGE_SCHEMA = "message_id BIGINT, published_at TIMESTAMP, payload BINARY"
+BATCH_MESSAGES_PER_CORE = 250_000
 
 _KAFKA_PARTITION_BITS = 16
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files in a shared folder, for one publisher at a time and any number of subscribers."""
+    """A topic kept as Parquet files in a shared folder, for one publisher at a time and any number of subscribers.
+
+    A subscriber takes a backlog in batches of at most `files_per_batch`, or else about `bytes_per_batch`.
+    """
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def publish(self, payloads: DataFrame) -> None:
         """Add one message for each `payload`. Returns once all are visible to subscribers, or raises."""
@@ -32,7 +38,7 @@ class FolderTopic:
         messages.write.mode("append").parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch, self.bytes_per_batch)
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -41,11 +47,12 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector; `options` go to it, such as `maxOffsetsPerTrigger`."""
+    """A Kafka topic. Needs Spark's Kafka connector; `options` go to it. Batches hold `messages_per_batch` at most."""
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    messages_per_batch: int | None = None
 
     def _connect(self, endpoint, **defaults: str):
         return endpoint.format("kafka").options(**{"kafka.bootstrap.servers": self.servers, **defaults, **self.options})
@@ -54,7 +61,9 @@ class KafkaTopic:
         self._connect(payloads.selectExpr("payload AS value").write, topic=self.name).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return kafka_messages(self._connect(spark.readStream, subscribe=self.name, startingOffsets="earliest").load())
+        limit = self.messages_per_batch or BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        settings = {"subscribe": self.name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": str(limit)}
+        return kafka_messages(self._connect(spark.readStream, **settings).load())
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         return kafka_messages(self._connect(spark.read, subscribe=self.name).load())
@@ -72,14 +81,17 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(address: str) -> Topic:
-    """The topic at `kafka://HOST:PORT/NAME`, or else in the folder `address`."""
+def open_topic(address: str, batch_limit: int | None = None) -> Topic:
+    """The topic at `kafka://HOST:PORT/NAME`, or else in the folder `address`.
+
+    `batch_limit` counts a folder's bytes or Kafka's messages. By default it grows with the cluster's cores.
+    """
     if not address.startswith("kafka://"):
-        return FolderTopic(address)
+        return FolderTopic(address, bytes_per_batch=batch_limit)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://HOST:PORT/NAME, got {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, messages_per_batch=batch_limit)
 
 
 def read_messages(spark: SparkSession, topic: Topic | str) -> DataFrame:
@@ -87,10 +99,13 @@ def read_messages(spark: SparkSession, topic: Topic | str) -> DataFrame:
     return (open_topic(topic) if isinstance(topic, str) else topic).subscribe(spark)
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
     """The rows of the Parquet files in `folder`, and of those that arrive later, as a stream."""
     Folder(spark, folder).create()
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark, files_per_batch, bytes_per_batch).schema(schema).parquet(folder)
