@@ -1,11 +1,12 @@
 """Helpers for how work reaches the cluster."""
 
+import json
 import sys
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -25,6 +26,17 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
 
 
+def tallied(rows: DataFrame, counts: Sequence[Column], action: Callable[[DataFrame], None]) -> dict[str, int]:
+    """Run `action` on `rows`, and return the named aggregates `counts` over the rows that passed through it.
+
+    `Observation` would do this, but it leaves the session unserializable, after which MLlib models fail in it.
+    So the observed plan is handed to `action` already compiled, and its metrics are read from it afterwards.
+    """
+    spark, execution = rows.sparkSession, rows.observe("tally", *counts)._jdf.queryExecution()
+    action(DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), rows._jdf.schema(), False), spark))
+    return json.loads(execution.observedMetrics().apply("tally").json())
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions at once, so that one fills the cores that another leaves idle.
 

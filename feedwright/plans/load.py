@@ -1,11 +1,13 @@
 """The batch load: JSON-lines files go to a table, and each line that cannot be loaded leaves an error row."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.execution import tallied
 from feedwright.functions.sql import identifier, literal
 from feedwright.operators.records import accepted, classify, error_rows, possible_faults, rejected
 from feedwright.sinks.warehouse import Warehouse
@@ -41,30 +43,45 @@ def ingest_batch(
     """Load the files that a path, folder or glob names. Every run appends; nothing is deduplicated.
 
     Without a `spec` the table name picks one, and an unclear name is refused before anything is read. With
-    `detailed_errors` an error row also has its `error_kind` and the line's `raw` bytes, at the cost of a second pass.
+    `detailed_errors` each error also goes to the table `ERROR_TABLE_details`, with its `error_kind` and the line's `raw`
+    bytes, at the cost of a second pass.
     """
     spec = spec or route_by_table(table)
     classified = classify(read_lines(warehouse.spark, input_path), spec, keep=["line"] if detailed_errors else [])
-    if not detailed_errors:
-        return load_records(warehouse, classified, spec, table, error_table)
-    details = rejected(classified).selectExpr("error", "error_kind", "binary(line) AS raw")
-    warehouse.append(details.hint("rebalance"), error_table, shared=True)
-    return _append_accepted(warehouse, classified, spec, table)
+    if detailed_errors:
+        details = rejected(classified).selectExpr("error", "error_kind", "binary(line) AS raw")
+        warehouse.append(details.hint("rebalance"), f"{error_table}_details", shared=True)
+    return load_records(warehouse, classified, spec, table, error_table)
 
 
 def load_records(
-    warehouse: Warehouse, classified: DataFrame, spec: RecordSpec, table: str, error_table: str
+    warehouse: Warehouse,
+    classified: DataFrame,
+    spec: RecordSpec,
+    table: str,
+    error_table: str,
+    stamps: Mapping[str, Column] | None = None,
 ) -> LoadReport:
     """Fill both tables from one pass over the classified records, with no shuffle and no cache.
 
     An error row is nothing but one of a few dozen texts. So the job that writes the accepted rows also counts
-    each text, and the error rows are written from those counts without reading the input again.
+    each text, and the error rows are written from those counts without reading the input again. The counts are taken
+    in the writing stage, where Spark adds a task's figures once however often it is retried. `stamps` are constant
+    columns for the rows of both tables.
     """
-    warehouse.create(error_table, ERROR_SCHEMA)
-    report = _append_accepted(warehouse, classified, spec, table)
-    if report.errors:
-        warehouse.append(_repeated(warehouse.spark, report.errors), error_table, shared=True)
-    return report
+    stamped = [value.alias(name) for name, value in (stamps or {}).items()]
+    warehouse.create(error_table, classified.select("error", *stamped).schema if stamped else ERROR_SCHEMA)
+    texts = {f"text_{index}": text for index, (_, text) in enumerate(possible_faults(spec))}
+    counts = [F.expr(f"count_if(error = {literal(text)}) AS {name}") for name, text in texts.items()]
+    counted = tallied(
+        classified.select(*map(identifier, spec.columns), *stamped, "error"),
+        [F.expr("count_if(error IS NULL) AS rows"), *counts],
+        lambda records: warehouse.append(accepted(records), table),
+    )
+    errors = {text: counted[name] for name, text in texts.items() if counted[name]}
+    if errors:
+        warehouse.append(_repeated(warehouse.spark, errors).select("error", *stamped), error_table, shared=True)
+    return LoadReport(counted["rows"], errors)
 
 
 def append_errors(warehouse: Warehouse, classified: DataFrame, error_table: str) -> None:
@@ -72,18 +89,6 @@ def append_errors(warehouse: Warehouse, classified: DataFrame, error_table: str)
     warehouse.append(error_rows(classified).hint("rebalance"), error_table, shared=True)
 
 
-def _append_accepted(warehouse: Warehouse, classified: DataFrame, spec: RecordSpec, table: str) -> LoadReport:
-    """The counts are taken in the writing stage, where Spark adds a task's figures once however often it is retried."""
-    texts = {f"text_{index}": text for index, (_, text) in enumerate(possible_faults(spec))}
-    counts = [F.expr(f"count_if(error = {literal(text)}) AS {name}") for name, text in texts.items()]
-    tally = Observation()
-    records = classified.select(*map(identifier, spec.columns), "error")
-    observed = records.observe(tally, F.expr("count_if(error IS NULL) AS rows"), *counts)
-    warehouse.append(accepted(observed), table)
-    counted = tally.get
-    return LoadReport(counted["rows"], {text: counted[name] for name, text in texts.items() if counted[name]})
-
-
 def _repeated(spark: SparkSession, errors: dict[str, int]) -> DataFrame:
     """Each text as often as it was counted, shared evenly between tasks however common one text is."""
     cases, total = [], 0

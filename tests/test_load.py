@@ -8,13 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from feedwright import BUSINESS, REVIEW, LoadReport, Warehouse, classify, cli, ingest_batch, read_lines
 from feedwright.operators.records import accepted
 from feedwright.plans.capture import capture_lines
 from feedwright.plans.gate import load_sound_files
 from feedwright.plans.load import load_records
-from feedwright.sources.files import list_landing, matches_glob, read_landing, restore_files
+from feedwright.sources.files import HiddenInput, list_landing, matches_glob, read_landing, restore_files
 from feedwright.specs import UnclearTableName
 from tests.samples import as_line, as_payload, at, business, dicts, frame, lines_frame, notice, review, tuples, values
 
@@ -34,6 +37,35 @@ def test_only_a_line_feed_ends_a_line(spark, tmp_path):
     assert values(read_lines(spark, str(tmp_path)), "line") == ["", " three", "no end", "one\rtwo\r"]
 
 
+def test_a_byte_order_mark_stays_in_any_place_of_a_split_or_compressed_file(spark, tmp_path):
+    files = {"a b%.json": ["\ufeffx", "\ufeffx", *["y" * 50] * 500], "b.json": ["x", "\ufeffx"], "c.json": ["\ufeff", "z"]}
+    for name, lines in files.items():
+        write_file(tmp_path / name, *lines)
+    (tmp_path / "d.json.gz").write_bytes(gzip.compress("\ufeffpacked\nsecond".encode()))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+
+    wanted = [line for lines in files.values() for line in lines] + ["\ufeffpacked", "second"]
+    assert values(read_lines(session, str(tmp_path)), "line") == sorted(wanted)
+
+
+@pytest.mark.parametrize("pattern", ["", "/*", "/day/*"])
+def test_files_that_spark_would_skip_are_named(spark, tmp_path, pattern):
+    for name in ("b.json", "_SUCCESS", ".c.json.crc"):
+        write_file(tmp_path / "day" / name, "line")
+    assert read_lines(spark, f"{tmp_path}{pattern}").count() == 1
+    write_file(tmp_path / "day/_a.json", "line")
+    with pytest.raises(HiddenInput, match="day/_a.json"):
+        read_lines(spark, f"{tmp_path}{pattern}")
+
+
+def test_models_still_work_after_a_load(spark, warehouse, tmp_path):
+    ingest_batch(warehouse, write_file(tmp_path / "a.json", business()))
+    examples = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert values(LogisticRegression(maxIter=2).fit(examples).transform(examples), "prediction") == [0, 1]
+
+
 def test_load_creates_both_tables_and_a_rerun_appends(warehouse, tmp_path):
     write_file(tmp_path / "in/a.json", review(), "", review(cool="x"), b"\xff")
     write_file(tmp_path / "in/b.json", review(), "")
@@ -64,9 +96,11 @@ def test_retried_tasks_neither_double_nor_lose_rows_or_errors(spark, warehouse):
 
 def test_detailed_errors_keep_the_bytes_of_a_compressed_file(warehouse, tmp_path):
     (tmp_path / "a.json.gz").write_bytes(gzip.compress(as_payload(business()) + b"\r\ncaf\xe9\n"))
+    ingest_batch(warehouse, str(tmp_path / "a.json.gz"))
     report = ingest_batch(warehouse, str(tmp_path / "a.json.gz"), detailed_errors=True)
     assert report == LoadReport(1, {"invalid UTF-8": 1})
-    assert tuples(warehouse.read("test.error")) == [("invalid UTF-8", "invalid_utf8", b"caf\xe9")]
+    assert tuples(warehouse.read("test.error")) == [("invalid UTF-8",)] * 2
+    assert tuples(warehouse.read("test.error_details")) == [("invalid UTF-8", "invalid_utf8", b"caf\xe9")]
 
 
 def test_default_tables_keep_hours_nested(warehouse, tmp_path):
@@ -144,12 +178,13 @@ def test_command_line_loads_publishes_and_streams(spark, tmp_path, capsys, monke
     folder, topic = str(tmp_path / "tables"), str(tmp_path / "topic")
     destination = ["--warehouse", folder, "--error-table", "shell.error", "--table"]
 
-    cli.main(["load", write_file(tmp_path / "r.json", review(), ""), *destination, "shell.review"])
+    cli.main(["load", write_file(tmp_path / "r.json", review(), ""), *destination, "shell.review", "--format=orc"])
     cli.main(["publish", write_file(tmp_path / "c.json", notice(), "[]"), topic])
-    cli.main(["stream", topic, "--checkpoint", str(tmp_path / "progress"), *destination, "shell.covid"])
+    cli.main(["stream", topic, f"--checkpoint={tmp_path}/progress", "--batch-limit=9", *destination, "shell.covid"])
 
     warehouse = Warehouse(spark, folder)
     assert json.loads(capsys.readouterr().out) == {"rows_added": 1, "errors": {"malformed JSON": 1}}
+    assert warehouse.read("shell.review").inputFiles()[0].endswith(".orc")
     assert values(warehouse.read("shell.covid"), "business_id") == ["b1"]
     assert values(spark.table("shell.error"), "error") == ["malformed JSON", "not a JSON object"]
     with pytest.raises(SystemExit):
