@@ -1,98 +1,94 @@
-"""Guess the JSON objects that a damaged line was meant to hold.
+"""Guess the JSON objects that a damaged line was meant to hold, with built-in functions.
 
-Spark's parser cannot say where a broken text stops making sense, so this runs as Python. It sees only lines that
-were rejected, and whatever it proposes is validated again.
+The line is cut into tokens, each token is put in its strict spelling, and one pass over them finds where the outermost
+objects start and end. Whatever this proposes must still be validated.
 """
 
-import ast
-import json
-import re
-from collections.abc import Iterator
+from pyspark.sql import DataFrame
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from feedwright.execution import ship_with_tasks
-
-ship_with_tasks(__name__)
+from feedwright.functions.sql import literal
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_TRAILING_COMMA = re.compile(rf"({_STRING})|,\s*(?=[}}\]])", re.DOTALL)
-_MEMBER_KEY = re.compile(rf"\s*[{{,]\s*({_STRING})\s*:\s*", re.DOTALL)
-_UNREADABLE = (ValueError, SyntaxError, TypeError, RecursionError, MemoryError)
-
-
-def mended(column: str, keys: list[str]) -> Column:
-    """An array of (`repair`, `text`): how each object was found, and the object as strict JSON.
-
-    An object that was cut short gets null for those of `keys` that were lost.
+_SINGLE_QUOTED = _STRING.replace('"', "'")
+_TOKEN = literal(rf"""(?s){_STRING}|{_SINGLE_QUOTED}|["'].*+|[{{}}\[\],:]|[^\s"'{{}}\[\],:]++""")
+_CLOSED_VALUE = literal(rf"(?s)\A(?:{_STRING}|true|false|null)\z")
+_LOOSE_STRING = literal(r"""\A'|\A"[^\x00-\x1f]*+[\x00-\x1f]""")
+_BYTE_ESCAPE = literal(r"(?s)\G((?:[^\\]++|\\[^x])*+\\)x")
+_LENIENT = "'ARRAY<STRING>', map('allowSingleQuotes', 'true', 'allowUnquotedControlChars', 'true')"
+
+_STRICT_TOKEN = f"""CASE
+    WHEN token IN ('None', 'NaN', 'nan', 'Infinity', '-Infinity', 'inf', '-inf') THEN 'null'
+    WHEN token IN ('True', 'False') THEN lower(token)
+    WHEN token RLIKE {_LOOSE_STRING} THEN coalesce(
+        btrim(to_json(from_json(concat('[', regexp_replace(token, {_BYTE_ESCAPE}, '$1u00'), ']'), {_LENIENT})), '[]'),
+        token)
+    ELSE token END"""
+
+# `first` is where the open object starts and `whole` where its last complete member ends. A number is complete only
+# once a comma follows, since it may have lost digits.
+_OBJECTS = f"""aggregate(
+    transform(tokens, (token, place) -> struct(token AS text, place + 1 AS place)),
+    struct(0 AS depth, 0 AS first, 0 AS whole, CAST(array() AS ARRAY<STRUCT<first: INT, last: INT, cut: BOOLEAN>>) AS found),
+    (so_far, token) -> struct(
+        CASE WHEN token.text = '{{' OR token.text = '[' AND so_far.depth > 0 THEN so_far.depth + 1
+            WHEN token.text IN ('}}', ']') THEN greatest(so_far.depth - 1, 0)
+            ELSE so_far.depth END AS depth,
+        if(so_far.depth = 0, token.place, so_far.first) AS first,
+        CASE WHEN so_far.depth = 0 OR so_far.depth = 2 AND token.text IN ('}}', ']') THEN token.place
+            WHEN so_far.depth > 1 THEN so_far.whole
+            WHEN token.text = ',' THEN token.place - 1
+            WHEN get(tokens, token.place - 2) = ':' AND token.text RLIKE {_CLOSED_VALUE} THEN token.place
+            ELSE so_far.whole END AS whole,
+        if(so_far.depth = 1 AND token.text IN ('}}', ']'),
+            concat(so_far.found, array(struct(so_far.first AS first, token.place AS last, false AS cut))),
+            so_far.found) AS found),
+    at_end -> if(at_end.depth = 0, at_end.found,
+        concat(at_end.found, array(struct(at_end.first AS first, at_end.whole AS last, true AS cut)))))"""
+
+_REPAIR = f"""CASE
+    WHEN decoded != trimmed THEN 'encoded_twice'
+    WHEN decoded RLIKE {literal(r"\A\[?\s*\{\s*'")} THEN 'single_quoted'
+    WHEN get(tokens, 0) = '[' THEN 'wrapped'
+    WHEN size(objects) > 1 THEN 'glued'
+    WHEN get(objects, 0).last - get(objects, 0).first + 1 < size(tokens) THEN 'trailing_text'
+    ELSE 'loose_syntax' END"""
+
+
+def mended_objects(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each object in each `line`, or one if there is none, with the other columns of `lines`.
+
+    `piece` numbers a line's objects, `repair` says how each was found, and `line` becomes the object as strict JSON.
+    Both are null where nothing could be read. An object that was cut short gets null for those of `keys` that it lost.
     """
-
-    @F.pandas_udf("ARRAY<STRUCT<repair: STRING, text: STRING>>")
-    def mend_lines(lines: pd.Series) -> pd.Series:
-        return lines.map(lambda line: mend(line, keys))
-
-    return mend_lines(F.make_valid_utf8(column))
-
-
-def mend(line: str, keys: list[str]) -> list[dict[str, str]]:
-    try:
-        found = _objects(line.lstrip("\ufeff").strip(), keys)
-        return [{"repair": repair, "text": json.dumps(value)} for repair, value in found if isinstance(value, dict)]
-    except _UNREADABLE:
-        return []
-
-
-def _objects(text: str, keys: list[str]) -> list[tuple[str, object]]:
-    if re.match(r"\[?\s*\{\s*'", text):
-        return [("single_quoted", value) for value in _unwrapped(ast.literal_eval(text))]
-    text = _TRAILING_COMMA.sub(r"\1", text)
-    values, rest = _leading_values(text)
-    if not values:
-        members = dict(_complete_members(text))
-        return [("cut_short", dict.fromkeys(keys) | members)] if members else []
-    if isinstance(values[0], str):
-        inner = _objects(values[0].strip(), keys)
-        return [(repair if repair == "cut_short" else "encoded_twice", value) for repair, value in inner]
-    if len(values) > 1:
-        repair = "glued"
-    elif isinstance(values[0], list):
-        repair = "wrapped"
-    else:
-        repair = "trailing_text" if rest else "loose_syntax"
-    return [(repair, record) for value in values for record in _unwrapped(value)]
-
-
-def _unwrapped(value: object) -> list:
-    return value if isinstance(value, list) else [value]
-
-
-def _lenient_decoder() -> json.JSONDecoder:
-    """Lets raw control characters pass, and reads NaN and Infinity as null."""
-    return json.JSONDecoder(strict=False, parse_constant=lambda _: None)
-
-
-def _leading_values(text: str) -> tuple[list, str]:
-    """The whole values with which the text starts, and what is left after them."""
-    decoder, values = _lenient_decoder(), []
-    while text:
-        try:
-            value, end = decoder.raw_decode(text)
-        except ValueError:
-            break
-        values.append(value)
-        text = text[end:].lstrip(", \t\r")
-    return values, text
-
-
-def _complete_members(text: str) -> Iterator[tuple[str, object]]:
-    """The members of a cut-off object that arrived whole. A number at the very end may have lost digits."""
-    decoder, position = _lenient_decoder(), 0
-    while key := _MEMBER_KEY.match(text, position):
-        try:
-            value, position = decoder.raw_decode(text, key.end())
-        except ValueError:
-            return
-        if not text[position - 1].isdigit() or text[position:].lstrip().startswith(","):
-            yield decoder.decode(key.group(1)), value
+    others = [column for column in lines.columns if column != "line"]
+    unquoted = f"""coalesce(
+        get(from_json(concat('[', text, ']'), {_LENIENT}), 0), get(from_json(concat('[', text, '"]'), {_LENIENT}), 0))"""
+    steps = {
+        "trimmed": f"btrim(make_valid_utf8(line), {literal('﻿ \t\r')})",
+        # Each encoding doubles the escapes, so no text holds more than 32 layers.
+        "decoded": f"""aggregate(sequence(1, 32), trimmed,
+            (text, layer) -> if(startswith(text, '"'), coalesce(trim({unquoted}), ''), text))""",
+        "loose": f"regexp_extract_all(decoded, {_TOKEN}, 0)",
+        "tokens": f"""transform(
+            filter(loose, (token, place) -> token != ',' OR coalesce(get(loose, place + 1), '') NOT IN ('}}', ']')),
+            token -> {_STRICT_TOKEN})""",
+        "objects": _OBJECTS,
+    }
+    for name, value in steps.items():
+        # A generator and not a projection, because Spark would copy a projection into the loops of later steps.
+        lines = lines.selectExpr("*", f"explode_outer(array({value})) AS {name}")
+
+    spelled = """transform(objects, object -> struct(
+        array_join(slice(tokens, object.first, object.last - object.first + 1), '') AS text, object.cut AS cut))"""
+    pieces = lines.selectExpr(*others, f"{_REPAIR} AS repair", f"{spelled} AS found").selectExpr(
+        *others, "repair", "posexplode_outer(found) AS (index, object)"
+    )
+    lost_keys = f"array_except(array({', '.join(map(literal, keys))}), own_keys)"
+    nulls = f"array_join(transform({lost_keys}, key -> concat(',', btrim(to_json(array(key)), '[]'), ':null')), '')"
+    readable = "size(own_keys) >= int(object.cut)"
+    return pieces.selectExpr("*", "json_object_keys(concat(object.text, if(object.cut, '}', ''))) AS own_keys").selectExpr(
+        *others,
+        "coalesce(index, 0) + 1 AS piece",
+        f"CASE WHEN {readable} THEN if(object.cut, 'cut_short', repair) END AS repair",
+        f"CASE WHEN {readable} THEN if(object.cut, concat(object.text, {nulls}, '}}'), object.text) END AS line",
+    )

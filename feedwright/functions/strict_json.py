@@ -14,11 +14,13 @@ from feedwright.functions.sql import identifier, literal
 _BOUNDARY = "b" + secrets.token_hex(6)
 _OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'broken')"""
+    'maxStringLen', '2147483647', 'maxNumLen', '2147483647', 'maxNestingDepth', '2147483647',
+    'columnNameOfCorruptRecord', 'broken')"""
 _MEMBERS = "MAP<STRING, STRING>"
 
 _STRING_TOKEN = literal(r'"((?:[^"\\]++|\\.)*+")')
 _STRING_TAG = "s"
+_NEXT_NUMBER = literal(r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)')
 _ESCAPES_AND_RUNS = literal(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++")
 _OVERFLOWED = """('"Infinity"', '"-Infinity"')"""
 
@@ -80,6 +82,56 @@ def member(key: str) -> str:
     return f"get(json_values, CAST(array_position(json_keys, {key}) AS INT) - 1)"
 
 
+def verbatim_member(text: str, key: str) -> str:
+    """`member`, but with every number spelled as in `text`. Spark's parser passes fractions through a double.
+
+    Only a value that may hold such a number is parsed again, with its numbers made marked strings meanwhile.
+    """
+    quoted = f"""regexp_replace({text}, {_NEXT_NUMBER}, '$1"{_BOUNDARY}$2"')"""
+    value = f"get({document('quoted')}.json_values, CAST(array_position(json_keys, {key}) AS INT) - 1)"
+    unquoted = f"""regexp_replace({value}, '^{_BOUNDARY}|"{_BOUNDARY}([^"]*)"', '$1')"""
+    may_be_rounded = f"""{member(key)} RLIKE {literal(r"\d\.\d|Infinity")}"""
+    return f"if({may_be_rounded}, transform(array({quoted}), quoted -> {unquoted})[0], {member(key)})"
+
+
+def typed_paths(text: str) -> str:
+    """An array of `json_path` and `json_type` for every value inside `text`; null unless it is one strict object.
+
+    Each step opens the containers that the step before found. A text is no deeper than it has opening brackets.
+    """
+
+    def entries(path: str, keys: str, values: str) -> str:
+        """The members of an object, given last first. Of a repeated key only the first of these counts."""
+        listed = f"""zip_with({keys}, {values},
+            (key, value) -> struct(concat({path}, '.', substr(key, 2)) AS path, value AS value))"""
+        return f"""if(size(array_distinct({keys})) = size({keys}), {listed}, transform(array({keys}),
+            names -> filter({listed}, (entry, place) -> array_position(names, names[place]) = place + 1))[0])"""
+
+    of_object = entries("parent.path", "reverse(map_keys(object))", "reverse(map_values(object))")
+    children = f"""CASE left(parent.value, 1)
+        WHEN '{{' THEN transform(array(from_json(parent.value, '{_MEMBERS}', {_OPTIONS})), object -> {of_object})[0]
+        WHEN '[' THEN transform(from_json(parent.value, 'ARRAY<STRING>', {_OPTIONS}),
+            value -> struct(concat(parent.path, '[]') AS path, value AS value))
+        ELSE array() END"""
+    top = entries(literal("$"), "top.json_keys", "top.json_values")
+    walked = f"""aggregate(
+        sequence(1, regexp_count({text}, {literal(r"[{\[]")})),
+        transform(array({top}), level -> struct(slice(level, 1, 0) AS seen, level AS level))[0],
+        (walk, depth) -> if(size(walk.level) = 0, walk, struct(
+            concat(walk.seen, walk.level) AS seen, flatten(transform(walk.level, parent -> {children})) AS level)),
+        walk -> walk.seen)"""
+    kind = f"""CASE
+        WHEN found.value IS NULL THEN 'null'
+        WHEN startswith(found.value, '{_STRING_TAG}') THEN 'string'
+        WHEN startswith(found.value, '{{') THEN 'object'
+        WHEN startswith(found.value, '[') THEN 'array'
+        WHEN found.value IN ('true', 'false') THEN 'boolean'
+        ELSE if(found.value RLIKE '^-?[0-9]+$', 'integer', 'float') END"""
+    typed = f"transform({walked}, found -> struct(found.path AS json_path, {kind} AS json_type))"
+    parsed = f"transform(array({_tagged(text)}), marked -> {document('marked')})"
+    return f"transform({parsed}, top -> CASE WHEN top.json_keys IS NOT NULL THEN {typed} END)[0]"
+
+
 def members(keys: list[str]) -> str:
     """An array of the values under `keys`, which are plain strings.
 

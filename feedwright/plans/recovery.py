@@ -38,12 +38,12 @@ def keep_extra_keys(warehouse: Warehouse, feeds: Mapping[RecordSpec, DataFrame],
 
 
 def _extra_keys(lines: DataFrame, spec: RecordSpec) -> DataFrame:
-    records = accepted(classify(lines, spec, keep=["json_keys", "json_values"]))
+    records = accepted(classify(lines, spec, keep=["raw", "json_keys", "json_values"]))
     return records.withColumn("extra_key", F.explode(F.array_except("json_keys", F.lit(spec.keys)))).select(
         "line_id",
         F.col(spec.id_column).alias("record_id"),
         "extra_key",
-        F.expr(strict_json.member("extra_key")).alias("extra_value"),
+        F.expr(strict_json.verbatim_member("raw", "extra_key")).alias("extra_value"),
     )
 
 

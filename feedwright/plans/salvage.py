@@ -1,9 +1,8 @@
 """Recover records from lines that are not one strict JSON object."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedwright.functions.mending import mended
+from feedwright.functions.mending import mended_objects
 from feedwright.operators.records import classify
 from feedwright.specs import RecordSpec
 
@@ -19,22 +18,12 @@ def salvage_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
 
     Unless the status is "lost", `salvaged_line` is a line that the batch load accepts. Values are never invented.
     """
-    # The few damaged lines are gathered first, so that the tasks of the full scan need no Python worker.
     damaged = (
         classify(lines, spec, keep=["line"])
         .where("error_kind IN ('malformed_json', 'not_object')")
         .selectExpr("line_id", "file_path", "error AS original_error", "line")
-        .hint("rebalance")
     )
-    pieces = damaged.select("*", F.posexplode_outer(mended("line", spec.keys)).alias("index", "found")).selectExpr(
-        "line_id",
-        "coalesce(index, 0) + 1 AS piece",
-        "file_path",
-        "original_error",
-        "found.repair",
-        "found.text AS line",
-    )
-    return classify(pieces, spec, keep=["line"]).selectExpr(
+    return classify(mended_objects(damaged, spec.keys), spec, keep=["line"]).selectExpr(
         "line_id",
         "piece",
         "file_path",

@@ -1,10 +1,5 @@
 """How the feeds' real shape compares with the declared one."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +8,6 @@ from feedwright.operators.records import decode_messages, parse_records
 from feedwright.scratch import checkpointed
 from feedwright.sources.inline import inline_rows
 from feedwright.specs import RecordSpec
-from feedwright.execution import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    int: "integer",
-    float: "float",
-    type(None): "null",
-}
 
 
 def _objects(lines: DataFrame) -> DataFrame:
@@ -64,43 +46,14 @@ def key_drift(lines: DataFrame, specs: list[RecordSpec]) -> DataFrame:
 def discover_schema(lines: DataFrame) -> DataFrame:
     """Every `json_path` and `json_type` inside the objects, with its `occurrences` and the `lines` that have it.
 
-    No built-in walks a document of unknown depth, so tasks do that in Python and hand back only their counts.
+    Each line is walked within its own row, so only the counts are shuffled.
     """
-    counts = _objects(lines).select("raw").mapInArrow(
-        _count_paths, "json_path STRING, json_type STRING, occurrences BIGINT, lines BIGINT"
+    found = decode_messages(lines.select("line"), "line").selectExpr(
+        f"explode_outer(array({strict_json.typed_paths('raw')})) AS paths"
     )
-    return counts.groupBy("json_path", "json_type").agg(
-        F.expr("sum(occurrences) AS occurrences"), F.expr("sum(lines) AS lines")
+    counted = found.selectExpr("stack(2, paths, false, array_distinct(paths), true) AS (paths, once_a_line)")
+    return (
+        counted.selectExpr("inline(paths)", "once_a_line")
+        .groupBy("json_path", "json_type")
+        .agg(F.expr("count_if(NOT once_a_line) AS occurrences"), F.expr("count_if(once_a_line) AS lines"))
     )
-
-
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, lines = Counter(), Counter()
-        for text in batch["raw"].to_pylist():
-            paths = list(_typed_paths(json.loads(text)))
-            occurrences.update(paths)
-            lines.update(set(paths))
-        rows = [
-            {
-                # An escaped half of a surrogate pair is valid JSON but no valid text.
-                "json_path": path.encode(errors="replace").decode(),
-                "json_type": kind,
-                "occurrences": count,
-                "lines": lines[path, kind],
-            }
-            for (path, kind), count in occurrences.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _typed_paths(document: dict) -> Iterator[tuple[str, str]]:
-    pending = [(f"$.{key}", value) for key, value in document.items()]
-    while pending:
-        path, value = pending.pop()
-        yield path, _JSON_TYPES[type(value)]
-        if isinstance(value, dict):
-            pending += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]

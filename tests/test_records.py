@@ -155,13 +155,19 @@ def test_random_damage_is_judged_as_by_python(spark, spec, record):
     assert len(set(errors)) > 10
 
 
+def test_long_numbers_and_deep_values_load(spark):
+    values = ["9" * 5000, "0." + "9" * 5000, "[" * 1000 + "]" * 1000]
+    rows = judge_all(spark, REVIEW, [with_member(review(), f'"extra": {value}') for value in values])
+    assert [row["error"] for row in rows] == [None] * 3
+
+
 def test_no_record_can_fail_the_job(spark):
-    beyond_limits = ["[" * 100_000 + "]" * 100_000, "9" * 5000, '{"' + "k" * 100_000 + '": 1}']
+    beyond_limits = ["[" * 100_000 + "]" * 100_000, '{"' + "k" * 100_000 + '": 1}']
     half_characters = [r'"\ud83d"', r'{"\ude42": ["\ud83d", "\ud83d\ud83d\ude42"]}']
 
     rows = judge_all(spark, REVIEW, [with_member(review(), f'"text": {v}') for v in beyond_limits + half_characters])
 
-    assert [row["error"] for row in rows] == [MALFORMED] * 3 + [None] * 2
+    assert [row["error"] for row in rows] == [MALFORMED] * 2 + [None] * 2
 
 
 def test_every_record_goes_to_exactly_one_output(spark):

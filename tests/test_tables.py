@@ -8,6 +8,7 @@ import pytest
 from feedwright import BUSINESS, REVIEW, ingest_batch
 from feedwright.plans import merge, recovery, upkeep
 from feedwright.plans.salvage import salvage_lines
+from feedwright.quality.drift import discover_schema
 from feedwright.queries import loads, tables
 from feedwright.sources.topics import MESSAGE_SCHEMA
 from tests.samples import (
@@ -16,6 +17,7 @@ from tests.samples import (
     at,
     business,
     dicts,
+    forgetful,
     frame,
     lines_frame,
     notice,
@@ -43,11 +45,68 @@ def test_upserts_may_repeat_and_come_out_of_order(spark, warehouse):
     merged = tuples(warehouse.read("test.review").drop("action"))
 
     for lines in (older, newer):
+        warehouse = forgetful(warehouse)
         merge.upsert_lines(warehouse, lines, "test.review")
         assert tuples(warehouse.read("test.review").drop("action")) == merged
     assert values(warehouse.read("test.error"), "error") == ["type mismatch: cool"] * 2
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_appends_between_upserts_are_folded_in_at_any_size(spark, warehouse, request, large):
+    if large:
+        request.getfixturevalue("as_on_a_cluster")
+    merge.upsert_lines(warehouse, lines_frame(spark, [review()], 5), "test.review")
+    appended = [review(text="edited"), review(review_id="r2"), review(review_id="r2")]
+    warehouse.append(frame(spark, appended, REVIEW.schema), "test.review")
+    assert forgetful(warehouse).read("test.review").count() == 4
+
+    for line in (review(review_id="r3"), review(text="older")):
+        merge.upsert_lines(warehouse, lines_frame(spark, [line]), "test.review")
+    wanted = [("r1", "edited"), ("r2", "Good soup."), ("r3", "Good soup.")]
+    assert tuples(warehouse.read("test.review"), "review_id", "text") == wanted
+    upkeep.compact_table(warehouse, "test.review")
+    merge.upsert_lines(warehouse, lines_frame(spark, [review(text="newest")], 9), "test.review")
+    assert tuples(warehouse.read("test.review"), "text", "copies") == [("Good soup.", 1)] * 2 + [("newest", None)]
+
+
+def test_a_small_merge_leaves_other_files_alone_and_shuffles_no_stored_row(spark, warehouse, monkeypatch):
+    merge.upsert_lines(warehouse, lines_frame(spark, [review(review_id=f"r{n}") for n in range(99)]), "test.review")
+    files, plans, write = set(warehouse.read("test.review").inputFiles()), [], warehouse._write_buckets
+
+    def spy(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(warehouse, "_write_buckets", spy)
+    merge.upsert_lines(warehouse, lines_frame(spark, [review(text="edited")], 100), "test.review")
+
+    table = warehouse.read("test.review")
+    assert len(files) == 4 and len(files & set(table.inputFiles())) == 3
+    assert values(table, "text") == ["Good soup."] * 98 + ["edited"]
+    assert "Exchange" not in plans[0].partition("FileScan")[0]
+
+
+def test_rescued_numbers_keep_their_value_and_type(spark, warehouse):
+    extras = ["1234567890123456789.25", "[1e999,-0.10]", '{"a 1.5":[7,"2.50",1E-400,true]}', "-1e999"]
+    lines = [f'{as_line(review())[:-1]}, "x": 1.0, "x": {value.replace(",", " , ")}}}' for value in [*extras, '"1.50"']]
+    recovery.keep_extra_keys(warehouse, {REVIEW: lines_frame(spark, lines)}, "test.extras")
+    assert [value for _, value in tuples(warehouse.read("test.extras"), "line_id", "extra_value")] == [*extras, "1.50"]
+
+
+def test_schema_is_discovered_at_any_depth_without_python(spark):
+    deep = '{"d":' + "[" * 300 + "]" * 300 + "}"
+    mixed = '{"a": 1, "a": [1e999, 2, 3, "[4]", {"b": [], "b": -1e999}], "s": ' + "9" * 5000 + "}"
+    found = discover_schema(lines_frame(spark, [deep, mixed, "[1]", '{"cut": 1', "{}"]))
+    assert tuples(found) == [
+        ("$.a", "array", 1, 1),
+        *(("$.a[]", kind, 1 + (kind == "integer"), 1) for kind in ("float", "integer", "object", "string")),
+        ("$.a[].b", "float", 1, 1),
+        *(("$.d" + "[]" * depth, "array", 1, 1) for depth in range(300)),
+        ("$.s", "integer", 1, 1),
+    ]
+    assert "Arrow" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compacted_table_still_takes_loads(spark, warehouse, tmp_path):
     (tmp_path / "a.json").write_text(f"{as_line(review())}\n{as_line(review(stars='4'))}\n{as_line(review(cool=None))}")
     for copies in ([1, 2], [2, 3]):
@@ -124,6 +183,11 @@ def test_salvage_gives_back_the_original_records(spark):
         (f"[{line}, 5, {{}}]", [("wrapped", "recovered", record), ("wrapped", "lost", None)]),
         (json.dumps(json.dumps(line)), [("encoded_twice", "recovered", record)]),
         (repr(record), [("single_quoted", "recovered", record)]),
+        (repr(record).replace("None", "null"), [("single_quoted", "recovered", record)]),
+        (repr(record | {"text": "\0\\x"}), [("single_quoted", "recovered", record | {"text": "\0\\x"})]),
+        (line + line[:-2], [("glued", "recovered", record), ("cut_short", "partial", record | {"cool": None})]),
+        (line + line[:5], [("glued", "recovered", record), (None, "lost", None)]),
+        (json.dumps(line)[:-3], [("cut_short", "partial", record | {"cool": None})]),
         (f"{line}] junk", [("trailing_text", "recovered", record)]),
         (f"\ufeff{line[:-1]},}}", [("loose_syntax", "recovered", record)]),
         (line.replace("null", "NaN"), [("loose_syntax", "recovered", record)]),
