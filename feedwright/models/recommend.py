@@ -1,13 +1,12 @@
 """Recommend businesses from what users with the same haunts have reviewed."""
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.analytics.network import audiences, visits
-from feedwright.execution import on_all_cores
 from feedwright.operators.lookup import lookup
 from feedwright.operators.ordered import OrderedGroups, sum_before
-from feedwright.operators.overlap import top_overlaps
 from feedwright.operators.ranking import top_per_group
 from feedwright.operators.stack import stacked
 from feedwright.scratch import snapshot
@@ -15,36 +14,50 @@ from feedwright.scratch import snapshot
 _PAIR = ["user_id", "business_id"]
 _BEST_FIRST = "score DESC, business_id"
 _RANKS_PER_PAGE = 1000
-# Votes are whole numbers, so that ties do not depend on the order in which they are added.
-_VOTE_UNITS = 10**9
+_TASTES_PER_USER = 3
 
 
-def recommend(reviews: DataFrame, count: int = 10, neighbours: int = 20, shrinkage: int = 10) -> DataFrame:
+def recommend(reviews: DataFrame, count: int = 10, tastes: int = 32, shortlist: int = 30, steps: int = 5) -> DataFrame:
     """For each user, `count` businesses that they have not reviewed, or all if there are fewer.
 
-    The model is item-based nearest neighbours. Each reviewed business votes for the `neighbours` that share most
-    users with it, by the share of its users that they have; `shrinkage` quiets businesses with few users. A list
-    that the votes leave short is filled from all businesses in order of popularity, with scores below zero.
+    The model is a non-negative factorisation of who reviewed what, by `steps` of implicit alternating least squares,
+    whose cost follows the number of visits however active a user is. Each of the `tastes` has a `shortlist` of its most
+    typical businesses, and a user is scored against the lists of their strongest tastes. A list that this leaves short
+    is filled from all businesses in order of popularity, with scores below zero.
     """
     edges = visits(reviews)
-    partners = top_overlaps(edges.selectExpr("business_id AS item", "user_id AS member"), neighbours)
-    votes = snapshot(
-        partners.withColumnRenamed("item", "business_id")
-        .join(audiences(edges), "business_id")
-        .selectExpr("business_id", "other", f"shared * {_VOTE_UNITS} DIV (reviewers + {shrinkage}) AS vote")
-    )
-    cast_votes = lookup(on_all_cores(edges), votes, ["business_id"], by=["user_id"], how="inner")
-    scored = (
-        stacked([cast_votes.selectExpr("user_id", "other AS business_id", "vote"), edges])
-        .groupBy(*_PAIR)
-        .agg(F.expr(f"sum(vote) / {_VOTE_UNITS} AS score"), F.expr("bool_or(vote IS NULL) AS reviewed"))
-        .where("NOT reviewed")
-    )
+    if edges.isEmpty():
+        return edges.selectExpr("user_id", "0 AS position", "business_id", "0D AS score")
+    scored = _affinities(edges, tastes, shortlist, steps).join(edges, _PAIR, "left_anti")
     voted = snapshot(top_per_group(scored, ["user_id"], _BEST_FIRST, count).select(*_PAIR, "score"))
     ranked = top_per_group(stacked([voted, _popular_fill(edges, voted, count)]), ["user_id"], _BEST_FIRST, count)
     return ranked.select("user_id", "position", "business_id", "score")
 
 
+def _affinities(edges: DataFrame, tastes: int, shortlist: int, steps: int) -> DataFrame:
+    """The model knows users and businesses by a hash of their ids. The few that collide share their factors."""
+    blocks = edges.sparkSession.sparkContext.defaultParallelism
+    learner = ALS(rank=tastes, maxIter=steps, implicitPrefs=True, nonnegative=True, alpha=10, regParam=0.5, seed=7)
+    hashed = edges.selectExpr("hash(user_id) AS user", "hash(business_id) AS item", "1F AS rating")
+    model = learner.setNumBlocks(blocks).fit(hashed)
+
+    def with_factors(column: str, factors: DataFrame) -> DataFrame:
+        return edges.select(column).distinct().withColumn("id", F.hash(column)).join(factors, "id")
+
+    typical = with_factors("business_id", model.itemFactors).selectExpr("*", "posexplode(features) AS (taste, score)")
+    # At most `tastes` times `shortlist` businesses, whatever the size of the data.
+    shortlists = (
+        top_per_group(typical.where("score > 0"), ["taste"], _BEST_FIRST, shortlist)
+        .selectExpr("taste", "business_id", "features AS appeal")
+    )
+    by_strength = "sort_array(transform(features, (strength, taste) -> struct(strength, taste AS taste)), false)"
+    users = with_factors("user_id", model.userFactors).selectExpr(
+        "user_id", "features", f"explode(slice({by_strength}.taste, 1, {_TASTES_PER_USER})) AS taste"
+    )
+    affinity = " + ".join(f"double(features[{taste}]) * appeal[{taste}]" for taste in range(tastes))
+    return users.join(F.broadcast(shortlists), "taste").groupBy(*_PAIR).agg(F.expr(f"max({affinity}) AS score"))
+
+
 def _popular_fill(edges: DataFrame, voted: DataFrame, count: int) -> DataFrame:
     """Popular businesses for each short list. Who reviewed n finds `count` others among the first n + `count`."""
     taken = stacked([edges, voted])

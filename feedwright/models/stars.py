@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.execution import on_all_cores
-from feedwright.functions.text import words
+from feedwright.functions.text import word_buckets
 from feedwright.functions.values import is_rated
 from feedwright.operators.current import once
 from feedwright.scratch import snapshot
 
-_VOCABULARY_SIZE = 1 << 17
-_MIN_REVIEWS_PER_WORD = 5
 _NEUTRAL_STARS = 3.0
+_UNLIMITED_STEPS = 2**31 - 1
 
 
-def predict_stars(training: DataFrame, reviews: DataFrame) -> DataFrame:
-    """`reviews` with `predicted_stars` from 1 to 5, learned from the rated reviews of `training`.
+def predict_stars(
+    training: DataFrame, reviews: DataFrame, buckets: int = 1 << 20, min_reviews: int = 5, tolerance: float = 1e-3
+) -> DataFrame:
+    """`reviews` with `predicted_stars` from 1 to 5, learned from all rated reviews of `training`.
 
     The model is a ridge regression on word counts, scaled to unit length so that long texts are not more extreme
-    for their length alone. Its size is bounded by the vocabulary, whatever the number of reviews.
+    for their length alone. Every word is hashed into one of `buckets`, which bounds the model's size. A bucket gets a
+    weight once `min_reviews` use it, and the fit runs until it has converged to `tolerance`.
     """
     rated = on_all_cores(once(training.where(is_rated()), "review_id", "stars", "text"))
-    examples = snapshot(rated.select("stars", words("text").alias("words")))
+    examples = snapshot(rated.select("stars", word_buckets("text", buckets).alias("words")))
     count, mean = examples.agg(F.count("stars"), F.avg("stars")).collect()[0]
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_REVIEWS_PER_WORD
-    ).fit(examples)
+    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=buckets, minDF=min_reviews).fit(examples)
     if not (known_words := len(counter.vocabulary)):
         return reviews.withColumn("predicted_stars", F.lit(mean or _NEUTRAL_STARS))
 
@@ -35,7 +35,9 @@ def predict_stars(training: DataFrame, reviews: DataFrame) -> DataFrame:
         return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(rows))
 
     # The penalty fades as examples come to outnumber the words.
-    regression = LinearRegression(labelCol="stars", regParam=known_words / count, solver="l-bfgs", maxIter=12)
+    regression = LinearRegression(
+        labelCol="stars", regParam=known_words / count, solver="l-bfgs", tol=tolerance, maxIter=_UNLIMITED_STEPS
+    )
     model = regression.fit(with_features(examples))
-    scored = model.transform(with_features(reviews.withColumn("words", words("text"))))
+    scored = model.transform(with_features(reviews.withColumn("words", word_buckets("text", buckets))))
     return scored.select(*reviews.columns, F.expr("least(greatest(prediction, 1), 5) AS predicted_stars"))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -142,3 +143,11 @@ def test_topics_find_planted_themes(spark):
         assert shares["silent", theme_words] == 0.5
     counted = {row["business_id"]: row["reviews"] for row in mixes}
     assert counted == {"diner": 150, "garage": 150, "mall": 100, "silent": 0}
+
+
+def test_a_rare_language_counts_beside_more_words_than_the_model_holds(spark):
+    common = ["".join(letters) for letters in product("abcdefgh", repeat=3)]
+    changes = [{"text": " ".join(common[start::32])} for start in range(32)] * 7
+    changes += [{"business_id": "rare", "text": "очень вкусный суп"}] * 6
+    mixes = topics.business_topics(reviews_frame(spark, changes), topics=2, steps=1, common_share=0.9, buckets=256)
+    assert values(mixes.where("business_id = 'rare'"), "reviews") == [6, 6]
