@@ -1,73 +1,126 @@
 """For each set, the other sets with which it shares most members. The counts are exact.
 
-Counting through a member costs the square of the number of sets that it is in. So the few giant members are never
-counted through. Each set notes in a bit mask which giants it holds. Sets with equal masks are interchangeable as
-far as giants go, which leaves only the first few of each mask as candidates. The other members are counted in
+Counting through a member costs the square of the number of sets that it is in. So giant members, those for which that
+costs more than a bit on every set, are never counted through. Each set notes in a bit mask which giants it holds. Sets
+with equal masks are interchangeable as far as giants go, which leaves only the first few of each mask as candidates.
+Those are compared as bit matrices, block by block, and only the best leave a task. The other members are counted in
 tiles of bounded size that flow straight into a partial aggregation.
 """
 
 import math
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.execution import on_all_cores
+from feedwright.execution import on_all_cores, ship_with_tasks
 from feedwright.operators.lookup import lookup
 from feedwright.operators.ranking import top_per_group
 from feedwright.scratch import snapshot
+from feedwright.sources.inline import inline_rows
+
+ship_with_tasks(__name__)
 
 TILE = 256
 
-_MASK_BITS = 63
 _BEST_FIRST = "shared DESC, other"
+# What one more bit adds to a shuffled membership and to a counted pair, in the cost of a pair.
+_BIT_PER_MEMBERSHIP = 1 / 256
+_BIT_PER_PAIR = 1 / 8192
+_WIDEST_MASK = 1 << 16
+_TILES_PER_BLOCK = 8
 
 
 def top_overlaps(memberships: DataFrame, count: int, tile: int = TILE) -> DataFrame:
-    """From distinct, stored rows of `item` and `member`: each `item`'s best `count` partners.
+    """From distinct, stored rows of the strings `item` and `member`: each `item`'s best `count` partners.
 
     The result has `item`, `other`, `shared` and `position`. Ties go to the smaller `other`.
     """
-    sizes = memberships.groupBy("member").agg(F.expr("count(*) AS items"))
-    giant_size = max(tile, math.isqrt(memberships.count()))
-    largest = sizes.where(f"items > {giant_size}").orderBy(F.desc("items"), "member").limit(_MASK_BITS)
-    giants = [row.member for row in largest.collect()]
+    giants = giant_members(memberships, tile)
     if not giants:
-        return top_per_group(_shared_counts(memberships, tile).where("item != other"), ["item"], _BEST_FIRST, count)
-
-    bits = memberships.withColumn("bit", F.array_position(F.lit(giants), F.col("member")).cast("int") - 1)
-    masks = snapshot(bits.where("bit >= 0").groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")))
-    ordinary = snapshot(_shared_counts(bits.where("bit < 0").drop("bit"), tile).where("item != other"))
-    through_both = (
-        ordinary.join(masks, "item", "left")
-        .join(masks.selectExpr("item AS other", "mask AS other_mask"), "other", "left")
-        .selectExpr("item", "other", "shared + coalesce(bit_count(mask & other_mask), 0) AS shared")
+        unmasked = memberships.withColumn("mask", F.lit(0))
+        return top_per_group(_shared_counts(unmasked, tile, words=0), ["item"], _BEST_FIRST, count)
+
+    words = math.ceil(len(giants) / 64)
+    bits = F.broadcast(inline_rows(memberships.sparkSession, enumerate(giants), "bit INT, member STRING"))
+    masks = snapshot(
+        memberships.join(bits, "member")
+        .groupBy("item", F.expr("int(bit DIV 64) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"))
+        .groupBy("item")
+        .agg(F.expr("map_from_entries(collect_list((word, bits))) AS filled"))
+        .selectExpr("item", f"transform(sequence(0, {words - 1}), word -> coalesce(filled[word], 0L)) AS mask")
     )
-    candidates = top_per_group(through_both, ["item"], _BEST_FIRST, count).drop("position")
-    merged = candidates.unionByName(_best_through_giants(masks, count, tile)).groupBy("item", "other")
+    ordinary = lookup(memberships.join(bits, "member", "left_anti"), masks, ["item"], by=["member"])
+    candidates = top_per_group(_shared_counts(ordinary, tile, words), ["item"], _BEST_FIRST, count).drop("position")
+    merged = candidates.unionByName(_best_through_giants(masks, count, tile * _TILES_PER_BLOCK)).groupBy("item", "other")
     return top_per_group(merged.agg(F.expr("max(shared) AS shared")), ["item"], _BEST_FIRST, count)
 
 
-def _shared_counts(memberships: DataFrame, tile: int) -> DataFrame:
-    """`shared` for each `item` and `other` that have a member in common. No join key holds much more than a tile."""
+def giant_members(memberships: DataFrame, tile: int = TILE) -> list[str]:
+    """So many of the members that overfill a tile, largest first, that bits and remaining pairs together cost least."""
+    sizes = memberships.groupBy("member").agg(F.expr("double(count(*)) AS items"))
+    largest = sizes.where(f"items > {tile}").orderBy(F.desc("items"), "member").limit(_WIDEST_MASK).collect()
+    if not largest:
+        return []
+    rows, pairs = sizes.selectExpr("sum(items)", "sum(items * items)").first()
+    pairs_left = accumulate((-(row.items**2) for row in largest), initial=pairs)
+    costs = [left + bits * (left * _BIT_PER_PAIR + rows * _BIT_PER_MEMBERSHIP) for bits, left in enumerate(pairs_left)]
+    return [row.member for row in largest[: np.argmin(costs)]]
+
+
+def _shared_counts(memberships: DataFrame, tile: int, words: int) -> DataFrame:
+    """`shared`, giants included, for each two items with a member in common. No join key holds much more than a tile."""
     large = memberships.groupBy("member").agg(F.expr(f"ceil(count(*) / {tile}) AS tiles")).where("tiles > 1")
 
-    def tiled(rows: DataFrame) -> DataFrame:
-        return rows.join(large, "member", "left").fillna({"tiles": 1})
+    def tiled(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.join(large, "member", "left").fillna({"tiles": 1}).selectExpr("member", *columns)
+
+    visitors = tiled(on_all_cores(memberships), "item", "mask", "explode(sequence(0, tiles - 1)) AS tile")
+    residents = tiled(memberships, "item AS other", "mask AS other_mask", "pmod(xxhash64(item), tiles) AS tile")
+    pairs = visitors.join(residents, ["member", "tile"]).where("item != other").groupBy("item", "other")
+    return pairs.agg(F.expr(f"count(*) + coalesce(max({_common_bits(range(words))}), 0) AS shared"))
 
-    visitors = tiled(on_all_cores(memberships)).selectExpr("member", "item", "explode(sequence(0, tiles - 1)) AS tile")
-    residents = tiled(memberships).selectExpr("member", "item AS other", "pmod(xxhash64(item), tiles) AS tile")
-    return visitors.join(residents, ["member", "tile"]).groupBy("item", "other").agg(F.expr("count(*) AS shared"))
 
+def _common_bits(words: range) -> str:
+    """Summed by halves, so that a wide mask makes no deep expression."""
+    if len(words) > 1:
+        return f"({_common_bits(words[::2])} + {_common_bits(words[1::2])})"
+    return f"bit_count(mask[{words[0]}] & other_mask[{words[0]}])" if words else "0"
 
-def _best_through_giants(masks: DataFrame, count: int, tile: int) -> DataFrame:
+
+def _best_through_giants(masks: DataFrame, count: int, block: int) -> DataFrame:
     """Each item's best partners if only giants counted. A mask keeps one spare, since an item cannot pick itself."""
-    giants_of_masks = (
-        masks.selectExpr("mask AS item")
-        .distinct()
-        .selectExpr("item", f"explode(filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(item, bit) = 1)) AS member")
+    first_items = snapshot(top_per_group(masks, ["mask"], "item", count + 1))
+    sizes = first_items.selectExpr("count_if(position = 1)", "count(*)").first()
+    across, down = (math.ceil(size / block) for size in sizes)
+    asking = first_items.where("position = 1").selectExpr(
+        "mask", f"pmod(hash(item), {across}) AS x", f"explode(sequence(0, {down - 1})) AS y"
+    )
+    offering = first_items.selectExpr(
+        "item", "mask", f"explode(sequence(0, {across - 1})) AS x", f"pmod(hash(item), {down}) AS y"
+    )
+    found = (
+        asking.groupBy("x", "y")
+        .cogroup(offering.groupBy("x", "y"))
+        .applyInArrow(lambda asked, offered: _best_in_block(asked, offered, count + 1), "mask ARRAY<BIGINT>, other STRING, shared BIGINT")
     )
-    mask_pairs = _shared_counts(giants_of_masks, tile).selectExpr("item AS mask", "other AS other_mask", "shared")
-    first_items = top_per_group(masks, ["mask"], "item", count + 1).selectExpr("mask AS other_mask", "item AS other")
-    best = top_per_group(mask_pairs.join(first_items, "other_mask"), ["mask"], _BEST_FIRST, count + 1)
-    offered = lookup(masks, best.select("mask", "other", "shared"), ["mask"], by=["item"], how="inner")
-    return offered.where("item != other").drop("mask")
+    best = top_per_group(found, ["mask"], _BEST_FIRST, count + 1).drop("position")
+    return lookup(masks, best, ["mask"], by=["item"], how="inner").where("item != other").drop("mask")
+
+
+def _best_in_block(asked: pa.Table, offered: pa.Table, count: int) -> pa.Table:
+    def bits(rows: pa.Table) -> np.ndarray:
+        packed = pc.list_flatten(rows["mask"]).to_numpy().view(np.uint8)
+        return np.unpackbits(packed).reshape(len(rows), -1).astype(np.float32)
+
+    offered = offered.sort_by("item")
+    shared = bits(asked) @ bits(offered).T if len(asked) and len(offered) else np.zeros((0, 0))
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :count]
+    rows, places = np.nonzero(np.take_along_axis(shared, best, axis=1))
+    others = best[rows, places]
+    columns = asked["mask"].take(rows), offered["item"].take(others), shared[rows, others].astype(np.int64)
+    return pa.table(list(columns), ["mask", "other", "shared"])

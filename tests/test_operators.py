@@ -12,7 +12,7 @@ from feedwright.operators.asof import asof_join
 from feedwright.operators.components import connected_components
 from feedwright.operators.lookup import SHARD, HotKeys, lookup
 from feedwright.operators.ordered import OrderedGroups, following, max_before, previous, sum_before, sum_of_others
-from feedwright.operators.overlap import top_overlaps
+from feedwright.operators.overlap import giant_members, top_overlaps
 from feedwright.operators.proximity import neighbourhoods
 from feedwright.operators.ranking import latest_per_key
 from feedwright.specs import BUSINESS, REVIEW
@@ -161,8 +161,10 @@ def test_top_overlaps_are_exact_with_giant_members(spark, chance, giants):
         ranked = sorted((-len(members[item] & members[other]), other) for other in items if other != item)
         wanted += [(item, position, other, -shared) for position, (shared, other) in enumerate(ranked[:5], 1) if shared]
 
-    found = top_overlaps(frame(spark, memberships, "item STRING, member STRING"), 5, tile=8)
+    rows = frame(spark, memberships, "item STRING, member STRING")
+    found = top_overlaps(rows, 5, tile=8 if giants else 16)
 
+    assert {f"m{60 + number}" for number in range(giants)} <= set(giant_members(rows, tile=8))
     assert tuples(found, "item", "position", "other", "shared") == wanted
 
 
