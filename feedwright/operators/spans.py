@@ -1,10 +1,11 @@
-"""The stretch of time that some rows cover."""
+"""The time that some rows cover, as one stretch or as a set of days."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedwright.functions.times import MICROS_PER_DAY
+from feedwright.functions.times import MICROS_PER_DAY, whole_units
 
 _LAST_MICROSECOND = 2**63 - 1
 
@@ -22,8 +23,8 @@ class TimeSpan:
         ends = rows.selectExpr(*(f"array(unix_micros(min({time})), unix_micros(max({time})))" for time in times))
         return [None if start is None else cls(start, end) for start, end in ends.collect()[0]]
 
-    def widened(self, before: int = 0, after: int = 0) -> "TimeSpan":
-        return TimeSpan(self.start - before, self.end + after)
+    def widened(self, before: int) -> "TimeSpan":
+        return TimeSpan(self.start - before, self.end)
 
     def onwards(self) -> "TimeSpan":
         return TimeSpan(self.start, _LAST_MICROSECOND)
@@ -35,3 +36,28 @@ class TimeSpan:
     def touches(self, day: str) -> str:
         """SQL for whether the span reaches into a `day`, a column of days since the epoch."""
         return f"{day} BETWEEN {self.start // MICROS_PER_DAY} AND {self.end // MICROS_PER_DAY}"
+
+
+class Days(frozenset[int]):
+    """Days since the epoch. Unlike a span, they do not take in the years between an old row and a new one."""
+
+    @classmethod
+    def of(cls, rows: DataFrame, *times: str) -> list["Days"]:
+        """The days of each of the columns `times`. The calendar bounds their number."""
+        days = rows.agg(*(F.collect_set(whole_units(time, MICROS_PER_DAY)) for time in times))
+        return [cls(some) for some in days.first()]
+
+    def widened(self, before: int = 0, after: int = 0) -> "Days":
+        """With all days that are within so many microseconds."""
+        reach = range(-before // MICROS_PER_DAY, 1 - -after // MICROS_PER_DAY)
+        return Days(day + step for day in self for step in reach)
+
+    def holds(self, time: str) -> str:
+        """Whole days count, so `touches` leaves nothing to check."""
+        return f"{time} IS NOT NULL"
+
+    def touches(self, day: str) -> str:
+        return f"{day} IN ({', '.join(map(str, sorted(self)))})"
+
+
+Period = TimeSpan | Days

@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 from feedwright.functions.sql import identifier, identifiers
 from feedwright.functions.times import MICROS_PER_DAY, whole_units
 from feedwright.operators.lookup import lookup
-from feedwright.operators.ranking import latest_per_key
-from feedwright.operators.spans import TimeSpan
+from feedwright.operators.spans import Period
 from feedwright.sinks.warehouse import Warehouse
 
 _COMPACTED = -1
@@ -26,9 +25,10 @@ class KeyedTable:
 
     Attributes:
         version: The latest row of a key has the greatest of these columns, and then the latest batch.
+        summed: Rows are instead amounts to add, one for each key and batch, and the view shows their sums.
         visible: The view leaves out latest rows that fail this condition, which is how a row is withdrawn.
         shown: The view's columns as SQL expressions, by default the schema's.
-        dated_by: A time column by which the log is sorted, so that reading a span of time skips the rest.
+        dated_by: A time column by which the log is sorted, so that reading some days skips the rest.
         compact_every: After so many batches, superseded rows are dropped if the log has doubled.
     """
 
@@ -37,6 +37,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     version: Sequence[str] = ()
+    summed: bool = False
     visible: str = "true"
     shown: Sequence[str] = ()
     dated_by: str | None = None
@@ -51,15 +52,12 @@ class KeyedTable:
         schema = StructType.fromDDL(self.schema)
         shown = ", ".join(self.shown) or identifiers(schema.names)
         self.warehouse.create(self.log, schema.add("_batch", "long").add("_day", "long"))
-        newest_first = ", ".join(f"{identifier(column)} DESC" for column in (*self.version, "_batch"))
-        recency = f"row_number() OVER (PARTITION BY {identifiers(self.keys)} ORDER BY {newest_first})"
         self.warehouse.spark.sql(f"""
             CREATE OR REPLACE VIEW {self.warehouse.sql_name(self.name)} AS
-            SELECT {shown} FROM (SELECT *, {recency} AS _recency FROM {self.warehouse.sql_name(self.log)})
-            WHERE _recency = 1 AND ({self.visible})""")
+            SELECT {shown} FROM ({self._resolved(self.warehouse.sql_name(self.log))}) WHERE {self.visible}""")
         return self
 
-    def written(self, batch_id: int, span: TimeSpan | None = None, touched: DataFrame | None = None) -> DataFrame:
+    def written(self, batch_id: int, span: Period | None = None, touched: DataFrame | None = None) -> DataFrame:
         """The log's rows from before `batch_id`, optionally only those in `span` and those that match `touched`."""
         rows = self.warehouse.read(self.log).where(f"_batch < {batch_id}")
         if span:
@@ -72,10 +70,9 @@ class KeyedTable:
         # One touched value, such as a busy business, may stand for a large share of the keys.
         return lookup(rows, touched.distinct(), touched.columns, by=self.keys, how="left_semi")
 
-    def state(self, batch_id: int, span: TimeSpan | None = None, touched: DataFrame | None = None) -> DataFrame:
+    def state(self, batch_id: int, span: Period | None = None, touched: DataFrame | None = None) -> DataFrame:
         """The latest of the `written` rows of each key, hidden ones too. If any row passes, the latest must."""
-        latest = latest_per_key(self.written(batch_id, span, touched), self.keys, (*self.version, "_batch"))
-        return latest.drop("_batch", "_day")
+        return self.warehouse.spark.sql(self._resolved("{log}"), log=self.written(batch_id, span, touched))
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Record the rows that a batch changed."""
@@ -83,12 +80,23 @@ class KeyedTable:
             self._compact(batch_id)
         self.warehouse.append(self._stamped(changes, batch_id), self.log)
 
+    def _resolved(self, log: str) -> str:
+        """SQL for one row for each key of `log`. A replayed batch counts once."""
+        columns, keys = StructType.fromDDL(self.schema).names, identifiers(self.keys)
+        if self.summed:
+            sums = (f"sum({identifier(name)}) AS {identifier(name)}" for name in columns if name not in self.keys)
+            return f"SELECT {keys}, {', '.join(sums)} FROM (SELECT DISTINCT * FROM {log}) GROUP BY {keys}"
+        newest_first = ", ".join(f"{identifier(column)} DESC" for column in (*self.version, "_batch"))
+        recency = f"row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first})"
+        return f"SELECT {identifiers(columns)} FROM (SELECT *, {recency} AS _recency FROM {log}) WHERE _recency = 1"
+
     def _compact(self, batch_id: int) -> None:
         """Waiting until the log has doubled keeps the cost of all rewrites in proportion to the rows written."""
         counts = self.written(batch_id).selectExpr("count(*)", f"count_if(_batch = {_COMPACTED})")
         rows, compacted = counts.collect()[0]
         if rows >= 2 * compacted:
-            self.warehouse.replace(self._stamped(self.state(batch_id), _COMPACTED), self.log)
+            state = self.state(batch_id).repartitionByRange(*filter(None, [self.dated_by, *self.keys]))
+            self.warehouse.replace(self._stamped(state, _COMPACTED), self.log)
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         day = whole_units(self.dated_by, MICROS_PER_DAY) if self.dated_by else F.expr("bigint(NULL)")

@@ -1,8 +1,8 @@
 """Match the review stream with the notice stream.
 
 Either side may come first, by any amount, so a stream-stream join would have to keep both in its state for ever,
-and would pair each review with every notice of its business. Here both sides are remembered in a table. A batch
-meets the part of it that is about the same businesses and near in time, through an as-of join.
+and would pair each review with every notice of its business. Here each side is remembered in a table of its own,
+sorted by day. A batch reads only the days next to its own from the other side, and meets them in an as-of join.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from feedwright.functions.times import MICROS_PER_HOUR, closed_until, written_at
 from feedwright.operators.asof import asof_join
 from feedwright.operators.ranking import NEWEST_MESSAGE
 from feedwright.operators.records import accepted, classify
-from feedwright.operators.spans import TimeSpan
+from feedwright.operators.spans import Days
 from feedwright.operators.stack import stacked
 from feedwright.sinks.keyed import KeyedTable
 from feedwright.sinks.warehouse import Warehouse
@@ -34,23 +34,26 @@ def flag_reviews_after_closure(
     window = hours * MICROS_PER_HOUR
     reviews = accepted(classify(lines, REVIEW)).withColumn("written_at", written_at())
     notices = accepted(classify(messages, COVID, "payload")).withColumn("closed_until", closed_until())
-    both = stacked([_reviews(reviews), _notices(notices)]).withColumn("time", F.coalesce("written_at", "published_at"))
+    both = stacked([_reviews(reviews), _notices(notices)])
 
-    schema, shown = both.schema.toDDL(), [*_REVIEW_COLUMNS, "message_id", "closed_until"]
-    flagged = KeyedTable(warehouse, table, schema, keys=["line_id"], version=NEWEST_MESSAGE, shown=shown).create()
-    history = KeyedTable(
-        warehouse, f"{table}_history", schema, keys=["line_id", "message_id"], dated_by="time"
+    shown = [*_REVIEW_COLUMNS, "message_id", "closed_until"]
+    flagged = KeyedTable(warehouse, table, both.schema.toDDL(), ["line_id"], NEWEST_MESSAGE, shown=shown).create()
+    past_reviews = KeyedTable(
+        warehouse, f"{table}_reviews", _reviews(both).schema.toDDL(), ["line_id"], dated_by="written_at"
+    ).create()
+    past_notices = KeyedTable(
+        warehouse, f"{table}_notices", _notices(both).schema.toDDL(), ["message_id"], dated_by="published_at"
     ).create()
 
     def write_flagged(batch: DataFrame, batch_id: int) -> None:
-        review_span, notice_span = TimeSpan.of(batch, "written_at", "published_at")
+        review_days, notice_days = Days.of(batch, "written_at", "published_at")
         review_parts, notice_parts = [batch], [batch]
-        if notice_span:
+        if notice_days:
             touched = _notices(batch).select("business_id")
-            review_parts.append(history.written(batch_id, notice_span.widened(after=window), touched))
-        if review_span:
+            review_parts.append(past_reviews.written(batch_id, notice_days.widened(after=window), touched))
+        if review_days:
             touched = _reviews(batch).select("business_id")
-            notice_parts.append(history.written(batch_id, review_span.widened(before=window), touched))
+            notice_parts.append(past_notices.written(batch_id, review_days.widened(before=window), touched))
         matched = asof_join(
             _reviews(stacked(review_parts)),
             _notices(stacked(notice_parts)),
@@ -60,7 +63,12 @@ def flag_reviews_after_closure(
         )
         flagged.merge(matched.where(f"unix_micros(written_at) - unix_micros(published_at) <= {window}"), batch_id)
 
-    return run.start(both, {"flagged": write_flagged, "history": history.merge}, concurrently=True)
+    writers = {
+        "flagged": write_flagged,
+        "reviews": lambda batch, batch_id: past_reviews.merge(_reviews(batch), batch_id),
+        "notices": lambda batch, batch_id: past_notices.merge(_notices(batch), batch_id),
+    }
+    return run.start(both, writers, concurrently=True)
 
 
 def _reviews(rows: DataFrame) -> DataFrame:

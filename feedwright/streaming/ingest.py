@@ -9,6 +9,7 @@ from feedwright.functions.times import utc_day
 from feedwright.operators.current import once
 from feedwright.operators.lookup import lookup
 from feedwright.operators.records import accepted, classify, rejected
+from feedwright.operators.stack import stacked
 from feedwright.plans.load import DEFAULT_ERROR_TABLE, append_errors
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.specs import COVID, ERROR_SCHEMA, RecordSpec
@@ -75,17 +76,22 @@ def ingest_stream_once(
 
     def once_writer(pick, target: str) -> BatchWriter:
         warehouse.create(target, pick(classified).schema, partition_by=["publish_day"])
-        return lambda batch, _: _append_unseen(warehouse, pick(batch), target)
+        return lambda batch, _: append_unseen(warehouse, pick(batch), target)
 
     writers = {"rows": once_writer(accepted, table), "errors": once_writer(failures, error_table)}
     return run.start(classified, writers, concurrently=True)
 
 
-def _append_unseen(warehouse: Warehouse, rows: DataFrame, table: str) -> None:
-    if days := rows.agg(F.collect_set("publish_day")).collect()[0][0]:
-        same_days = warehouse.read(table).where(f"publish_day IN ({', '.join(f"DATE '{day}'" for day in days)})")
-        unseen = rows.distinct().join(same_days.select("message_id"), "message_id", "left_anti")
-        warehouse.append(unseen.hint("rebalance", "publish_day"), table)
+def unseen(warehouse: Warehouse, rows: DataFrame, *tables: str) -> DataFrame:
+    """The rows whose `message_id` is in none of `tables`. Only the partitions of their own `publish_day` are read."""
+    days = ", ".join(f"DATE '{day}'" for day in rows.agg(F.collect_set("publish_day")).first()[0]) or "NULL"
+    seen = stacked(warehouse.read(table).where(f"publish_day IN ({days})").select("message_id") for table in tables)
+    return rows.join(seen, "message_id", "left_anti")
+
+
+def append_unseen(warehouse: Warehouse, rows: DataFrame, table: str, *other_tables: str) -> None:
+    """Append each message once, unless `table` or one of `other_tables` has it."""
+    warehouse.append(unseen(warehouse, rows, table, *other_tables).distinct().hint("rebalance", "publish_day"), table)
 
 
 def enrich_notices(
@@ -96,12 +102,19 @@ def enrich_notices(
     table: str,
     error_table: str = DEFAULT_ERROR_TABLE,
 ) -> StreamingQuery:
-    """Append each accepted delivery with the name and place of its business, and whether that is `listed` at all."""
+    """Append each accepted delivery with the name and place of its business, and whether that is `listed` at all.
+
+    At its start the job stores the places in the bucketed table `NAME_places`. A batch reads only the buckets of its
+    own businesses, and never shuffles them.
+    """
     places = once(businesses, "business_id", "name", "city", "state").withColumn("listed", F.lit(True))
+    warehouse.replace(places, f"{table}_places", bucket_by="business_id")
     classified = classify(messages, COVID, "payload")
 
     def write_enriched(batch: DataFrame, _: int) -> None:
-        enriched = lookup(accepted(batch), places, ["business_id"], by=["message_id"])
+        named = batch.select("business_id").distinct()
+        near = warehouse.read_buckets(f"{table}_places", named).join(named, "business_id", "left_semi")
+        enriched = lookup(accepted(batch), near, ["business_id"], by=["message_id"])
         warehouse.append(enriched.fillna({"listed": False}), table)
 
     warehouse.create(table, accepted(classified).join(places, "business_id", "left").schema)

@@ -1,24 +1,36 @@
 """Running ratings from a stream of review lines, each with its `line_id` and `landed_at`."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from feedwright.execution import ship_with_tasks
 from feedwright.functions.values import rating
-from feedwright.operators.ranking import NEWEST_LINE, latest_per_key
 from feedwright.operators.records import accepted, classify
-from feedwright.operators.stack import stacked
 from feedwright.plans.load import DEFAULT_ERROR_TABLE
-from feedwright.scratch import cached
+from feedwright.session import setting
 from feedwright.sinks.keyed import KeyedTable
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.specs import REVIEW
 from feedwright.streaming.ingest import error_writer
 from feedwright.streaming.runner import StreamRun
 
+ship_with_tasks(__name__)
+
 # Stars are added and withdrawn for as long as the stream runs. Decimals keep rounding errors from piling up.
 _EXACT_STARS = "DECIMAL(18, 16)"
 _EXACT_TOTAL = "DECIMAL(38, 16)"
+_UNRATED = 0.0
+
+_COUNTED = "landed BIGINT, line_id BIGINT, business_id STRING, stars DOUBLE"
+_ENTRIES = "business_id STRING, stars DOUBLE, sign INT, error STRING"
+_ENTRY_COLUMNS = pd.Index(["business_id", "stars", "sign", "error"])
+_ERROR_GROUPS = 256
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def keep_running_ratings(
@@ -26,62 +38,54 @@ def keep_running_ratings(
 ) -> StreamingQuery:
     """Keep each business's review count and mean stars in `table`, counting each review by its newest line.
 
-    A batch adds what its lines contribute and withdraws what the lines that they replace had contributed, so a
-    business's earlier reviews are never summed again.
+    Spark's state store holds the counted line of each review. A batch looks up only its own reviews there, and appends
+    by how much they move each business's totals. It reads no table, so its cost does not grow with the history.
     """
-    counted = KeyedTable(
-        warehouse,
-        f"{table}_reviews",
-        f"review_id STRING, business_id STRING, stars {_EXACT_STARS}, landed_at TIMESTAMP, line_id BIGINT",
-        keys=["review_id"],
-        version=NEWEST_LINE,
-    ).create()
     ratings = KeyedTable(
         warehouse,
         table,
         f"business_id STRING, reviews BIGINT, rated BIGINT, star_total {_EXACT_TOTAL}",
         keys=["business_id"],
+        summed=True,
         visible="reviews > 0",
         shown=["business_id", "reviews", "rated", "double(star_total) / nullif(rated, 0) AS avg_stars"],
     ).create()
 
-    def newest(batch: DataFrame) -> DataFrame:
-        return latest_per_key(accepted(batch), ["review_id"], NEWEST_LINE)
-
     def write_ratings(batch: DataFrame, batch_id: int) -> None:
-        replaced = counted.state(batch_id, touched=accepted(batch).select("review_id"))
-        with cached(_rating_changes(newest(batch), replaced)) as changes:
-            totals = ratings.state(batch_id, touched=changes.select("business_id"))
-            sums = [F.sum(name).alias(name) for name in ("reviews", "rated", "star_total")]
-            ratings.merge(stacked([totals, changes]).groupBy("business_id").agg(*sums), batch_id)
+        changes = accepted(batch).groupBy("business_id").agg(
+            F.expr("sum(sign) AS reviews"),
+            F.expr(f"sum(if(stars = {_UNRATED}, 0, sign)) AS rated"),
+            F.expr(f"sum(CAST(sign * stars AS {_EXACT_STARS})) AS star_total"),
+        )
+        ratings.merge(changes, batch_id)
 
-    stream = classify(lines, REVIEW).select(
-        "review_id", "business_id", rating().cast(_EXACT_STARS).alias("stars"), *NEWEST_LINE, "error"
+    # Rejected lines pass through under a few keys of their own, so that every line is read and parsed once.
+    entries = (
+        classify(lines, REVIEW)
+        .select(
+            F.unix_micros("landed_at").alias("landed"),
+            "line_id",
+            "business_id",
+            F.coalesce(rating(), F.lit(_UNRATED)).alias("stars"),
+            "error",
+            F.expr(f"if(error IS NULL, review_id, string(pmod(hash(line_id), {_ERROR_GROUPS}))) AS review_id"),
+        )
+        .groupBy("review_id", "error")
+        .applyInPandasWithState(_entries, _ENTRIES, _COUNTED, "append", GroupStateTimeout.NoTimeout)
     )
-    writers = {
-        "ratings": write_ratings,
-        "reviews": lambda batch, batch_id: counted.merge(newest(batch), batch_id),
-        "errors": error_writer(warehouse, error_table),
-    }
-    return run.start(stream, writers, concurrently=True)
+    writers = {"ratings": write_ratings, "errors": error_writer(warehouse, error_table)}
+    with setting(lines.sparkSession, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
+        return run.start(entries, writers, concurrently=True)
 
 
-def _rating_changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
-    """For each business, by how much the arrived lines move its totals."""
-    winners = (
-        arrived.alias("new")
-        .join(counted.alias("old"), "review_id", "left")
-        .where("old.line_id IS NULL OR (new.landed_at, new.line_id) > (old.landed_at, old.line_id)")
-    )
-    entries = winners.selectExpr(
-        "stack(2, new.business_id, new.stars, 1, old.business_id, -old.stars, -1) AS (business_id, stars, sign)"
-    )
-    return (
-        entries.where("business_id IS NOT NULL")
-        .groupBy("business_id")
-        .agg(
-            F.expr("sum(sign) AS reviews"),
-            F.expr("sum(if(stars IS NULL, 0, sign)) AS rated"),
-            F.expr("coalesce(sum(stars), 0) AS star_total"),
-        )
-    )
+def _entries(key: tuple, lines: Iterator[pd.DataFrame], counted: GroupState) -> Iterator[pd.DataFrame]:
+    """If a review's newest line is new, one entry that adds it and one that withdraws the line counted so far."""
+    _, error = key
+    if error is not None:
+        yield from (pd.DataFrame([(None, _UNRATED, 0, error)] * len(some), columns=_ENTRY_COLUMNS) for some in lines)
+        return
+    newest = max(tuple(line[:4]) for some in lines for line in some.to_numpy(object).tolist())
+    if not counted.exists or newest > tuple(counted.get):
+        withdrawn = [(*counted.get[2:], -1, None)] if counted.exists else []
+        counted.update(newest)
+        yield pd.DataFrame([(*newest[2:], 1, None), *withdrawn], columns=_ENTRY_COLUMNS, dtype=object)

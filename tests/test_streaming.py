@@ -9,12 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedwright import FolderTopic, KafkaTopic, StreamRun, ingest_stream, publish_lines, read_messages
-from feedwright.queries.drills import Outage
+from feedwright.functions.times import MICROS_PER_HOUR
+from feedwright.operators.spans import Days
+from feedwright.queries.drills import Outage, crash_and_resume
 from feedwright.sinks.keyed import KeyedTable
 from feedwright.sources.archive import LINE_SCHEMA
 from feedwright.sources.topics import MESSAGE_SCHEMA, kafka_messages, open_topic, stream_parquet
 from feedwright.streaming.closures import flag_reviews_after_closure
 from feedwright.streaming.flags import log_flag_changes
+from feedwright.streaming.handover import backfill, hand_over
 from feedwright.streaming.ingest import ingest_stream_once
 from feedwright.streaming.landing import load_new_files
 from feedwright.streaming.monitor import watch_error_rate
@@ -105,6 +108,49 @@ def test_a_running_stream_takes_messages_as_they_come(warehouse, topic, tmp_path
         query.stop()
 
 
+def test_a_backlog_loads_in_bounded_batches_however_old_its_files_look(spark, warehouse, topic, run, tmp_path):
+    def batches() -> int:
+        query = ingest_stream(warehouse, read_messages(spark, open_topic(str(tmp_path / "topic"), batch_limit=1)), run)
+        query.awaitTermination()
+        return sum(progress.numInputRows > 0 for progress in query.recentProgress)
+
+    for number in range(3):
+        topic.send(message(number, 0))
+    assert batches() == 3
+    topic.send(message(3, 0))
+    os.utime(max((tmp_path / "topic").iterdir()), (0, time.time() - 30 * 86_400))
+    assert batches() == 1 and warehouse.read("test.covid").count() == 4
+
+
+def test_the_crash_drill_kills_the_second_batch_and_resumes_it(warehouse, topic, run):
+    def start(target):
+        queries.append(ingest_stream_once(target, topic.stream, run, "test.covid", "test.error"))
+        return queries[-1]
+
+    queries = []
+    for number in range(3):
+        topic.send(message(number, 0))
+    crash_and_resume(warehouse, "test.covid", start)
+
+    assert "drill" in str(queries[0].exception())
+    assert [progress.batchId for progress in queries[1].recentProgress] == [1, 2]
+    assert values(warehouse.read("test.covid"), "message_id") == [0, 1, 2]
+
+
+def test_each_backfilled_line_cancels_one_message_across_batches_and_replays(warehouse, topic, run, tmp_path):
+    line = as_line(notice())
+    (tmp_path / "a.json").write_text(f"{line}\n{line}\n[]\n")
+    backfill(warehouse, str(tmp_path / "a.json"), "test.covid", "test.error")
+    topic.send(message(1, 0, line), message(1, 0, line), message(2, 0, "[]\n"), message(3, 0, f"{line}\n\n"))
+    hand_over(warehouse, topic.stream, run, "test.covid", "test.error").awaitTermination()
+    lose_last_commit(run)
+    topic.send(message(1, 0, line), message(4, 9999, f"{line}\n"), message(5, 0, line), message(6, 0, "[]"))
+    hand_over(warehouse, topic.stream, run, "test.covid", "test.error").awaitTermination()
+
+    assert values(warehouse.read("test.covid"), "message_id") == [None, None, 3, 5]
+    assert tuples(warehouse.read("test.error"), "source", "message_id") == [("file", None), ("stream", 6)]
+
+
 def test_transient_failure_is_retried_without_duplicates(warehouse, topic, run):
     topic.send(message(1, 0), message(2, 0, b"\xff"))
     flaky = Outage(warehouse, "test.error", OSError("java.net.SocketTimeoutException: read timed out"))
@@ -236,6 +282,30 @@ def test_an_edit_withdraws_the_earlier_rating(warehouse, lines, run):
     assert ratings_after(stale, moved) == [("b2", 2, 2, 4.5)]
 
 
+def test_ratings_are_kept_without_reading_any_table(warehouse, lines, run, monkeypatch):
+    for number in (1, 2):
+        lines.send(review_line(2**62 + number, stars=number), review_line(number, cool="x"))
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "read", None)
+        keep_running_ratings(warehouse, lines.stream, run, "test.ratings").awaitTermination()
+    assert tuples(warehouse.read("test.ratings")) == [("b1", 1, 1, 2.0)]
+    assert values(warehouse.read("test.error"), "error") == ["type mismatch: cool"] * 2
+
+
+def test_summed_table_counts_a_replayed_batch_once_across_compaction(spark, warehouse):
+    table = KeyedTable(warehouse, "d.t", "key STRING, n BIGINT", ["key"], summed=True, compact_every=2).create()
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        table.merge(frame(spark, [("a", 1)], table.schema), batch_id)
+    assert tuples(warehouse.read("d.t")) == [("a", 4)]
+
+
+def test_an_old_row_opens_only_the_days_next_to_it(spark):
+    (days,) = Days.of(frame(spark, [(at(days=-999),), (at(hours=5),), (None,)], "time TIMESTAMP"), "time")
+    today = int(at().timestamp()) // 86_400
+    assert sorted(day - today for day in days.widened(before=25 * MICROS_PER_HOUR)) == [-1001, -1000, -999, -2, -1, 0]
+    assert sorted(day - today for day in days.widened(after=1)) == [-999, -998, 0, 1]
+
+
 def test_reviews_and_closures_match_whichever_comes_first(warehouse, lines, topic, run):
     def flagged() -> list[tuple]:
         flag_reviews_after_closure(warehouse, lines.stream, topic.stream, run, "test.flagged").awaitTermination()
