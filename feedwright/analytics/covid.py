@@ -2,20 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import strict_json
 from feedwright.functions.text import folded, list_entries
-from feedwright.functions.times import written_day
+from feedwright.functions.times import MICROS_PER_DAY, closed_until, whole_units, written_day
 from feedwright.functions.values import flag, rating, says_something
 from feedwright.operators.current import once, once_by_id
+from feedwright.operators.ranking import NEWEST_MESSAGE, latest_per_key
 from feedwright.operators.stack import labelled, stacked
+from feedwright.scratch import snapshot
 from feedwright.sources.inline import inline_rows
 
 BEFORE = (date(2019, 3, 15), date(2019, 7, 31))
 DURING = (date(2020, 3, 15), date(2020, 7, 31))
 
+_NEVER = 2**62
+
 
 def _delivery(notices: DataFrame) -> DataFrame:
     """For each business with a notice, `delivers`: true if any notice says so, else false if any denies it."""
@@ -94,3 +98,67 @@ def review_impact(
         )
         .withColumn("volume_ratio", F.try_divide("reviews_during", "reviews_before"))
     )
+
+
+def daily_closures(notices: DataFrame, businesses: DataFrame) -> DataFrame:
+    """For each day with a notice and each `state`: the `businesses` heard from so far, and how many are `closed`.
+
+    A business is closed if its latest notice names a closure that outlasts the day. `newly_closed` and `reopened`
+    compare with the report day before. No business is expanded to all days: a notice yields one change on its own day
+    and at most one when its closure runs out, and the states' changes are summed up along the calendar.
+    """
+    dated = notices.where("business_id IS NOT NULL").select(
+        "business_id",
+        *NEWEST_MESSAGE,
+        whole_units("published_at", MICROS_PER_DAY).alias("day"),
+        (closed_until() - F.expr("INTERVAL 1 MICROSECOND")).alias("last_closed"),
+    )
+    daily = latest_per_key(dated, ["business_id", "day"], NEWEST_MESSAGE).select(
+        "business_id", "day", F.greatest("day", whole_units("last_closed", MICROS_PER_DAY)).alias("open_from")
+    )
+    daily = snapshot(daily)
+    calendar = F.lit(sorted(row.day for row in daily.select("day").distinct().collect())).cast("array<long>")
+
+    def first_report_day(day: str) -> Column:
+        return F.array_min(F.filter(calendar, lambda report_day: report_day >= F.col(day)))
+
+    # A business has one row a day, and a state one for each change day, so the calendar bounds both windows.
+    by_day = "OVER (PARTITION BY business_id ORDER BY day)"
+    spells = (
+        daily.join(once(businesses, "business_id", "state"), "business_id", "left")
+        .withColumn("runs_out", first_report_day("open_from"))
+        .selectExpr(
+            "*",
+            f"lag(day) {by_day} IS NULL AS is_first",
+            "open_from > day AS is_closed",
+            f"lag(coalesce(runs_out, {_NEVER})) {by_day} >= day AS was_closed",
+            f"coalesce(lead(day) {by_day}, {_NEVER}) AS next_day",
+        )
+        .fillna({"was_closed": False})
+    )
+    changes = spells.selectExpr(
+        "state",
+        """stack(2, day, is_first, is_closed AND NOT was_closed, was_closed AND NOT is_closed,
+            if(is_closed AND runs_out < next_day, runs_out, NULL), false, false, true) AS (day, joins, closes, opens)""",
+    )
+    by_state = "OVER (PARTITION BY state ORDER BY day)"
+    totals = (
+        changes.where("day IS NOT NULL")
+        .groupBy("state", "day")
+        .agg(*(F.count_if(change).alias(change) for change in ("joins", "closes", "opens")))
+        .selectExpr(
+            "*",
+            f"sum(joins) {by_state} AS businesses",
+            f"sum(closes - opens) {by_state} AS closed",
+            f"coalesce(lead(day) {by_state}, {_NEVER}) AS next_day",
+        )
+    )
+    in_force = F.filter(calendar, lambda report_day: (report_day >= F.col("day")) & (report_day < F.col("next_day")))
+    return totals.withColumn("reported", F.explode(in_force)).selectExpr(
+        "date_from_unix_date(int(reported)) AS report_day",
+        "state",
+        "businesses",
+        "closed",
+        "if(reported = day, closes, 0) AS newly_closed",
+        "if(reported = day, opens, 0) AS reopened",
+    )

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from feedwright.functions import strict_json
 from feedwright.functions.sql import identifier, identifiers, literal
-from feedwright.specs import NUMBER, TEXT, WHOLE_NUMBER, Field, RecordSpec
+from feedwright.specs import MISFIT, NUMBER, TEXT, WHOLE_NUMBER, Field, RecordSpec
 
 Fault = tuple[str, str]
 
@@ -89,16 +89,18 @@ def parse_records(decoded: DataFrame) -> DataFrame:
 
 def project_fields(parsed: DataFrame, spec: RecordSpec) -> DataFrame:
     """Add one text column for each field of `spec`, under the field's column name."""
-    columns = (f"_values[{index}] AS {identifier(column)}" for index, column in enumerate(spec.columns))
+    columns = (f"_values[{index}] AS {identifier(field.column)}" for index, field in enumerate(spec.fields))
     picked = parsed.selectExpr("*", f"{strict_json.members(spec.keys)} AS _values")
     return picked.selectExpr("* EXCEPT (_values)", *columns)
 
 
 def require_keys(projected: DataFrame, spec: RecordSpec) -> DataFrame:
     """Fault the records that lack a key of `spec`. A key that holds null is present."""
-    has_null = " OR ".join(f"{identifier(column)} IS NULL" for column in spec.columns)
-    first_absent = f"get(array_except(array({', '.join(map(literal, spec.keys))}), json_keys), 0)"
-    faults = ", ".join(f"{literal(field.key)}, {_as_struct(_missing_key(field))}" for field in spec.fields)
+    if not (needed := [field for field in spec.fields if not field.optional]):
+        return projected
+    has_null = " OR ".join(f"{identifier(field.column)} IS NULL" for field in needed)
+    first_absent = f"get(array_except(array({', '.join(literal(field.key) for field in needed)}), json_keys), 0)"
+    faults = ", ".join(f"{literal(field.key)}, {_as_struct(_missing_key(field))}" for field in needed)
     return _with_fault(projected, f"CASE WHEN {has_null} THEN map({faults})[{first_absent}] END")
 
 
@@ -121,15 +123,16 @@ def conform_rows(projected: DataFrame, spec: RecordSpec) -> DataFrame:
     """Give the projected columns their types, and fault null required fields and values that do not fit."""
     typed = {f"_typed_{position}": field for position, field in enumerate(spec.fields) if field.type != TEXT}
     nulls = [(f"{identifier(field.column)} IS NULL", _required_null(field)) for field in spec.fields if field.required]
-    misfits = [
-        (f"{name} IS NULL AND {identifier(field.column)} IS NOT NULL", _type_mismatch(field))
-        for name, field in typed.items()
-    ]
-    if not typed:
-        return _check(projected, nulls) if nulls else projected
+    misfits = {field: f"{name} IS NULL AND {identifier(field.column)} IS NOT NULL" for name, field in typed.items()}
+    rules = nulls + [(misfit, _type_mismatch(field)) for field, misfit in misfits.items() if not field.optional]
     converted = projected.selectExpr("*", *(f"{_if_it_fits(field)} AS {name}" for name, field in typed.items()))
+    checked = _check(converted, rules) if rules else converted
+    if spec.has_optional_fields:
+        tolerated = " OR ".join(["false", *(misfit for field, misfit in misfits.items() if field.optional)])
+        checked = checked.withColumn(MISFIT, F.expr(tolerated))
+    if not typed:
+        return checked
     replaced = identifiers([*typed, *(field.column for field in typed.values())])
-    checked = _check(converted, nulls + misfits)
     return checked.selectExpr(f"* EXCEPT ({replaced})", *(_typed(field, name) for name, field in typed.items()))
 
 

@@ -1,7 +1,11 @@
-"""Launch batch loads from a table of parameters."""
+"""Launch batch loads from a table of parameters, and undo them."""
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedwright.execution import side_by_side
 from feedwright.operators.records import classify
@@ -9,19 +13,26 @@ from feedwright.plans.load import DEFAULT_ERROR_TABLE, DEFAULT_TABLE, load_recor
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.files import list_landing, matches_glob, read_landing
 from feedwright.sources.inline import inline_rows
-from feedwright.specs import FILE_SPECS, UnclearTableName, route_by_table
+from feedwright.specs import ERROR_SCHEMA, FILE_SPECS, RecordSpec, UnclearTableName, route_by_table
 
 _OUTCOME_SCHEMA = """
     request_id BIGINT, target_table STRING, error_table STRING, record_type STRING, status STRING,
     files BIGINT, rows_added BIGINT, errors_added BIGINT"""
 
+_LEDGER_SCHEMA = "request_id BIGINT, table_name STRING"
+
+_logger = logging.getLogger(__name__)
 
-def run_requests(warehouse: Warehouse, requests: DataFrame, folder: str) -> DataFrame:
+
+def run_requests(warehouse: Warehouse, requests: DataFrame, folder: str, ledger: str | None = None) -> DataFrame:
     """Run one load for each request, in `request_id` order, and report how each ended.
 
     A request has an `input_path`, which is a glob over the paths under the landing `folder`, and may name a
     `target_table` and an `error_table`. It is "refused" if the table name is unclear, has "no_input" if no file
-    matches, and is "loaded" otherwise. Neither of the first two stops later requests.
+    matches, has "failed" if a table exists with other columns, and is "loaded" otherwise. None stops later requests.
+
+    With a `ledger` table the loads can be undone by `roll_back`. Their tables are then partitioned by `request_id`,
+    and a request whose id the ledger already has fails.
     """
     spark = warehouse.spark
     launches = sorted(requests.collect(), key=lambda request: request.request_id)
@@ -30,10 +41,36 @@ def run_requests(warehouse: Warehouse, requests: DataFrame, folder: str) -> Data
         spark,
         [lambda: _count_matches(list_landing(spark, folder), globs), lambda: _judged(read_landing(spark, folder))],
     )
-    outcomes = [_launch(warehouse, request, judged, files.get(request.input_path, 0)) for request in launches]
+    outcomes = [_launch(warehouse, request, judged, files.get(request.input_path, 0), ledger) for request in launches]
     return inline_rows(spark, outcomes, _OUTCOME_SCHEMA)
 
 
+def roll_back(warehouse: Warehouse, ledger: str, request_id: int) -> None:
+    """Take one request's rows and errors out of their tables, without reading or rewriting any others.
+
+    A request that is unknown, loaded nothing or is already undone changes nothing.
+    """
+    for table in _tables_of(warehouse, ledger, request_id):
+        if warehouse.exists(table):
+            warehouse.withdraw(table, "request_id", request_id)
+
+
+def _tables_of(warehouse: Warehouse, ledger: str, request_id: int) -> list[str]:
+    if not warehouse.exists(ledger):
+        return []
+    return [entry.table_name for entry in warehouse.read(ledger).where(F.col("request_id") == request_id).collect()]
+
+
+def _enter(warehouse: Warehouse, ledger: str, request_id: int, spec: RecordSpec, table: str, error_table: str) -> None:
+    """The entry comes before the load, so that a load which dies halfway can be undone too."""
+    if _tables_of(warehouse, ledger, request_id):
+        raise ValueError(f"request {request_id} has already run")
+    for name, schema in ((table, spec.schema), (error_table, ERROR_SCHEMA)):
+        warehouse.create(name, StructType(list(schema)).add("request_id", "long"), partition_by=["request_id"])
+    entries = inline_rows(warehouse.spark, [(request_id, table), (request_id, error_table)], _LEDGER_SCHEMA)
+    warehouse.append(entries.coalesce(1), ledger)
+
+
 def _count_matches(files: DataFrame, globs: set[str]) -> dict[str, int]:
     counts = files.agg(F.array(*(F.count_if(matches_glob(glob)) for glob in globs))).collect()[0][0]
     return dict(zip(globs, counts, strict=True))
@@ -44,7 +81,7 @@ def _judged(landing: DataFrame) -> dict[str, DataFrame]:
     return {spec.name: classify(landing, spec) for spec in FILE_SPECS}
 
 
-def _launch(warehouse: Warehouse, request: Row, judged: dict[str, DataFrame], files: int) -> tuple:
+def _launch(warehouse: Warehouse, request: Row, judged: dict[str, DataFrame], files: int, ledger: str | None) -> tuple:
     table = DEFAULT_TABLE if request.target_table is None else request.target_table
     error_table = DEFAULT_ERROR_TABLE if request.error_table is None else request.error_table
     asked = (request.request_id, table, error_table)
@@ -55,5 +92,12 @@ def _launch(warehouse: Warehouse, request: Row, judged: dict[str, DataFrame], fi
     if not files:
         return *asked, spec.name, "no_input", 0, 0, 0
     matching = judged[spec.name].where(matches_glob(request.input_path))
-    report = load_records(warehouse, matching, spec, table, error_table)
+    try:
+        if ledger:
+            _enter(warehouse, ledger, request.request_id, spec, table, error_table)
+        stamps = {"request_id": F.lit(request.request_id).cast("long")} if ledger else {}
+        report = load_records(warehouse, matching, spec, table, error_table, stamps)
+    except (AnalysisException, ValueError):
+        _logger.exception("request %d failed", request.request_id)
+        return *asked, spec.name, "failed", files, None, None
     return *asked, spec.name, "loaded", files, report.rows_added, report.errors_added

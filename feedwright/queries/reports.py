@@ -73,6 +73,12 @@ def covid_adoption_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return covid.adoption(_businesses(spark, data_dir), _notices(spark, data_dir))
 
 
+def covid_daily_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many businesses in each state are temporarily closed, newly closed and reopened."""
+    archive = Archive(spark, data_dir)
+    return covid.daily_closures(archive.accepted_messages(), archive.table("stored_businesses"))
+
+
 def covid_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews from mid-March to July 2020 against the year before, with and without delivery."""
     return covid.review_impact(_businesses(spark, data_dir), _notices(spark, data_dir), _reviews(spark, data_dir))

@@ -21,6 +21,7 @@ SCHEMAS = {
     "stored_businesses": BUSINESS.schema,
     "stored_covid": COVID.schema,
     "load_requests": "request_id BIGINT, input_path STRING, target_table STRING, error_table STRING",
+    "erasure_requests": "erasure_id BIGINT, user_id STRING",
 }
 
 # Parquet bytes that are worth a task of their own, and bytes per core from which the scan is wide enough by itself.

@@ -1,13 +1,15 @@
 """Record specs: which JSON keys a feed must carry and which typed columns they become."""
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 TEXT = StringType()
 WHOLE_NUMBER = LongType()
 NUMBER = DoubleType()
+MISFIT = "misfit"
 
 # The columns that validation itself puts beside a record's own.
 _WORKING_COLUMNS = ("line", "payload", "raw", "is_json", "json_keys", "json_values", "fault", "error_kind", "error")
@@ -23,12 +25,14 @@ class Field:
     """One JSON key. The key must always be present; `required` also forbids a null value.
 
     Unless `column` says otherwise, the value is stored under the key with underscores for its spaces.
+    An `optional` field rejects nothing: it is null if its key is absent or its value does not fit.
     """
 
     key: str
     type: DataType = TEXT
     required: bool = False
     column: str = ""
+    optional: bool = False
 
     def __post_init__(self) -> None:
         is_nested = isinstance(self.type, StructType) and self.type == nested(*self.type.names)
@@ -39,7 +43,10 @@ class Field:
 
 @dataclass(frozen=True)
 class RecordSpec:
-    """The fields of one kind of record. Their order is the column order and decides which fault is reported."""
+    """The fields of one kind of record. Their order is the column order and decides which fault is reported.
+
+    With optional fields a record also has the column `misfit`, which says whether a value of one did not fit.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -55,7 +62,7 @@ class RecordSpec:
 
     @property
     def columns(self) -> list[str]:
-        return [field.column for field in self.fields]
+        return self.schema.names
 
     @property
     def id_column(self) -> str:
@@ -64,7 +71,16 @@ class RecordSpec:
 
     @property
     def schema(self) -> StructType:
-        return StructType([StructField(field.column, field.type) for field in self.fields])
+        schema = StructType([StructField(field.column, field.type) for field in self.fields])
+        return schema.add(MISFIT, BooleanType()) if self.has_optional_fields else schema
+
+    @property
+    def has_optional_fields(self) -> bool:
+        return any(field.optional for field in self.fields)
+
+    def promoted(self, fields: Iterable[Field]) -> "RecordSpec":
+        """This spec with `fields` added as optional ones. It accepts exactly the same records."""
+        return replace(self, fields=(*self.fields, *(replace(field, optional=True, required=False) for field in fields)))
 
 
 # The keys, types and order of the three feeds, as their senders define them.

@@ -61,7 +61,12 @@ class OddTables:
                 (6, "*/*/*", "test.business_review", None),
                 (7, "*/*/* c+d%20.json", "", None),
                 (8, "*/_late/é=*", None, None),
+                (0, "review/*/*", "reviews", "test.other_error"),
+                (9, "review/*", "my-data.review", "my-project:Logs.errors"),
+                (10, "review/*", "t.Business_review", ""),
+                (11, "business/*", "t.business_Review", None),
             ],
+            "erasure_requests": list(enumerate(["u0", "u0", "u7", "U3", " u1", "", None, "nobody", "b0"])),
         }
 
     def _business_id(self) -> str:

@@ -5,14 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from feedwright.queries import audits, expected, loads, reports, steps, streams, tables
+from feedwright.queries import audits, expected, lifecycle, loads, reports, steps, streams, tables
 from tests.compare import assert_matches_statement
 from tests.odd_archive import OddTables, write_archive
 from tests.samples import AS_IF_LARGE
 
 QUERIES = {
     name: function
-    for module in (loads, streams, tables, audits, reports, steps)
+    for module in (loads, streams, tables, lifecycle, audits, reports, steps)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
 }
