@@ -30,6 +30,8 @@ _KIND_MARKS = scramble(np.arange(len(_STEM_BYTES) + 1, dtype=np.uint64))
 _CUE_PRECISION = 0.8
 _CUE_USES_PER_DOCUMENT = 4
 _FALSE_CUES = 0.01
+_FAINT = 0.02
+_CONCLUSIVE = 8.0
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -62,10 +64,13 @@ class Tokens:
         starts, ends = runs(in_word)
         lengths = ends - starts
         head, ending = packed_spans(lowered, starts, lengths), np.minimum(lengths, _ENDING_BYTES)
-        parts = [*(head & np.uint64(256**size - 1) for size in _STEM_BYTES), packed_spans(lowered, ends - ending, ending)]
-        features = [hashed_spans(lowered, starts, lengths), *(part ^ mark for part, mark in zip(parts, _KIND_MARKS))]
+        features = np.empty((len(_STEM_BYTES) + 2, len(starts)), np.uint64)
+        features[0], features[-1] = hashed_spans(lowered, starts, lengths), packed_spans(lowered, ends - ending, ending)
+        for row, size in enumerate(_STEM_BYTES, start=1):
+            features[row] = head & np.uint64(256**size - 1)
+        features[1:] ^= _KIND_MARKS[:, None]
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
-        return cls(data, bounds, starts, ends, owners, np.stack(features))
+        return cls(data, bounds, starts, ends, owners, features)
 
     @property
     def follows(self) -> np.ndarray:
@@ -98,6 +103,8 @@ class ToxicityModel:
     def from_tokens(cls, tokens: Tokens, toxic: np.ndarray, penalty: float = 0.3) -> "ToxicityModel":
         """Fit the field to one label for each token."""
         known = pd.Index(np.unique(tokens.features[:, toxic]))
+        if known.empty:
+            return cls(known, np.empty(0), -np.inf, 0.0)
         return cls(known, *fit_chain(*_occurrences(tokens, known), toxic, tokens.follows, penalty))
 
     def calibrated(self, tokens: Tokens, toxic_texts: np.ndarray, penalty: float = 1.0) -> "ToxicityModel":
@@ -150,29 +157,13 @@ def fit_toxicity_model(
 def label_tokens(tokens: Tokens, toxic_texts: np.ndarray) -> np.ndarray:
     """Derive a label for each token from the labels of the texts.
 
-    A use of a word counts once for each pair of neighbours, so copied texts and repeated lines add no evidence. A stem
-    does not count against a word that, itself or by a longer stem, stands in more clean texts than toxic ones.
+    The toxic texts in which no cue is found get a second search of their own, where the cues of a small language
+    stand out that were lost among those of the large ones.
     """
-    in_toxic, words = toxic_texts[tokens.owners], tokens.features[0]
-    contexts = scramble(scramble(np.roll(words, 1) + in_toxic) ^ np.roll(words, -1)) ^ words
-    fresh = ~pd.Series(contexts).duplicated().to_numpy()
-    labelled = np.zeros(len(words), bool)
-    if in_toxic.all() or not in_toxic.any():
-        return labelled
-    by_chance = in_toxic[fresh].mean()
-    refuted = np.zeros(len(words), bool)
-    for kind in (words, *tokens.features[-2:0:-1]):
-        cues, distinct = pd.factorize(kind)
-        first_in_text = ~pd.Series(cues * len(toxic_texts) + tokens.owners).duplicated().to_numpy()
-        toxic_uses, clean_uses, toxic_holders, clean_holders = (
-            np.bincount(cues[counted & side], minlength=len(distinct))
-            for counted in (fresh, first_in_text)
-            for side in (in_toxic, ~in_toxic)
-        )
-        toxic_uses = np.minimum(toxic_uses, _CUE_USES_PER_DOCUMENT * np.maximum(toxic_holders - 1, 0))
-        refuted |= (clean_holders > toxic_holders)[cues]
-        labelled |= _is_cue(toxic_uses, clean_uses, by_chance)[cues] & ~refuted
-    return labelled & in_toxic
+    in_toxic = toxic_texts[tokens.owners]
+    labelled = _cue_tokens(tokens, in_toxic, ~in_toxic)
+    unexplained = in_toxic & ~np.isin(tokens.owners, tokens.owners[labelled])
+    return (labelled | _cue_tokens(tokens, unexplained, ~in_toxic)) & in_toxic
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -207,6 +198,35 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return attach(docs, rejected, ["doc_id"], by=["text"], how="left_anti")
 
 
+def _cue_tokens(tokens: Tokens, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """The tokens whose word or stem sets the toxic ones apart from the clean ones.
+
+    A use of a word counts once for each pair of neighbours, so copied texts and repeated lines add no evidence. A stem
+    does not count against a word that, itself or by a longer stem, stands in more clean texts than toxic ones.
+    """
+    words = tokens.features[0]
+    cued, refuted = np.zeros((2, len(words)), bool)
+    if not in_toxic.any() or not in_clean.any():
+        return cued
+    fresh = _is_first(scramble(scramble(np.roll(words, 1) + in_clean) ^ np.roll(words, -1)) ^ words)
+    by_chance = (np.count_nonzero(fresh & in_toxic) + 1) / (np.count_nonzero(fresh & (in_toxic | in_clean)) + 2)
+    for kind in (words, *tokens.features[-2:0:-1]):
+        cues, distinct = pd.factorize(kind)
+        toxic_uses, clean_uses, toxic_holders, clean_holders = (
+            np.bincount(cues[counted & side], minlength=len(distinct))
+            for counted in (fresh, _is_first(cues * len(tokens.text_starts) + tokens.owners))
+            for side in (in_toxic, in_clean)
+        )
+        toxic_uses = np.minimum(toxic_uses, _CUE_USES_PER_DOCUMENT * np.maximum(toxic_holders - 1, 0))
+        refuted |= (clean_holders > toxic_holders)[cues]
+        cued |= _is_cue(toxic_uses, clean_uses, by_chance)[cues] & ~refuted
+    return cued
+
+
+def _is_first(values: np.ndarray) -> np.ndarray:
+    return ~pd.Index(values).duplicated()
+
+
 def _is_cue(toxic_uses: np.ndarray, clean_uses: np.ndarray, by_chance: float) -> np.ndarray:
     """Precise, and significant by a Chernoff bound among all candidates that are used as often."""
     uses = toxic_uses + clean_uses
@@ -217,11 +237,14 @@ def _is_cue(toxic_uses: np.ndarray, clean_uses: np.ndarray, by_chance: float) ->
 
 
 def _summaries(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
-    """For each text: the log odds that any token is toxic, how many are, its length if any is, and a constant."""
-    counts = tokens.counts
+    """For each text: the log odds that any token is toxic, how many are, its length if any is, and a constant.
+
+    Faint marginals are left out, since enough of them would add up against any long text.
+    """
+    counts, marginals = tokens.counts, marginals * (marginals > _FAINT)
     evidence = np.bincount(tokens.owners, -np.log1p(-np.minimum(marginals, 1 - 1e-9)), len(counts))
     expected, any_toxic = np.bincount(tokens.owners, marginals, len(counts)), -np.expm1(-evidence)
-    log_odds = np.log(np.expm1(np.clip(evidence, 0.02, 8)))
+    log_odds = np.log(np.expm1(np.clip(evidence, _FAINT, _CONCLUSIVE)))
     return np.column_stack([log_odds, np.log1p(expected), any_toxic * np.log1p(counts), np.ones(len(counts))])
 
 
@@ -231,9 +254,11 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 def _occurrences(tokens: Tokens, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a known feature, its token and its place in `known`."""
-    places = known.get_indexer(tokens.features.ravel())
-    found = np.flatnonzero(places >= 0)
-    return found % max(len(tokens.starts), 1), places[found]
+    holders, features = [], []
+    for places in map(known.get_indexer, tokens.features):
+        holders.append(np.flatnonzero(places >= 0))
+        features.append(places[holders[-1]])
+    return np.concatenate(holders), np.concatenate(features)
 
 
 def _spans(tokens: Tokens, marginals: np.ndarray, threshold: float) -> pa.ListArray:
