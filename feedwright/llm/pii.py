@@ -20,6 +20,8 @@ DOUBT = 0.2
 # Words which suggest that a number names a thing and not a person.
 DOUBTING_WORDS = ("build", "invoice", "isbn", "order", "release", "serial", "sku", "tracking", "version")
 
+_CARD_WORDS = ("card", "credit", "debit", "expires")
+_PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel")
 _SPANS = "array<struct<start: long, rank: int, end: long, kind: string, score: double>>"
 
 
@@ -74,7 +76,7 @@ def _is_issued_ssn(match: Column) -> Column:
 
 
 # Possessive repeats and look-behinds keep the search linear, and off the stack, on very long runs of one class.
-# The first five kinds stay above the default threshold in any context. The others need a supporting word.
+# Kinds that score 0.7 or more reach the default threshold in any context. The others need a supporting word.
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -85,13 +87,13 @@ RECOGNIZERS = (
         hint="@",
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_octets, 0.7, ("address", "client", "host", "ip")),
-    Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", _passes_luhn(14, 19), 0.8, ("card", "credit", "debit", "expires")),
+    Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", _passes_luhn(14, 19), 0.8, _CARD_WORDS),
     Recognizer(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda match: F.length(_digits(match)).between(10, 15),
         0.7,
-        ("call", "fax", "mobile", "phone", "tel"),
+        _PHONE_WORDS,
     ),
     Recognizer(
         "iban",
@@ -100,6 +102,18 @@ RECOGNIZERS = (
         0.8,
         ("account", "bank", "iban", "transfer"),
     ),
+    # A number that runs straight into another, such as a card and its expiry date, fails as a whole above.
+    Recognizer(
+        "joined_card",
+        r"[2-6](?<![0-9].)(?:[0-9]{14,15}|[0-9]{3}(?:[ -][0-9]{4}){3})(?=[ -][0-9])"
+        r"|[2-6](?<=[0-9][ -].)[0-9]{14,15}(?![0-9])",
+        _passes_luhn(15, 16),
+        0.7,
+        _CARD_WORDS,
+    ),
+    Recognizer(
+        "joined_phone", r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?=[ ().-]++[0-9])", F.isnotnull, 0.7, _PHONE_WORDS
+    ),
     Recognizer(
         "ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_issued_ssn, 0.4, ("social security", "ssn")
     ),
@@ -109,7 +123,7 @@ RECOGNIZERS = (
         r"[(0-9](?<![\w+.(-].|[0-9] .)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])",
         lambda match: F.length(_digits(match)).between(9, 12),
         0.3,
-        ("call", "fax", "mobile", "phone", "tel"),
+        _PHONE_WORDS,
     ),
 )
 

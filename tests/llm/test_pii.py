@@ -62,6 +62,8 @@ def test_checksums_confirm_and_context_adjusts(spark):
         "routing 123456789": [],
         "call (555) 010-9999": [("local_phone", 0.6)],
         "call +1 (555) 010-9999": [("phone", 1.0)],
+        "4111 1111 1111 1111 12/30": [("joined_card", 0.7)],
+        "+1 (555) 010-9999 4111111111111111": [("joined_phone", 0.7), ("joined_card", 0.7)],
         "version 1.2.3.4": [("ip", 0.5)],
         "1.2.3.4 was the client": [("ip", 1.0)],
         "7" * 200_000 + " " + "a" * 200_000 + " a" + ".b" * 50_000 + " z@y" + ".x" * 50_000: [("email", 0.8)],
