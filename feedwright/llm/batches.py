@@ -67,7 +67,8 @@ def hashed_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     hashes = scramble(scramble(lengths.astype(np.uint64)) ^ packed_spans(data, starts, lengths))
     longer = np.flatnonzero(lengths > 8)
     for skipped in range(8, _LONG_SPAN, 8):
-        hashes[longer] = scramble(hashes[longer] ^ packed_spans(data, starts[longer] + skipped, lengths[longer] - skipped))
+        further = packed_spans(data, starts[longer] + skipped, lengths[longer] - skipped)
+        hashes[longer] = scramble(hashes[longer] ^ further)
         longer = longer[lengths[longer] > skipped + 8]
     for span in longer:
         hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])

@@ -54,7 +54,8 @@ def fit_chain(
             return np.inf, point
         posterior = forward_backward(scores, point[-1], follows)
         excess = posterior.tagged - tagged
-        slope = np.append(np.bincount(features, excess[tokens], count), [excess.sum(), posterior.tagged_pairs - seen_pairs])
+        by_feature = np.bincount(features, excess[tokens], count)
+        slope = np.append(by_feature, [excess.sum(), posterior.tagged_pairs - seen_pairs])
         value = posterior.log_partition - scores[tagged].sum() - point[-1] * seen_pairs
         return value + (penalties * point) @ point / 2, (slope + penalties * point) * units
 

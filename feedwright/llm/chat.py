@@ -22,7 +22,7 @@ UNESCAPED, CONTROLS_ESCAPED, FULLY_ESCAPED = range(3)
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The control strings: `marks` holds (role, open, close), and `other` frames the name and text of any other role."""
+    """The control strings: `marks` holds (role, open, close), and `other` frames any other role's name and text."""
 
     begin: str = "<s>"
     marks: tuple[tuple[str, str, str], ...] = (
@@ -82,7 +82,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
 
 def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """`conv_id`, `turn` and `role` of each row, with its `rendered` text at the lowest `escape_level` that parses back."""
+    """Each row's `conv_id`, `turn` and `role`, and its text `rendered` at the lowest faithful `escape_level`."""
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     source = F.array(F.struct(role.alias("role"), text.alias("text")))
 
@@ -113,7 +113,9 @@ def loss_texts(formatted: Column, loss_spans: Column, template: ChatTemplate = C
 def _render(role: Column, text: Column, level: int, template: ChatTemplate) -> Column:
     def frame(body: Column) -> Column:
         opening, separator, closing = map(F.lit, template.other)
-        known = [F.when(role == name, F.concat(F.lit(left), body, F.lit(right))) for name, left, right in template.marks]
+        known = [
+            F.when(role == name, F.concat(F.lit(left), body, F.lit(right))) for name, left, right in template.marks
+        ]
         return F.coalesce(*known, F.concat(opening, template.escape(role, level), separator, body, closing))
 
     return bind(template.escape(text, level), frame)

@@ -99,7 +99,8 @@ def _join_families(members: DataFrame, ratio: Fraction, chunk_shingles: int) ->
     cost, private = ratio.denominator + ratio.numerator, F.col("size") - F.size("shared")
     allowance = (ratio.denominator - ratio.numerator) * F.col("size") - cost * private
     members = members.withColumn("allowance", allowance)
-    loads = members.groupBy("family").agg(F.count("*").alias("sets"), F.sum(F.col("size") + _SET_OVERHEAD).alias("load"))
+    load = F.sum(F.col("size") + _SET_OVERHEAD)
+    loads = members.groupBy("family").agg(F.count("*").alias("sets"), load.alias("load"))
     large = snapshot(loads.where(F.col("load") > chunk_shingles).drop("load"))
     if large.isEmpty():
         return _join_whole(members, cost)
@@ -115,11 +116,11 @@ def _join_whole(members: DataFrame, cost: int) -> DataFrame:
 
 def _relative_to_core(members: DataFrame) -> DataFrame:
     """A core is shorter than twice the family's mean set, so it fits in a row."""
-    holders = members.select("family", "sets", F.explode("shared").alias("shingle")).groupBy("family", "sets", "shingle")
+    holders = members.withColumn("shingle", F.explode("shared")).groupBy("family", "sets", "shingle")
     cores = holders.count().where("2 * count > sets").groupBy("family").agg(F.collect_list("shingle").alias("core"))
     difference = F.concat(F.array_except("shared", "core"), F.array_except("core", "shared"))
-    rewritten = attach(members, cores, ["family"], by=["fingerprint"]).withColumn("shared", F.coalesce(difference, "shared"))
-    return snapshot(rewritten.select(*_MEMBER))
+    with_core = attach(members, cores, ["family"], by=["fingerprint"])
+    return snapshot(with_core.withColumn("shared", F.coalesce(difference, "shared")).select(*_MEMBER))
 
 
 def _join_in_tiles(members: DataFrame, cost: int, chunk_shingles: int) -> DataFrame:

@@ -62,7 +62,7 @@ class KMeansTree:
         return leaves
 
     def best_bins(self, point: np.ndarray) -> Iterator[int]:
-        """All leaves, best first: descend to the nearest, queue the branches passed over, go on from the nearest one."""
+        """All leaves, best first: descend to the nearest, queue the branches passed over, resume at the nearest."""
         queue, queued = [(0.0, 0, self.root)], 0
         while queue:
             node = heapq.heappop(queue)[-1]

@@ -25,6 +25,7 @@ WINDOW = 64
 EXCERPT_BYTES = 2048
 MAX_LANGUAGES = 1000
 
+_PREDICTIONS = "doc_id long, lang_pred string, score double, probabilities array<double>"
 _TRAINING_BATCH = 64
 _LEARNING_RATE = 0.04
 _WINDOWS_AT_ONCE = 512
@@ -89,11 +90,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "doc_id": batch["doc_id"].cast(pa.int64()),
                     "lang_pred": names.take(best),
                     "score": pooled.max(axis=1, initial=0),
-                    "probabilities": pa.ListArray.from_arrays(np.arange(len(batch) + 1) * pooled.shape[1], pooled.ravel()),
+                    "probabilities": pa.array(list(pooled), pa.list_(pa.float64())),
                 }
             )
 
-    return texts_of(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double, probabilities array<double>")
+    return texts_of(docs).mapInArrow(identify, _PREDICTIONS)
 
 
 def _sample(docs: DataFrame, max_documents: int, seed: int) -> pa.Table:
@@ -126,6 +127,6 @@ def _pooled(texts: pa.Array, network: ByteGru) -> np.ndarray:
     starts = np.repeat(bounds[:-1], counts) + WINDOW * ranges(np.zeros_like(counts), counts)
     ends = np.repeat(bounds[1:] - 1, counts)
     groups = (slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, len(starts), _WINDOWS_AT_ONCE))
-    by_window = np.concatenate([network.label(_windows(data, starts[some], ends[some])).sum(axis=0).T for some in groups])
-    by_text = np.add.reduceat(by_window, bounds_of(counts)[:-1], dtype=np.float64)
+    by_window = [network.label(_windows(data, starts[some], ends[some])).sum(axis=0).T for some in groups]
+    by_text = np.add.reduceat(np.concatenate(by_window), bounds_of(counts)[:-1], dtype=np.float64)
     return by_text / by_text.sum(axis=1, keepdims=True)

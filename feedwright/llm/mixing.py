@@ -48,7 +48,8 @@ def plan_mix(
     rows = spread(docs.select("doc_id", "source", "text"))
     sizes = snapshot(rows.groupBy("doc_id", "source").agg(F.sum(words).alias("size")))
     sources = _with_targets(_weighted_sources(sizes, weights), share, max_copies)
-    sources = sources.select(F.struct("source").alias("key"), "source_size", "target", F.ceil(F.col("n_docs") / fan_in).alias("leaves"))
+    leaves = F.ceil(F.col("n_docs") / fan_in)
+    sources = sources.select(F.struct("source").alias("key"), "source_size", "target", leaves.alias("leaves"))
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     lot = F.xxhash64("doc_id", F.lit(seed))
@@ -62,8 +63,8 @@ def plan_mix(
     )
     rounded = _reduce(undecided, sources.agg(F.max("leaves")).first()[0] or 1, fan_in, seed)
     copies = F.col("sure_copies") + (2 * F.col("mass") > F.col("capacity")).cast("long")
-    taken = copies * F.col("size")
-    return rounded.select("doc_id", "size", "source_size", "target", taken.alias("taken"), copies.alias("copies"), "source")
+    counted = rounded.withColumns({"taken": copies * F.col("size"), "copies": copies})
+    return counted.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:

@@ -132,7 +132,8 @@ def search(
     routed = queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cell long, leaves array<long>")
     visitors = routed.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
     cell = F.lit(first_cells)[F.col("leaf")] + F.pmod(F.xxhash64("vec_id"), F.lit(cell_counts)[F.col("leaf")])
-    residents = index.rows.select("*", cell.alias("cell"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    residents = index.rows.select("*", cell.alias("cell"), every_block.alias("block"))
     met = visitors.groupBy("cell", "block").cogroup(residents.groupBy("cell", "block"))
     return _ranked(met.applyInArrow(search_cell, _MATCHES), count).select("query_id", "rank", "vec_id", "score")
 

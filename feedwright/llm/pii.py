@@ -112,7 +112,11 @@ RECOGNIZERS = (
         _CARD_WORDS,
     ),
     Recognizer(
-        "joined_phone", r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?=[ ().-]++[0-9])", F.isnotnull, 0.7, _PHONE_WORDS
+        "joined_phone",
+        r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?=[ ().-]++[0-9])",
+        F.isnotnull,
+        0.7,
+        _PHONE_WORDS,
     ),
     Recognizer(
         "ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_issued_ssn, 0.4, ("social security", "ssn")

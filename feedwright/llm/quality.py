@@ -23,7 +23,7 @@ MAX_LANGUAGES = 1000
 
 _PLAIN_LETTER = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 _FUNCTION_WORD = rf"(?:^|\s)({_PLAIN_LETTER}{{1,5}}+)(?!\S)"
-_REFERENCES = "array<struct<lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>>"
+_REFERENCE = "struct<lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>"
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def learn_references(docs: DataFrame, common_words: int = 20) -> list[LanguageRe
     `MAX_LANGUAGES` values of `lang` are refused, which bounds what is gathered here and sent to the tasks.
     """
     docs = spread(docs.select("lang", "text")).where(F.col("text").rlike(WORD))
-    counted = docs.select("lang", _class_counts(F.col("text")).alias("counts"), F.length("text").alias("length"), "text")
+    counted = docs.withColumns({"counts": _class_counts(F.col("text")), "length": F.length("text")})
     # Rounded shares take few values, so the exact median has a small state.
     medians = [F.median(F.round(F.col("counts")[i] / F.col("length"), 3)) for i in range(len(RARE_CLASSES) + 3)]
     classes = counted.groupBy("lang").agg(
@@ -147,7 +147,8 @@ def _repeated_words(words: Column) -> Column:
     def with_equal_neighbour(items: Column, key) -> Column:
         def among(ordered: Column) -> Column:
             return F.filter(
-                ordered, lambda item, i: (key(item) == key(F.get(ordered, i + 1))) | (key(item) == key(F.get(ordered, i - 1)))
+                ordered,
+                lambda item, i: (key(item) == key(F.get(ordered, i + 1))) | (key(item) == key(F.get(ordered, i - 1))),
             )
 
         return bind(F.sort_array(items), among)
@@ -221,5 +222,5 @@ def _best_fit(text: Column, words: Column, references: Sequence[LanguageReferenc
         _class_counts(text).alias("classes"),
         bind(F.filter(words, lambda word: word.isin(vocabulary)), shares_by_word).alias("words"),
     )
-    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
+    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), f"array<{_REFERENCE}>")
     return bind(histograms, lambda own: F.array_min(F.transform(known, lambda reference: fit(own, reference))))

@@ -30,7 +30,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return pii.find_personal_data(read_table(spark, folder, "documents")).select(
         "doc_id",
@@ -72,7 +73,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC archives, repeated payloads as revisits, and report what is read back."""
     archives = new_folder(spark, "warc")
     warc.write_warc(read_table(spark, folder, "pages"), archives)
-    return warc.read_warc(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = warc.read_warc(spark, archives)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:

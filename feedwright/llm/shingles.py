@@ -64,7 +64,8 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
         bounds = bounds_of([len(shingles) for shingles in sets])
         block, seen, described = rows["block"][0].as_py(), set(), []
         for doc_id, shingles, (start, end) in zip(rows["doc_id"].to_pylist(), sets, pairwise(bounds)):
-            described.append({"doc_id": doc_id, "block": block} | _describe(shingles, levels[start:end], threshold, seen))
+            own = _describe(shingles, levels[start:end], threshold, seen)
+            described.append({"doc_id": doc_id, "block": block, **own})
         return pa.Table.from_pylist(described, _SETS)
 
     answers = dealt.applyInArrow(count, _PARCELS).groupBy("shard").applyInArrow(_answer, _PARCELS)
@@ -90,7 +91,8 @@ def shingle_sets(rows: pa.Table, width: int) -> Iterator[np.ndarray]:
 def _counters(sets: list[np.ndarray], shards: int) -> np.ndarray:
     """Each shingle's counter: its shard, followed by `_COUNTER_BITS` for its slot there."""
     hashes = np.concatenate(sets)
-    return ((hashes >> 32) * np.uint64(shards) >> 32 << _COUNTER_BITS | hashes & (1 << _COUNTER_BITS) - 1).view(np.int64)
+    shard, slot = ((hashes >> 32) * np.uint64(shards)) >> 32, hashes & ((1 << _COUNTER_BITS) - 1)
+    return ((shard << _COUNTER_BITS) | slot).view(np.int64)
 
 
 def _answer(requests: pa.Table) -> pa.Table:

@@ -141,14 +141,18 @@ def fit_toxicity_model(
     texts = docs.select(F.xxhash64("doc_id", "text").alias("lot"), "doc_id", "text").dropna()
     sized = texts.select("lot", "doc_id", F.octet_length("text").alias("size")).join(verdicts, "doc_id").distinct()
     shares = {True: 0.25, False: 0.75}
-    drawn = [sized.where(F.col("toxic") == toxic).orderBy("lot").limit(int(max_documents * shares[toxic])) for toxic in shares]
+    drawn = [
+        sized.where(F.col("toxic") == toxic).orderBy("lot").limit(int(max_documents * share))
+        for toxic, share in shares.items()
+    ]
 
     room, chosen = {toxic: max_bytes * share for toxic, share in shares.items()}, {}
     for row in sorted(drawn[0].union(drawn[1]).collect(), key=lambda row: row.lot):
         if row.size <= room[row.toxic]:
             room[row.toxic] -= row.size
             chosen[row.lot] = row.toxic
-    sample = texts.where(f"lot IN ({', '.join(f'{lot}L' for lot in chosen) or 'NULL'})").distinct().toArrow().sort_by("lot")
+    lots = ", ".join(f"{lot}L" for lot in chosen) or "NULL"
+    sample = texts.where(f"lot IN ({lots})").distinct().toArrow().sort_by("lot")
     tokens = Tokens.of(sample["text"].combine_chunks())
     toxic_texts = np.array([chosen[lot] for lot in sample["lot"].to_pylist()], bool)
     return ToxicityModel.from_tokens(tokens, label_tokens(tokens, toxic_texts)).calibrated(tokens, toxic_texts)

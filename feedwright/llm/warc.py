@@ -66,7 +66,7 @@ def write_warc(
     location, date = target.absolute_path(), f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for first in range(0, len(batch), 256) for row in batch.slice(first, 256).to_pylist())
+        rows = (row for batch in batches for some in pa.table(batch).to_batches(256) for row in some.to_pylist())
         if (first_row := next(rows, None)) is None:
             return
         system, path = _locate(location)

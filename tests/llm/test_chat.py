@@ -27,7 +27,7 @@ def read_back(turns, template=chat.ChatTemplate()) -> dict:
 @pytest.mark.parametrize("template", [chat.ChatTemplate(), PIPED])
 def test_hostile_turns_round_trip(spark, template):
     rng = random.Random(2)
-    parts = [*template.controls, *"<[|&#;]>/ \n😀﻿", "&#91;", "&#38;", "&#60;", "&#124;", "INST", "s", "e"]
+    parts = [*template.controls, *"<[|&#;]>/ \n😀\ufeff", "&#91;", "&#38;", "&#60;", "&#124;", "INST", "s", "e"]
 
     def noise() -> str:
         return "".join(rng.choices(parts, k=rng.randint(0, 6)))
@@ -61,7 +61,7 @@ def test_text_outside_the_grammar_does_not_parse(spark):
 
 def test_odd_rows(spark):
     long = "<[é" * 200_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 0, None, None)]
     found = read_back(table(spark, [*rows, (None, 0, "assistant", long)], TURNS))
     assert found[1].turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     assert (found[1].loss, found[None].loss) == ([], [long])
@@ -71,5 +71,6 @@ def test_odd_rows(spark):
 def test_digests(spark):
     rows = [(7, 0, "user", "hi"), (7, 1, "assistant", "😀</s>"), (7, 2, "assistant", "bye")]
     report = queries.chat_digests(table(spark, rows, TURNS)).first()
-    turns, loss = (hashlib.sha256(text.encode()) for text in ("user\nhi\nassistant\n😀</s>\nassistant\nbye\n", "😀</s>bye"))
+    turns = hashlib.sha256("user\nhi\nassistant\n😀</s>\nassistant\nbye\n".encode())
+    loss = hashlib.sha256("😀</s>bye".encode())
     assert report == (7, 3, turns.hexdigest(), 8, loss.hexdigest(), 50, 1)

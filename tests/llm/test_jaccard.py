@@ -2,7 +2,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from feedwright.llm import frames, jaccard, queries
 from feedwright.llm.prefix_tree import PrefixTree, Probes
@@ -14,10 +13,12 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
     for _, text in rows:
         found = words((text or "").encode().lower().decode())
         sets.append({tuple(found[start : start + width]) for start in range(max(len(found) - width + 1, bool(found)))})
-    partners = [
-        [other for other, theirs in enumerate(sets) if other != own and ours and 100 * (both := len(ours & theirs)) >= percent * (len(ours) + len(theirs) - both)]
-        for own, ours in enumerate(sets)
-    ]
+
+    def linked(ours: set, theirs: set) -> bool:
+        both = len(ours & theirs)
+        return ours is not theirs and both > 0 and 100 * both >= percent * (len(ours) + len(theirs) - both)
+
+    partners = [[other for other, theirs in enumerate(sets) if linked(ours, theirs)] for ours in sets]
     result = Counter()
     for own, (doc_id, _) in enumerate(rows):
         reached, frontier = set(), {own}
@@ -43,12 +44,13 @@ def awkward_corpus() -> list[tuple]:
     tight, loose, passage, chain = prose(rng, 150), prose(rng, 100), prose(rng, 60), [prose(rng, 80)]
     for _ in range(40):
         chain.append(edited(chain[-1], 1))
-    texts = [edited(tight, rng.randint(0, 2)) for _ in range(120)] + [edited(loose, rng.randint(0, 5)) for _ in range(80)]
+    texts = [edited(tight, rng.randint(0, 2)) for _ in range(120)]
+    texts += [edited(loose, rng.randint(0, 5)) for _ in range(80)]
     texts += [f"{passage} {prose(rng, rng.randint(0, 30))}" for _ in range(50)] + chain + [prose(rng, 30)] * 30
     texts += [prose(rng, rng.randint(1, 8), "a") for _ in range(60)] + [prose(rng, 40) for _ in range(30)]
     counted, long = [f"w{number}" for number in range(14)], prose(rng, 20_000)
     texts += [" ".join(counted[:length]) for length in (11, 12, 14)] + [long, edited(long, 50)]
-    texts += [None, None, "", " \n", "A b", "a\tB", "É", "é", "a b", "x" * 99 + "a", "x" * 99 + "b", "a\0", "a\0\0"]
+    texts += [None, None, "", " \n", "A b", "a\tB", "É", "é", "a\u00a0b", "x" * 99 + "a", "x" * 99 + "b", "a\0", "a\0\0"]
     rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts))
     return [*rows, rows[0], (None, tight), (None, "only null ids"), (None, "only null ids")]
 

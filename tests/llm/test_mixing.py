@@ -48,7 +48,7 @@ def test_trades_keep_the_sum_and_each_expectation():
 
 def test_deep_tree_over_odd_rows_and_a_hot_source(spark, monkeypatch, as_on_a_cluster):
     rng = random.Random(11)
-    sources = ["hot"] * 8 + ["B", "a", "￿", "😀", "", None]
+    sources = ["hot"] * 8 + ["B", "a", "\uffff", "😀", "", None]
     rows = [(number, "w " * rng.randint(1, 30), rng.choice(sources)) for number in range(300)]
     rows += [rows[0], (None, "no id", "a"), (300, None, "void"), (301, "", "a"), (302, "one", "tiny")]
     rows += [(303, "w " * 50_000, "long")]

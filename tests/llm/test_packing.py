@@ -26,7 +26,7 @@ def plain_ids(texts: list[str | None], name: str = queries.VOCABULARY) -> list[l
 @pytest.mark.parametrize(("name", "by_word"), [(queries.VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_encoder_gives_the_ids_of_the_tokenizer(name, by_word):
     rng = random.Random(7)
-    parts = [*map(chr, range(256)), *"   \n'''ΣİẞḰ̸ 😀語", "'s", "'ll", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = [*map(chr, range(256)), *"   \n'''ΣİẞK\u0301\u0338\u2003😀語", "'s", "'ll", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
     texts += ["".join(rng.choices("aSté' .,!", k=rng.randint(0, 12))) for _ in range(5000)]
     encoder = Encoder(Path(vocabulary(name)).read_text())
@@ -61,7 +61,8 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark):
         for piece in sequence.pieces:
             assert piece.offset == filled and piece.start % 24 == 0
             filled += piece.length
-            found.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(ids[piece.offset : filled], piece.start))
+            placed = enumerate(ids[piece.offset : filled], piece.start)
+            found.update((piece.doc_id, piece.doc_tokens, place, token) for place, token in placed)
         assert filled == sequence.n_tokens <= 24
         assert ids[filled:] == ([] if filled in (1, 2, 4, 8, 16) else [9] * (24 - filled))
     assert found == expected

@@ -41,7 +41,7 @@ def spans_of(spark, texts: list[str | None]) -> list[list]:
 def test_base_kinds_match_plain_regular_expressions(spark):
     rng = random.Random(1)
     parts = [
-        *"@.+-_ ()\n😀é﻿", "a", "b.c", "0", "00", "1.", "255", "256", "300.", "0000000000000000000007", "10.0.0.1",
+        *"@.+-_ ()\n😀é\ufeff", "a", "b.c", "0", "00", "1.", "255", "256", "300.", "0000000000000000000007", "10.0.0.1",
         "x@y.org", "4111111111111111", "4111 1111-1111 1111", "+1 (555) 010-9999", "+44",
     ]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(1500)]
@@ -76,7 +76,7 @@ def test_masking_keeps_all_else_and_handles_odd_rows(spark):
     cases = [
         (1, None, None),
         (2, "", ""),
-        (None, "﻿😀 a@b.co﻿ é 1.2.3.4", "﻿😀 [EMAIL]﻿ é [IP]"),
+        (None, "\ufeff😀 a@b.co\ufeff é 1.2.3.4", "\ufeff😀 [EMAIL]\ufeff é [IP]"),
         (3, "1.2.3.4@b.co!", "[EMAIL]!"),
         (3, "1.2.3.4@b.co!", "[EMAIL]!"),
         (4, "nothing in 2020", "nothing in 2020"),

@@ -24,12 +24,13 @@ def plain_counts(text: str | None) -> tuple:
 
 def plain_distance(left, right) -> float:
     left, right = np.array(left) / sum(left), np.array(right) / sum(right)
-    return np.sqrt(sum(side[side > 0] @ np.log2(2 * side[side > 0] / (left + right)[side > 0]) for side in (left, right)) / 2)
+    halves = [side[side > 0] @ np.log2(2 * side[side > 0] / (left + right)[side > 0]) for side in (left, right)]
+    return np.sqrt(np.mean(halves))
 
 
 def test_counts_match_brute_force_on_odd_rows(spark):
     rng = random.Random(3)
-    texts = ["".join(rng.choices([*"ab#😀  ", *"    \n\n\r\t\v"], k=rng.randint(0, 200))) for _ in range(400)]
+    texts = ["".join(rng.choices([*"ab#😀\u00a0\u2028", *"    \n\n\r\t\v"], k=rng.randint(0, 200))) for _ in range(400)]
     texts += [None, "", " \n ", "a a a", "a a a a", prose(rng, 80_000)]
     rows = [(number, text, rng.choice(["x", None])) for number, text in enumerate(texts)]
     rows += [rows[0], (None, "no id", None)]
@@ -43,7 +44,8 @@ def test_distances_and_the_length_guard(spark):
     reference = quality.LanguageReference("x", [0.8, 0.2, 0, 0, 0, 0, 0, 0], ["of", "the"], [0.1, 0.2])
     short = "of É 12 ... ! #€ "
     rules = quality.QualityRules(min_words=1, max_repeat_percent=100)
-    brief, lengthy = sorted(quality.assess_quality(table(spark, [(1, short), (2, short * 50)]), [reference], rules).collect())
+    docs = table(spark, [(1, short), (2, short * 50)])
+    brief, lengthy = sorted(quality.assess_quality(docs, [reference], rules).collect())
     assert brief.class_distance == pytest.approx(plain_distance([2, 6, 1, 2, 3, 1, 1, 1], reference.class_shares))
     assert brief.word_distance == pytest.approx(plain_distance([1, 0, 5], [0.1, 0.2, 0.7]))
     assert brief.kept and not lengthy.kept

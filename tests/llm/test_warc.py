@@ -67,7 +67,8 @@ def test_odd_pages_round_trip(spark, tmp_path, monkeypatch, broadcast_bytes):
     folder = str(tmp_path / "web 100%")
     assert warc.write_warc(table(spark, [case[:3] for case in cases], PAGES), folder) == len(cases)
     records = warc.read_warc(spark, folder, split_bytes=40_000).collect()
-    assert Counter((row.page_id, row.refers_to, row.payload_digest, row.payload_bytes, row.payload) for row in records) == Counter(
+    found = [(row.page_id, row.refers_to, row.payload_digest, row.payload_bytes, row.payload) for row in records]
+    assert Counter(found) == Counter(
         (page_id, original, digest(html), len((html or "").encode()), None if original else (html or "").encode())
         for page_id, _, html, original in cases
     )
@@ -84,5 +85,6 @@ def test_small_payloads_and_empty_tables(spark, tmp_path, rows):
 
 
 def test_report_over_the_corpus(spark, data_root):
-    expected = [(page["page_id"], len(page["html"].encode()), digest(page["html"])) for page in stored(data_root, "pages")]
-    assert sorted(row[:3] for row in queries.archived_pages(spark, f"{data_root}/sf0.001").collect()) == sorted(expected)
+    pages, report = stored(data_root, "pages"), queries.archived_pages(spark, f"{data_root}/sf0.001").collect()
+    expected = [(page["page_id"], len(page["html"].encode()), digest(page["html"])) for page in pages]
+    assert sorted(row[:3] for row in report) == sorted(expected)
