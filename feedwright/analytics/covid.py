@@ -139,7 +139,8 @@ def daily_closures(notices: DataFrame, businesses: DataFrame) -> DataFrame:
     changes = spells.selectExpr(
         "state",
         """stack(2, day, is_first, is_closed AND NOT was_closed, was_closed AND NOT is_closed,
-            if(is_closed AND runs_out < next_day, runs_out, NULL), false, false, true) AS (day, joins, closes, opens)""",
+            if(is_closed AND runs_out < next_day, runs_out, NULL), false, false, true)
+            AS (day, joins, closes, opens)""",
     )
     by_state = "OVER (PARTITION BY state ORDER BY day)"
     totals = (

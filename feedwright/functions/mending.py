@@ -28,7 +28,8 @@ _STRICT_TOKEN = f"""CASE
 # once a comma follows, since it may have lost digits.
 _OBJECTS = f"""aggregate(
     transform(tokens, (token, place) -> struct(token AS text, place + 1 AS place)),
-    struct(0 AS depth, 0 AS first, 0 AS whole, CAST(array() AS ARRAY<STRUCT<first: INT, last: INT, cut: BOOLEAN>>) AS found),
+    struct(0 AS depth, 0 AS first, 0 AS whole,
+        CAST(array() AS ARRAY<STRUCT<first: INT, last: INT, cut: BOOLEAN>>) AS found),
     (so_far, token) -> struct(
         CASE WHEN token.text = '{{' OR token.text = '[' AND so_far.depth > 0 THEN so_far.depth + 1
             WHEN token.text IN ('}}', ']') THEN greatest(so_far.depth - 1, 0)
@@ -62,9 +63,10 @@ def mended_objects(lines: DataFrame, keys: list[str]) -> DataFrame:
     """
     others = [column for column in lines.columns if column != "line"]
     unquoted = f"""coalesce(
-        get(from_json(concat('[', text, ']'), {_LENIENT}), 0), get(from_json(concat('[', text, '"]'), {_LENIENT}), 0))"""
+        get(from_json(concat('[', text, ']'), {_LENIENT}), 0),
+        get(from_json(concat('[', text, '"]'), {_LENIENT}), 0))"""
     steps = {
-        "trimmed": f"btrim(make_valid_utf8(line), {literal('﻿ \t\r')})",
+        "trimmed": f"btrim(make_valid_utf8(line), {literal('\ufeff \t\r')})",
         # Each encoding doubles the escapes, so no text holds more than 32 layers.
         "decoded": f"""aggregate(sequence(1, 32), trimmed,
             (text, layer) -> if(startswith(text, '"'), coalesce(trim({unquoted}), ''), text))""",
@@ -86,7 +88,8 @@ def mended_objects(lines: DataFrame, keys: list[str]) -> DataFrame:
     lost_keys = f"array_except(array({', '.join(map(literal, keys))}), own_keys)"
     nulls = f"array_join(transform({lost_keys}, key -> concat(',', btrim(to_json(array(key)), '[]'), ':null')), '')"
     readable = "size(own_keys) >= int(object.cut)"
-    return pieces.selectExpr("*", "json_object_keys(concat(object.text, if(object.cut, '}', ''))) AS own_keys").selectExpr(
+    own_keys = "json_object_keys(concat(object.text, if(object.cut, '}', ''))) AS own_keys"
+    return pieces.selectExpr("*", own_keys).selectExpr(
         *others,
         "coalesce(index, 0) + 1 AS piece",
         f"CASE WHEN {readable} THEN if(object.cut, 'cut_short', repair) END AS repair",

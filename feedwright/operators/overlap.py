@@ -27,6 +27,7 @@ ship_with_tasks(__name__)
 TILE = 256
 
 _BEST_FIRST = "shared DESC, other"
+_MASK_PARTNERS = "mask ARRAY<BIGINT>, other STRING, shared BIGINT"
 # What one more bit adds to a shuffled membership and to a counted pair, in the cost of a pair.
 _BIT_PER_MEMBERSHIP = 1 / 256
 _BIT_PER_PAIR = 1 / 8192
@@ -56,7 +57,8 @@ def top_overlaps(memberships: DataFrame, count: int, tile: int = TILE) -> DataFr
     )
     ordinary = lookup(memberships.join(bits, "member", "left_anti"), masks, ["item"], by=["member"])
     candidates = top_per_group(_shared_counts(ordinary, tile, words), ["item"], _BEST_FIRST, count).drop("position")
-    merged = candidates.unionByName(_best_through_giants(masks, count, tile * _TILES_PER_BLOCK)).groupBy("item", "other")
+    through_giants = _best_through_giants(masks, count, tile * _TILES_PER_BLOCK)
+    merged = candidates.unionByName(through_giants).groupBy("item", "other")
     return top_per_group(merged.agg(F.expr("max(shared) AS shared")), ["item"], _BEST_FIRST, count)
 
 
@@ -73,7 +75,7 @@ def giant_members(memberships: DataFrame, tile: int = TILE) -> list[str]:
 
 
 def _shared_counts(memberships: DataFrame, tile: int, words: int) -> DataFrame:
-    """`shared`, giants included, for each two items with a member in common. No join key holds much more than a tile."""
+    """`shared`, giants included, for each two items with a common member. No join key holds much more than a tile."""
     large = memberships.groupBy("member").agg(F.expr(f"ceil(count(*) / {tile}) AS tiles")).where("tiles > 1")
 
     def tiled(rows: DataFrame, *columns: str) -> DataFrame:
@@ -103,11 +105,8 @@ def _best_through_giants(masks: DataFrame, count: int, block: int) -> DataFrame:
     offering = first_items.selectExpr(
         "item", "mask", f"explode(sequence(0, {across - 1})) AS x", f"pmod(hash(item), {down}) AS y"
     )
-    found = (
-        asking.groupBy("x", "y")
-        .cogroup(offering.groupBy("x", "y"))
-        .applyInArrow(lambda asked, offered: _best_in_block(asked, offered, count + 1), "mask ARRAY<BIGINT>, other STRING, shared BIGINT")
-    )
+    blocks = asking.groupBy("x", "y").cogroup(offering.groupBy("x", "y"))
+    found = blocks.applyInArrow(lambda asked, offered: _best_in_block(asked, offered, count + 1), _MASK_PARTNERS)
     best = top_per_group(found, ["mask"], _BEST_FIRST, count + 1).drop("position")
     return lookup(masks, best, ["mask"], by=["item"], how="inner").where("item != other").drop("mask")
 

@@ -43,8 +43,8 @@ def ingest_batch(
     """Load the files that a path, folder or glob names. Every run appends; nothing is deduplicated.
 
     Without a `spec` the table name picks one, and an unclear name is refused before anything is read. With
-    `detailed_errors` each error also goes to the table `ERROR_TABLE_details`, with its `error_kind` and the line's `raw`
-    bytes, at the cost of a second pass.
+    `detailed_errors` each error also goes to the table `ERROR_TABLE_details`, with its `error_kind` and the line's
+    `raw` bytes, at the cost of a second pass.
     """
     spec = spec or route_by_table(table)
     classified = classify(read_lines(warehouse.spark, input_path), spec, keep=["line"] if detailed_errors else [])

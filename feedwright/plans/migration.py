@@ -32,7 +32,8 @@ def promote_keys(
     telling = accepted(classify(archived_lines.select("line_id", "line"), wider)).where(
         " OR ".join([MISFIT, *(f"{identifier(column)} IS NOT NULL" for column in added)])
     )
-    news = telling.select(digest, F.col("line_id").alias("_place"), F.expr(f"struct({identifiers([*added, MISFIT])}) AS _new"))
+    new_values = F.expr(f"struct({identifiers([*added, MISFIT])}) AS _new")
+    news = telling.select(digest, F.col("line_id").alias("_place"), new_values)
     rows = stored.select("*", digest, F.monotonically_increasing_id().alias("_place"))
     paired = _numbered(rows).join(_numbered(news), ["_digest", "_copy"], "left")
 

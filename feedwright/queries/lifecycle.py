@@ -95,7 +95,7 @@ def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
     id_columns |= {outcome.target_table: f"{outcome.record_type}_id" for outcome in loaded}
 
     def records() -> DataFrame:
-        found = {table: warehouse.read(table).selectExpr(f"{column} AS record_id") for table, column in id_columns.items()}
+        found = {table: warehouse.read(table).selectExpr(f"{key} AS record_id") for table, key in id_columns.items()}
         return labelled("table_name", found or {"": inline_rows(spark, [], "record_id STRING")})
 
     before = snapshot(records())
@@ -117,4 +117,5 @@ def erase_user_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
             warehouse.append(archive.table("stored_reviews").union(loaded), "reviews")
             warehouse.append(rejected(classified).selectExpr("line_id", "error", "line AS raw"), "quarantine")
         warehouse.append(erasure.business_ratings(warehouse.read("reviews")), "ratings")
-        return erasure.erase_users(warehouse, archive.table("erasure_requests"), "reviews", "quarantine", "ratings").report
+        asked = archive.table("erasure_requests")
+        return erasure.erase_users(warehouse, asked, "reviews", "quarantine", "ratings").report

@@ -143,7 +143,8 @@ class Warehouse:
         store, added = self._store(table, stored), self._new_fields(rows.schema, table) if stored else []
         if bucket_by:
             buckets = buckets or self._default_buckets()
-            self._redefine(table, self._write_buckets(rows.repartition(buckets, bucket_by), table, store, bucket_by, buckets))
+            arranged = rows.repartition(buckets, bucket_by)
+            self._redefine(table, self._write_buckets(arranged, table, store, bucket_by, buckets))
             return
 
         folder, is_plain = self._generation(table), stored is not None and stored.is_plain
@@ -312,7 +313,7 @@ class Warehouse:
         """The catalog, if the name starts with one that the session has, the dataset and the table."""
         dataset, dot, name = table.rpartition(".")
         catalog, *rest = re.split("[.:]", dataset, maxsplit=1)
-        if rest and self.spark.conf.get(f"spark.sql.catalog.{catalog}", None) or rest and catalog == "spark_catalog":
+        if rest and (catalog == "spark_catalog" or self.spark.conf.get(f"spark.sql.catalog.{catalog}", None)):
             return [catalog, _catalog_name(rest[0]), _catalog_name(name)]
         return [_catalog_name(dataset if dot else DEFAULT_DATASET), _catalog_name(name)]
 

@@ -22,7 +22,7 @@ BATCH_BYTES_PER_CORE = 128 << 20
 _ANY_AGE = "36500d"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # What writers leave beside their data: markers, checksums, logs and unfinished work.
-_BOOKKEEPING = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.spark-staging-.*|\..*\.crc)$")
+_BOOKKEEPING = re.compile(r"/(_(SUCCESS|temporary|spark_metadata|(started|committed)_\d+)|\.(spark-staging.*|.*crc))$")
 
 
 class HiddenInput(ValueError):

@@ -80,7 +80,8 @@ class RecordSpec:
 
     def promoted(self, fields: Iterable[Field]) -> "RecordSpec":
         """This spec with `fields` added as optional ones. It accepts exactly the same records."""
-        return replace(self, fields=(*self.fields, *(replace(field, optional=True, required=False) for field in fields)))
+        optional = (replace(field, optional=True, required=False) for field in fields)
+        return replace(self, fields=(*self.fields, *optional))
 
 
 # The keys, types and order of the three feeds, as their senders define them.

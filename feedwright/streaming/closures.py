@@ -6,7 +6,6 @@ sorted by day. A batch reads only the days next to its own from the other side,
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.functions.times import MICROS_PER_HOUR, closed_until, written_at

@@ -38,7 +38,7 @@ def test_only_a_line_feed_ends_a_line(spark, tmp_path):
 
 
 def test_a_byte_order_mark_stays_in_any_place_of_a_split_or_compressed_file(spark, tmp_path):
-    files = {"a b%.json": ["\ufeffx", "\ufeffx", *["y" * 50] * 500], "b.json": ["x", "\ufeffx"], "c.json": ["\ufeff", "z"]}
+    files = {"a b%.json": ["﻿x"] * 2 + ["y" * 50] * 500, "b.json": ["x", "﻿x"], "c.json": ["﻿", "z"]}
     for name, lines in files.items():
         write_file(tmp_path / name, *lines)
     (tmp_path / "d.json.gz").write_bytes(gzip.compress("\ufeffpacked\nsecond".encode()))

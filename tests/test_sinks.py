@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from feedwright import Store, Warehouse
+from feedwright import Store
 from feedwright.execution import side_by_side
 from feedwright.filesystem import Folder, OwnFolder
 from feedwright.scratch import Snapshots, shared_folder
