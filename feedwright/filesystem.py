@@ -116,14 +116,19 @@ def is_hidden(name: str) -> bool:
     return name.startswith(".") or name.startswith("_") and "=" not in name
 
 
-def entries_by_depth(spark: SparkSession, pattern: str) -> Iterator[list[str]]:
-    """The paths that match a Hadoop glob, then those one level inside them, and so on."""
-    matching = Folder(spark, pattern)
-    statuses, seen = matching._system.globStatus(matching._location), set()
-    while paths := [path for path in _paths_of(spark, statuses) if path not in seen]:
-        yield paths
-        seen.update(paths)
-        statuses = matching._system.listStatus(_hadoop(spark, "fs.FileUtil").stat2Paths(statuses))
+def entries_under(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files that match a Hadoop glob, and all that is inside matching folders. Hidden folders are not entered."""
+    system = (matching := Folder(spark, pattern))._system
+    pending = [(system.globStatus(matching._location), True)]
+    while pending:
+        statuses, are_matches = pending.pop()
+        for place, path in enumerate(_paths_of(spark, statuses)):
+            status = statuses[place]
+            is_folder = status.isDirectory()
+            if is_folder and (are_matches or not is_hidden(path.rpartition("/")[2])):
+                pending.append((system.listStatus(status.getPath()), False))
+            if not (is_folder and are_matches):
+                yield path
 
 
 def first_bytes(spark: SparkSession, urls: Sequence[str], count: int) -> list[bytes]:

@@ -121,8 +121,9 @@ class Warehouse:
             return
 
         # Going through the table would list all its files, which would slow a stream down as the table grows.
-        if rows.dtypes != list(stored.types.items()):
-            rows = rows.to(StructType.fromDDL(", ".join(f"{identifier(n)} {kind}" for n, kind in stored.types.items())))
+        by_position = stored.details["Provider"].lower() == "csv"
+        if by_position or any(stored.types[column] != type_name for column, type_name in rows.dtypes):
+            rows = rows.to(self._schema(table))
         writer, folder = self._store(table, stored).writer(rows).mode("append"), stored.details["Location"]
         if shared:
             with Folder(self.spark, folder).temporary_child("_incoming") as private:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from feedwright.execution import ship_with_tasks
-from feedwright.filesystem import Folder, entries_by_depth, first_bytes, is_hidden
+from feedwright.filesystem import Folder, entries_under, first_bytes, is_hidden
 from feedwright.functions.sql import literal
 
 ship_with_tasks(__name__)
@@ -121,10 +121,7 @@ def _mark_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _refuse_hidden(spark: SparkSession, path: str) -> None:
     """Spark passes over such names in silence. It does enter a folder of any name that `path` itself matches."""
-    matches, *deeper = list(entries_by_depth(spark, path)) or [[]]
-    inside = [entry for level in deeper for entry in level]
-    entered = {entry.rpartition("/")[0] for entry in inside}
-    entries = [*(match for match in matches if match not in entered), *inside]
+    entries = entries_under(spark, path)
     hidden = [entry for entry in entries if is_hidden(entry.rpartition("/")[2]) and not _BOOKKEEPING.search(entry)]
     if hidden:
         raise HiddenInput(f"Spark cannot read names that start with _ or a dot; rename {', '.join(sorted(hidden))}")
