@@ -98,7 +98,7 @@ def pack_documents(
     end, pad = (number.to_bytes(ID_BYTES, "little") for number in (end_id, pad_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, 4 << 20):
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"])
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), shared.value["encoder"].encode(batch["text"])):

@@ -1,7 +1,7 @@
 """Turn batches of texts into the ids of a `tokenizers` vocabulary, without tokenizing any common word twice."""
 
 import re
-from functools import lru_cache
+from collections.abc import Callable
 from struct import pack
 
 import numpy as np
@@ -15,17 +15,36 @@ ship_with_tasks(__name__)
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 1 << 18
-_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:;?]*)")
-_LATIN_LETTERS = "".join(filter(_LATIN_WORD.fullmatch, map(chr, range(256))))
+_LONGEST_REMEMBERED = 48
+_LATIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:;?]*)$"
+_LATIN_LETTERS = [letter for letter in map(chr, range(256)) if re.fullmatch(_LATIN_WORD, letter)]
 _PROBES = (
     " It's  1984,\tisn't\r\nit?\n\n(Yes!) \x0b x\x0cy  ",
-    "e ́ ΟΔΟΣ ΟΔΟΣ. 日本 語 of the New York a b c 1 2 . .",
+    "e \u0301 ΟΔΟΣ ΟΔΟΣ. 日本 語 of the New York a b c 1 2 . .",
     " ".join(f"{letter} a{letter}{letter}b," for letter in _LATIN_LETTERS),
     " ".join(f"Word{mark} word{mark * 3}" for mark in "!\"#$%&'()*+,-./:;?"),
 )
 
 
+class _Memory(dict):
+    """The ids of words by their bytes. It starts afresh when full, which costs less than tracking the last uses."""
+
+    def __init__(self, encode: Callable[[str], bytes], capacity: int):
+        self._encode, self._capacity = encode, capacity
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self._capacity:
+            self.clear()
+        ids = self._encode(word.decode(errors="replace"))
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        distinct = words.dictionary_encode()
+        return pa.array([self[word] for word in _as_bytes(distinct.dictionary)], pa.binary()).take(distinct.indices)
+
+
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, as little-endian 32-bit numbers.
 
@@ -39,9 +58,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._spellings = {ord(letter): self._spelling(letter) for letter in _LATIN_LETTERS}
-        self._word = lru_cache(_CACHED_WORDS)(self._encode_word)
-        self._letters = lru_cache(_CACHED_WORDS)(self._encode_letters)
+        self._spellings = [self._spelling(chr(code)) for code in range(256)]
+        self._folds_case = all(self._spelling(letter) == self._spelling(letter.lower()) for letter in _LATIN_LETTERS)
+        self._letters, self._others = _Memory(self._encode_letters, 1 << 20), _Memory(self._encode_text, 1 << 18)
         added = [f"a{token.content} {token.content}." for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([*_PROBES, *added])
         self.by_word = self._encode_by_word(probes) == self._encode_whole(probes)
@@ -55,17 +74,15 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         by_text = pc.ascii_split_whitespace(texts)
         words = by_text.values.dictionary_encode()
-        ids = pa.array(list(map(self._word, _as_bytes(words.dictionary))), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, ids.take(words.indices)), b"").to_pylist()
-
-    def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if plain := _LATIN_WORD.fullmatch(text):
-            return self._letters(plain[1].translate(self._spellings)) + self._word(plain[2].encode())
-        return self._encode_text(text)
-
-    def _encode_letters(self, spelled: str) -> bytes:
-        return _packed([token.id for token in self._model.tokenize(spelled)])
+        plain = pc.extract_regex(words.dictionary, _LATIN_WORD)
+        letters = pc.struct_field(plain, "letters").fill_null("")
+        heads = self._letters.ids_of(pc.utf8_lower(letters) if self._folds_case else letters)
+        rests = self._others.ids_of(pc.coalesce(pc.struct_field(plain, "marks"), words.dictionary))
+        ids = pc.binary_join_element_wise(heads, rests, b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, ids), b"").to_pylist()
+
+    def _encode_letters(self, letters: str) -> bytes:
+        return _packed([token.id for token in self._model.tokenize(letters.translate(self._spellings))])
 
     def _encode_text(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
