@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedwright.execution import ship_with_tasks
@@ -129,6 +130,16 @@ def pack_documents(
     return texts_of(docs).mapInArrow(pack, from_arrow_schema(_SEQUENCES))
 
 
+def placed_pieces(sequences: DataFrame) -> DataFrame:
+    """One row for each piece of packed sequences, with its `sequence_id` and its own stretch of the `ids`."""
+
+    def with_ids(piece: Column) -> Column:
+        start, length = (ID_BYTES * piece[name].cast("int") for name in ("offset", "length"))
+        return piece.withField("ids", F.substring("ids", start + 1, length))
+
+    return sequences.select("sequence_id", F.inline_outer(F.transform("pieces", with_ids)))
+
+
 def _pools(pieces: Iterable[Piece], tokens: int) -> Iterator[list[Piece]]:
     """A piece counts as 64 tokens at least, about the memory that its bookkeeping takes."""
     pool, held = [], 0

@@ -106,20 +106,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pieces_of(docs: DataFrame) -> DataFrame:
-    """Pack `docs` with the vocabulary in `$TOKENIZER_DIR`, and list each piece with a checksum of its packed ids."""
+    """Pack `docs` with the vocabulary in `$TOKENIZER_DIR`, and list each piece with its `ids` and their checksum."""
     sequences = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), END_OF_DOCUMENT)
-
-    def checked(piece: Column) -> Column:
-        start, length = (packing.ID_BYTES * piece[name].cast("int") for name in ("offset", "length"))
-        return piece.withField("ids_crc32", F.crc32(F.substring("ids", start + 1, length)))
-
-    pieces = sequences.select("sequence_id", F.inline_outer(F.transform("pieces", checked)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packing.placed_pieces(sequences).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2048 tokens."""
-    return pieces_of(read_table(spark, folder, "documents"))
+    return pieces_of(read_table(spark, folder, "documents")).drop("ids")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
