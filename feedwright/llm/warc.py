@@ -6,6 +6,7 @@ object store.
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -189,4 +190,4 @@ def _number(fields: dict[str, str], name: str) -> int | None:
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a path as Hadoop spells it, which is a URI without escapes."""
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
