@@ -32,7 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, copies included, into sequences of 2048 tokens, and return the pieces."""
+    """Pack every row, copies included, into sequences of 2048 tokens, and return the pieces with their ids."""
     return queries.pieces_of(docs)
 
 
