@@ -13,7 +13,8 @@ def profiles(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each user's activity and ratings, and as `home_state` the state in which they wrote most reviews."""
     measures = ["useful", rating().alias("rating"), written_at().alias("written_at")]
     written = once(reviews, "review_id", "user_id", "business_id", *measures)
-    placed = lookup(written, once(businesses, "business_id", "state"), ["business_id"], by=["review_id"])
+    states = once(businesses, "business_id", "state")
+    placed = lookup(written, states, ["business_id"], by=["review_id"], skewed_like=reviews)
     by_state = placed.groupBy("user_id", "state").agg(
         F.expr("count(*) AS reviews"),
         F.expr("count(DISTINCT business_id) AS businesses"),

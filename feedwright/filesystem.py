@@ -2,13 +2,13 @@
 
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-_OPEN_AT_ONCE = 64
+_FILES_AT_ONCE = 64
 
 
 class Folder:
@@ -66,10 +66,12 @@ class Folder:
         return self._hadoop_path(self.absolute_path()).toUri().toString().rstrip("/")
 
     def move_files_to(self, folder: str) -> None:
-        for name in self.names():
+        def move(name: str) -> None:
             if not self._system.rename(self._child(name), self._hadoop_path(folder, name)):
                 raise OSError(f"could not move {name} from {self.path} to {folder}")
 
+        _for_each_file(move, self.names())
+
     def stamp_in_name_order(self) -> None:
         """Give the files rising modification times, the order in which a file stream takes them."""
         now = time.time_ns() // 1_000_000
@@ -132,7 +134,7 @@ def entries_under(spark: SparkSession, pattern: str) -> Iterator[str]:
 
 
 def first_bytes(spark: SparkSession, urls: Sequence[str], count: int) -> list[bytes]:
-    """How each file starts once it is decompressed. Many are opened at once, since each waits for the storage."""
+    """How each file starts once it is decompressed."""
     settings, hadoop_path, uri = spark._jsc.hadoopConfiguration(), _hadoop(spark, "fs.Path"), spark._jvm.java.net.URI
     codecs = _hadoop(spark, "io.compress.CompressionCodecFactory")(settings)
 
@@ -142,8 +144,15 @@ def first_bytes(spark: SparkSession, urls: Sequence[str], count: int) -> list[by
         with closing(codec.createInputStream(stream) if codec else stream) as content:
             return content.readNBytes(count)
 
-    with ThreadPoolExecutor(min(_OPEN_AT_ONCE, len(urls) // 16 + 1)) as pool:
-        return list(pool.map(read, urls))
+    return _for_each_file(read, urls)
+
+
+def _for_each_file(action: Callable[[str], object], files: Sequence[str]) -> list:
+    """Many at once, since each waits for the storage."""
+    if len(files) <= _FILES_AT_ONCE:
+        return list(map(action, files))
+    with ThreadPoolExecutor(min(_FILES_AT_ONCE, len(files) // 16)) as pool:
+        return list(pool.map(action, files))
 
 
 def _hadoop(spark: SparkSession, name: str):

@@ -1,5 +1,6 @@
 """Joins in which one key may hold a large share of the left side."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,23 +9,30 @@ from pyspark.sql import DataFrame
 from feedwright.execution import is_small
 from feedwright.functions.sql import identifiers
 
-SHARD = "_shard"
+# A name that no column of the caller can have.
+SHARD = f"_shard_{secrets.token_hex(4)}"
 
 _MAX_SHARDS = 1000
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` of any size that has few rows for each key.
 
     Spark broadcasts a dimension below its size threshold, and then skew does not matter. Above it, the hot keys
     are salted with the columns `by`, which must vary among the facts of one key. Finding those keys takes a pass
-    of its own, so facts that are costly to compute should be cached or stored.
+    of its own, so facts that are costly to compute should be cached or stored, unless `skewed_like` gives cheaper
+    rows with the same hot keys.
     """
     if is_small(dimension):
         return facts.join(dimension, list(keys), how)
-    hot = HotKeys.of(facts, keys)
+    hot = HotKeys.of(facts if skewed_like is None else skewed_like, keys)
     return hot.scatter(facts, by).join(hot.replicate(dimension), hot.join_columns, how).drop(SHARD)
 
 

@@ -107,5 +107,7 @@ class OrderedGroups:
         for name, fold in folds.items():
             summaries.append(F.expr(f"{fold.summary.format(value=fold.value, order=order)} AS _summary_{name}"))
             windows.append(f"{fold.window.format(value=f'_summary_{name}', over=over)} AS _carried_{name}")
-        by_slice = self.sliced.groupBy("_slice", *self.keys).agg(*summaries)
+        ends = self.sliced.groupBy("_slice").agg(F.expr(f"array(min(struct({keys})), max(struct({keys}))) AS _ends"))
+        at_borders = self.sliced.join(F.broadcast(ends), "_slice").where(f"array_contains(_ends, struct({keys}))")
+        by_slice = at_borders.groupBy("_slice", *self.keys).agg(*summaries)
         return by_slice.selectExpr(f"struct(_slice, {keys}) AS _group", *windows).where("_slices > 1")
