@@ -24,7 +24,7 @@ from feedwright.llm.prefix_tree import PrefixTree, Probes
 from feedwright.llm.shingles import ordered_sets
 from feedwright.operators.components import connected_components
 from feedwright.operators.lookup import lookup
-from feedwright.scratch import snapshot
+from feedwright.scratch import Snapshots
 
 ship_with_tasks(__name__)
 
@@ -52,9 +52,10 @@ def jaccard_join(
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and the width at least 1")
-    sets = snapshot(ordered_sets(docs, width, ratio, block_bytes))
+    scratch = Snapshots()
+    sets = scratch.take(ordered_sets(docs, width, ratio, block_bytes))
     candidates = sets.where("fingerprint IS NOT NULL")
-    distinct = snapshot(
+    distinct = scratch.take(
         candidates.groupBy("fingerprint").agg(
             F.coalesce(F.min("doc_id"), F.lit(_NO_ID)).alias("first_id"),
             F.count("*").alias("copies"),
@@ -62,7 +63,7 @@ def jaccard_join(
         )
     )
     members = attach(candidates.where("shared IS NOT NULL"), distinct, ["fingerprint", "block"], ["doc_id"], "inner")
-    findings = _join_families(_in_families(members), ratio, chunk_shingles)
+    findings = _join_families(_in_families(members, scratch), ratio, chunk_shingles, scratch)
 
     classes = distinct.join(findings, "fingerprint", "left").select(
         "fingerprint",
@@ -71,7 +72,7 @@ def jaccard_join(
     )
     linkable = attach(candidates.select("fingerprint", "doc_id", "size"), classes, ["fingerprint"], ["doc_id"])
     alone = sets.where("fingerprint IS NULL").selectExpr("doc_id", "size", "doc_id AS component_id", "0L AS n_links")
-    return alone.unionByName(linkable.drop("fingerprint")).withColumnRenamed("size", "n_shingles")
+    return scratch.supersede(alone.unionByName(linkable.drop("fingerprint")).withColumnRenamed("size", "n_shingles"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -80,17 +81,17 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return attach(docs, surplus, ["doc_id"], by=["text"], how="left_anti")
 
 
-def _in_families(members: DataFrame) -> DataFrame:
+def _in_families(members: DataFrame, scratch: Snapshots) -> DataFrame:
     """The sets that share a prefix shingle with another, each with its `family`."""
     members = members.withColumn("node", F.xxhash64("fingerprint"))
-    postings = snapshot(members.select("node", F.explode(F.slice("shared", 1, "prefix_size")).alias("shingle")))
+    postings = scratch.take(members.select("node", F.explode(F.slice("shared", 1, "prefix_size")).alias("shingle")))
     hubs = postings.groupBy("shingle").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
     stars = lookup(postings, hubs.where("holders > 1").drop("holders"), ["shingle"], by=["node"], how="inner")
     families = connected_components(stars.select("node", "other")).withColumnRenamed("component", "family")
     return attach(members, families, ["node"], by=["fingerprint"], how="inner")
 
 
-def _join_families(members: DataFrame, ratio: Fraction, chunk_shingles: int) -> DataFrame:
+def _join_families(members: DataFrame, ratio: Fraction, chunk_shingles: int, scratch: Snapshots) -> DataFrame:
     """For each fingerprint, the `root` id of its component and its `links` to rows with other sets.
 
     Sets link if `cost` times their symmetric difference is within the sum of their allowances. Shingles that occur
@@ -101,11 +102,12 @@ def _join_families(members: DataFrame, ratio: Fraction, chunk_shingles: int) ->
     members = members.withColumn("allowance", allowance)
     load = F.sum(F.col("size") + _SET_OVERHEAD)
     loads = members.groupBy("family").agg(F.count("*").alias("sets"), load.alias("load"))
-    large = snapshot(loads.where(F.col("load") > chunk_shingles).drop("load"))
+    large = scratch.take(loads.where(F.col("load") > chunk_shingles).drop("load"))
     if large.isEmpty():
         return _join_whole(members, cost)
     members = attach(members.select(*_MEMBER), large, ["family"], by=["fingerprint"])
-    in_tiles = _join_in_tiles(_relative_to_core(members.where("sets IS NOT NULL")), cost, chunk_shingles)
+    relative = scratch.take(_relative_to_core(members.where("sets IS NOT NULL")))
+    in_tiles = _join_in_tiles(relative, cost, chunk_shingles, scratch)
     return _join_whole(members.where("sets IS NULL"), cost).unionByName(in_tiles)
 
 
@@ -120,10 +122,10 @@ def _relative_to_core(members: DataFrame) -> DataFrame:
     cores = holders.count().where("2 * count > sets").groupBy("family").agg(F.collect_list("shingle").alias("core"))
     difference = F.concat(F.array_except("shared", "core"), F.array_except("core", "shared"))
     with_core = attach(members, cores, ["family"], by=["fingerprint"])
-    return snapshot(with_core.withColumn("shared", F.coalesce(difference, "shared")).select(*_MEMBER))
+    return with_core.withColumn("shared", F.coalesce(difference, "shared")).select(*_MEMBER)
 
 
-def _join_in_tiles(members: DataFrame, cost: int, chunk_shingles: int) -> DataFrame:
+def _join_in_tiles(members: DataFrame, cost: int, chunk_shingles: int, scratch: Snapshots) -> DataFrame:
     close = cost * F.size("shared").cast("long") <= F.col("allowance")
 
     def chunks(chosen: Column) -> Column:
@@ -149,7 +151,7 @@ def _join_in_tiles(members: DataFrame, cost: int, chunk_shingles: int) -> DataFr
         .groupBy("family", "low", "high")
     )
     by_length = members.where(close).selectExpr("fingerprint", "first_id", "close_root", "close_copies - copies")
-    findings = snapshot(tiles.applyInArrow(lambda tile: _join_tile(tile, cost), _FINDINGS).union(by_length))
+    findings = scratch.take(tiles.applyInArrow(lambda tile: _join_tile(tile, cost), _FINDINGS).union(by_length))
 
     roots = connected_components(findings.selectExpr("first_id AS node", "root AS other"))
     totals = findings.groupBy("fingerprint", F.col("first_id").alias("node")).agg(F.sum("links").alias("links"))

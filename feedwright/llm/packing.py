@@ -89,7 +89,8 @@ def pack_documents(
     A document is its ids followed by `end_id`. One that is longer than `window` is first cut into full windows and a
     rest; no other is cut. `ids` holds little-endian 32-bit numbers, padded to `window` unless `n_tokens` is a power of
     two. A piece has its `doc_id`, its `start` and `length` among the `doc_tokens`, and its `offset` in the sequence.
-    Sequence ids are unique but not consecutive. `tokenizer_file` is read here and sent to the executors.
+    Sequence ids are unique but not consecutive, and follow the input's partitions, so store the result before joining
+    on them. `tokenizer_file` is read here and sent to the executors.
 
     A null or empty text is `end_id` alone. Repeated rows and null ids are each packed as a document of their own, and
     ties in length go by `doc_id`. Other columns are ignored, and an empty table gives an empty result.
