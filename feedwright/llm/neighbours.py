@@ -116,20 +116,24 @@ def search(
             leaves.append(next(bins))
         return np.sort(leaves)
 
+    def copies_for_cells(query: pa.RecordBatch, point: np.ndarray) -> pa.RecordBatch:
+        leaves = leaves_to_visit(point)
+        stops = ranges(first_cells[leaves], cell_counts[leaves])
+        cells, starts = np.unique(stops, return_index=True)
+        by_cell = pa.ListArray.from_arrays([*starts, len(stops)], np.repeat(leaves, cell_counts[leaves]))
+        return query.take(np.zeros_like(cells)).append_column("cell", pa.array(cells)).append_column("leaves", by_cell)
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, point in enumerate(_unit(_matrix(batch, dimensions))):
-                leaves = leaves_to_visit(point)
-                stops = ranges(first_cells[leaves], cell_counts[leaves])
-                cells, starts = np.unique(stops, return_index=True)
-                by_cell = pa.ListArray.from_arrays([*starts, len(stops)], np.repeat(leaves, cell_counts[leaves]))
-                copies = batch.take(np.full(len(cells), place))
-                yield copies.append_column("cell", pa.array(cells)).append_column("leaves", by_cell)
+        for some in (some for batch in batches for some in pa.table(batch).to_batches(_QUERIES_AT_ONCE)):
+            points = _unit(_matrix(some, dimensions))
+            yield pa.concat_batches([copies_for_cells(some.slice(at, 1), point) for at, point in enumerate(points)])
 
     def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _best_matches(visitors, residents, dimensions, count)
 
-    routed = queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cell long, leaves array<long>")
+    # A query is small but costly, so Spark would give too few tasks to the traversal.
+    dealt = queries.repartition(max(blocks, queries.sparkSession.sparkContext.defaultParallelism))
+    routed = dealt.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cell long, leaves array<long>")
     visitors = routed.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
     cell = F.lit(first_cells)[F.col("leaf")] + F.pmod(F.xxhash64("vec_id"), F.lit(cell_counts)[F.col("leaf")])
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -186,15 +190,18 @@ def _best_matches(queries: pa.Table, rows: pa.Table, dimensions: int, count: int
     A matrix product rounds differently from place to place, so it only draws up a shortlist. That is scored pair by
     pair, which makes equal vectors tie exactly.
     """
+    rows = rows.sort_by("leaf")
     ids, leaves, points = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), _matrix(rows, dimensions)
-    norms = np.linalg.norm(points, axis=1)
+    norms, units = np.linalg.norm(points, axis=1), _unit(points)
     query_ids, places, scores = [], [], []
     for some in queries.to_batches(_QUERIES_AT_ONCE):
         targets = _matrix(some, dimensions)
-        for at, (target, rough) in enumerate(zip(targets, _unit(targets) @ points.T / norms)):
-            query_id = some["vec_id"][at].as_py()
-            visited = np.isin(leaves, some["leaves"][at].values) if "leaves" in some.column_names else True
-            near = np.flatnonzero((ids != query_id) & visited)
+        if "leaves" in some.column_names:
+            cosines = _cosines_in_leaves(_unit(targets), some["leaves"], units, leaves)
+        else:
+            cosines = _unit(targets) @ units.T
+        for query_id, target, rough in zip(some["vec_id"].to_pylist(), targets, cosines):
+            near = np.flatnonzero((ids != query_id) & np.isfinite(rough))
             if len(near) > count:
                 near = near[rough[near] >= np.partition(rough[near], -count)[-count] - _ROUNDING]
             exact = (points[near] * target).sum(axis=1) / (norms[near] * np.sqrt((target * target).sum()))
@@ -204,3 +211,14 @@ def _best_matches(queries: pa.Table, rows: pa.Table, dimensions: int, count: int
             scores += exact[best].tolist()
     columns = pa.array(query_ids, pa.int64()), ids[places], leaves[places], pa.array(scores, pa.float64())
     return pa.table(list(columns), ["query_id", "vec_id", "leaf", "score"])
+
+
+def _cosines_in_leaves(targets: np.ndarray, visits: pa.ListArray, units: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """One product of each leaf with its visitors. The rows are sorted by leaf, and unvisited ones are not scored."""
+    cosines = np.full((len(targets), len(units)), -np.inf)
+    visited = visits.flatten().to_numpy()
+    visitors = np.repeat(np.arange(len(targets)), visits.value_lengths().to_numpy())
+    for leaf in np.unique(visited):
+        (start, end), present = np.searchsorted(leaves, [leaf, leaf + 1]), visitors[visited == leaf]
+        cosines[present, start:end] = targets[present] @ units[start:end].T
+    return cosines
