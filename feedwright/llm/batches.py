@@ -12,17 +12,23 @@ from feedwright.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+SLICE_BYTES = 2 << 20
+
 _ROW_OVERHEAD = 64
 _LONG_SPAN = 64
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches to about `text_bytes` of `text`, which bounds the working memory. A text is never split."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_OVERHEAD)
-        cuts = np.flatnonzero(np.diff(ends // text_bytes)) + 1
+        total = ends.max(initial=0)
+        cuts = np.searchsorted(ends, np.linspace(0, total, round(total / text_bytes) + 1)[1:-1])
         yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]) if end > start)
+    # A Python worker outlives its task, and its allocators would hold on to the task's peak.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

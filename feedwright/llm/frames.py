@@ -1,15 +1,19 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedwright.llm.batches import SLICE_BYTES, in_slices
 from feedwright.operators.lookup import lookup
 from feedwright.scratch import snapshot
 
 BROADCAST_BYTES = 32 << 20
 
+_ARROW_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_CORE = 4 << 20
 _ROW_OVERHEAD = 48
 
@@ -19,6 +23,19 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return spread(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
 
 
+def map_texts(
+    docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Run `work` in Python on `texts_of(docs)`, in batches of a few megabytes.
+
+    Spark holds each Arrow batch several times over outside its heap. So this lowers the session's limit on their
+    size, unless the user has chosen one.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_ARROW_LIMIT, settings.get(_ARROW_LIMIT, str(SLICE_BYTES)))
+    return texts_of(docs).mapInArrow(lambda batches: work(in_slices(batches)), schema)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input of a few megabytes out to all cores. Spark would give its single row group to one task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

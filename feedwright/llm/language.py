@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.execution import ship_with_tasks
-from feedwright.llm.batches import bounds_of, in_slices, joined_bytes, ranges
-from feedwright.llm.frames import texts_of
+from feedwright.llm.batches import bounds_of, joined_bytes, ranges
+from feedwright.llm.frames import map_texts
 from feedwright.llm.gru import PAD, ByteGru
 
 ship_with_tasks(__name__)
@@ -78,7 +78,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names = pa.array([*model.languages, UNDETERMINED])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in batches:
             pooled = np.zeros((len(batch), len(model.languages)))
             best = np.full(len(batch), len(model.languages))
             lettered = np.flatnonzero(pc.match_substring_regex(batch["text"], r"\pL"))
@@ -94,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    return texts_of(docs).mapInArrow(identify, _PREDICTIONS)
+    return map_texts(docs, identify, _PREDICTIONS)
 
 
 def _sample(docs: DataFrame, max_documents: int, seed: int) -> pa.Table:

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedwright.execution import ship_with_tasks
-from feedwright.llm.batches import in_slices
-from feedwright.llm.frames import texts_of
+from feedwright.llm.frames import map_texts
 from feedwright.llm.tokens import ID_BYTES, Encoder
 
 ship_with_tasks(__name__)
@@ -26,7 +25,7 @@ _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length",
 _SEQUENCES = pa.schema(
     {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
-_SEQUENCES_AT_ONCE = 512
+_SEQUENCES_AT_ONCE = 256
 
 
 class Piece(NamedTuple):
@@ -100,7 +99,7 @@ def pack_documents(
     end, pad = (number.to_bytes(ID_BYTES, "little") for number in (end_id, pad_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in in_slices(batches, 4 << 20):
+        for batch in batches:
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"])
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), shared.value["encoder"].encode(batch["text"])):
@@ -128,7 +127,7 @@ def pack_documents(
                 rows = [sequence(next(numbers), [pool[item] for item in items]) for items in some]
                 yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
 
-    return texts_of(docs).mapInArrow(pack, from_arrow_schema(_SEQUENCES))
+    return map_texts(docs, pack, from_arrow_schema(_SEQUENCES))
 
 
 def placed_pieces(sequences: DataFrame) -> DataFrame:
@@ -149,5 +148,6 @@ def _pools(pieces: Iterable[Piece], tokens: int) -> Iterator[list[Piece]]:
         held += max(piece.length, 64)
         if held >= tokens:
             yield pool
-            pool, held = [], 0
+            pool.clear()
+            held = 0
     yield pool

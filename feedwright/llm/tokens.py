@@ -26,23 +26,25 @@ _PROBES = (
 )
 
 
-class _Memory(dict):
+class _Memory:
     """The ids of words by their bytes. It starts afresh when full, which costs less than tracking the last uses."""
 
-    def __init__(self, encode: Callable[[str], bytes], capacity: int):
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, capacity: int):
+        self._known: dict[bytes, bytes] = {}
+        self._capacity = capacity
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self._capacity:
-            self.clear()
-        ids = self._encode(word.decode(errors="replace"))
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+    def ids_of(self, words: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+        def learn(word: bytes) -> bytes:
+            if len(known) >= self._capacity:
+                known.clear()
+            ids = encode(word.decode(errors="replace"))
+            if len(word) <= _LONGEST_REMEMBERED:
+                known[word] = ids
+            return ids
 
-    def ids_of(self, words: pa.Array) -> pa.Array:
-        distinct = words.dictionary_encode()
-        return pa.array([self[word] for word in _as_bytes(distinct.dictionary)], pa.binary()).take(distinct.indices)
+        known, distinct = self._known, words.dictionary_encode()
+        ids = [known.get(word) or learn(word) for word in _as_bytes(distinct.dictionary)]
+        return pa.array(ids, pa.binary()).take(distinct.indices)
 
 
 class Encoder:
@@ -60,7 +62,7 @@ class Encoder:
         self._model = self._tokenizer.model
         self._spellings = [self._spelling(chr(code)) for code in range(256)]
         self._folds_case = all(self._spelling(letter) == self._spelling(letter.lower()) for letter in _LATIN_LETTERS)
-        self._letters, self._others = _Memory(self._encode_letters, 1 << 20), _Memory(self._encode_text, 1 << 18)
+        self._letters, self._others = _Memory(340_000), _Memory(80_000)
         added = [f"a{token.content} {token.content}." for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([*_PROBES, *added])
         self.by_word = self._encode_by_word(probes) == self._encode_whole(probes)
@@ -76,8 +78,8 @@ class Encoder:
         words = by_text.values.dictionary_encode()
         plain = pc.extract_regex(words.dictionary, _LATIN_WORD)
         letters = pc.struct_field(plain, "letters").fill_null("")
-        heads = self._letters.ids_of(pc.utf8_lower(letters) if self._folds_case else letters)
-        rests = self._others.ids_of(pc.coalesce(pc.struct_field(plain, "marks"), words.dictionary))
+        heads = self._letters.ids_of(pc.utf8_lower(letters) if self._folds_case else letters, self._encode_letters)
+        rests = self._others.ids_of(pc.coalesce(pc.struct_field(plain, "marks"), words.dictionary), self._encode_text)
         ids = pc.binary_join_element_wise(heads, rests, b"").take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, ids), b"").to_pylist()
 

@@ -15,18 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.execution import ship_with_tasks
-from feedwright.llm.batches import hashed_spans, in_slices, joined_bytes, packed_spans, runs, scramble
+from feedwright.llm.batches import hashed_spans, joined_bytes, packed_spans, runs, scramble
 from feedwright.llm.chain import fit_chain, forward_backward, minimise
-from feedwright.llm.frames import attach, texts_of
+from feedwright.llm.frames import attach, map_texts
 
 ship_with_tasks(__name__)
 
 THRESHOLD = 0.3
 
 _SCORES = "doc_id long, score double, predicted int, spans array<struct<start: long, end: long, score: double>>"
-_STEM_BYTES = (3, 4, 5, 6, 7, 8)
+_STEM_BYTES = (8, 7, 6, 5, 4, 3)
 _ENDING_BYTES = 4
-_KIND_MARKS = scramble(np.arange(len(_STEM_BYTES) + 1, dtype=np.uint64))
+_LENGTH_MARKS = scramble(np.arange(9, dtype=np.uint64))
 _CUE_PRECISION = 0.8
 _CUE_USES_PER_DOCUMENT = 4
 _FALSE_CUES = 0.01
@@ -42,14 +42,16 @@ _SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 
 @dataclass(frozen=True)
 class Tokens:
-    """The words of many texts in a row. `features` has a row for the word, one for each stem and one for the ending."""
+    """The words of many texts in a row, each with a hash of it and its first and last bytes as numbers."""
 
     data: np.ndarray
     text_starts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     owners: np.ndarray
-    features: np.ndarray
+    words: np.ndarray
+    heads: np.ndarray
+    tails: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
@@ -63,14 +65,21 @@ class Tokens:
 
         starts, ends = runs(in_word)
         lengths = ends - starts
-        head, ending = packed_spans(lowered, starts, lengths), np.minimum(lengths, _ENDING_BYTES)
-        features = np.empty((len(_STEM_BYTES) + 2, len(starts)), np.uint64)
-        features[0], features[-1] = hashed_spans(lowered, starts, lengths), packed_spans(lowered, ends - ending, ending)
-        for row, size in enumerate(_STEM_BYTES, start=1):
-            features[row] = head & np.uint64(256**size - 1)
-        features[1:] ^= _KIND_MARKS[:, None]
+        words, heads = hashed_spans(lowered, starts, lengths), packed_spans(lowered, starts, lengths)
+        ending = np.minimum(lengths, _ENDING_BYTES)
+        tails = packed_spans(lowered, ends - ending, ending)
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
-        return cls(data, bounds, starts, ends, owners, features)
+        return cls(data, bounds, starts, ends, owners, words, heads, tails)
+
+    def forms(self) -> Iterator[np.ndarray]:
+        """The whole words, then ever shorter stems. A mark keeps stems of different lengths apart."""
+        yield self.words
+        for size in _STEM_BYTES:
+            yield (self.heads & np.uint64(256**size - 1)) ^ _LENGTH_MARKS[size]
+
+    def features(self) -> Iterator[np.ndarray]:
+        yield from self.forms()
+        yield self.tails
 
     @property
     def follows(self) -> np.ndarray:
@@ -102,7 +111,7 @@ class ToxicityModel:
     @classmethod
     def from_tokens(cls, tokens: Tokens, toxic: np.ndarray, penalty: float = 0.3) -> "ToxicityModel":
         """Fit the field to one label for each token."""
-        known = pd.Index(np.unique(tokens.features[:, toxic]))
+        known = pd.Index(np.unique([feature[toxic] for feature in tokens.features()]))
         if known.empty:
             return cls(known, np.empty(0), -np.inf, 0.0)
         return cls(known, *fit_chain(*_occurrences(tokens, known), toxic, tokens.follows, penalty))
@@ -180,7 +189,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in batches:
             tokens = Tokens.of(batch["text"])
             marginals = model.marginals(tokens)
             scores = model.scores(tokens, marginals)
@@ -193,7 +202,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
                 }
             )
 
-    return texts_of(docs).mapInArrow(score, _SCORES)
+    return map_texts(docs, score, _SCORES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -208,13 +217,13 @@ def _cue_tokens(tokens: Tokens, in_toxic: np.ndarray, in_clean: np.ndarray) -> n
     A use of a word counts once for each pair of neighbours, so copied texts and repeated lines add no evidence. A stem
     does not count against a word that, itself or by a longer stem, stands in more clean texts than toxic ones.
     """
-    words = tokens.features[0]
+    words = tokens.words
     cued, refuted = np.zeros((2, len(words)), bool)
     if not in_toxic.any() or not in_clean.any():
         return cued
     fresh = _is_first(scramble(scramble(np.roll(words, 1) + in_clean) ^ np.roll(words, -1)) ^ words)
     by_chance = (np.count_nonzero(fresh & in_toxic) + 1) / (np.count_nonzero(fresh & (in_toxic | in_clean)) + 2)
-    for kind in (words, *tokens.features[-2:0:-1]):
+    for kind in tokens.forms():
         cues, distinct = pd.factorize(kind)
         toxic_uses, clean_uses, toxic_holders, clean_holders = (
             np.bincount(cues[counted & side], minlength=len(distinct))
@@ -259,7 +268,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 def _occurrences(tokens: Tokens, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a known feature, its token and its place in `known`."""
     holders, features = [], []
-    for places in map(known.get_indexer, tokens.features):
+    for places in map(known.get_indexer, tokens.features()):
         holders.append(np.flatnonzero(places >= 0))
         features.append(places[holders[-1]])
     return np.concatenate(holders), np.concatenate(features)
