@@ -76,9 +76,21 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """`docs`, with all columns, keeping of each component the rows with its smallest id. Null ids stay."""
-    surplus = jaccard_join(docs, width, threshold).where("doc_id != component_id").select("doc_id").distinct()
-    return attach(docs, surplus, ["doc_id"], by=["text"], how="left_anti")
+    """`docs`, with all columns, keeping of each component the document with the smallest id.
+
+    Rows that repeat a kept id and its text stay once. An id that stands for several texts stays if it is the smallest
+    for any of them. Rows with a null id stay, as do texts that are null or empty.
+    """
+    ids = jaccard_join(docs, width, threshold).where("doc_id IS NOT NULL").groupBy("doc_id")
+    verdicts = ids.agg(F.expr("bool_or(doc_id = component_id) AS kept"), F.expr("count(*) > 1 AS repeated"))
+
+    def rows(condition: str, how: str) -> DataFrame:
+        return attach(docs, verdicts.where(condition).select("doc_id"), ["doc_id"], by=["text"], how=how)
+
+    single = rows("repeated OR NOT kept", "left_anti")
+    if verdicts.where("repeated AND kept").isEmpty():
+        return single
+    return single.unionByName(rows("repeated AND kept", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _in_families(members: DataFrame, scratch: Snapshots) -> DataFrame:

@@ -35,9 +35,9 @@ def test_each_stage_takes_effect_on_odd_rows(spark, data_root):
 
     ids = {name: Counter(row.doc_id for row in found) for name, found in outputs.items()}
     assert ids["toxicity"] == Counter([1, 2, 3, 5, 5, 6, 7, 8, None])
-    assert ids["near_duplicates"] == ids["pii"] == Counter([1, 5, 5, 6, 7, 8, None])
+    assert ids["near_duplicates"] == ids["pii"] == Counter([1, 5, 6, 7, 8, None])
     assert {(row.text, row.n_chars) for row in outputs["pii"] if row.doc_id == 5} == {("write to [EMAIL] today", 22)}
-    assert ids["mixing"] == Counter([1, 5, 5, 8, None])
+    assert ids["mixing"] == Counter([1, 5, 8, None])
     assert Counter(row.doc_id for row in outputs["packing"] if row.start == 0) == ids["mixing"]
 
 
