@@ -1,6 +1,8 @@
 """Running ratings from a stream of review lines, each with its `line_id` and `landed_at`."""
 
+import json
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,11 +26,10 @@ ship_with_tasks(__name__)
 # Stars are added and withdrawn for as long as the stream runs. Decimals keep rounding errors from piling up.
 _EXACT_STARS = "DECIMAL(18, 16)"
 _EXACT_TOTAL = "DECIMAL(38, 16)"
-_UNRATED = 0.0
 
-_COUNTED = "landed BIGINT, line_id BIGINT, business_id STRING, stars DOUBLE"
-_ENTRIES = "business_id STRING, stars DOUBLE, sign INT, error STRING"
-_ENTRY_COLUMNS = pd.Index(["business_id", "stars", "sign", "error"])
+# Python pays for every column of every key, so a line travels and is stored as one JSON text.
+_LINE = "business_id STRING, stars DOUBLE, error STRING"
+_ENTRY_COLUMNS = pd.Index(["line", "sign"])
 _ERROR_GROUPS = 256
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -54,24 +55,21 @@ def keep_running_ratings(
     def write_ratings(batch: DataFrame, batch_id: int) -> None:
         changes = accepted(batch).groupBy("business_id").agg(
             F.expr("sum(sign) AS reviews"),
-            F.expr(f"sum(if(stars = {_UNRATED}, 0, sign)) AS rated"),
+            F.expr("sum(if(stars IS NULL, 0, sign)) AS rated"),
             F.expr(f"sum(CAST(sign * stars AS {_EXACT_STARS})) AS star_total"),
         )
         ratings.merge(changes, batch_id)
 
     # Rejected lines pass through under a few keys of their own, so that every line is read and parsed once.
+    key = F.expr(f"if(error IS NULL, concat('+', review_id), concat('-', pmod(hash(line_id), {_ERROR_GROUPS})))")
+    version = F.array(F.unix_micros("landed_at"), "line_id")
+    line = F.to_json(F.struct(version.alias("version"), "business_id", rating().alias("stars"), "error"))
     entries = (
         classify(lines, REVIEW)
-        .select(
-            F.unix_micros("landed_at").alias("landed"),
-            "line_id",
-            "business_id",
-            F.coalesce(rating(), F.lit(_UNRATED)).alias("stars"),
-            "error",
-            F.expr(f"if(error IS NULL, review_id, string(pmod(hash(line_id), {_ERROR_GROUPS}))) AS review_id"),
-        )
-        .groupBy("review_id", "error")
-        .applyInPandasWithState(_entries, _ENTRIES, _COUNTED, "append", GroupStateTimeout.NoTimeout)
+        .select(key.alias("key"), line.alias("line"))
+        .groupBy("key")
+        .applyInPandasWithState(_entries, "line STRING, sign INT", "line STRING", "append", GroupStateTimeout.NoTimeout)
+        .select(F.inline(F.array(F.from_json("line", _LINE))), "sign")
     )
     writers = {"ratings": write_ratings, "errors": error_writer(warehouse, error_table)}
     with setting(lines.sparkSession, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
@@ -80,12 +78,15 @@ def keep_running_ratings(
 
 def _entries(key: tuple, lines: Iterator[pd.DataFrame], counted: GroupState) -> Iterator[pd.DataFrame]:
     """If a review's newest line is new, one entry that adds it and one that withdraws the line counted so far."""
-    _, error = key
-    if error is not None:
-        yield from (pd.DataFrame([(None, _UNRATED, 0, error)] * len(some), columns=_ENTRY_COLUMNS) for some in lines)
+    if key[0].startswith("-"):
+        yield from (some[["line"]].assign(sign=0) for some in lines)
         return
-    newest = max(tuple(line[:4]) for some in lines for line in some.to_numpy(object).tolist())
-    if not counted.exists or newest > tuple(counted.get):
-        withdrawn = [(*counted.get[2:], -1, None)] if counted.exists else []
-        counted.update(newest)
-        yield pd.DataFrame([(*newest[2:], 1, None), *withdrawn], columns=_ENTRY_COLUMNS, dtype=object)
+    before = list(counted.getOption or ())
+    newest = max(chain(before, (line for some in lines for line in some["line"])), key=_version)
+    if newest not in before:
+        counted.update((newest,))
+        yield pd.DataFrame([(newest, 1), *((line, -1) for line in before)], columns=_ENTRY_COLUMNS, dtype=object)
+
+
+def _version(line: str) -> list[int]:
+    return json.loads(line)["version"]
