@@ -24,6 +24,7 @@ ship_with_tasks(__name__)
 THRESHOLD = 0.3
 
 _SCORES = "doc_id long, score double, predicted int, spans array<struct<start: long, end: long, score: double>>"
+_MODEL = "features array<long>, weights array<double>, bias double, coupling double, pooling array<double>"
 _STEM_BYTES = (8, 7, 6, 5, 4, 3)
 _ENDING_BYTES = 4
 _LENGTH_MARKS = scramble(np.arange(9, dtype=np.uint64))
@@ -108,12 +109,17 @@ class ToxicityModel:
     coupling: float
     pooling: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
 
+    @classmethod
+    def blank(cls) -> "ToxicityModel":
+        """A model that tags nothing."""
+        return cls(pd.Index([], np.uint64), np.empty(0), -np.inf, 0.0)
+
     @classmethod
     def from_tokens(cls, tokens: Tokens, toxic: np.ndarray, penalty: float = 0.3) -> "ToxicityModel":
         """Fit the field to one label for each token."""
         known = pd.Index(np.unique([feature[toxic] for feature in tokens.features()]))
         if known.empty:
-            return cls(known, np.empty(0), -np.inf, 0.0)
+            return cls.blank()
         return cls(known, *fit_chain(*_occurrences(tokens, known), toxic, tokens.follows, penalty))
 
     def calibrated(self, tokens: Tokens, toxic_texts: np.ndarray, penalty: float = 1.0) -> "ToxicityModel":
@@ -155,16 +161,26 @@ def fit_toxicity_model(
         for toxic, share in shares.items()
     ]
 
-    room, chosen = {toxic: max_bytes * share for toxic, share in shares.items()}, {}
+    room, lots = {toxic: max_bytes * share for toxic, share in shares.items()}, {True: [], False: []}
     for row in sorted(drawn[0].union(drawn[1]).collect(), key=lambda row: row.lot):
         if row.size <= room[row.toxic]:
             room[row.toxic] -= row.size
-            chosen[row.lot] = row.toxic
-    lots = ", ".join(f"{lot}L" for lot in chosen) or "NULL"
-    sample = texts.where(f"lot IN ({lots})").distinct().toArrow().sort_by("lot")
-    tokens = Tokens.of(sample["text"].combine_chunks())
-    toxic_texts = np.array([chosen[lot] for lot in sample["lot"].to_pylist()], bool)
-    return ToxicityModel.from_tokens(tokens, label_tokens(tokens, toxic_texts)).calibrated(tokens, toxic_texts)
+            lots[row.toxic].append(f"{row.lot}L")
+    if not all(lots.values()):
+        return ToxicityModel.blank()
+    is_toxic, is_clean = (F.expr(f"lot IN ({', '.join(some)})") for some in lots.values())
+    sample = texts.where(is_toxic | is_clean).select("lot", "text", is_toxic.alias("toxic")).distinct()
+    fitted = sample.repartition(1).mapInArrow(_fit_sample, _MODEL).collect()[0]
+    features = pd.Index(np.array(fitted.features, np.int64).view(np.uint64))
+    return ToxicityModel(features, np.array(fitted.weights), fitted.bias, fitted.coupling, tuple(fitted.pooling))
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs as one task, so that only the weights come back from the cluster."""
+    sample = pa.concat_batches(list(batches)).sort_by("lot")
+    tokens, toxic_texts = Tokens.of(sample["text"]), np.array(sample["toxic"])
+    model = ToxicityModel.from_tokens(tokens, label_tokens(tokens, toxic_texts)).calibrated(tokens, toxic_texts)
+    yield pa.RecordBatch.from_pylist([vars(model) | {"features": model.features.to_numpy().view(np.int64)}])
 
 
 def label_tokens(tokens: Tokens, toxic_texts: np.ndarray) -> np.ndarray:

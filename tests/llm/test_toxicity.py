@@ -58,10 +58,10 @@ def test_spans_and_odd_rows(spark, model):
     assert toxicity.drop_toxic(table(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
-def test_without_both_classes_nothing_is_tagged(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)], [(1, 1), (2, 0)]])
+def test_without_enough_examples_nothing_is_tagged(spark, labels):
     docs = table(spark, [(1, "some words")])
-    model = toxicity.fit_toxicity_model(docs, table(spark, labels, LABELS))
+    model = toxicity.fit_toxicity_model(docs.union(table(spark, [(2, "")])), table(spark, labels, LABELS))
     assert toxicity.score_toxicity(docs, model).collect() == [(1, 0, 0, [])]
 
 
