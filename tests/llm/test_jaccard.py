@@ -50,7 +50,8 @@ def awkward_corpus() -> list[tuple]:
     texts += [prose(rng, rng.randint(1, 8), "a") for _ in range(60)] + [prose(rng, 40) for _ in range(30)]
     counted, long = [f"w{number}" for number in range(14)], prose(rng, 20_000)
     texts += [" ".join(counted[:length]) for length in (11, 12, 14)] + [long, edited(long, 50)]
-    texts += [None, None, "", " \n", "A b", "a\tB", "É", "é", "a\u00a0b", "x" * 99 + "a", "x" * 99 + "b", "a\0", "a\0\0"]
+    texts += [None, None, "", " \n", "A b", "a\tB", "É", "é", "a\u00a0b"]
+    texts += ["x" * 99 + "a", "x" * 99 + "b", "a\0", "a\0\0"]
     rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts))
     return [*rows, rows[0], (None, tight), (None, "only null ids"), (None, "only null ids")]
 

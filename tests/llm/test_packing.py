@@ -26,7 +26,8 @@ def plain_ids(texts: list[str | None], name: str = queries.VOCABULARY) -> list[l
 @pytest.mark.parametrize(("name", "by_word"), [(queries.VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_encoder_gives_the_ids_of_the_tokenizer(name, by_word):
     rng = random.Random(7)
-    parts = [*map(chr, range(256)), *"   \n'''ΣİẞK\u0301\u0338\u2003😀語", "'s", "'ll", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = [*map(chr, range(256)), *"   \n'''ΣİẞK\u0301\u0338\u2003😀語", "'s", "'ll", "The"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
     texts += ["".join(rng.choices("aSté' .,!", k=rng.randint(0, 12))) for _ in range(5000)]
     encoder = Encoder(Path(vocabulary(name)).read_text())
