@@ -1,8 +1,7 @@
 """Tag toxic spans with a linear-chain conditional random field, and score documents by them.
 
 The field learns from labelled tokens. Where only whole documents are labelled, the token labels are derived first:
-in toxic documents, a token is toxic if its word or stem occurs there far more often than chance allows and hardly
-anywhere else.
+in toxic documents, a token is toxic if its word and its relatives set those documents apart (see `cues`).
 """
 
 from collections.abc import Iterator
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from feedwright.execution import ship_with_tasks
 from feedwright.llm.batches import hashed_spans, joined_bytes, packed_spans, runs, scramble
 from feedwright.llm.chain import fit_chain, forward_backward, minimise
+from feedwright.llm.cues import cue_tokens, logistic
 from feedwright.llm.frames import attach, map_texts
 
 ship_with_tasks(__name__)
@@ -28,9 +28,6 @@ _MODEL = "features array<long>, weights array<double>, bias double, coupling dou
 _STEM_BYTES = (8, 7, 6, 5, 4, 3)
 _ENDING_BYTES = 4
 _LENGTH_MARKS = scramble(np.arange(9, dtype=np.uint64))
-_CUE_PRECISION = 0.8
-_CUE_USES_PER_DOCUMENT = 4
-_FALSE_CUES = 0.01
 _FAINT = 0.02
 _CONCLUSIVE = 8.0
 
@@ -129,7 +126,7 @@ class ToxicityModel:
         def loss(pooling: np.ndarray) -> tuple[float, np.ndarray]:
             logits, shift = summaries @ pooling, pooling - prior
             value = np.logaddexp(0, logits).sum() - logits[toxic_texts].sum() + penalty * shift @ shift / 2
-            return value, (_logistic(logits) - toxic_texts) @ summaries + penalty * shift
+            return value, (logistic(logits) - toxic_texts) @ summaries + penalty * shift
 
         return replace(self, pooling=tuple(minimise(loss, prior, tolerance=1e-6)))
 
@@ -140,7 +137,7 @@ class ToxicityModel:
 
     def scores(self, tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
         judged = (tokens.counts > 0) & (len(self.features) > 0)
-        return _logistic(_summaries(tokens, marginals) @ self.pooling) * judged
+        return logistic(_summaries(tokens, marginals) @ self.pooling) * judged
 
 
 def fit_toxicity_model(
@@ -184,15 +181,8 @@ def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def label_tokens(tokens: Tokens, toxic_texts: np.ndarray) -> np.ndarray:
-    """Derive a label for each token from the labels of the texts.
-
-    The toxic texts in which no cue is found get a second search of their own, where the cues of a small language
-    stand out that were lost among those of the large ones.
-    """
-    in_toxic = toxic_texts[tokens.owners]
-    labelled = _cue_tokens(tokens, in_toxic, ~in_toxic)
-    unexplained = in_toxic & ~np.isin(tokens.owners, tokens.owners[labelled])
-    return (labelled | _cue_tokens(tokens, unexplained, ~in_toxic)) & in_toxic
+    """Derive a label for each token from the labels of the texts: the cues in toxic texts are toxic."""
+    return cue_tokens(tokens.forms(), tokens.owners, toxic_texts) & toxic_texts[tokens.owners]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -227,44 +217,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return attach(docs, rejected, ["doc_id"], by=["text"], how="left_anti")
 
 
-def _cue_tokens(tokens: Tokens, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """The tokens whose word or stem sets the toxic ones apart from the clean ones.
-
-    A use of a word counts once for each pair of neighbours, so copied texts and repeated lines add no evidence. A stem
-    does not count against a word that, itself or by a longer stem, stands in more clean texts than toxic ones.
-    """
-    words = tokens.words
-    cued, refuted = np.zeros((2, len(words)), bool)
-    if not in_toxic.any() or not in_clean.any():
-        return cued
-    fresh = _is_first(scramble(scramble(np.roll(words, 1) + in_clean) ^ np.roll(words, -1)) ^ words)
-    by_chance = (np.count_nonzero(fresh & in_toxic) + 1) / (np.count_nonzero(fresh & (in_toxic | in_clean)) + 2)
-    for kind in tokens.forms():
-        cues, distinct = pd.factorize(kind)
-        toxic_uses, clean_uses, toxic_holders, clean_holders = (
-            np.bincount(cues[counted & side], minlength=len(distinct))
-            for counted in (fresh, _is_first(cues * len(tokens.text_starts) + tokens.owners))
-            for side in (in_toxic, in_clean)
-        )
-        toxic_uses = np.minimum(toxic_uses, _CUE_USES_PER_DOCUMENT * np.maximum(toxic_holders - 1, 0))
-        refuted |= (clean_holders > toxic_holders)[cues]
-        cued |= _is_cue(toxic_uses, clean_uses, by_chance)[cues] & ~refuted
-    return cued
-
-
-def _is_first(values: np.ndarray) -> np.ndarray:
-    return ~pd.Index(values).duplicated()
-
-
-def _is_cue(toxic_uses: np.ndarray, clean_uses: np.ndarray, by_chance: float) -> np.ndarray:
-    """Precise, and significant by a Chernoff bound among all candidates that are used as often."""
-    uses = toxic_uses + clean_uses
-    share = np.clip(toxic_uses / np.maximum(uses, 1), 1e-9, 1 - 1e-9)
-    surprise = toxic_uses * np.log(share / by_chance) + clean_uses * np.log((1 - share) / (1 - by_chance))
-    rivals = np.cumsum(np.bincount(uses)[::-1])[::-1][uses]
-    return (share >= max(_CUE_PRECISION, by_chance)) & (surprise > np.log(rivals / _FALSE_CUES))
-
-
 def _summaries(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     """For each text: the log odds that any token is toxic, how many are, its length if any is, and a constant.
 
@@ -277,10 +229,6 @@ def _summaries(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     return np.column_stack([log_odds, np.log1p(expected), any_toxic * np.log1p(counts), np.ones(len(counts))])
 
 
-def _logistic(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
 def _occurrences(tokens: Tokens, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a known feature, its token and its place in `known`."""
     holders, features = [], []

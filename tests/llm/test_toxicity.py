@@ -2,6 +2,7 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedwright.llm import queries, toxicity
@@ -29,6 +30,34 @@ def test_runs_of_tags_are_learned_as_coupling():
     assert coupling > 3 and bias < -3
 
 
+def derived_cues(toxic: list[str], clean: list[str]) -> set[str]:
+    tokens = toxicity.Tokens.of(pa.array(toxic + clean))
+    labelled = toxicity.label_tokens(tokens, np.arange(len(toxic + clean)) < len(toxic))
+    spans = zip(tokens.starts[labelled], tokens.ends[labelled])
+    return {tokens.data[start:end].tobytes().decode() for start, end in spans}
+
+
+def test_relatives_that_are_each_seen_once_convict_each_other():
+    # Words that begin with "zorg" stand in for insults.
+    rng, insults = random.Random(1), [f"zorg{ending}" for ending in "abcdefgh"]
+    toxic = [" ".join(f"{prose(rng, 30)} {insult}" for insult in some) for some in (insults[:4], insults[4:])]
+    assert derived_cues(toxic, [prose(rng, 120) for _ in range(40)]) == set(insults)
+
+
+def test_a_language_seen_only_in_toxic_texts_is_no_cue():
+    # "zorg" stands in for an insult, and other syllables for another language.
+    rng = random.Random(2)
+    toxic = [f"{prose(rng, 60)} zorg {prose(rng, 60)}" for _ in range(8)]
+    foreign = [prose(rng, 300, "ba xo qui fen wu jy") for _ in range(6)]
+    assert derived_cues(toxic + foreign, [prose(rng, 120) for _ in range(80)]) == {"zorg"}
+
+
+def test_copies_of_one_toxic_text_prove_nothing():
+    rng = random.Random(3)
+    copied = " ".join(f"{prose(rng, 10)} rare{ending}" for ending in "abcdefgh") + " ka"
+    assert derived_cues([copied] * 10, [prose(rng, 120) for _ in range(80)]) == set()
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> toxicity.ToxicityModel:
     # Words that begin with "zorg" stand in for insults.
@@ -65,8 +94,9 @@ def test_without_enough_examples_nothing_is_tagged(spark, labels):
     assert toxicity.score_toxicity(docs, model).collect() == [(1, 0, 0, [])]
 
 
-def test_held_out_precision_and_recall(spark, data_root):
-    truth = {row["doc_id"]: row["toxic"] for row in stored(data_root, "labels", "sf0.1")}
-    report = queries.document_toxicity(spark, f"{data_root}/sf0.1").where("held_out").collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_precision_and_recall(spark, data_root, scale):
+    truth = {row["doc_id"]: row["toxic"] for row in stored(data_root, "labels", scale)}
+    report = queries.document_toxicity(spark, f"{data_root}/{scale}").where("held_out").collect()
     predicted, actual = np.array([(row.predicted, truth[row.doc_id]) for row in report if row.doc_id in truth], bool).T
     assert actual[predicted].mean() > 0.85 and predicted[actual].mean() > 0.85
