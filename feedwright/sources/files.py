@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ BATCH_BYTES_PER_CORE = 128 << 20
 # Spark's file stream skips files much older than the newest one it has seen. A late upload must still load.
 _ANY_AGE = "36500d"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # What writers leave beside their data: markers, checksums, logs and unfinished work.
 _BOOKKEEPING = re.compile(r"/(_(SUCCESS|temporary|spark_metadata|(started|committed)_\d+)|\.(spark-staging.*|.*crc))$")
 
@@ -49,12 +52,20 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     return listing.selectExpr(_file_path(spark, folder)).distinct()
 
 
-def stream_landing(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """`read_landing` as a stream that delivers each file once. Here a file's leading byte order mark is dropped."""
+def stream_arrivals(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """A stream that names each file under a landing folder once, by its `url`. No file is opened."""
     Folder(spark, folder).create()
     _refuse_hidden(spark, folder)
-    text = file_stream(spark, bytes_per_batch=bytes_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr(_file_path(spark, folder), "value AS line")
+    reader = file_stream(spark, bytes_per_batch=bytes_per_batch)
+    listing = reader.load(folder, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
+    return listing.selectExpr("_metadata.file_path AS url")
+
+
+def read_arrivals(arrivals: DataFrame, folder: str) -> DataFrame:
+    """`read_landing` for the files of one batch of `stream_arrivals`, so that a stream reads them as a load does."""
+    spark = arrivals.sparkSession
+    paths = [_GLOB_SYNTAX.sub(r"\\\g<0>", unquote(row.url)) for row in arrivals.collect()]
+    return _read_visible_text(spark, paths).selectExpr(_file_path(spark, folder, "url"), "line")
 
 
 def file_stream(
@@ -89,9 +100,13 @@ def matches_glob(pattern: str) -> Column:
 
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Spark strips a byte order mark from the start of a file. It is put back, so a line reads alike in any place."""
     _refuse_hidden(spark, path)
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    return _read_visible_text(spark, [path])
+
+
+def _read_visible_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Spark strips a byte order mark from the start of a file. It is put back, so a line reads alike in any place."""
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS url",
         "_metadata.file_modification_time AS landed_at",
         "_metadata.file_block_start AS split_start",

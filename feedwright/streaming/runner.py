@@ -55,9 +55,12 @@ class StreamRun:
         writers: Mapping[str, BatchWriter],
         output_mode: str = "append",
         concurrently: bool = False,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
         """Compute each batch once and hand it to each of the named writers, in turn or `concurrently`.
 
+        `prepare` first turns the batch into the rows to write, by steps that a streaming plan cannot hold.
+
         Each writer's progress is noted beside the checkpoint, so a replayed batch skips the writers that had
         finished. A crash between a write and its note repeats that one write: delivery is at least once.
         """
@@ -69,6 +72,7 @@ class StreamRun:
             progress.write_number(name, batch_id)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
+            batch = prepare(batch) if prepare else batch
             writes = [partial(write_and_note, name, batch, batch_id) for name in writers if finished[name] != batch_id]
             with cached(batch) if len(writes) > 1 else nullcontext():
                 if concurrently or not writes:

@@ -19,7 +19,7 @@ from feedwright.plans.gate import load_sound_files
 from feedwright.plans.load import load_records
 from feedwright.sources.files import HiddenInput, list_landing, matches_glob, read_landing, restore_files
 from feedwright.specs import UnclearTableName
-from tests.samples import as_line, as_payload, at, business, dicts, frame, lines_frame, notice, review, tuples, values
+from tests.samples import as_line, as_payload, at, business, dicts, executed_plan, frame, lines_frame, notice, review, tuples, values
 
 
 def write_file(path: Path, *records) -> str:
@@ -28,10 +28,6 @@ def write_file(path: Path, *records) -> str:
     return str(path)
 
 
-def executed_plan(rows):
-    return rows._jdf.queryExecution().executedPlan()
-
-
 def test_only_a_line_feed_ends_a_line(spark, tmp_path):
     (tmp_path / "a.json").write_bytes("one\rtwo\r\n\n three\nno end".encode())
     assert values(read_lines(spark, str(tmp_path)), "line") == ["", " three", "no end", "one\rtwo\r"]

@@ -24,7 +24,7 @@ from feedwright.streaming.monitor import watch_error_rate
 from feedwright.streaming.notices import keep_current_state
 from feedwright.streaming.ratings import keep_running_ratings
 from feedwright.streaming.sessions import track_update_sessions
-from tests.samples import arrow_table, as_line, as_payload, at, frame, notice, review, tuples, values
+from tests.samples import arrow_table, as_line, as_payload, at, executed_plan, frame, notice, review, tuples, values
 
 
 class Feed:
@@ -206,6 +206,19 @@ def test_new_files_load_once_however_old_they_look(warehouse, tmp_path, run):
     assert (warehouse.read("test.review").count(), warehouse.read("test.error").count()) == (2, 2)
 
 
+def test_new_files_are_read_as_a_load_reads_them(warehouse, tmp_path, run):
+    landing, line = tmp_path / "landing zone", as_line(review())
+    landing.mkdir()
+    files = {"a b+%20é.json": f"\ufeff{line}\n{line}", "[4]{a,b}.json": f"{line}\n\ufeff{line}", "*.json": f"{line}\n\n"}
+    for name, content in {**files, "empty.json": ""}.items():
+        (landing / name).write_text(content)
+
+    load_new_files(warehouse, str(landing), run, "test.review", "test.ledger", bytes_per_batch=1).awaitTermination()
+
+    assert tuples(warehouse.read("test.ledger")) == [(name, None, 1, 1) for name in sorted(files)]
+    assert values(warehouse.read("test.error"), "error") == ["malformed JSON"] * 3
+
+
 def test_a_stream_goes_on_writing_after_its_log_is_compacted(warehouse, topic, run):
     table = KeyedTable(warehouse, "test.last", MESSAGE_SCHEMA, keys=["message_id"], compact_every=2).create()
     for batch in range(5):
@@ -306,6 +319,24 @@ def test_an_old_row_opens_only_the_days_next_to_it(spark):
     assert sorted(day - today for day in days.widened(after=1)) == [-999, -998, 0, 1]
 
 
+def test_rows_read_for_some_days_do_not_grow_with_the_days_between_them(spark, warehouse):
+    table = KeyedTable(warehouse, "d.t", "id BIGINT, time TIMESTAMP", ["id"], dated_by="time").create()
+    wanted = frame(spark, [(day, at(days=day)) for day in range(0, 3000, 100)], table.schema)
+    (days,) = Days.of(wanted, "time")
+
+    def rows_read(batch_id: int) -> int:
+        rows = table.written(batch_id, days)
+        assert len(rows.collect()) == 30
+        return executed_plan(rows).collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    table.merge(wanted, 0)
+    before = rows_read(1)
+    for batch_id in (1, 2, 3):
+        between = [(-1000 * batch_id - number, at(days=100 * batch_id + 1 + number % 90)) for number in range(500)]
+        table.merge(frame(spark, between, table.schema), batch_id)
+    assert rows_read(4) == before
+
+
 def test_reviews_and_closures_match_whichever_comes_first(warehouse, lines, topic, run):
     def flagged() -> list[tuple]:
         flag_reviews_after_closure(warehouse, lines.stream, topic.stream, run, "test.flagged").awaitTermination()
