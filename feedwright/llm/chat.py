@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.expressions import bind, excerpts, running, total
+from feedwright.operators.ordered import OrderedGroups, sum_before
 
 UNESCAPED, CONTROLS_ESCAPED, FULLY_ESCAPED = range(3)
 
@@ -68,17 +69,22 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     `loss_spans` holds the (`start`, `end`) code points of each text of the trained role. Turns follow `turn`, nulls
     last; ties follow role and then text, and repeated rows are repeated turns. A null role or text is empty, and rows
     with a null `conv_id` form one conversation. Other columns are ignored, and an empty table gives an empty result.
-    A conversation is one output value and must fit in a task. `render_turns` has no such limit.
+    A conversation is one output value and must fit in a task. `format_in_parts` has no such limit.
     """
-    rendered = render_turns(turns, template)
-    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "rendered", "escape_level")
-    grouped = rendered.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
-    return grouped.select(
-        "conv_id",
-        F.concat(F.lit(template.begin), F.array_join("turns.rendered", "")).alias("formatted"),
-        bind(F.col("turns"), lambda ordered: _loss_spans(ordered, template)).alias("loss_spans"),
-        F.size(F.array_remove("turns.escape_level", UNESCAPED)).cast("long").alias("n_escaped"),
-    )
+    return _assembled(render_turns(turns, template), ["conv_id"], template)
+
+
+def format_in_parts(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1 << 20) -> DataFrame:
+    """`format_conversations` for conversations of any length: one row for each `part`, which parses on its own.
+
+    A part holds the whole turns that start within the same `part_chars` code points of their conversation, so part
+    numbers rise from 0 and skip after a longer turn. No task gathers more than a part, even if one conversation holds
+    most rows. Nulls, ties, repeated rows, other columns and empty tables count as in `format_conversations`.
+    """
+    rendered = render_turns(turns, template).withColumn("unnumbered", F.isnull("turn"))
+    ordered = OrderedGroups.of(rendered, ["conv_id"], ["unnumbered", "turn", "role", "rendered"])
+    placed = ordered.scan(start=sum_before("length(rendered)")).rows
+    return _assembled(placed.withColumn("part", F.expr(f"start DIV {part_chars}")), ["conv_id", "part"], template)
 
 
 def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -110,6 +116,17 @@ def loss_texts(formatted: Column, loss_spans: Column, template: ChatTemplate = C
     return F.transform(excerpts(formatted, loss_spans), lambda text: template.unescape(text))
 
 
+def _assembled(rendered: DataFrame, keys: list[str], template: ChatTemplate) -> DataFrame:
+    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "rendered", "escape_level")
+    grouped = rendered.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    return grouped.select(
+        *keys,
+        F.concat(F.lit(template.begin), F.array_join("turns.rendered", "")).alias("formatted"),
+        bind(F.col("turns"), lambda ordered: _loss_spans(ordered, template)).alias("loss_spans"),
+        F.size(F.array_remove("turns.escape_level", UNESCAPED)).cast("long").alias("n_escaped"),
+    )
+
+
 def _render(role: Column, text: Column, level: int, template: ChatTemplate) -> Column:
     def frame(body: Column) -> Column:
         opening, separator, closing = map(F.lit, template.other)

@@ -68,6 +68,26 @@ def test_odd_rows(spark):
     assert chat.format_conversations(table(spark, [], TURNS)).collect() == []
 
 
+def test_a_conversation_that_holds_most_rows_is_formatted_in_bounded_parts(spark, as_on_a_cluster):
+    rows = [(1, turn // 2, ["user", "assistant"][turn % 2], f"😀</s>{turn}") for turn in range(600)]
+    odd = [(1, None, "user", "last"), (1, 7, None, None), (None, 0, "assistant", "x" * 900), (2, 0, "user", "")]
+    turns = table(spark, [*rows, *rows[:3], *odd], TURNS)
+    text = F.col("formatted")
+    parts = chat.format_in_parts(turns, part_chars=200).select(
+        "conv_id", "part", chat.parse_conversation(text), chat.loss_texts(text, F.col("loss_spans")), F.length(text)
+    )
+    assert not runs_python(parts)
+
+    joined = {}
+    for conv_id, _, some_turns, some_loss, length in sorted(parts.collect(), key=lambda row: row.part):
+        all_turns, all_loss = joined.setdefault(conv_id, ([], []))
+        all_turns += some_turns
+        all_loss += some_loss
+        assert length < 240 or len(some_turns) == 1
+    assert joined == {conv_id: (row.turns, row.loss) for conv_id, row in read_back(turns).items()}
+    assert chat.format_in_parts(table(spark, [], TURNS)).collect() == []
+
+
 def test_digests(spark):
     rows = [(7, 0, "user", "hi"), (7, 1, "assistant", "😀</s>"), (7, 2, "assistant", "bye")]
     report = queries.chat_digests(table(spark, rows, TURNS)).first()
