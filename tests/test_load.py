@@ -19,7 +19,20 @@ from feedwright.plans.gate import load_sound_files
 from feedwright.plans.load import load_records
 from feedwright.sources.files import HiddenInput, list_landing, matches_glob, read_landing, restore_files
 from feedwright.specs import UnclearTableName
-from tests.samples import as_line, as_payload, at, business, dicts, executed_plan, frame, lines_frame, notice, review, tuples, values
+from tests.samples import (
+    as_line,
+    as_payload,
+    at,
+    business,
+    dicts,
+    executed_plan,
+    frame,
+    lines_frame,
+    notice,
+    review,
+    tuples,
+    values,
+)
 
 
 def write_file(path: Path, *records) -> str:

@@ -209,7 +209,11 @@ def test_new_files_load_once_however_old_they_look(warehouse, tmp_path, run):
 def test_new_files_are_read_as_a_load_reads_them(warehouse, tmp_path, run):
     landing, line = tmp_path / "landing zone", as_line(review())
     landing.mkdir()
-    files = {"a b+%20é.json": f"\ufeff{line}\n{line}", "[4]{a,b}.json": f"{line}\n\ufeff{line}", "*.json": f"{line}\n\n"}
+    files = {
+        "a b+%20é.json": f"\ufeff{line}\n{line}",
+        "[4]{a,b}.json": f"{line}\n\ufeff{line}",
+        "*.json": f"{line}\n\n",
+    }
     for name, content in {**files, "empty.json": ""}.items():
         (landing / name).write_text(content)
 
@@ -219,6 +223,13 @@ def test_new_files_are_read_as_a_load_reads_them(warehouse, tmp_path, run):
     assert values(warehouse.read("test.error"), "error") == ["malformed JSON"] * 3
 
 
+def test_a_batch_of_only_empty_files_loads_nothing(warehouse, tmp_path, run):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/empty.json").touch()
+    load_new_files(warehouse, str(tmp_path / "landing"), run, "test.review", "test.ledger").awaitTermination()
+    assert tuples(warehouse.read("test.ledger")) == tuples(warehouse.read("test.error")) == []
+
+
 def test_a_stream_goes_on_writing_after_its_log_is_compacted(warehouse, topic, run):
     table = KeyedTable(warehouse, "test.last", MESSAGE_SCHEMA, keys=["message_id"], compact_every=2).create()
     for batch in range(5):
