@@ -1,80 +1,117 @@
 """Recommend businesses from what users with the same haunts have reviewed."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.analytics.network import audiences, visits
-from feedwright.operators.lookup import lookup
-from feedwright.operators.ordered import OrderedGroups, sum_before
+from feedwright.execution import ship_with_tasks
 from feedwright.operators.ranking import top_per_group
 from feedwright.operators.stack import stacked
 from feedwright.scratch import snapshot
 
+ship_with_tasks(__name__)
+
 _PAIR = ["user_id", "business_id"]
-_BEST_FIRST = "score DESC, business_id"
-_RANKS_PER_PAGE = 1000
-_TASTES_PER_USER = 3
+_TILE = ["user_block", "business_block"]
+_BEST_FIRST = "score DESC, reviewers DESC, business_id"
+_USERS_AT_ONCE = 64
+_ROUNDING = 1e-12
 
 
-def recommend(reviews: DataFrame, count: int = 10, tastes: int = 32, shortlist: int = 30, steps: int = 5) -> DataFrame:
-    """For each user, `count` businesses that they have not reviewed, or all if there are fewer.
+def recommend(
+    reviews: DataFrame, count: int = 10, tastes: int = 32, steps: int = 5, block_rows: int = 32_768
+) -> DataFrame:
+    """For each user, the `count` best scored of all businesses that they have not reviewed, or all if there are fewer.
 
-    The model is a non-negative factorisation of who reviewed what, by `steps` of implicit alternating least squares,
-    whose cost follows the number of visits however active a user is. Each of the `tastes` has a `shortlist` of its most
-    typical businesses, and a user is scored against the lists of their strongest tastes. A list that this leaves short
-    is filled from all businesses in order of popularity, with scores below zero.
+    The model is a non-negative factorisation of who reviewed what into `tastes`, by `steps` of implicit alternating
+    least squares, whose cost follows the number of visits however active a user is. Every user is then scored against
+    every business, in tiles of at most about `block_rows` of each, and only a user's `count` best leave a tile. Equal
+    scores go to the business with more reviewers, and then to the smaller id.
     """
     edges = visits(reviews)
     if edges.isEmpty():
         return edges.selectExpr("user_id", "0 AS position", "business_id", "0D AS score")
-    scored = _affinities(edges, tastes, shortlist, steps).join(edges, _PAIR, "left_anti")
-    voted = snapshot(top_per_group(scored, ["user_id"], _BEST_FIRST, count).select(*_PAIR, "score"))
-    ranked = top_per_group(stacked([voted, _popular_fill(edges, voted, count)]), ["user_id"], _BEST_FIRST, count)
+    users, businesses = _factors(edges, tastes, steps)
+    ranked = top_per_group(_best_of_tiles(users, businesses, edges, count, block_rows), ["user_id"], _BEST_FIRST, count)
     return ranked.select("user_id", "position", "business_id", "score")
 
 
-def _affinities(edges: DataFrame, tastes: int, shortlist: int, steps: int) -> DataFrame:
+def _factors(edges: DataFrame, tastes: int, steps: int) -> tuple[DataFrame, DataFrame]:
     """The model knows users and businesses by a hash of their ids. The few that collide share their factors."""
     blocks = edges.sparkSession.sparkContext.defaultParallelism
     learner = ALS(rank=tastes, maxIter=steps, implicitPrefs=True, nonnegative=True, alpha=10, regParam=0.5, seed=7)
     hashed = edges.selectExpr("hash(user_id) AS user", "hash(business_id) AS item", "1F AS rating")
     model = learner.setNumBlocks(blocks).fit(hashed)
 
-    def with_factors(column: str, factors: DataFrame) -> DataFrame:
-        return edges.select(column).distinct().withColumn("id", F.hash(column)).join(factors, "id")
-
-    typical = with_factors("business_id", model.itemFactors).selectExpr("*", "posexplode(features) AS (taste, score)")
-    # At most `tastes` times `shortlist` businesses, whatever the size of the data.
-    shortlists = (
-        top_per_group(typical.where("score > 0"), ["taste"], _BEST_FIRST, shortlist)
-        .selectExpr("taste", "business_id", "features AS appeal")
-    )
-    by_strength = "sort_array(transform(features, (strength, taste) -> struct(strength, taste AS taste)), false)"
-    users = with_factors("user_id", model.userFactors).selectExpr(
-        "user_id", "features", f"explode(slice({by_strength}.taste, 1, {_TASTES_PER_USER})) AS taste"
-    )
-    affinity = " + ".join(f"double(features[{taste}]) * appeal[{taste}]" for taste in range(tastes))
-    return users.join(F.broadcast(shortlists), "taste").groupBy(*_PAIR).agg(F.expr(f"max({affinity}) AS score"))
-
-
-def _popular_fill(edges: DataFrame, voted: DataFrame, count: int) -> DataFrame:
-    """Popular businesses for each short list. Who reviewed n finds `count` others among the first n + `count`."""
-    taken = stacked([edges, voted])
-    short = (
-        taken.groupBy("user_id")
-        .agg(F.expr(f"count_if(score IS NULL) + {count} AS depth"), F.expr("count(score) AS voted"))
-        .where(f"voted < {count}")
-    )
-    wanted = snapshot(
-        short.selectExpr("user_id", "depth", f"explode(sequence(0, depth - 1, {_RANKS_PER_PAGE})) AS page")
-        .repartition("user_id", "page")
-        .selectExpr("user_id", f"explode(sequence(page, least(page + {_RANKS_PER_PAGE}, depth) - 1)) AS rank")
-    )
-    chart = audiences(edges).selectExpr("-reviewers AS obscurity", "business_id")
-    popular = OrderedGroups.of(chart, keys=[], order=["obscurity", "business_id"]).scan(rank=sum_before("1")).rows
-    offered = lookup(wanted, popular, ["rank"], by=["user_id"], how="inner")
-    return offered.selectExpr(*_PAIR, "-1D - rank AS score").join(taken, _PAIR, "left_anti")
+    def with_factors(rows: DataFrame, column: str, factors: DataFrame) -> DataFrame:
+        return snapshot(rows.withColumn("id", F.hash(column)).join(factors, "id").drop("id"))
+
+    users = with_factors(edges.select("user_id").distinct(), "user_id", model.userFactors)
+    return users, with_factors(audiences(edges), "business_id", model.itemFactors)
+
+
+def _best_of_tiles(users: DataFrame, businesses: DataFrame, edges: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """Every block of users meets every block of businesses. A visit goes to the one tile that holds both its ends."""
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    business_blocks = -(-businesses.count() // block_rows)
+    blocks = {"user": max(-(-users.count() // block_rows), -(-cores // business_blocks)), "business": business_blocks}
+    own = {side: f"pmod(xxhash64({side}_id), {number}L) AS {side}_block" for side, number in blocks.items()}
+    every = {side: f"explode(sequence(0L, {number - 1}L)) AS {side}_block" for side, number in blocks.items()}
+    sides = [
+        stacked([users.selectExpr("*", own["user"], every["business"]), edges.selectExpr("*", *own.values())]),
+        businesses.selectExpr("*", every["user"], own["business"]),
+    ]
+
+    def score_tile(users_and_visits: pa.Table, candidates: pa.Table) -> pa.Table:
+        return _best_in_tile(users_and_visits, candidates, count)
+
+    # A tile is small but costly, so Spark would give too few tasks to the scoring.
+    asking, offered = (side.repartition(blocks["user"] * business_blocks, *_TILE).groupBy(*_TILE) for side in sides)
+    schema = f"{edges.schema.toNullable().toDDL()}, reviewers long, score double"
+    return asking.cogroup(offered).applyInArrow(score_tile, schema)
+
+
+def _best_in_tile(users_and_visits: pa.Table, businesses: pa.Table, count: int) -> pa.Table:
+    """Each user's `count` best unreviewed `businesses`. The rows without `features` are visits.
+
+    A matrix product rounds differently from place to place, so all that come within rounding of a user's best are
+    scored again pair by pair. That makes equal factors tie exactly, whatever their tiles.
+    """
+    is_visit = pc.field("features").is_null()
+    users, visited = users_and_visits.filter(~is_visit), users_and_visits.filter(is_visit)
+    businesses = businesses.sort_by([("reviewers", "descending"), ("business_id", "ascending")])
+    owners, places, scores = [], [], []
+    if len(users) and len(businesses):
+        tastes, appeals, reviewed = _matrix(users), _matrix(businesses), _reviewed(users, businesses, visited)
+        for first in range(0, len(users), _USERS_AT_ONCE):
+            for user, rough in enumerate(tastes[first : first + _USERS_AT_ONCE] @ appeals.T, first):
+                rough[reviewed[user]] = -np.inf
+                # No score is negative, so a floor of zero admits exactly the unreviewed businesses.
+                floor = max(np.partition(rough, -count)[-count], 0) if len(rough) > count else 0
+                near = np.flatnonzero(rough >= floor * (1 - _ROUNDING))
+                exact = (appeals[near] * tastes[user]).sum(axis=1)
+                best = np.argsort(-exact, kind="stable")[:count]
+                owners += [user] * len(best)
+                places += near[best].tolist()
+                scores += exact[best].tolist()
+    chosen = businesses.select(["business_id", "reviewers"]).take(np.array(places, np.int64))
+    columns = users["user_id"].take(np.array(owners, np.int64)), *chosen.columns, pa.array(scores, pa.float64())
+    return pa.table(list(columns), [*_PAIR, "reviewers", "score"])
+
+
+def _reviewed(users: pa.Table, businesses: pa.Table, visited: pa.Table) -> list[np.ndarray]:
+    """For each of `users`, the places in `businesses` of those that they have reviewed."""
+    owners = pc.index_in(visited["user_id"], users["user_id"]).to_numpy()
+    places = pc.index_in(visited["business_id"], businesses["business_id"]).to_numpy()
+    return np.split(places[np.argsort(owners)], np.cumsum(np.bincount(owners, minlength=len(users)))[:-1])
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows["features"]), np.float64).reshape(len(rows), -1)
 
 
 def mark_hits(recommendations: DataFrame, later_reviews: DataFrame) -> DataFrame:

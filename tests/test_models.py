@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 from itertools import product
 from statistics import fmean
 
+import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS, ALSModel
 
 from feedwright import BUSINESS, REVIEW
 from feedwright.models import category, closure, recommend, stars, topics
@@ -120,6 +122,41 @@ def test_lists_are_filled_for_loners_and_for_users_who_were_nearly_everywhere(sp
     assert_full_lists(tuples(recommend.recommend(reviews)), visited)
 
 
+@pytest.fixture
+def fitted_models(monkeypatch) -> list[ALSModel]:
+    models, fit = [], ALS.fit
+
+    def spy(learner, rows):
+        models.append(fit(learner, rows))
+        return models[-1]
+
+    monkeypatch.setattr(ALS, "fit", spy)
+    return models
+
+
+@pytest.mark.parametrize("tiling", [{}, {"block_rows": 70}], ids=["default_blocks", "small_blocks"])
+def test_recommendations_are_the_best_of_all_unreviewed_businesses(spark, fitted_models, tiling):
+    chance = random.Random(1)
+    visited = {(f"u{user}", f"b{place}") for user in range(150) for place in chance.sample(range(250), 8)}
+    visited |= {("busy", f"b{n}") for n in range(246)} | {("busy", f"twin{n}") for n in range(30)} | {("loner", "own")}
+    reviews = frame(spark, sorted(visited), "user_id STRING, business_id STRING")
+
+    found = tuples(recommend.recommend(reviews, **tiling))
+
+    def factors(column: str, learned) -> dict[str, np.ndarray]:
+        rows = reviews.selectExpr(column, f"hash({column}) AS id").distinct().join(learned, "id")
+        return {name: np.array(features) for name, features in tuples(rows, column, "features")}
+
+    (model,), audience, wanted = fitted_models, Counter(place for _, place in visited), []
+    appeals = factors("business_id", model.itemFactors)
+    for user, taste in factors("user_id", model.userFactors).items():
+        scores = {place: math.fsum(taste * appeal) for place, appeal in appeals.items() if (user, place) not in visited}
+        best = sorted((-score, -audience[place], place) for place, score in scores.items())[:10]
+        wanted += [(user, position, place, scores[place]) for position, (*_, place) in enumerate(best, 1)]
+    assert len({row[:3] for row in found} ^ {row[:3] for row in wanted}) == 0
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in wanted], rel=1e-12)
+
+
 def test_topics_find_planted_themes(spark):
     chance = random.Random(1)
     themes = {
