@@ -7,11 +7,14 @@ from itertools import product
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.recommendation import ALS, ALSModel
 
 from feedwright import BUSINESS, REVIEW
-from feedwright.models import category, closure, recommend, stars, topics
+from feedwright.models import category, closure, lda, recommend, stars, topics
 from feedwright.queries import predictions
 from feedwright.sources.archive import Archive
 from tests.samples import business, dicts, frame, review, tuples, values
@@ -188,3 +191,45 @@ def test_a_rare_language_counts_beside_more_words_than_the_model_holds(spark):
     changes += [{"business_id": "rare", "text": "очень вкусный суп"}] * 6
     mixes = topics.business_topics(reviews_frame(spark, changes), topics=2, steps=1, common_share=0.9, buckets=256)
     assert values(mixes.where("business_id = 'rare'"), "reviews") == [6, 6]
+
+
+def test_topics_equal_those_of_mllib_without_its_inference_of_one_review_at_a_time(spark, monkeypatch):
+    # The texts are made up for the test. Their words share few buckets, so some count twice in a review.
+    chance, known = random.Random(2), ["".join(letters) for letters in product("abcde", repeat=3)]
+    texts = [" ".join(chance.sample(known[n % 3 * 30 :][:60], chance.choice([0, 1, 3, 4, 9, 50]))) for n in range(300)]
+    reviews = reviews_frame(spark, [{"business_id": f"b{n % 40}", "text": text} for n, text in enumerate(texts)])
+    vectorized, transform = [], CountVectorizerModel.transform
+
+    def spy(counter, rows):
+        vectorized.append(transform(counter, rows))
+        return vectorized[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CountVectorizerModel, "transform", spy)
+        patch.setattr(LDA, "fit", None)
+        found = dicts(topics.business_topics(reviews, topics=3, steps=3, common_share=0.9, buckets=256))
+
+    (counted,), wanted = vectorized, defaultdict(list)
+    model = LDA(k=3, maxIter=3, subsamplingRate=1.0, learningOffset=1.0, seed=7).fit(counted)
+    for place, mix in model.transform(counted).select("business_id", "topicDistribution").collect():
+        for topic, share in enumerate(mix.toArray() if mix.numNonzeros() else []):
+            wanted[place, topic].append(share)
+    assert sorted((row["business_id"], row["topic"]) for row in found) == sorted(wanted)
+    for row in found:
+        shares = wanted[row["business_id"], row["topic"]]
+        assert (row["share"], row["reviews"]) == (pytest.approx(fmean(shares), abs=1e-8), len(shares))
+
+
+def test_documents_are_inferred_in_few_bounded_groups_and_none_is_cut():
+    terms = [list(range(length)) for length in [0, 1, 2, 3, 11, 12] * 5000 + [70_000]]
+    block = pa.record_batch({"terms": terms, "counts": [[2.0] * len(some) for some in terms]})
+
+    groups = list(lda._by_length(block, topics=10))
+
+    assert len(groups) < 10 and all(len(rows) == 1 or cells.size < 60_000 for rows, cells, _ in groups)
+    found = [
+        (row, own[times == 2].tolist())
+        for rows, cells, counts in groups
+        for row, own, times in zip(rows, cells.T, counts.T, strict=True)
+    ]
+    assert sorted(found) == [(row, some) for row, some in enumerate(terms) if some]
