@@ -1,14 +1,12 @@
 """Running ratings from a stream of review lines, each with its `line_id` and `landed_at`."""
 
-import json
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedwright.execution import ship_with_tasks
 from feedwright.functions.values import rating
@@ -27,9 +25,6 @@ ship_with_tasks(__name__)
 _EXACT_STARS = "DECIMAL(18, 16)"
 _EXACT_TOTAL = "DECIMAL(38, 16)"
 
-# Python pays for every column of every key, so a line travels and is stored as one JSON text.
-_LINE = "business_id STRING, stars DOUBLE, error STRING"
-_ENTRY_COLUMNS = pd.Index(["line", "sign"])
 _ERROR_GROUPS = 256
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,8 +34,9 @@ def keep_running_ratings(
 ) -> StreamingQuery:
     """Keep each business's review count and mean stars in `table`, counting each review by its newest line.
 
-    Spark's state store holds the counted line of each review. A batch looks up only its own reviews there, and appends
-    by how much they move each business's totals. It reads no table, so its cost does not grow with the history.
+    Spark's state store holds the business and stars of each review's versions. A batch looks up only its own reviews
+    there, and appends by how much they move each business's totals. It reads no table, so its cost does not grow with
+    the history of other reviews.
     """
     ratings = KeyedTable(
         warehouse,
@@ -60,33 +56,61 @@ def keep_running_ratings(
         )
         ratings.merge(changes, batch_id)
 
-    # Rejected lines pass through under a few keys of their own, so that every line is read and parsed once.
-    key = F.expr(f"if(error IS NULL, concat('+', review_id), concat('-', pmod(hash(line_id), {_ERROR_GROUPS})))")
-    version = F.array(F.unix_micros("landed_at"), "line_id")
-    line = F.to_json(F.struct(version.alias("version"), "business_id", rating().alias("stars"), "error"))
-    entries = (
-        classify(lines, REVIEW)
-        .select(key.alias("key"), line.alias("line"))
-        .groupBy("key")
-        .applyInPandasWithState(_entries, "line STRING, sign INT", "line STRING", "append", GroupStateTimeout.NoTimeout)
-        .select(F.inline(F.array(F.from_json("line", _LINE))), "sign")
-    )
+    entries = _entries(_versions(classify(lines, REVIEW)))
     writers = {"ratings": write_ratings, "errors": error_writer(warehouse, error_table)}
     with setting(lines.sparkSession, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
-        return run.start(entries, writers, concurrently=True)
+        return run.start(entries, writers, "update", concurrently=True)
+
+
+def _versions(classified: DataFrame) -> DataFrame:
+    """For each review its `versions`, each marked with its batch. In a stream the current time is the batch's own.
 
+    Rejected lines are counted under a few keys of their batch, so that every line is read and parsed once.
+    """
+    narrow = classified.select(
+        F.expr("if(error IS NULL, review_id, NULL) AS review_id"),
+        F.unix_micros("landed_at").alias("landed_at"),
+        "line_id",
+        "business_id",
+        rating().alias("stars"),
+        "error",
+    )
+    error_group = f"struct(batch, pmod(hash(line_id), {_ERROR_GROUPS}) AS part)"
+    version = "struct(landed_at, line_id, business_id, stars, batch)"
+    return (
+        narrow.mapInArrow(_newest_lines, narrow.schema)
+        .withColumn("batch", F.unix_millis(F.current_timestamp()))
+        .groupBy("review_id", "error", F.expr(f"if(error IS NULL, NULL, {error_group}) AS error_group"))
+        .agg(F.expr(f"collect_list(if(error IS NULL, {version}, NULL)) AS versions"), F.count("error").alias("errors"))
+    )
 
-def _entries(key: tuple, lines: Iterator[pd.DataFrame], counted: GroupState) -> Iterator[pd.DataFrame]:
-    """If a review's newest line is new, one entry that adds it and one that withdraws the line counted so far."""
-    if key[0].startswith("-"):
-        yield from (some[["line"]].assign(sign=0) for some in lines)
-        return
-    before = list(counted.getOption or ())
-    newest = max(chain(before, (line for some in lines for line in some["line"])), key=_version)
-    if newest not in before:
-        counted.update((newest,))
-        yield pd.DataFrame([(newest, 1), *((line, -1) for line in before)], columns=_ENTRY_COLUMNS, dtype=object)
 
+def _newest_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop lines that one nearby supersedes, so that a flood for one review does not swell its state."""
+    for batch in batches:
+        ordered = batch.sort_by([(column, "descending") for column in ("review_id", "landed_at", "line_id")])
+        ids = ordered["review_id"]
+        yield ordered[:1]
+        yield ordered[1:].filter(pc.not_equal(ids[1:], ids[:-1]).fill_null(True))
 
-def _version(line: str) -> list[int]:
-    return json.loads(line)["version"]
+
+def _entries(updated: DataFrame) -> DataFrame:
+    """If a review's newest line is new, one entry that adds it and one that withdraws the line counted so far.
+
+    Each rejected line gives one entry with its `error`.
+    """
+    batch = F.unix_millis(F.current_timestamp())
+    compared = updated.select(
+        F.array_max("versions").alias("newest"),
+        F.array_max(F.filter("versions", lambda version: version["batch"] != batch)).alias("counted"),
+        "error",
+        "errors",
+    )
+    signs = """CASE
+        WHEN error IS NOT NULL THEN array_repeat(0, int(errors))
+        WHEN counted IS NULL THEN array(1)
+        WHEN newest > counted THEN array(1, -1) END"""
+    signed = compared.selectExpr("*", f"explode({signs}) AS sign")
+    return signed.withColumn("line", F.expr("if(sign > 0, newest, counted)")).select(
+        "line.business_id", "line.stars", "error", "sign"
+    )

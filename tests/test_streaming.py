@@ -316,6 +316,29 @@ def test_ratings_are_kept_without_reading_any_table(warehouse, lines, run, monke
     assert values(warehouse.read("test.error"), "error") == ["type mismatch: cool"] * 2
 
 
+def test_ratings_state_needs_no_python_call_for_each_review_and_survives_a_flood(spark, warehouse, lines, run):
+    flood = [review_line(n, -n, stars=1 + n % 5) for n in range(3000)]
+    lines.send(*flood, *(review_line(n, review_id=f"other{n}", business_id="b2") for n in range(3000, 3100)))
+    query = keep_running_ratings(warehouse, lines.stream, run, "test.ratings")
+    query.awaitTermination()
+
+    assert tuples(warehouse.read("test.ratings")) == [("b1", 1, 1, 1.0), ("b2", 100, 100, 4.0)]
+    assert [operator.operatorName for operator in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    state = spark.read.format("statestore").load(run.checkpoint)
+    sizes = values(state.selectExpr("length(to_json(value)) AS size"), "size")
+    assert len(sizes) == 101 and max(sizes) < 2 * min(sizes)
+
+
+def test_repeated_lines_count_once_as_ratings_and_each_time_as_errors(warehouse, lines, run):
+    rows = [review_line(1, stars=1), review_line(2, business_id="b2"), review_line(3, cool="x")] * 2
+    for batches in (1, 2):
+        lines.send(*rows)
+        keep_running_ratings(warehouse, lines.stream, run, "test.ratings").awaitTermination()
+        assert tuples(warehouse.read("test.ratings")) == [("b2", 1, 1, 4.0)]
+        assert values(warehouse.read("test.error"), "error") == ["type mismatch: cool"] * 2 * batches
+        lose_last_commit(run, keep_writer_notes=True)
+
+
 def test_summed_table_counts_a_replayed_batch_once_across_compaction(spark, warehouse):
     table = KeyedTable(warehouse, "d.t", "key STRING, n BIGINT", ["key"], summed=True, compact_every=2).create()
     for batch_id in (0, 1, 1, 2, 2, 3):
