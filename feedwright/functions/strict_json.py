migrate_feed_schema: narrow both sides before pairing rows with lines

Symptom: Adding two columns shuffled the whole review table three times, texts included, and parsed every archived line a second time.
Evidence: On 400,000 lines and 310,800 stored reviews: 32 stages, 548 MB shuffled (409 MB of it the table), 53.5 CPU seconds, 0.77 GB of disk.
Fix: Pair on digests and row places alone, in one numbering pass, with only the lines that can hold a promoted key; then join the new values to the table once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 989 -> 696 s, shuffle 4.13 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 3.46 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 176 -> 185 MB; at 6 GB of input CPU 3723 -> 2242 s, shuffle 24.83 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 41.18 -> 21.01 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 143 -> 201 MB; with hot keys, at 1 GB of input CPU 943 -> 679 s, shuffle 4.07 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 3.42 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 176 -> 185 MB.

@@ -23,6 +23,7 @@ _STRING_TAG = "s"
 _NEXT_NUMBER = literal(r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)')
 _ESCAPES_AND_RUNS = literal(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++")
 _OVERFLOWED = """('"Infinity"', '"-Infinity"')"""
+_WITH_SHORT_ESCAPE = frozenset('"\\/\b\f\n\r\t')
 
 
 def _tagged(text: str) -> str:
@@ -77,6 +78,13 @@ def document(text: str) -> str:
     return f"transform(array({frame}), frame -> {verdict})[0]"
 
 
+def may_have_key(text: str, keys: list[str]) -> str:
+    """Whether `text` spells out one of the plain strings `keys` or has an escape that could. Nothing is parsed."""
+    escape = "\\u" if _WITH_SHORT_ESCAPE.isdisjoint("".join(keys)) else "\\"
+    signs = [*(f'"{key}"' for key in keys), escape]
+    return f"({' OR '.join(f'contains({text}, {literal(sign)})' for sign in signs)})"
+
+
 def member(key: str) -> str:
     """The value under `key`, given the columns of `document`; null if the key is absent."""
     return f"get(json_values, CAST(array_position(json_keys, {key}) AS INT) - 1)"

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.sql import identifier, identifiers
+from feedwright.functions.strict_json import may_have_key
 from feedwright.operators.ordered import OrderedGroups, sum_before
 from feedwright.operators.records import accepted, classify
+from feedwright.operators.stack import stacked
+from feedwright.scratch import checkpointed
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.specs import MISFIT, Field, RecordSpec
 
@@ -29,13 +32,15 @@ def promote_keys(
 
     old_values = identifiers(field.column for field in wider.fields if field.column not in added)
     digest = F.expr(f"unhex(sha2(to_json(struct({old_values})), 256)) AS _digest")
-    telling = accepted(classify(archived_lines.select("line_id", "line"), wider)).where(
+    may_tell = may_have_key("string(line)", [field.key for field in wider.fields if field.optional])
+    telling = accepted(classify(archived_lines.select("line_id", "line").where(may_tell), wider)).where(
         " OR ".join([MISFIT, *(f"{identifier(column)} IS NOT NULL" for column in added)])
     )
     new_values = F.expr(f"struct({identifiers([*added, MISFIT])}) AS _new")
     news = telling.select(digest, F.col("line_id").alias("_place"), new_values)
-    rows = stored.select("*", digest, F.monotonically_increasing_id().alias("_place"))
-    paired = _numbered(rows).join(_numbered(news), ["_digest", "_copy"], "left")
+    # New values find their row by its place, so the places must not change from one read to the next.
+    rows = checkpointed(stored.select("*", digest, F.monotonically_increasing_id().alias("_place")))
+    paired = rows.join(_news_by_place(rows.select("_digest", "_place"), news), "_place", "left")
 
     misfit = f"coalesce(_new.{MISFIT}, {MISFIT if MISFIT in stored.columns else 'false'}) AS {MISFIT}"
     kept = [identifier(column) for column in stored.columns if column != MISFIT]
@@ -43,5 +48,15 @@ def promote_keys(
     return wider
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    return OrderedGroups.of(rows, ["_digest"], ["_place"]).scan(_copy=sum_before("1")).rows.drop("_place")
+def _news_by_place(rows: DataFrame, news: DataFrame) -> DataFrame:
+    """The `_place` of the nth row of each `_digest`, with the `_new` values of its nth line, where both exist."""
+    both = stacked([news, rows]).withColumn("_is_row", F.isnull("_new"))
+    lines_first = OrderedGroups.of(both, ["_digest"], ["_is_row", "_place"])
+    counted = lines_first.scan(_lines=sum_before("int(NOT _is_row)"), _rows=sum_before("int(_is_row)")).rows
+    return (
+        counted.where("NOT _is_row OR _rows < _lines")
+        .withColumn("_copy", F.expr("if(_is_row, _rows, _lines)"))
+        .withColumn("_new", F.expr("first(_new, true) OVER (PARTITION BY _digest, _copy)"))
+        .where("_is_row")
+        .select("_place", "_new")
+    )

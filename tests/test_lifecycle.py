@@ -2,12 +2,15 @@
 
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedwright import BUSINESS, COVID, REVIEW, Field, classify, ingest_batch
+from feedwright.operators.ordered import OrderedGroups
 from feedwright.operators.records import rejected
+from feedwright.plans import migration
 from feedwright.plans.erasure import business_ratings, erase_users
 from feedwright.plans.load import load_records
 from feedwright.plans.migration import promote_keys
@@ -72,6 +75,54 @@ def test_migration_pairs_rows_with_their_own_lines_and_may_repeat(spark, warehou
     assert warehouse.read("error").count() == 1
 
 
+def test_migration_parses_only_lines_with_a_new_key_and_numbers_no_texts(spark, warehouse, monkeypatch):
+    archive = lines_frame(spark, [review(app="a"), review(text="My app\nbroke."), review(review_id="r2")])
+    load_records(warehouse, classify(archive, REVIEW), REVIEW, "review", "error")
+    parse, number = Mock(wraps=classify), Mock(wraps=OrderedGroups.of)
+    monkeypatch.setattr(migration, "classify", parse)
+    monkeypatch.setattr(OrderedGroups, "of", number)
+
+    promote_keys(warehouse, "review", archive, REVIEW, [Field("app")])
+
+    assert values(warehouse.read("review"), "app") == [None, None, "a"]
+    assert values(parse.call_args.args[0], "line_id") == [1]
+    assert number.call_count == 1 and set(number.call_args.args[0].columns).isdisjoint(REVIEW.columns)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_migration_of_escaped_keys_nulls_and_repeats(spark, warehouse, request, large):
+    if large:
+        request.getfixturevalue("as_on_a_cluster")
+    copies = {"escaped": 1, "slash": 1, "fewer": 1, "lineless": 2, "hot": 60}
+    stored = [review(review_id=name) for name, count in copies.items() for _ in range(count)]
+    warehouse.append(frame(spark, [*stored, review(text=None), dict.fromkeys(REVIEW.columns)], REVIEW.schema), "review")
+    # The odd spellings and the damaged lines are made up for the test.
+    archived = [
+        (1, as_line(review(review_id="escaped", app="a")).replace('"app"', r'"\u0061pp"')),
+        (2, as_line(review(review_id="slash") | {"a/b": 7}).replace("/", r"\/")),
+        (4, as_line(review(review_id="fewer", app="later"))),
+        (3, as_line(review(review_id="fewer", app="earlier"))),
+        (None, as_line(review(text=None, app="b"))),
+        *[(5, as_line(review(review_id="hot", app="twice")))] * 2,
+        *((number, as_line(review(review_id="hot", app=str(number)))) for number in range(10, 50)),
+        *enumerate([None, "", '{"app": "cut'], 50),
+    ]
+    archive = frame(spark, archived, "line_id BIGINT, line STRING")
+
+    spec = promote_keys(warehouse, "review", archive, REVIEW, [Field("app")])
+    promote_keys(warehouse, "review", archive, spec, [Field("a/b", WHOLE_NUMBER, column="ab")])
+
+    assert tuples(warehouse.read("review"), "review_id", "app", "ab") == [
+        (None, None, None),
+        ("escaped", "a", None),
+        ("fewer", "earlier", None),
+        *(("hot", app, None) for app in [*[None] * 18, *map(str, range(10, 50)), "twice", "twice"]),
+        *[("lineless", None, None)] * 2,
+        ("r1", "b", None),
+        ("slash", None, 7),
+    ]
+
+
 def test_a_review_waits_whole_until_a_later_session_loads_its_listing(spark, warehouse):
     runs = [([business(is_open="x")], [review(), ""]), ([business()], [])]
     for number, feeds in enumerate(runs, 1):
