@@ -5,15 +5,20 @@ and would pair each review with every notice of its business. Here each side is
 sorted by day. A batch reads only the days next to its own from the other side, and meets them in an as-of join.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedwright.execution import estimated_bytes
 from feedwright.functions.times import MICROS_PER_HOUR, closed_until, written_at
 from feedwright.operators.asof import asof_join
+from feedwright.operators.lookup import lookup
 from feedwright.operators.ranking import NEWEST_MESSAGE
 from feedwright.operators.records import accepted, classify
 from feedwright.operators.spans import Days
 from feedwright.operators.stack import stacked
+from feedwright.scratch import measured
 from feedwright.sinks.keyed import KeyedTable
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.specs import COVID, REVIEW
@@ -45,22 +50,24 @@ def flag_reviews_after_closure(
     ).create()
 
     def write_flagged(batch: DataFrame, batch_id: int) -> None:
-        review_days, notice_days = Days.of(batch, "written_at", "published_at")
+        # The first batch has no earlier rows to look for.
+        review_days, notice_days = Days.of(batch, "written_at", "published_at") if batch_id else (Days(), Days())
         review_parts, notice_parts = [batch], [batch]
-        if notice_days:
-            touched = _notices(batch).select("business_id")
-            review_parts.append(past_reviews.written(batch_id, notice_days.widened(after=window), touched))
-        if review_days:
-            touched = _reviews(batch).select("business_id")
-            notice_parts.append(past_notices.written(batch_id, review_days.widened(before=window), touched))
-        matched = asof_join(
-            _reviews(stacked(review_parts)),
-            _notices(stacked(notice_parts)),
-            "business_id",
-            ("written_at", "line_id"),
-            NEWEST_MESSAGE,
-        )
-        flagged.merge(matched.where(f"unix_micros(written_at) - unix_micros(published_at) <= {window}"), batch_id)
+        with ExitStack() as caches:
+            if notice_days:
+                closing = caches.enter_context(measured(_notices(batch).select("business_id")))
+                review_parts.append(_earlier(past_reviews, batch_id, notice_days.widened(after=window), closing))
+            if review_days:
+                reviewed = _reviews(batch).select("business_id")
+                notice_parts.append(_earlier(past_notices, batch_id, review_days.widened(before=window), reviewed))
+            matched = asof_join(
+                _reviews(stacked(review_parts)),
+                _notices(stacked(notice_parts)),
+                "business_id",
+                ("written_at", "line_id"),
+                NEWEST_MESSAGE,
+            )
+            flagged.merge(matched.where(f"unix_micros(written_at) - unix_micros(published_at) <= {window}"), batch_id)
 
     writers = {
         "flagged": write_flagged,
@@ -70,6 +77,17 @@ def flag_reviews_after_closure(
     return run.start(both, writers, concurrently=True)
 
 
+def _earlier(past: KeyedTable, batch_id: int, days: Days, touched: DataFrame) -> DataFrame:
+    """At least the rows that earlier batches wrote about the `touched` businesses on those `days`.
+
+    The as-of join matches by business anyway, so other businesses are dropped only if the log outweighs the ids.
+    """
+    rows, businesses = past.written(batch_id, days), touched.distinct()
+    if estimated_bytes(rows) <= estimated_bytes(businesses):
+        return rows
+    return lookup(rows, businesses, ["business_id"], by=past.keys, how="left_semi")
+
+
 def _reviews(rows: DataFrame) -> DataFrame:
     return rows.select(*_REVIEW_COLUMNS).where("written_at IS NOT NULL")
 

@@ -3,6 +3,7 @@
 import os
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from feedwright import FolderTopic, KafkaTopic, StreamRun, ingest_stream, publish_lines, read_messages
 from feedwright.functions.times import MICROS_PER_HOUR
+from feedwright.operators.asof import asof_join
+from feedwright.operators.lookup import HotKeys
 from feedwright.operators.spans import Days
 from feedwright.queries.drills import Outage, crash_and_resume
+from feedwright.session import setting
 from feedwright.sinks.keyed import KeyedTable
 from feedwright.sources.archive import LINE_SCHEMA
 from feedwright.sources.topics import MESSAGE_SCHEMA, kafka_messages, open_topic, stream_parquet
@@ -387,3 +391,46 @@ def test_reviews_and_closures_match_whichever_comes_first(warehouse, lines, topi
     topic.send(message(12, 60, **closed))
     topic.send(message(13, 30, **closed))
     assert flagged() == [(1, 12), (2, 12), (3, 10)]
+
+
+def test_a_large_batch_with_few_closures_reads_each_log_once_without_a_shuffle(
+    spark, warehouse, lines, topic, run, monkeypatch
+):
+    plans, search = [], Mock(wraps=HotKeys.of)
+
+    def spy(reviews, notices, *arguments):
+        plans.append([executed_plan(side).toString() for side in (reviews, notices)])
+        return asof_join(reviews, notices, *arguments)
+
+    monkeypatch.setattr("feedwright.streaming.closures.asof_join", spy)
+    monkeypatch.setattr(HotKeys, "of", search)
+    for first, business_id in ((0, "b2007"), (2000, "b7")):
+        lines.send(*(review_line(number, business_id=f"b{number}") for number in range(first, first + 2000)))
+        topic.send(message(first, 0, business_id=business_id, Temporary_Closed_Until="2020-09-15T04:00:00"))
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "4k"):
+        flag_reviews_after_closure(warehouse, lines.stream, topic.stream, run, "test.flagged").awaitTermination()
+
+    assert tuples(warehouse.read("test.flagged"), "line_id", "message_id") == [(7, 2000), (2007, 0)]
+    search.assert_not_called()
+    first_batch, (reviews, notices) = plans
+    assert not any("flagged_" in plan for plan in first_batch)
+    assert "BroadcastHashJoin" in reviews and "Join" not in notices
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_closures_match_among_nulls_repeats_and_empty_batches(warehouse, lines, topic, run, request, large):
+    if large:
+        request.getfixturevalue("as_on_a_cluster")
+    closed = {"Temporary_Closed_Until": "2020-09-15T04:00:00"}
+    # The damaged lines and payloads are made up for the test.
+    lines.send(review_line(1), review_line(1), review_line(2, business_id="b2"), (3, "f", at(), None))
+    topic.send(message(10, 0, business_id="b3", **closed), message(11, 0, business_id=None, **closed))
+    lines.send((4, "f", at(), ""), review_line(5, date=None), review_line(6, business_id=None))
+    topic.send((12, at(), None), message(13, 0, b"\xff"))
+    lines.send(review_line(1), review_line(7, business_id="b3", stars=None))
+    topic.send(*[message(14, 0, **closed)] * 2, (15, None, as_payload(notice(business_id="b2", **closed))))
+
+    flag_reviews_after_closure(warehouse, lines.stream, topic.stream, run, "test.flagged").awaitTermination()
+
+    assert tuples(warehouse.read("test.flagged"), "line_id", "stars", "message_id") == [(1, 4.0, 14), (7, None, 10)]
