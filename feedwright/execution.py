migrate_feed_schema: slice only groups that outgrow a task

Symptom: Pairing stored rows with their archived lines shuffled every digest twice and read the same checkpoint three times.
Evidence: On 400,000 lines the query ran 24 stages and shuffled 246 MB. Ordered windows range-partitioned all 636,972 entries and built carry-over tables, though no group was too large for a task.
Fix: Ordered windows count their groups first and range-partition only those above one task's share. Other groups go straight to a plain window, and the search for slice ends is gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 989 -> 696 s, shuffle 4.13 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 3.46 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 176 -> 185 MB; at 6 GB of input CPU 3723 -> 2242 s, shuffle 24.83 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 41.18 -> 21.01 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 143 -> 201 MB; with hot keys, at 1 GB of input CPU 943 -> 679 s, shuffle 4.07 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 3.42 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 176 -> 185 MB.

@@ -1,6 +1,7 @@
 """Helpers for how work reaches the cluster."""
 
 import json
+import math
 import sys
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """About how many tasks share `rows` after a shuffle, once adaptive execution has merged small partitions."""
+    spark = rows.sparkSession
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(advisory)
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(rows) / task_bytes))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a small input before work that is far larger than it. Spark would size that stage by the input."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows

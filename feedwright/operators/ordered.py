@@ -1,22 +1,26 @@
 """Window functions for groups that are too large for one task.
 
-An ordinary window sends a whole group to one task. Here the rows are range-partitioned into slices by key and
-order, so a hot group spans as many slices as it needs. Windows run inside each slice, and a summary of the other
-slices is carried across the borders. Only a slice's first and last group can cross a border, so the carried rows
-number at most twice the slices and are safe to broadcast. An input that is small as a whole is left in one piece.
+An ordinary window sends a whole group to one task. Here the groups that would overfill a shuffle partition are
+range-partitioned into slices by key and order, so a hot group spans as many slices as it needs. Windows run inside
+each slice, and a summary of the other slices is carried across the borders. There are about as many such groups as
+partitions at most, so the carried rows are few and safe to broadcast. All other groups are left in one piece.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.execution import is_small
+from feedwright.execution import is_small, shuffle_tasks
 from feedwright.functions.sql import identifier, identifiers
 from feedwright.scratch import cached, checkpointed
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# With this many counters for each slice, `approx_top_k` is off by less than a third of a slice.
+_COUNTERS_PER_SLICE = 10
+# The most that `approx_top_k` accepts.
+_MAX_COUNTERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,10 @@ def following(value: str) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys`, sorted by `order` and cut into slices of even size. `order` must not tie in a group."""
+    """Rows grouped by `keys` and sorted by `order`, which must not tie in a group.
+
+    Large groups are cut into slices of even size, numbered from 0. The others lie whole in slices below 0.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
@@ -73,10 +80,12 @@ class OrderedGroups:
         if keys and is_small(rows):
             return cls(rows.selectExpr("*", "0 AS _slice"), keys, order, has_borders=False)
         with cached(rows):
-            ranged = rows.repartitionByRange(*keys, *order)
+            if keys:
+                sliced, has_borders = _cut_large_groups(rows, keys, order)
+            else:
+                sliced, has_borders = _numbered(rows.repartitionByRange(*order)).withColumn("_all", F.lit(0)), True
             # The borders come from a sample, so a recomputation after a lost executor could draw others.
-            sliced = checkpointed(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all"))
-        return cls(sliced, keys or ["_all"], order, has_borders=True)
+            return cls(checkpointed(sliced), keys or ["_all"], order, has_borders)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,7 +116,31 @@ class OrderedGroups:
         for name, fold in folds.items():
             summaries.append(F.expr(f"{fold.summary.format(value=fold.value, order=order)} AS _summary_{name}"))
             windows.append(f"{fold.window.format(value=f'_summary_{name}', over=over)} AS _carried_{name}")
-        ends = self.sliced.groupBy("_slice").agg(F.expr(f"array(min(struct({keys})), max(struct({keys}))) AS _ends"))
-        at_borders = self.sliced.join(F.broadcast(ends), "_slice").where(f"array_contains(_ends, struct({keys}))")
-        by_slice = at_borders.groupBy("_slice", *self.keys).agg(*summaries)
+        by_slice = self.sliced.where("_slice >= 0").groupBy("_slice", *self.keys).agg(*summaries)
         return by_slice.selectExpr(f"struct(_slice, {keys}) AS _group", *windows).where("_slices > 1")
+
+
+def _cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The cached `rows` with their `_slice`, and whether any group was cut. Only the rows of those are shuffled."""
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.xxhash64(*map(identifier, keys))
+    whole = rows.withColumn("_slice", -1 - F.pmod(group, F.lit(slices)).cast("int"))
+    if not (large := _overfilling(rows, group, slices)):
+        return whole, False
+    # One group's rows compress well. Without a number of slices, adaptive execution would put them together again.
+    cut = rows.where(group.isin(large)).repartitionByRange(slices, *keys, *order)
+    return _numbered(cut).union(whole.where(~group.isin(large))), True
+
+
+def _overfilling(rows: DataFrame, group: Column, slices: int) -> list[int]:
+    """The values of `group` with more than one task's share of the cached `rows`. One just below does no harm."""
+    counters = min(_COUNTERS_PER_SLICE * slices, _MAX_COUNTERS)
+    sizes = rows.select(group.alias("value")).selectExpr("count(*)", f"approx_top_k(value, {counters}, {counters})")
+    total, largest = sizes.collect()[0]
+    # Only a plan made after the cache was filled knows its true size.
+    tasks = shuffle_tasks(rows.select("*"))
+    return sorted(value for value, size in largest if size * tasks > total)
+
+
+def _numbered(ranged: DataFrame) -> DataFrame:
+    return ranged.selectExpr("*", "spark_partition_id() AS _slice")

@@ -15,8 +15,9 @@ from feedwright.operators.ordered import OrderedGroups, following, max_before, p
 from feedwright.operators.overlap import giant_members, top_overlaps
 from feedwright.operators.proximity import neighbourhoods
 from feedwright.operators.ranking import latest_per_key
+from feedwright.session import setting
 from feedwright.specs import BUSINESS, REVIEW
-from tests.samples import business, dicts, frame, review, tuples
+from tests.samples import business, dicts, executed_plan, frame, review, tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -59,6 +60,50 @@ def test_sliced_windows_equal_plain_windows(spark, chance):
     assert max(Counter(tuples(groups.sliced, "_slice")).values()) < 200
 
 
+def test_groups_that_fit_a_partition_are_read_and_shuffled_once(spark):
+    rows = [(None if n % 50 == 0 else str(n % 50), n) for n in range(500)]
+
+    groups = OrderedGroups.of(frame(spark, rows, "key STRING, n INT"), ["key"], ["n"])
+    numbered = groups.scan(earlier=sum_before("1")).rows
+
+    plan = executed_plan(numbered).toString()
+    assert (plan.count("Scan"), plan.count("Exchange")) == (1, 1)
+    assert tuples(numbered, "n", "earlier") == [(n, n // 50) for n in range(500)]
+
+
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_only_a_large_group_is_cut(spark, hot):
+    rows = [(hot if n % 3 == 0 else str(n), n) for n in range(900)]
+
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "true"):
+        groups = OrderedGroups.of(frame(spark, rows, "key STRING, n INT"), ["key"], ["n"])
+    numbered = groups.scan(earlier=sum_before("1")).rows
+
+    plan = executed_plan(numbered).toString()
+    assert plan.count("Scan") == 2 and "Coalesce" not in plan
+    cut = Counter(tuples(groups.sliced.where("_slice >= 0"), "key", "_slice"))
+    assert {key for key, _ in cut} == {hot} and max(cut.values()) < 150
+    assert tuples(numbered, "n", "earlier") == [(n, 0 if n % 3 else n // 3) for n in range(900)]
+
+
+@pytest.mark.parametrize(("task_size", "is_cut"), [("64m", False), ("16b", True)])
+def test_a_group_is_cut_once_it_outgrows_a_task(spark, task_size, is_cut):
+    cores = spark.sparkContext.defaultParallelism
+    table = spark.range(200 * cores).selectExpr(f"if(id % {2 * cores} = 0, 0, id) AS key", "id AS n")
+
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(4 * cores)),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_size),
+    ):
+        assert OrderedGroups.of(table, ["key"], ["n"]).has_borders == is_cut
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_sliced_windows_of_no_rows(spark, keys):
+    groups = OrderedGroups.of(frame(spark, [], "key STRING, n INT"), keys, ["n"])
+    assert tuples(groups.scan(earlier=sum_before("1")).rows) == []
+
+
 def test_asof_join(spark, chance):
     keys, times = ["hot", "hot", "hot", "a", None], [*range(20), None]
     events = [(chance.choice([*keys, "unknown"]), chance.choice(times), n) for n in range(300)]
