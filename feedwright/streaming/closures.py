@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.execution import estimated_bytes
-from feedwright.functions.times import MICROS_PER_HOUR, closed_until, written_at
+from feedwright.functions.times import MICROS_PER_HOUR, closed_until, may_have_closed_until, written_at
 from feedwright.operators.asof import asof_join
 from feedwright.operators.lookup import lookup
 from feedwright.operators.ranking import NEWEST_MESSAGE
@@ -37,7 +37,8 @@ def flag_reviews_after_closure(
     """
     window = hours * MICROS_PER_HOUR
     reviews = accepted(classify(lines, REVIEW)).withColumn("written_at", written_at())
-    notices = accepted(classify(messages, COVID, "payload")).withColumn("closed_until", closed_until())
+    candidates = messages.where(may_have_closed_until("payload"))
+    notices = accepted(classify(candidates, COVID, "payload")).withColumn("closed_until", closed_until())
     both = stacked([_reviews(reviews), _notices(notices)])
 
     shown = [*_REVIEW_COLUMNS, "message_id", "closed_until"]

@@ -13,6 +13,7 @@ from feedwright import FolderTopic, KafkaTopic, StreamRun, ingest_stream, publis
 from feedwright.functions.times import MICROS_PER_HOUR
 from feedwright.operators.asof import asof_join
 from feedwright.operators.lookup import HotKeys
+from feedwright.operators.records import classify
 from feedwright.operators.spans import Days
 from feedwright.queries.drills import Outage, crash_and_resume
 from feedwright.session import setting
@@ -434,3 +435,34 @@ def test_closures_match_among_nulls_repeats_and_empty_batches(warehouse, lines,
     flag_reviews_after_closure(warehouse, lines.stream, topic.stream, run, "test.flagged").awaitTermination()
 
     assert tuples(warehouse.read("test.flagged"), "line_id", "stars", "message_id") == [(1, 4.0, 14), (7, None, 10)]
+
+
+def test_only_messages_that_can_announce_a_closure_are_parsed(warehouse, lines, topic, run, monkeypatch):
+    parsed = []
+
+    def spy(records, *arguments):
+        parsed.append(records)
+        return classify(records, *arguments)
+
+    def closure(business_id: str) -> bytes:
+        return as_payload(notice(business_id=business_id, Temporary_Closed_Until="2020-09-15T04:00:00"))
+
+    monkeypatch.setattr("feedwright.streaming.closures.classify", spy)
+    lines.send(*(review_line(number, business_id=f"b{number}") for number in range(1, 6)))
+    # The odd spellings and the damaged payloads are made up for the test.
+    topic.send(
+        *[message(1, 0, closure("b1"))] * 2,
+        message(2, 0, closure("b2").replace(b"T04:", rb"\u005404\u003a")),
+        message(3, 0, closure("b3").replace(b"09-15", b"02-30")),
+        message(4, 0, closure("b4") + b"\xff"),
+        message(5, 0, business_id="b5"),
+        message(6, 0, b""),
+        (7, at(), None),
+    )
+
+    flag_reviews_after_closure(warehouse, lines.stream, topic.stream, run, "test.flagged").awaitTermination()
+
+    assert tuples(warehouse.read("test.flagged"), "line_id", "message_id") == [(1, 1), (2, 2)]
+    keep = {"parsed": lambda batch, _: warehouse.append(batch, "test.parsed")}
+    StreamRun(f"{run.checkpoint}-parsed").start(parsed[-1], keep).awaitTermination()
+    assert values(warehouse.read("test.parsed"), "message_id") == [1, 1, 2, 3, 4]
